@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from gridtide.functions.clock import HOUR, millis
 from gridtide.operators.bitmaps import count_repeats
 from gridtide.operators.dedupe import last_per_key
-from gridtide.operators.joins import Footprint, shuffled
+from gridtide.operators.footprint import Footprint
+from gridtide.operators.joins import shuffled
 from gridtide.schemas import CHUNK_MS, ENDPOINT, MEASUREMENT_KEY, ORIGIN_COLUMNS, TIME_MS
 from gridtide.sources.documents import archived_pairs, checked_documents, explode_pairs, is_valid
 from gridtide.store.scratch import stage

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from gridtide.analysis import hours
 from gridtide.market import DEFAULT_MARKET, Market
-from gridtide.operators.joins import sized
-from gridtide.operators.ranks import quartiles
+from gridtide.operators.quartiles import beyond_fences
 from gridtide.schemas import ENDPOINT, MEASUREMENT_COLUMNS, SUM_TYPE, TIME
 from gridtide.store.scratch import stage
 
@@ -88,29 +87,23 @@ def outliers(
     This finds the spikes and dropouts that the sign rules miss. A value is flagged if it lies more
     than `spread_factor` interquartile ranges out, in a group of at least `min_values`.
     """
-    group = ("local_hour", *ENDPOINT)
-    values = with_values(measurements.where(market.covers())).select("*", market.hour())
-    usual = stage(
-        quartiles(values, group, "value")
-        .where(F.col("group_size") >= min_values)
-        .select(*group, "q1", "q3")
+    values = with_values(measurements.where(market.covers())).select(
+        "id", *ENDPOINT, "series_name", TIME, "value", market.hour()
     )
-    value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
-    margin = (q3 - q1) * spread_factor
-    direction = F.when(value < q1 - margin, "low").when(value > q3 + margin, "high")
+    direction = F.when(F.col("value") < F.col("q1"), "low").otherwise("high")
     return (
-        values.join(sized(usual), list(group))
+        beyond_fences(values, (*ENDPOINT, "local_hour"), "value", spread_factor)
+        .where(F.col("group_size") >= min_values)
         .select(
             "id",
             "region",
             "series_name",
             TIME,
-            value,
-            q1.cast("double"),
-            q3.cast("double"),
+            "value",
+            F.col("q1").cast("double"),
+            F.col("q3").cast("double"),
             direction.alias("direction"),
         )
-        .where(F.col("direction").isNotNull())
     )
 
 

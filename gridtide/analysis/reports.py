@@ -19,7 +19,8 @@ from gridtide.analysis.hours import FORECAST_RESIDUAL_LOAD
 from gridtide.functions.calendar import CALENDAR_TYPES
 from gridtide.functions.numbers import each_of, percentage, ratio
 from gridtide.market import DEFAULT_MARKET, MINIMUM_RUNTIMES, PRICE, Market
-from gridtide.operators.ranks import quartiles_by_position, with_position, with_tile
+from gridtide.operators.quartiles import quartiles
+from gridtide.operators.ranks import with_position, with_tile
 from gridtide.schemas import TIME
 
 MONTHS = range(1, 13)
@@ -91,7 +92,7 @@ def load_box_stats(forecast_hours: DataFrame, market: Market = DEFAULT_MARKET) -
     """Exact box-plot figures of forecast residual load per price group, over all regions."""
     loads = load_by_price_group(forecast_hours, market).drop("region", TIME)
     placed = with_position(loads, ["price_group"], [FORECAST_RESIDUAL_LOAD])
-    boxes = quartiles_by_position(placed, ["price_group"], FORECAST_RESIDUAL_LOAD).toDF(
+    boxes = quartiles(placed, ["price_group"], FORECAST_RESIDUAL_LOAD).toDF(
         "price_group", "total_hours", "min_load", "q1", "median_load", "q3", "max_load"
     )
     load, q1, q3 = F.col(FORECAST_RESIDUAL_LOAD), F.col("q1"), F.col("q3")

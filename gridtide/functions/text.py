@@ -39,5 +39,7 @@ def csv_cells(record: Column) -> Column:
 
 
 def _unquoted(cell: Column) -> Column:
-    inner = F.regexp_replace(cell, rf'\A"({_QUOTED_TEXT})"?', "$1")
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+    quoted = rf'\A"({_QUOTED_TEXT})"?'
+    inside = F.replace(F.regexp_extract(cell, quoted, 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_replace(cell, quoted, "")
+    return F.when(cell.startswith('"'), F.concat(inside, after)).otherwise(cell)

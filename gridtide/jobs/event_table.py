@@ -17,7 +17,8 @@ from gridtide.analysis.hours import prices
 from gridtide.functions.clock import DAY, HOUR, each_bucket, millis, shifted
 from gridtide.market import DEFAULT_MARKET, Market
 from gridtide.operators.changes import compare
-from gridtide.operators.joins import Footprint, sized
+from gridtide.operators.footprint import Footprint
+from gridtide.operators.joins import sized
 from gridtide.schemas import SUM_TYPE, TIME, VALUE_TYPE
 from gridtide.store.market_store import Store
 from gridtide.store.scratch import stage
@@ -88,7 +89,7 @@ def refresh_events(store: Store, market: Market = DEFAULT_MARKET) -> DataFrame:
         The events 'added', 'changed' or 'removed', with their old and new length and depth.
     """
     table, state = stored_events(store, market), store.measurements.state
-    seen, current = table.log.state.bookmark, state.versions[-1]
+    seen, current = table.log.state.bookmark, state.version
     if seen is None or seen < state.last_rewrite:
         changes = table.rebuild(store.measurements.read(), current)
     else:

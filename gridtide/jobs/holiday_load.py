@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridtide.operators.dedupe import first_per_key
 from gridtide.operators.joins import shuffled, sized
 from gridtide.schemas import HOLIDAY_KEY
 from gridtide.sources.holiday_files import judge_holiday_files, parse_holiday_files
@@ -32,12 +33,15 @@ class HolidayLoad:
     outcomes: DataFrame
 
 
-def load_holidays(store: Store, files: DataFrame) -> HolidayLoad:
-    """Upsert the records of every faultless file; the last delivered record of a key wins."""
+def load_holidays(store: Store, files: DataFrame, strict: bool = False) -> HolidayLoad:
+    """Upsert the records of every faultless file; the last delivered record of a key wins.
+
+    Faulty files are listed and passed over. With `strict`, they stop the load before it writes.
+    """
     parsed = stage(parse_holiday_files(files))
     verdicts = judge_holiday_files(parsed).where(F.col("status") != "ok")
     names = files.select("file_id", "file_name")
-    rejected = store.log("rejected_holiday_files", names.join(verdicts, "file_id"))
+    rejected = store.log_rejects("rejected_holiday_files", names.join(verdicts, "file_id"), strict)
     records = parsed.join(sized(rejected.select("file_id")), "file_id", "left_anti")
     before = store.holidays.read()
     store.upsert_holidays(records, ["file_id", "record_index"])
@@ -56,7 +60,8 @@ def _outcomes(before: DataFrame, loaded: DataFrame, after: DataFrame) -> DataFra
         .otherwise("kept")
     )
     return (
-        after.join(keys_of(before, "was_stored"), list(HOLIDAY_KEY), "left")
+        first_per_key(after, HOLIDAY_KEY, ["id"])
+        .join(keys_of(before, "was_stored"), list(HOLIDAY_KEY), "left")
         .join(keys_of(loaded, "was_loaded"), list(HOLIDAY_KEY), "left")
         .select(*HOLIDAY_KEY, "is_nationwide", "source", outcome.alias("outcome"))
     )

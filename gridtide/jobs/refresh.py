@@ -28,7 +28,7 @@ def refresh_store(
         `stage`, `name`, `row_count` and `chunk_count`: the holiday records accepted, each series'
         rows inserted and chunks processed, and each view's rows afterwards.
     """
-    holidays = load_holidays(store, holiday_files)
+    holidays = load_holidays(store, holiday_files, fetched.strict)
     endpoints = load_period(store, fetched, period)
     view_names = store.publish_views(market)
 

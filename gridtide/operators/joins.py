@@ -6,20 +6,10 @@ into hundreds of rows each, so that estimate can make it broadcast millions of r
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.functions.clock import DAY, millis
-from gridtide.functions.numbers import floor_div
-
 MAX_BROADCAST_ROWS = 500_000
-# Beyond this many time ranges, one enclosing range is pushed down instead.
-MAX_PUSHED_RANGES = 120
 
 
 def shuffled(side: DataFrame) -> DataFrame:
@@ -35,44 +25,3 @@ def sized(side: DataFrame, row_count: int | None = None) -> DataFrame:
     if row_count is None:
         row_count = side.count()
     return F.broadcast(side) if row_count <= MAX_BROADCAST_ROWS else shuffled(side)
-
-
-@dataclass(frozen=True)
-class Footprint:
-    """The keys and UTC days that a batch touches, for reading only that part of a large table."""
-
-    keys: tuple[str, ...]
-    cells: DataFrame
-    years: tuple[int, ...]
-    day_ranges: tuple[tuple[int, int], ...]
-
-    @classmethod
-    def of(cls, batch: DataFrame, keys: Sequence[str], time_ms: str) -> Footprint:
-        """Measure a batch, which should be cheap to read twice. One row per month is collected."""
-        cells = batch.select(*keys, floor_div(F.col(time_ms), millis(DAY)).alias("day")).distinct()
-        date = F.date_from_unix_date("day")
-        months = (
-            cells.groupBy(F.year(date).alias("year"), F.month(date))
-            .agg(F.min("day").alias("first"), F.max("day").alias("last"), F.count("*").alias("n"))
-            .collect()
-        )
-        ranges = sorted((month.first, month.last) for month in months)
-        if len(ranges) > MAX_PUSHED_RANGES:
-            ranges = [(ranges[0][0], ranges[-1][1])]
-        return cls(
-            keys=tuple(keys),
-            cells=sized(cells, sum(month.n for month in months)),
-            years=tuple({month.year for month in months}),
-            day_ranges=tuple(ranges),
-        )
-
-    def select(self, table: DataFrame, time_ms: str) -> DataFrame:
-        """The rows of `table` with a touched key and day. Other row groups are not read."""
-        time, day = F.col(time_ms), millis(DAY)
-        ranges = (time.between(first * day, (last + 1) * day - 1) for first, last in self.day_ranges)
-        return (
-            table.where(reduce(or_, ranges, F.lit(False)))
-            .withColumn("day", floor_div(time, day))
-            .join(self.cells, ["day", *self.keys], "left_semi")
-            .select(table.columns)
-        )

@@ -1,7 +1,7 @@
-"""Exact positions, tiles and quartiles in groups of any size.
+"""Exact positions, tiles and row numbers in groups of any size.
 
-A window or `percentile` would hold a whole group in one task. Here rows are range-partitioned, so a
-large group spreads over many tasks, and only one count per task and group comes together.
+A window would hold a whole group in one task. Here rows are range-partitioned, so a large group
+spreads over many tasks, and only one count per task and group comes together.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from gridtide.functions.numbers import floor_div
 from gridtide.operators.joins import sized
 from gridtide.store.scratch import stage
 
-QUARTILES = ("minimum", "q1", "median", "q3", "maximum")
-
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's zero-based `position` by `order` within its key, and the `group_size`."""
@@ -37,7 +35,8 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         (last_position - F.col("last_serial")).alias("offset"),
         F.sum("size").over(group).alias("group_size"),
     )
-    return ordered.join(sized(offsets), ["slice", *keys]).select(
+    lookup = sized(stage(offsets)) if keys else sized(offsets, len(ordered.inputFiles()))
+    return ordered.join(lookup, ["slice", *keys]).select(
         *rows.columns, (F.col("serial") + F.col("offset")).alias("position"), "group_size"
     )
 
@@ -52,37 +51,6 @@ def with_tile(rows: DataFrame, order: Sequence[str], tiles: int, name: str) -> D
     return with_position(rows, (), order).select(*rows.columns, (tile + 1).cast("int").alias(name))
 
 
-def quartiles(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per key: `group_size` and the five `QUARTILES` of a non-null decimal column, as decimals."""
-    placed = with_position(rows.select(*keys, value), keys, [value])
-    return quartiles_by_position(placed, keys, value)
-
-
-def quartiles_by_position(placed: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """As `quartiles`, for rows that `with_position` has already ordered by the value.
-
-    Quantile p is interpolated linearly at position p(n - 1). In quarter steps the weights of the
-    two nearest rows are whole numbers, so nothing is rounded.
-    """
-    weights = {
-        name: 4 - F.abs(4 * F.col("position") - quarter * (F.col("group_size") - 1))
-        for quarter, name in enumerate(QUARTILES)
-    }
-    quarter_value = F.col(value).cast("decimal(24,6)") * F.lit(0.25).cast("decimal(2,2)")
-    return (
-        placed.where(F.greatest(*weights.values()) > 0)
-        .groupBy(*keys, "group_size")
-        .agg(
-            *(
-                F.sum(quarter_value * F.greatest(weight, F.lit(0)).cast("decimal(1,0)"))
-                .cast("decimal(28,8)")
-                .alias(name)
-                for name, weight in weights.items()
-            )
-        )
-    )
-
-
 def with_serial_ids(staged: DataFrame, name: str, after: int = 0) -> DataFrame:
     """Number the rows of a staged table `after + 1`, `after + 2`, ... without shuffling them.
 

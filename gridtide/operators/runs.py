@@ -100,7 +100,7 @@ def label_runs(rows: DataFrame, keys: Sequence[str], step: timedelta) -> DataFra
             }
         )
     )
-    whole_slab = Window.partitionBy(*keys, "slab")
+    whole_slab = Window.partitionBy("slab", *keys)
     runs_before, carried_rows = (
         F.max(F.when(F.col("closes_slab"), F.col(name))).over(whole_slab)
         for name in ("runs_before", "carried_rows")

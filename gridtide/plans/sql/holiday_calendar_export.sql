@@ -7,8 +7,8 @@ WITH years AS (
     FROM range(2020, 2027) t(y)
 ), dated AS (
     SELECT region, holiday_name,
-           if(easter_offset IS NULL, try(make_date(y, rule_month, rule_day)), easter + easter_offset)
-               AS holiday_date
+           if(easter_offset IS NULL, try(make_date(y, rule_month, rule_day)),
+              easter + easter_offset) AS holiday_date
     FROM holiday_rules JOIN years ON y BETWEEN coalesce(first_year, y) AND coalesce(last_year, y)
 )
 SELECT holiday_date, array_to_string(list_sort(list(DISTINCT holiday_name)), '; ') AS holiday_name,

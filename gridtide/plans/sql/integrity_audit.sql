@@ -1,6 +1,7 @@
 WITH entries AS (
     SELECT 'raw_imports' AS table_name, id AS first_column,
-           [source_system, source_series_id, region, resolution, chunk_timestamp_ms::TEXT] AS natural_key,
+           [source_system, source_series_id, region, resolution, chunk_timestamp_ms::TEXT]
+               AS natural_key,
            list_position([UNPACK(COLUMNS(*)::TEXT)], NULL) > 0 AS has_null, NULL AS parent
     FROM raw_imports
     UNION ALL
@@ -22,7 +23,8 @@ WITH entries AS (
            MAP {'not_null': count(*) FILTER (has_null),
                 'primary_key': count(*) - count(DISTINCT [first_column]),
                 'unique_key': count(*) - count(DISTINCT natural_key),
-                'foreign_key': count(*) FILTER (parent NOT IN (SELECT id FROM raw_imports))} AS found
+                'foreign_key': count(*) FILTER (parent NOT IN (SELECT id FROM raw_imports))}
+               AS found
     FROM entries
     GROUP BY table_name
 ), rules AS (

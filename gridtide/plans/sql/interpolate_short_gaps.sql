@@ -7,7 +7,9 @@ WITH neighbours AS (
     WINDOW series AS (PARTITION BY source_system, source_series_id, region
                       ORDER BY observation_timestamp_ms, value)
 ), steps AS (
-    SELECT *, gap::INT AS n, unnest(range(1, gap::INT)) AS step FROM neighbours WHERE gap IN (2, 3, 4)
+    SELECT *, gap::INT AS n, unnest(range(1, gap::INT)) AS step
+    FROM neighbours
+    WHERE gap IN (2, 3, 4)
 ), estimates AS (
     SELECT source_system, source_series_id, region, resolution,
            observation_timestamp + to_hours(step) AS observation_timestamp,

@@ -1,7 +1,8 @@
 -- uses: priced_hours
 WITH stepped AS (
     SELECT *,
-           epoch_ms(ts) - epoch_ms(lag(ts) OVER (PARTITION BY region, threshold ORDER BY ts)) AS step
+           epoch_ms(ts) - epoch_ms(lag(ts) OVER (PARTITION BY region, threshold ORDER BY ts))
+               AS step
     FROM (SELECT *, unnest([-10, 0, 10, 20]) AS threshold FROM priced_hours)
     WHERE price < threshold
 ), numbered AS (

@@ -8,7 +8,8 @@ WITH offered AS (
     SELECT * REPLACE (epoch_ms(chunk_timestamp_ms) AS chunk_timestamp,
                       make_timestamp(epoch_us(fetched_at)) AS fetched_at)
     FROM raw_imports
-    SEMI JOIN offered USING (source_system, source_series_id, region, resolution, chunk_timestamp_ms)
+    SEMI JOIN offered
+        USING (source_system, source_series_id, region, resolution, chunk_timestamp_ms)
     QUALIFY id = min(id)
         OVER (PARTITION BY source_system, source_series_id, region, resolution, chunk_timestamp_ms)
     UNION ALL BY NAME

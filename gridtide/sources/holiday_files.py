@@ -49,8 +49,10 @@ def parse_holiday_files(files: DataFrame) -> DataFrame:
     def cell(name: str) -> Column:
         return F.get("cells", F.col(name))
 
+    # CSV text compresses so well that the scan alone would give the parsing too few tasks.
     return (
-        files.withColumn("records", csv_records(F.col("body")))
+        files.hint("rebalance")
+        .withColumn("records", csv_records(F.col("body")))
         .withColumn("header", csv_cells(F.coalesce(F.get(records, 0), F.lit(""))))
         .withColumns({"missing_columns": _null_if_empty(missing), **places})
         .select(

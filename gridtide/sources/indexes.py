@@ -27,10 +27,11 @@ def latest_indexes(indexes: DataFrame) -> DataFrame:
         lambda start, i: F.struct(start.alias(CHUNK_MS), F.get(starts, i + 1).alias(NEXT_CHUNK_MS)),
     )
     return (
-        indexes.withColumn("listed", F.sort_array(F.array_distinct(F.filter(listed, is_epoch_ms))))
+        indexes.withColumn("listed", listed)
         .groupBy(*ENDPOINT)
         .agg(F.max(readable_id).alias("index_id"), F.max_by("listed", readable_id).alias("starts"))
         .where(F.col("index_id").isNotNull())
+        .withColumn("starts", F.sort_array(F.array_distinct(F.filter(starts, is_epoch_ms))))
         .select(*ENDPOINT, "index_id", chunks.alias("chunks"))
     )
 

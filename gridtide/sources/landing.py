@@ -84,15 +84,14 @@ def landed_indexes(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_whole_files(spark: SparkSession, location: str, pattern: str) -> DataFrame:
     """One row per non-empty file under `location` whose name matches: path, modified_at, body."""
-    files = spark.read.schema("value string").text(
-        location, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True
-    )
-    uri = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
-    return files.select(
-        F.url_decode(uri).alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("body"),
+    files = (
+        spark.read.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .options(pathGlobFilter=pattern, recursiveFileLookup=True)
+        .load(location)
     )
+    body = F.make_valid_utf8(F.col("content").cast("string"))
+    return files.select("path", F.col("modificationTime").alias("modified_at"), body.alias("body"))
 
 
 def open_location(location: str) -> tuple[fs.FileSystem, str]:

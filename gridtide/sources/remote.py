@@ -69,9 +69,10 @@ class RemoteSource:
     connections: int = 4
 
     def fetch_indexes(self, endpoints: DataFrame) -> DataFrame:
-        """Download each endpoint's index, as rows of `chunk_indexes`."""
+        """Download each endpoint's index, as rows of `chunk_indexes`. Failures have no body."""
         wanted = _numbered(endpoints, ENDPOINT, "index_id").select("index_id", *ENDPOINT)
-        return self._download(wanted, addresses.index_url(self.base_url))
+        answers = self._download(wanted, addresses.index_url(self.base_url))
+        return answers.withColumn("body", F.when(F.col("http_status") == HTTP_OK, F.col("body")))
 
     def fetch_chunks(self, chunks: DataFrame) -> DataFrame:
         """Download each chunk, as rows of `chunk_documents`. Earlier chunks get lesser ids."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ _MANIFEST = "_manifest.json"
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds `location`, and the location as its path object."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -33,8 +34,8 @@ class VersionedFolder:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
         self.root = root.rstrip("/")
+        self._files, self._path = hadoop_path(spark, self.root)
 
     def location(self, version: int) -> str:
         """The folder of one version."""
@@ -42,23 +43,16 @@ class VersionedFolder:
 
     def current(self) -> str | None:
         """The folder of the newest finished version, None if there is none."""
-        for version in sorted(self._versions(), reverse=True):
-            files, manifest = hadoop_path(self.spark, f"{self.location(version)}/{_MANIFEST}")
-            if files.exists(manifest):
-                return self.location(version)
-        return None
+        version = self._current_version()
+        return None if version is None else self.location(version)
 
     def manifest(self) -> dict[str, Any] | None:
         """What the newest finished version was committed with, None if there is none."""
-        current = self.current()
-        if current is None:
+        version = self._current_version()
+        if version is None:
             return None
-        files, manifest = hadoop_path(self.spark, f"{current}/{_MANIFEST}")
-        stream = files.open(manifest)
-        try:
+        with closing(self._files.open(self._manifest_path(version))) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def next_version(self) -> int:
         """A number that no version, finished or not, has used."""
@@ -66,14 +60,11 @@ class VersionedFolder:
 
     def commit(self, version: int, manifest: dict[str, Any]) -> None:
         """Make a version current by renaming its manifest into place."""
-        files, final = hadoop_path(self.spark, f"{self.location(version)}/{_MANIFEST}")
+        final = self._manifest_path(version)
         draft = final.suffix(".draft")
-        stream = files.create(draft, False)
-        try:
+        with closing(self._files.create(draft, False)) as stream:
             stream.write(json.dumps(manifest).encode())
-        finally:
-            stream.close()
-        if not files.rename(draft, final):
+        if not self._files.rename(draft, final):
             raise OSError(f"Could not commit {self.location(version)}")
 
     def publish(self, write: Callable[[str], None]) -> str:
@@ -83,11 +74,17 @@ class VersionedFolder:
         self.commit(version, {})
         return self.location(version)
 
+    def _current_version(self) -> int | None:
+        newest_first = sorted(self._versions(), reverse=True)
+        return next((v for v in newest_first if self._files.exists(self._manifest_path(v))), None)
+
+    def _manifest_path(self, version: int) -> Any:
+        return self._path.suffix(f"/version={version}/{_MANIFEST}")
+
     def _versions(self) -> list[int]:
-        files, root = hadoop_path(self.spark, self.root)
-        if not files.exists(root):
+        if not self._files.exists(self._path):
             return []
-        names = (status.getPath().getName() for status in files.listStatus(root))
+        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return [int(match[1]) for match in map(_VERSION_NAME.fullmatch, names) if match]
 
 

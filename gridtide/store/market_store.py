@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from gridtide.analysis.views import build_views
 from gridtide.market import DEFAULT_MARKET, Market
 from gridtide.operators.dedupe import first_per_key, last_per_key
-from gridtide.operators.joins import Footprint, shuffled
-from gridtide.operators.ranks import with_serial_ids
+from gridtide.operators.footprint import Footprint
+from gridtide.operators.joins import shuffled
 from gridtide.schemas import (
     CHUNK_KEY,
     CHUNK_MS,
@@ -27,7 +27,7 @@ from gridtide.schemas import (
 )
 from gridtide.sources.tables import table_location
 from gridtide.store.folders import publish_parquet, qualified
-from gridtide.store.scratch import scratch_folder, stage
+from gridtide.store.scratch import scratch_folder
 from gridtide.store.tables import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -54,19 +54,22 @@ class Store:
         self.spark = spark
         self.root = qualified(spark, root)
 
-        def table(name: str, extra_fields: str = "", time_ms: str | None = None) -> StoredTable:
+        def table(
+            name: str, time_ms: str | None = None, first_id: int = 1, extra_fields: str = ""
+        ) -> StoredTable:
             return StoredTable(
                 spark,
                 f"{self.root}/{name}",
                 SCHEMAS[name] + extra_fields,
                 time_ms=time_ms,
+                first_id=first_id,
                 seed=seed_dir and qualified(spark, table_location(seed_dir, name)),
                 on_change=self._refresh_views,
             )
 
-        self.raw_imports = table("raw_imports", time_ms=CHUNK_MS)
         origins = "".join(f", {name} bigint" for name in ORIGIN_COLUMNS)
-        self.measurements = table("measurements", origins, time_ms=TIME_MS)
+        self.raw_imports = table("raw_imports", CHUNK_MS, FIRST_RAW_IMPORT_ID)
+        self.measurements = table("measurements", TIME_MS, extra_fields=origins)
         self.holidays = table("holidays")
 
     @classmethod
@@ -74,37 +77,58 @@ class Store:
         """A store that lasts as long as the application: empty, or a copy of `seed_dir`'s."""
         return cls(spark, scratch_folder(spark, "store"), seed_dir)
 
-    def insert_raw_imports(self, records: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Archive the first record by `order` of each chunk not yet archived; return those."""
-        return _insert_new(self.raw_imports, records, CHUNK_KEY, order, FIRST_RAW_IMPORT_ID)
+    def get_or_insert_raw_imports(self, records: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Archive the first record by `order` of each chunk that isn't archived yet.
+
+        Returns:
+            The archive's row for every offered chunk, with `was_inserted`.
+        """
+        nearby = self.raw_imports.read(Footprint.of(records, ENDPOINT, CHUNK_MS))
+        offered = records.select(*CHUNK_KEY).distinct()
+        known = nearby.join(offered, list(CHUNK_KEY), "left_semi")
+        inserted = self.raw_imports.append(_unseen(records, known, CHUNK_KEY, order))
+        return inserted.withColumn("was_inserted", F.lit(True)).unionByName(
+            known.withColumn("was_inserted", F.lit(False))
+        )
 
     def insert_measurements(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Store the first row by `order` of each endpoint and time not yet stored; return those.
 
-        The first write wins, even if its value is null.
+        The first write wins, even if its value is null. Only the stored rows of the endpoints and
+        days that `rows` touch are compared.
         """
-        unknown = (name for name in ORIGIN_COLUMNS if name not in rows.columns)
-        rows = rows.withColumns({name: F.lit(None).cast("long") for name in unknown})
-        return _insert_new(self.measurements, rows, MEASUREMENT_KEY, order)
+        if self.measurements.is_new():
+            nearby = self.measurements.read().limit(0)
+        else:
+            nearby = self.measurements.read(Footprint.of(rows, ENDPOINT, TIME_MS))
+        unknown = {name: F.lit(None) for name in ORIGIN_COLUMNS if name not in rows.columns}
+        unseen = _unseen(rows, nearby, MEASUREMENT_KEY, order).withColumns(unknown)
+        inserted = self.measurements.append(unseen)
+        logger.info("Inserted %d measurements into %s", inserted.count(), self.root)
+        return inserted
 
     def upsert_holidays(self, records: DataFrame, order: Sequence[str]) -> None:
         """Insert or overwrite each key with its last record by `order`, keeping stored ids."""
-        latest = stage(last_per_key(records, HOLIDAY_KEY, order))
-        incoming, last_id = _with_new_ids(self.holidays, latest)
-        stored = self.holidays.read()
-        stored_ids = stored.groupBy(*HOLIDAY_KEY).agg(F.min("id").alias("stored_id"))
-        loaded = (
-            incoming.join(stored_ids, list(HOLIDAY_KEY), "left")
-            .withColumn("id", F.coalesce("stored_id", "id"))
-            .select(stored.columns)
+        values = F.struct("is_nationwide", "source")
+        latest = last_per_key(records, HOLIDAY_KEY, order).select(*HOLIDAY_KEY, values.alias("new"))
+        self.holidays.replace(
+            self.holidays.read()
+            .join(latest, list(HOLIDAY_KEY), "full")
+            .withColumn("new", F.coalesce("new", values))
+            .select("id", *HOLIDAY_KEY, "new.*")
         )
-        kept = stored.join(shuffled(latest), list(HOLIDAY_KEY), "left_anti")
-        self.holidays.replace(kept.unionByName(loaded), last_id=last_id)
 
     def log(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep a run's list, such as its rejected files, under `logs/`; return it read back."""
         return publish_parquet(rows, f"{self.root}/logs/{name}")
 
+    def log_rejects(self, name: str, rejects: DataFrame, strict: bool) -> DataFrame:
+        """As `log`, but raise a ValueError if the run is `strict` and there are any."""
+        logged = self.log(name, rejects)
+        if strict and (example := logged.first()) is not None:
+            raise ValueError(f"Input was rejected, see {self.root}/logs/{name}: {example.asDict()}")
+        return logged
+
     def publish_views(self, market: Market = DEFAULT_MARKET) -> list[str]:
         """Register the tables and the analysis views for SQL, and return the views' names.
 
@@ -128,25 +152,13 @@ class Store:
             self.publish_views(market)
 
 
-def _insert_new(
-    table: StoredTable, rows: DataFrame, key: Sequence[str], order: Sequence[str], first_id: int = 1
+def _unseen(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Append unseen keys, checking them only against the endpoints and days that they touch."""
-    candidates = stage(first_per_key(rows, key, order))
-    stored_keys = table.read(Footprint.of(candidates, ENDPOINT, table.time_ms)).select(*key)
-    numbered, last_id = _with_new_ids(table, candidates, first_id)
-    unseen = numbered.join(shuffled(stored_keys), list(key), "left_anti")
-    inserted = table.append(unseen, last_id=last_id)
-    if logger.isEnabledFor(logging.INFO):
-        logger.info("Inserted %d rows into %s", inserted.count(), table.root)
-    return inserted
-
-
-def _with_new_ids(
-    table: StoredTable, staged: DataFrame, first_id: int = 1
-) -> tuple[DataFrame, int]:
-    """The staged rows with ids that the table has never used, and the greatest of those."""
-    used = table.state.last_id
-    if used is None:
-        used = max(table.read().agg(F.max("id")).first()[0] or 0, first_id - 1)
-    return with_serial_ids(staged, "id", after=used), used + staged.count()
+    """The first row of each key that isn't stored, yet to get its id.
+
+    The anti-join reuses the shuffle and the sort order of the aggregation.
+    """
+    firsts = first_per_key(rows, key, order)
+    unseen = firsts.join(shuffled(stored.select(*key)), list(key), "left_anti")
+    return unseen.withColumn("id", F.lit(None))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from pyspark.sql.types import StructType
 
 from gridtide.functions.clock import local_date
 from gridtide.operators.dedupe import last_per_key
-from gridtide.operators.joins import Footprint, sized
+from gridtide.operators.footprint import Footprint
+from gridtide.operators.joins import sized
 from gridtide.store.folders import VersionedFolder
 
 
@@ -24,15 +26,17 @@ class TableState:
     """What a table consists of after a write.
 
     Attributes:
-        versions: The version folders that hold its rows.
+        version: The number of this state.
+        parts: The versions whose folders hold its rows.
         seed: Parquet data elsewhere that the table started from. It is read but never changed.
         retired_files: Files whose remaining rows were rewritten by a delete.
         last_rewrite: The newest version that did more than append.
-        last_id: The greatest id handed out so far.
+        last_id: The greatest id that the table has ever held, once it has handed out any.
         bookmark: How far the job that fills the table has got, such as a micro-batch number.
     """
 
-    versions: list[int]
+    version: int
+    parts: list[int] = field(default_factory=list)
     seed: str | None = None
     retired_files: list[str] = field(default_factory=list)
     last_rewrite: int = 0
@@ -45,6 +49,9 @@ class StoredTable:
 
     With `time_ms`, the name of an epoch-millisecond column, it is partitioned by UTC year and its
     files are sorted by month, region and time, so that reads of a period skip the rest.
+
+    With `first_id`, rows written with a null `id` get one that the table has never used. Unlike
+    hashes of a key, these cannot collide among billions of rows.
     """
 
     def __init__(
@@ -54,6 +61,7 @@ class StoredTable:
         schema: str,
         *,
         time_ms: str | None = None,
+        first_id: int | None = None,
         seed: str | None = None,
         on_change: Callable[[], None] | None = None,
     ) -> None:
@@ -63,10 +71,11 @@ class StoredTable:
         self.time_ms = time_ms
         self._file_schema = f"{schema}, version int, utc_year int"
         self._folder = VersionedFolder(spark, root)
+        self._first_id = first_id
         self._on_change = on_change
         if self._folder.current() is None:
             version = self._folder.next_version()
-            self._folder.commit(version, asdict(TableState([version], seed)))
+            self._folder.commit(version, asdict(TableState(version, seed=seed)))
 
     @property
     def state(self) -> TableState:
@@ -90,22 +99,26 @@ class StoredTable:
             rows = within.select(rows.where(year.isNull() | year.isin(*within.years)), self.time_ms)
         return rows.select(*self.schema.names, "version")
 
-    def append(self, rows: DataFrame, **progress: int) -> DataFrame:
-        """Add rows, and with them a new `last_id` or `bookmark`. Returns the rows read back."""
+    def is_new(self) -> bool:
+        """Whether the table has neither a seed nor any write, and so is certainly empty."""
         state = self.state
-        version = self._write(rows, cluster=True)
-        self._commit(replace(state, versions=[*state.versions, version], **progress))
-        return self._read_versions([version]).select(self.schema.names)
+        return state.seed is None and not state.parts
+
+    def append(self, rows: DataFrame, bookmark: int | None = None) -> DataFrame:
+        """Add rows, and with them a new bookmark if one is given. Returns the rows read back."""
+        state = self._write(self.state, rows)
+        self._commit(state if bookmark is None else replace(state, bookmark=bookmark))
+        return self._read_parts([state.version]).select(self.schema.names)
 
     def append_once(self, rows: DataFrame, bookmark: int) -> DataFrame:
         """Add a numbered batch unless an earlier attempt already did. Returns its rows."""
-        return rows if self.has_reached(bookmark) else self.append(rows, bookmark=bookmark)
+        return rows if self.has_reached(bookmark) else self.append(rows, bookmark)
 
-    def replace(self, rows: DataFrame, **progress: int) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which may be derived from the table itself, its whole content."""
-        state = replace(self.state, seed=None, retired_files=[], **progress)
-        version = self._write(rows, cluster=True)
-        self._commit(replace(state, versions=[version], last_rewrite=version))
+        state = self._write(self.state, rows)
+        only_new = {"parts": [state.version], "seed": None, "retired_files": []}
+        self._commit(replace(state, last_rewrite=state.version, **only_new))
 
     def delete(self, matches: DataFrame) -> None:
         """Drop the rows that equal a row of `matches` in all of its columns.
@@ -120,9 +133,9 @@ class StoredTable:
         if not files:
             return
         survivors = rows.where(F.col("file").isin(files)).join(matches, columns, "left_anti")
-        version = self._write(survivors, cluster=False)
-        state = replace(state, retired_files=state.retired_files + files, last_rewrite=version)
-        self._commit(replace(state, versions=[*state.versions, version]))
+        state = self._write(state, survivors, is_rewrite=True)
+        retired = [*state.retired_files, *files]
+        self._commit(replace(state, retired_files=retired, last_rewrite=state.version))
 
     def compact(self) -> None:
         """Rewrite many small versions as one, after which the older folders are unused."""
@@ -131,33 +144,50 @@ class StoredTable:
     def _scan(self, state: TableState) -> DataFrame:
         # A file's name and its folder's identify it wherever the table is moved to.
         file = F.substring_index("_metadata.file_path", "/", -2)
-        rows = self._read_versions(state.versions).withColumn("file", file)
+        layers = []
         if state.seed is not None:
-            seed = self.spark.read.schema(self._file_schema).parquet(state.seed)
-            rows = rows.unionByName(seed.withColumn("file", file))
+            layers.append(self.spark.read.schema(self._file_schema).parquet(state.seed))
+        if state.parts or not layers:
+            layers.append(self._read_parts(state.parts or [state.version]))
+        rows = reduce(DataFrame.unionByName, (layer.withColumn("file", file) for layer in layers))
         return rows.where(~F.col("file").isin(state.retired_files)) if state.retired_files else rows
 
-    def _read_versions(self, versions: Sequence[int]) -> DataFrame:
+    def _read_parts(self, versions: Sequence[int]) -> DataFrame:
         reader = self.spark.read.schema(self._file_schema).option("basePath", self.root)
         return reader.parquet(*map(self._folder.location, versions))
 
-    def _write(self, rows: DataFrame, cluster: bool) -> int:
+    def _write(self, state: TableState, rows: DataFrame, is_rewrite: bool = False) -> TableState:
+        """Write the next version's folder; return `state` with it added, not yet committed.
+
+        Rewritten rows are in order and have their ids already.
+        """
         version = self._folder.next_version()
         rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
+        rows = self._laid_out(rows, shuffle=not is_rewrite)
+        hands_out_ids = self._first_id is not None and not is_rewrite
+        if hands_out_ids:
+            used = state.last_id or _greatest_id(self._scan(state), self._first_id - 1)
+            fresh_id = F.monotonically_increasing_id() + used + 1
+            rows = rows.withColumn("id", F.coalesce("id", fresh_id))
+        writer = rows.write if self.time_ms is None else rows.write.partitionBy("utc_year")
+        writer.parquet(self._folder.location(version))
+        if hands_out_ids:
+            state = replace(state, last_id=_greatest_id(self._read_parts([version]), used))
+        return replace(state, version=version, parts=[*state.parts, version])
+
+    def _laid_out(self, rows: DataFrame, shuffle: bool) -> DataFrame:
         if self.time_ms is None:
-            writer = (rows.hint("rebalance") if cluster else rows).write
-        else:
-            date = local_date(F.timestamp_millis(self.time_ms), "UTC")
-            rows = rows.withColumns({"utc_year": F.year(date), "utc_month": F.month(date)})
+            return rows.hint("rebalance") if shuffle else rows
+        date = local_date(F.timestamp_millis(self.time_ms), "UTC")
+        rows = rows.withColumns({"utc_year": F.year(date), "utc_month": F.month(date)})
+        if shuffle:
+            # Unlike `repartition`, a rebalance splits a month and region that is too large.
             layout = ("utc_year", "utc_month", "region")
-            if cluster:
-                rows = rows.hint("rebalance", *layout).sortWithinPartitions(*layout, self.time_ms)
-            writer = rows.drop("utc_month").write.partitionBy("utc_year")
-        writer.parquet(self._folder.location(version))
-        return version
+            rows = rows.hint("rebalance", *layout).sortWithinPartitions(*layout, self.time_ms)
+        return rows.drop("utc_month")
 
     def _commit(self, state: TableState) -> None:
-        self._folder.commit(state.versions[-1], asdict(state))
+        self._folder.commit(state.version, asdict(state))
         if self._on_change is not None:
             self._on_change()
 
@@ -190,13 +220,17 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, bookmark: int) -> None:
         """Insert or overwrite rows, which must be unique by key."""
-        self.log.append(rows.withColumn("is_deleted", F.lit(False)), bookmark=bookmark)
+        self.log.append(rows.withColumn("is_deleted", F.lit(False)), bookmark)
 
     def merge(self, changes: DataFrame, bookmark: int) -> None:
         """Apply the inserts, updates and deletes that `operators.changes.compare` found."""
         entries = changes.select(*self.keys, "new.*", F.col("new").isNull().alias("is_deleted"))
-        self.log.append(entries, bookmark=bookmark)
+        self.log.append(entries, bookmark)
 
     def compact(self) -> None:
         """Rewrite the table without its outdated entries."""
         self.log.replace(self.read().withColumn("is_deleted", F.lit(False)))
+
+
+def _greatest_id(rows: DataFrame, at_least: int) -> int:
+    return rows.agg(F.greatest(F.max("id"), F.lit(at_least))).first()[0]

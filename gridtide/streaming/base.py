@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridtide.functions.clock import DAY, millis
 from gridtide.market import DEFAULT_MARKET, Market
 from gridtide.operators.changes import compare
-from gridtide.operators.joins import Footprint
+from gridtide.operators.footprint import Footprint
 from gridtide.schemas import SCHEMAS
 from gridtide.store.tables import KeyedTable, StoredTable
 

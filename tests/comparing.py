@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's and with plain Python values."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -53,6 +55,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What `explain("formatted")` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def utc(text: str) -> datetime:
     """A naive UTC time, as `records` gives them."""
     return datetime.fromisoformat(text)

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from gridtide import build_session
+from tests.awkward_tables import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +32,13 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
