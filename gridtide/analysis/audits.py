@@ -16,7 +16,6 @@ from gridtide.operators.footprint import Footprint
 from gridtide.operators.joins import shuffled
 from gridtide.schemas import CHUNK_MS, ENDPOINT, MEASUREMENT_KEY, ORIGIN_COLUMNS, TIME_MS
 from gridtide.sources.documents import archived_pairs, checked_documents, explode_pairs, is_valid
-from gridtide.store.scratch import stage
 
 _NULLABLE_COLUMNS = ("value", "source", *ORIGIN_COLUMNS)
 
@@ -48,8 +47,8 @@ def unapplied_revisions(documents: DataFrame, measurements: DataFrame) -> DataFr
         .select(*MEASUREMENT_KEY, "fetch_id", "pair_index", F.col("value").alias("latest_value"))
         .where(F.col("latest_value").isNotNull())
     )
-    latest = stage(last_per_key(pairs, MEASUREMENT_KEY, ["fetch_id", "pair_index"]))
-    stored = Footprint.of(latest, ENDPOINT, TIME_MS).select(measurements, TIME_MS)
+    latest = last_per_key(pairs, MEASUREMENT_KEY, ["fetch_id", "pair_index"])
+    stored = Footprint.of(pairs, ENDPOINT, TIME_MS).select(measurements, TIME_MS)
     value = F.col("value")
     return (
         stored.select(*MEASUREMENT_KEY, value)

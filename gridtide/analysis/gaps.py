@@ -12,10 +12,11 @@ from gridtide.functions.clock import DAY, HOUR
 from gridtide.functions.numbers import floor_div, stored_value
 from gridtide.market import DEFAULT_MARKET, HOURLY, Market
 from gridtide.operators import bitmaps
-from gridtide.operators.joins import shuffled
-from gridtide.operators.runs import consecutive_pairs
+from gridtide.operators.joins import shuffled, sized
+from gridtide.operators.spans import breaks
 from gridtide.schemas import CHUNK_KEY, CHUNK_MS, ENDPOINT, TIME
 from gridtide.sources.indexes import NEXT_CHUNK_MS, latest_indexes, overlapping_chunks
+from gridtide.store.scratch import stage
 
 SERIES = ("source_system", "source_series_id", "series_name", "region", "resolution")
 _HOUR_MICROS = clock.micros(HOUR)
@@ -79,25 +80,21 @@ def chunks_to_refetch(
 def gap_blocks(measurements: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
     """Each stretch of more than an hour between two values of an endpoint, with its null rows."""
     hourly = measurements.where(market.covers(HOURLY) & market.is_checked())
-    blocks = consecutive_pairs(
-        hourly.where(F.col("value").isNotNull()),
-        ENDPOINT,
-        [TIME],
-        keep=lambda earlier, later: _distance(earlier, later) > _HOUR_MICROS,
-    ).select(
-        *ENDPOINT,
-        F.col("earlier")[TIME].alias("last_good"),
-        F.col("later")[TIME].alias("next_good"),
+    nulls = (
+        hourly.where(F.col("value").isNull())
+        .groupBy(TIME, *ENDPOINT)
+        .count()
+        .withColumn("day", clock.time_bucket(TIME, DAY))
     )
-    nulls = _null_rows(hourly).withColumn("day", clock.time_bucket(TIME, DAY))
     is_inside = (F.col(TIME) > F.col("last_good")) & (F.col(TIME) < F.col("next_good"))
     return (
-        blocks.withColumn("day", clock.each_bucket("last_good", "next_good", DAY))
+        _blocks(hourly)
+        .withColumn("day", clock.each_bucket("last_good", "next_good", DAY))
         .join(shuffled(nulls), ["day", *ENDPOINT], "left")
         .groupBy(*ENDPOINT, "last_good", "next_good")
         .agg(
             (clock.elapsed_hours("last_good", "next_good") - 1).alias("lost_hours"),
-            F.sum(F.when(is_inside, F.col("null_rows")).otherwise(0)).alias("null_rows"),
+            F.sum(F.when(is_inside, F.col("count")).otherwise(0)).alias("null_rows"),
         )
     )
 
@@ -107,36 +104,39 @@ def interpolate_gaps(
 ) -> DataFrame:
     """Straight-line estimates for short gaps of whole hours. Known values are not returned."""
     hourly = measurements.where(market.covers(HOURLY))
-    short_distances = [(missing + 1) * _HOUR_MICROS for missing in range(1, max_missing_hours + 1)]
-    earlier, later, steps, step = map(F.col, ("earlier", "later", "steps", "step"))
-    estimate = (earlier["value"] * (steps - step) + later["value"] * step).cast("decimal(24,6)")
-    estimates = (
-        consecutive_pairs(
-            hourly.where(F.col("value").isNotNull()),
-            ENDPOINT,
-            [TIME, "value"],
-            keep=lambda first, second: _distance(first, second).isin(short_distances),
+    steps, step, value = F.col("steps"), F.col("step"), F.col("value")
+    distance = clock.elapsed_hours("last_good", "next_good")
+    step_time = clock.shifted("last_good", HOUR, step).alias(TIME)
+    # The times of each short gap, both good ends included, at which the stored rows are needed.
+    probes = stage(
+        _blocks(hourly)
+        .where(distance.isin(*range(2, max_missing_hours + 2)))
+        .withColumn("steps", distance.cast("int"))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), steps)))
+        .select("*", step_time)
+    )
+    weighted = (F.col("left") * (steps - step) + F.col("right") * step).cast("decimal(24,6)")
+    return (
+        hourly.join(sized(probes), [TIME, *ENDPOINT])
+        .groupBy("last_good", *ENDPOINT, steps)
+        .agg(
+            F.max(F.when(step == 0, value)).alias("left"),
+            F.min(F.when(step == steps, value)).alias("right"),
+            F.collect_set(F.when(value.isNull(), step)).alias("null_steps"),
         )
-        .withColumn("steps", floor_div(_distance(earlier, later), _HOUR_MICROS).cast("int"))
         .withColumn("step", F.explode(F.sequence(F.lit(1), steps - 1)))
         .select(
             *ENDPOINT,
-            clock.shifted(earlier[TIME], HOUR, step).alias(TIME),
-            stored_value(estimate / steps).alias("value"),
+            step_time,
+            stored_value(weighted / steps).alias("value"),
+            F.array_contains("null_steps", step).alias("had_null_row"),
         )
     )
-    return estimates.join(shuffled(_null_rows(hourly)), [TIME, *ENDPOINT], "left").select(
-        *estimates.columns, F.col("null_rows").isNotNull().alias("had_null_row")
-    )
-
-
-def _null_rows(hourly: DataFrame) -> DataFrame:
-    nulls = hourly.where(F.col("value").isNull())
-    return nulls.groupBy(TIME, *ENDPOINT).agg(F.count("*").alias("null_rows"))
 
 
-def _distance(earlier: Column, later: Column) -> Column:
-    return clock.elapsed_micros(earlier[TIME], later[TIME])
+def _blocks(hourly: DataFrame) -> DataFrame:
+    valued = hourly.where(F.col("value").isNotNull())
+    return breaks(valued, ENDPOINT, HOUR).toDF(*ENDPOINT, "last_good", "next_good")
 
 
 def _expected_words(presence: DataFrame, identity: Sequence[str], market: Market) -> DataFrame:

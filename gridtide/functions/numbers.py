@@ -16,7 +16,7 @@ def floor_div(number: Column, divisor: Column | int) -> Column:
 
 
 def stored_value(number: Column) -> Column:
-    """Round half away from zero to six decimals; NaN and numbers that don't fit become null."""
+    """Six decimals, ties going away from zero; NaN and numbers that don't fit become null."""
     return number.try_cast(VALUE_TYPE)
 
 

@@ -41,6 +41,22 @@ def is_set(bits: Column, slot: Column) -> Column:
     return bits.bitwiseAND(_bit_of(slot)) != 0
 
 
+def runs_of(bits: Column) -> Column:
+    """The runs of set bits in a word, as an array of `first_bit` and `last_bit`."""
+
+    def unmatched_by(shifted: Column) -> Column:
+        edges = bits.bitwiseAND(F.bitwise_not(shifted))
+        places = F.sequence(F.lit(0), F.lit(WORD_BITS - 1))
+        return F.filter(places, lambda place: F.getbit(edges, place) == 1)
+
+    def run(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("first_bit"), last.alias("last_bit"))
+
+    firsts, lasts = unmatched_by(F.shiftleft(bits, 1)), unmatched_by(F.shiftrightunsigned(bits, 1))
+    whole_word = F.array(run(F.lit(0), F.lit(WORD_BITS - 1)))
+    return F.when(bits == FULL_WORD, whole_word).otherwise(F.zip_with(firsts, lasts, run))
+
+
 def count_repeats(
     rows: DataFrame, keys: Sequence[str], number: Column, stride: int = 1
 ) -> DataFrame:

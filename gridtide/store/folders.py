@@ -36,6 +36,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = root.rstrip("/")
         self._files, self._path = hadoop_path(spark, self.root)
+        self._last_seen = max(self._listed_versions(), default=0)
 
     def location(self, version: int) -> str:
         """The folder of one version."""
@@ -56,7 +57,10 @@ class VersionedFolder:
 
     def next_version(self) -> int:
         """A number that no version, finished or not, has used."""
-        return max(self._versions(), default=0) + 1
+        # Numbers have no gaps, so a long-running job need not list the folder again.
+        while self._files.exists(self._manifest_path(self._last_seen + 1).getParent()):
+            self._last_seen += 1
+        return self._last_seen + 1
 
     def commit(self, version: int, manifest: dict[str, Any]) -> None:
         """Make a version current by renaming its manifest into place."""
@@ -75,13 +79,13 @@ class VersionedFolder:
         return self.location(version)
 
     def _current_version(self) -> int | None:
-        newest_first = sorted(self._versions(), reverse=True)
+        newest_first = range(self.next_version() - 1, 0, -1)
         return next((v for v in newest_first if self._files.exists(self._manifest_path(v))), None)
 
     def _manifest_path(self, version: int) -> Any:
         return self._path.suffix(f"/version={version}/{_MANIFEST}")
 
-    def _versions(self) -> list[int]:
+    def _listed_versions(self) -> list[int]:
         if not self._files.exists(self._path):
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))

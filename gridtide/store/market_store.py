@@ -118,6 +118,11 @@ class Store:
             .select("id", *HOLIDAY_KEY, "new.*")
         )
 
+    def compact(self) -> None:
+        """Rewrite each table's many small versions as one."""
+        for table in (self.raw_imports, self.measurements, self.holidays):
+            table.compact()
+
     def log(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep a run's list, such as its rejected files, under `logs/`; return it read back."""
         return publish_parquet(rows, f"{self.root}/logs/{name}")
@@ -157,8 +162,8 @@ def _unseen(
 ) -> DataFrame:
     """The first row of each key that isn't stored, yet to get its id.
 
-    The anti-join reuses the shuffle and the sort order of the aggregation.
+    Both sides are reduced by the key, and the anti-join reuses those two shuffles.
     """
-    firsts = first_per_key(rows, key, order)
-    unseen = firsts.join(shuffled(stored.select(*key)), list(key), "left_anti")
+    stored_keys = shuffled(stored.groupBy(*key).count())
+    unseen = first_per_key(rows, key, order).join(stored_keys, list(key), "left_anti")
     return unseen.withColumn("id", F.lit(None))

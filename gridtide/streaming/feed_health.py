@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from gridtide.functions import clock
 from gridtide.functions.clock import DAY, HOUR
 from gridtide.market import DEFAULT_MARKET, HOURLY, Market
 from gridtide.operators.changes import compare
-from gridtide.operators.runs import SLAB
+from gridtide.operators.spans import join_spans, slab_spans
 from gridtide.schemas import ENDPOINT, ENDPOINT_FIELDS, SCHEMAS, TIME
 from gridtide.store.scratch import stage
 from gridtide.store.tables import KeyedTable
@@ -78,19 +76,17 @@ class FeedGaps(StreamJob):
         )
 
     def select(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self.market.covers(HOURLY) & self.market.is_checked()).select(
-            *ENDPOINT, F.col(TIME).alias("first_seen"), F.col(TIME).alias("last_seen")
-        )
+        checked = rows.where(self.market.covers(HOURLY) & self.market.is_checked())
+        return checked.select(*ENDPOINT, TIME)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.spans.log.has_reached(batch_id):
             return
         # Times become spans within slabs first, so only spans meet in their endpoint's task.
-        times = batch.distinct().withColumn("slab", clock.time_bucket("first_seen", SLAB))
-        fresh = stage(_join_spans(times, ("slab", *ENDPOINT)).drop("slab"))
+        fresh = stage(slab_spans(batch, ENDPOINT, HOUR))
         old = self.spans.read(matching=fresh.select(*ENDPOINT).distinct())
         following = F.lead("first_seen").over(Window.partitionBy(*ENDPOINT).orderBy("first_seen"))
-        joined = _join_spans(fresh.unionByName(old.drop("next_seen")), ENDPOINT)
+        joined = join_spans(fresh.unionByName(old.drop("next_seen")), ENDPOINT, HOUR)
         new = joined.withColumn("next_seen", following)
         self.spans.merge(compare(old, new, self.spans.keys), batch_id)
 
@@ -101,16 +97,3 @@ class FeedGaps(StreamJob):
             .where(F.col("next_seen").isNotNull())
             .select(*ENDPOINT, "last_seen", "next_seen", missing_hours.alias("missing_hours"))
         )
-
-
-def _join_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge a key's spans wherever they overlap or lie at most an hour apart."""
-    ordered = Window.partitionBy(*keys).orderBy("first_seen")
-    reached = F.max("last_seen").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    continues = (clock.elapsed_micros(reached, "first_seen") <= clock.micros(HOUR)).eqNullSafe(True)
-    return (
-        spans.withColumn("opening", F.when(~continues, F.col("first_seen")))
-        .withColumn("opening", F.max("opening").over(ordered))
-        .groupBy(*keys, F.col("opening").alias("first_seen"))
-        .agg(F.max("last_seen").alias("last_seen"))
-    )

@@ -114,7 +114,7 @@ def _holiday_files() -> list[dict]:
     reordered = "source,region,is_nationwide,holiday_name,holiday_date"
     return [
         rows.holiday_file('2025-01-01,"\tNew Year ",DE, No,', '2025-05-01,"A ""b"", c",LU,y, x '),
-        rows.holiday_file("", "2025-05-01,Fair,LU,t", "2025-05-01,Fair ,LU,0", newline="\r\n"),
+        rows.holiday_file("", "2025-05-01,Fair,LU,t", "2025-05-01,Fair\u00a0,LU,0", newline="\r\n"),
         rows.holiday_file("x,LU,1,Fair,2025-05-01,9", header=reordered),
         rows.holiday_file("2025-02-30,Fair,LU,on,", "2025-5-1, ,,", "2025-05-02,Kept out,DE,1,"),
         rows.holiday_file("2025-05-01,Fair", header="holiday_date,Holiday_name"),

@@ -76,13 +76,13 @@ def test_values_are_rounded_half_away_from_zero_or_become_null(apply):
 
 
 def test_boolean_spellings(apply):
-    words = ["true", "yes", "1", " Y\t", "T", "false", "no", "0", " N", "F", "on", "", None]
+    words = ["true", "yes", "1", " Y\t", "T", "false", "no", "0", "\u00a0N", "F", "on", "", None]
     assert apply(text.parse_boolean, words) == [True] * 5 + [False] * 5 + [None] * 3
 
 
 def test_strip_removes_unicode_white_space_at_the_ends_only(apply):
     inner = "a" + " " * 200_000 + "b"
-    assert apply(text.strip, [f"\t  {inner}　\n", " "]) == [inner, ""]
+    assert apply(text.strip, [f"\t\u00a0 {inner}\u3000\n", " "]) == [inner, ""]
 
 
 def test_csv_splitting_agrees_with_the_csv_module(apply):

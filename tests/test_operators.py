@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtide.functions.clock import HOUR
-from gridtide.operators import bitmaps, joins, ranks, runs
+from gridtide.operators import bitmaps, joins, ranks, runs, spans
 from gridtide.operators.changes import compare
 from gridtide.operators.components import connected_components
 from gridtide.operators.dedupe import first_per_key, last_per_key
@@ -91,6 +91,16 @@ def test_consecutive_pairs(series, series_table, keep):
     )
 
 
+def test_breaks(series, series_table):
+    found = spans.breaks(series_table.union(series_table), ["key"], HOUR)
+    assert sorted_records(found) == sorted(
+        (key, before, after)
+        for key, times in series.items()
+        for before, after in pairwise(times)
+        if after - before > HOUR
+    )
+
+
 @pytest.fixture(scope="module")
 def grouped_values():
     random = Random(1)

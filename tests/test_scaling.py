@@ -17,7 +17,6 @@ WINDOWED = [
     "cheapest_runtime_windows",
     "rolling_negative_share",
     "measurement_gap_blocks",
-    "interpolate_short_gaps",
 ]
 JOINED = [
     "publish_views",

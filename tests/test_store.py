@@ -26,7 +26,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     failing = F.when(F.col("id") == 50, F.raise_error("lost")).otherwise(F.col("id"))
     with pytest.raises(PySparkException):
         table.append(spark.range(100).withColumn("id", failing))
-    spark.range(70, 80).write.parquet(str(tmp_path / "version=9"))
+    spark.range(70, 80).write.parquet(str(tmp_path / "version=4"))
     table.append(spark.range(2, 3))
     assert sorted_records(StoredTable(spark, str(tmp_path), "id long").read()) == [(0,), (1,), (2,)]
 
