@@ -58,7 +58,7 @@ def chunks_to_refetch(
     word_span = (F.unix_millis(_slot_time(F.col(end))) for end in ("first_slot", "last_slot"))
     candidates = (
         _incomplete_words(presence, ENDPOINT, market)
-        .join(latest_indexes(indexes), list(ENDPOINT))
+        .join(shuffled(latest_indexes(indexes)), list(ENDPOINT))
         .select("*", F.inline(overlapping_chunks(*word_span)))
     )
     time, next_chunk = F.unix_millis(TIME), F.col(NEXT_CHUNK_MS)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtide.analysis import hours
 from gridtide.analysis.hours import FORECAST_MEASURES, FORECAST_RESIDUAL_LOAD
 from gridtide.functions.numbers import exact_mean, ratio
-from gridtide.market import DEFAULT_MARKET, HOURLY, PRICE, Market
-from gridtide.operators.joins import shuffled
-from gridtide.schemas import TIME
+from gridtide.market import DEFAULT_MARKET, PRICE, Market
+from gridtide.schemas import VALUE_TYPE
 
 WIND_AND_SOLAR_SERIES = (
     "onshore_wind_generation",
@@ -45,20 +46,16 @@ def generation_mix(
 ) -> DataFrame:
     """Per region, year and price group: each kind of plant's output and its share of the total."""
     plants = catalog.where(F.col("category") == "actual_generation").select("series_name")
-    generation = (
-        measurements.where(market.covers(HOURLY) & F.col("value").isNotNull())
-        .join(plants, "series_name", "left_semi")
-        .groupBy("region", TIME, "series_name")
-        .agg(F.max("value").alias("value"))
-    )
+    # As for any pivot, the column names must be known; the catalog lists a dozen kinds of plant.
+    series = sorted(row.series_name for row in plants.distinct().collect())
     mix = Window.partitionBy("region", "year", "price_group")
     return (
-        generation.join(shuffled(hours.prices(measurements, market)), ["region", TIME])
-        .groupBy("region", market.year(), market.price_group(), "series_name")
+        _priced_output(measurements, series, market)
+        .groupBy("region", "year", market.price_group(), "series_name")
         .agg(
             F.count("*").alias("total_hours"),
-            F.sum("value").alias("generation_mwh"),
-            exact_mean("value").alias("avg_generation_mwh"),
+            F.sum("output").alias("generation_mwh"),
+            exact_mean("output").alias("avg_generation_mwh"),
         )
         .withColumn("mix_share", ratio(F.col("generation_mwh"), F.sum("generation_mwh").over(mix)))
     )
@@ -66,15 +63,10 @@ def generation_mix(
 
 def capture_prices(measurements: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
     """Per region, year and wind or solar series: the output-weighted price that it meets."""
-    columns = {name: name for name in (PRICE, *WIND_AND_SOLAR_SERIES)}
     output = F.col("output")
     revenue = F.sum(output.cast("double") * F.col(PRICE))
     return (
-        hours.series_by_time(measurements, columns, market)
-        .where(F.col(PRICE).isNotNull())
-        .select("region", market.year(), *columns)
-        .unpivot(["region", "year", PRICE], None, "series_name", "output")
-        .where(output.isNotNull())
+        _priced_output(measurements, WIND_AND_SOLAR_SERIES, market)
         .groupBy("region", "year", "series_name")
         .agg(
             F.sum(output).alias("generation_mwh"),
@@ -105,6 +97,21 @@ def price_load_correlation(forecast_hours: DataFrame, market: Market = DEFAULT_M
     )
 
 
+def _priced_output(measurements: DataFrame, series: Sequence[str], market: Market) -> DataFrame:
+    """Each hourly `output` of some series beside the hour's price, from one shuffle and no join."""
+    outputs = {f"output_{place}": name for place, name in enumerate(series)}
+    names = F.lit(list(series)).cast("array<string>")
+    values = F.array(*outputs).cast(f"array<{VALUE_TYPE}>")
+    return (
+        hours.series_by_time(measurements, {**hours.PRICE_COLUMN, **outputs}, market)
+        .where(F.col(PRICE).isNotNull())
+        .select("region", market.year(), PRICE, *outputs)
+        .select("region", "year", PRICE, F.posexplode(values).alias("place", "output"))
+        .where(F.col("output").isNotNull())
+        .withColumn("series_name", F.get(names, F.col("place")))
+    )
+
+
 def _mean_rank(value: Column) -> Column:
     ordered = Window.partitionBy("region", "year").orderBy(value)
     return (F.rank().over(ordered) + F.count("*").over(ordered)) / 2

@@ -24,7 +24,7 @@ from gridtide.operators.ranks import with_position, with_tile
 from gridtide.schemas import TIME
 
 MONTHS = range(1, 13)
-HOUR_COLUMNS = tuple(f"hour_{hour:02d}" for hour in range(24))
+HOURS_OF_DAY = range(24)
 WHISKER_REACH = Decimal("1.5")
 
 
@@ -42,33 +42,22 @@ def negative_hours_by_month_and_hour(
     return cells.orderBy("region", "month", "local_hour")
 
 
-def month_hour_matrix(prices: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
-    """The heat map of negative hours: twelve rows per priced region, a column per local hour."""
-    cells = _negative_hours(prices, market, market.month().alias("cell_month"), market.hour())
+def month_hour_cells(prices: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
+    """Negative hours in all 288 cells of month and local hour of each priced region."""
+    return _all_cells(prices, market).orderBy("region", "month", "local_hour")
 
-    def hour_count(hour: int) -> Column:
-        is_here = (F.col("cell_month") == F.col("month")) & (F.col("local_hour") == hour)
-        return F.sum(F.when(is_here, F.col("negative_price_hours")).otherwise(0))
 
-    # Offering each cell to all twelve months gives the empty months their rows without a join.
+def month_hour_matrix(prices: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
+    """The heat map of negative hours: twelve rows per priced region, a column per local hour."""
+    hour, count = F.col("local_hour"), F.col("negative_price_hours")
     return (
-        cells.withColumn("month", each_of(MONTHS))
+        _all_cells(prices, market)
         .groupBy("region", "month")
-        .agg(*(hour_count(hour).alias(name) for hour, name in enumerate(HOUR_COLUMNS)))
+        .agg(*(F.sum(F.when(hour == h, count)).alias(f"hour_{h:02d}") for h in HOURS_OF_DAY))
         .orderBy("region", "month")
     )
 
 
-def month_hour_cells(prices: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
-    """The heat map in long form: all 288 cells of each priced region, empty ones as 0."""
-    cells = F.posexplode(F.array(*HOUR_COLUMNS)).alias("local_hour", "negative_price_hours")
-    return (
-        month_hour_matrix(prices, market)
-        .select("region", "month", cells)
-        .orderBy("region", "month", "local_hour")
-    )
-
-
 def share_by_calendar_type(
     prices: DataFrame, holidays: DataFrame, market: Market = DEFAULT_MARKET
 ) -> DataFrame:
@@ -220,15 +209,6 @@ def usable_events(
     )
 
 
-def _negative_hours(prices: DataFrame, market: Market, *by: Column) -> DataFrame:
-    negative = F.count_if(market.is_negative()).alias("negative_price_hours")
-    return prices.groupBy("region", *by).agg(negative)
-
-
-def _negative_share(market: Market) -> list[Column]:
-    return share_columns(F.count("*"), F.count_if(market.is_negative()))
-
-
 def share_columns(total: Column, negative: Column) -> list[Column]:
     """The three measures of every share report: all hours, negative hours and their percentage."""
     return [
@@ -236,3 +216,31 @@ def share_columns(total: Column, negative: Column) -> list[Column]:
         negative.alias("negative_price_hours"),
         percentage(negative, total).alias("negative_price_share_pct"),
     ]
+
+
+def _negative_hours(prices: DataFrame, market: Market, *by: Column) -> DataFrame:
+    negative = F.count_if(market.is_negative()).alias("negative_price_hours")
+    return prices.groupBy("region", *by).agg(negative)
+
+
+def _all_cells(prices: DataFrame, market: Market) -> DataFrame:
+    """A region's counts, at most 288, are gathered in a map, so that empty cells need no join."""
+
+    def cell(month: Column, hour: Column) -> Column:
+        return month * len(HOURS_OF_DAY) + hour
+
+    negative_cell = F.when(market.is_negative(), cell(market.month(), market.hour())).otherwise(-1)
+    count = F.try_element_at("counts", cell(F.col("month"), F.col("local_hour")))
+    return (
+        prices.groupBy("region", negative_cell.alias("cell"))
+        .count()
+        .groupBy("region")
+        .agg(F.map_from_entries(F.collect_list(F.struct("cell", "count"))).alias("counts"))
+        .withColumn("month", each_of(MONTHS))
+        .withColumn("local_hour", each_of(HOURS_OF_DAY))
+        .select("region", "month", "local_hour", F.zeroifnull(count).alias("negative_price_hours"))
+    )
+
+
+def _negative_share(market: Market) -> list[Column]:
+    return share_columns(F.count("*"), F.count_if(market.is_negative()))

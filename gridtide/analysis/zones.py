@@ -12,7 +12,6 @@ from gridtide.functions.numbers import exact_mean
 from gridtide.market import DEFAULT_MARKET, PRICE, Market
 from gridtide.operators.components import connected_components
 from gridtide.operators.joins import shuffled, sized
-from gridtide.operators.ranks import with_serial_ids
 from gridtide.schemas import TIME
 from gridtide.store.scratch import stage
 
@@ -107,8 +106,14 @@ def episodes(events: DataFrame, zones: DataFrame) -> DataFrame:
     An episode is named after its earliest event. Its figures are aggregated and joined back, so it
     may hold any share of all events.
     """
-    spans = events.select("region", "event_start_utc", "event_end_utc_exclusive")
-    nodes = with_serial_ids(stage(spans.toDF("region", "start", "end")), "node")
+    nodes = stage(
+        events.select(
+            F.monotonically_increasing_id().alias("node"),
+            "region",
+            F.col("event_start_utc").alias("start"),
+            F.col("event_end_utc_exclusive").alias("end"),
+        )
+    )
     labels = connected_components(_overlaps(nodes, zones))
     members = stage(
         nodes.join(shuffled(labels), "node", "left").select(
@@ -139,9 +144,7 @@ def _overlaps(nodes: DataFrame, zones: DataFrame) -> DataFrame:
 
     Only events of the same UTC day meet, and a pair counts on the day its overlap begins.
     """
-    daily = nodes.select("node", "region", "start", "end").withColumn(
-        "day", clock.each_bucket("start", "end", DAY)
-    )
+    daily = nodes.withColumn("day", clock.each_bucket("start", "end", DAY))
     across = daily.toDF("other", "neighbour", "other_start", "other_end", "day")
     begin = F.greatest("start", "other_start")
     return (

@@ -24,11 +24,22 @@ from gridtide.sources import holiday_rules
 from gridtide.sources.catalog import endpoints_of, german_market_catalog, select_series
 from gridtide.sources.holiday_files import export_holidays, read_holiday_files
 from gridtide.sources.remote import RemoteSource
-from gridtide.sources.tables import read_table
+from gridtide.sources.tables import read_table, stream_table
 from gridtide.store.folders import VersionedFolder, publish_parquet
 from gridtide.store.market_store import Store
+from gridtide.streaming.chunk_ingest import ChunkIngest
+from gridtide.streaming.daily_prices import DailyPriceSummary
+from gridtide.streaming.feed_analysis import ForecastErrors, HourlyResidualLoad, NegativePriceEvents
+from gridtide.streaming.feed_health import FeedGaps, FeedMonitor
 
 DEFAULT_REGION = "DE-LU"
+FEED_JOBS = {
+    "monitor": FeedMonitor,
+    "gaps": FeedGaps,
+    "residual-load": HourlyResidualLoad,
+    "forecast-errors": ForecastErrors,
+    "events": NegativePriceEvents,
+}
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
@@ -91,6 +102,20 @@ def _events(spark: SparkSession, args: Namespace) -> DataFrame:
     return refresh_events(_store(spark, args))
 
 
+def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a streaming job until it has caught up, or for good with --every."""
+    if args.job == "chunks":
+        job = ChunkIngest(Store(spark, args.folder), read_table(spark, args.data, "series_catalog"))
+    elif args.job == "daily-prices":
+        job = DailyPriceSummary(spark, args.folder, read_table(spark, args.data, "holidays"))
+    else:
+        job = FEED_JOBS[args.job](spark, args.folder)
+    if args.compact:
+        job.compact()
+    job.start(stream_table(spark, args.data, job.source_table), args.every).awaitTermination()
+    return job.result()
+
+
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the eleven standard reports as CSV."""
     store = _store(spark, args)
@@ -171,6 +196,11 @@ def _parser() -> ArgumentParser:
     holidays.add_argument("holidays", help="CSV file or folder")
     add("retract", _retract, _store_options, _data_option)
     add("events", _events, _store_options)
+    stream = add("stream", _stream, _data_option)
+    stream.add_argument("job", choices=["chunks", "daily-prices", *FEED_JOBS])
+    stream.add_argument("folder", help="holds the job's checkpoint and tables; for chunks, a store")
+    stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'")
+    stream.add_argument("--compact", action="store_true", help="first merge the tables' versions")
     export = add("export", _export, _store_options, _market_options)
     export.add_argument("folder")
     export.add_argument("--labels", action="store_true", help="add display texts for charts")

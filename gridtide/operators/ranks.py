@@ -1,4 +1,4 @@
-"""Exact positions, tiles and row numbers in groups of any size.
+"""Exact positions and tiles in groups of any size.
 
 A window would hold a whole group in one task. Here rows are range-partitioned, so a large group
 spreads over many tasks, and only one count per task and group comes together.
@@ -41,6 +41,12 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     )
 
 
+def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Put a column `name` in front that numbers all rows 1, 2, ... by `order`."""
+    number = (F.col("position") + 1).alias(name)
+    return with_position(rows, (), order).select(number, *rows.columns)
+
+
 def with_tile(rows: DataFrame, order: Sequence[str], tiles: int, name: str) -> DataFrame:
     """Add the column `name` that SQL's `ntile(tiles) OVER (ORDER BY order)` would give."""
     position, size = F.col("position"), F.col("group_size")
@@ -49,23 +55,3 @@ def with_tile(rows: DataFrame, order: Sequence[str], tiles: int, name: str) -> D
         floor_div(position - large_tiles, F.greatest(small, F.lit(1)))
     )
     return with_position(rows, (), order).select(*rows.columns, (tile + 1).cast("int").alias(name))
-
-
-def with_serial_ids(staged: DataFrame, name: str, after: int = 0) -> DataFrame:
-    """Number the rows of a staged table `after + 1`, `after + 2`, ... without shuffling them.
-
-    An id is the row's place in its file plus the rows of the files before, so a retried task gives
-    the same ids, and they cannot collide as hashes would among billions of rows.
-    """
-    placed = staged.select(
-        "*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("place")
-    )
-    earlier_files = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        placed.groupBy("file")
-        .count()
-        .select("file", F.zeroifnull(F.sum("count").over(earlier_files)).alias("offset"))
-    )
-    return placed.join(sized(offsets, len(staged.inputFiles())), "file").select(
-        (F.col("offset") + F.col("place") + after + 1).alias(name), *staged.columns
-    )

@@ -17,41 +17,40 @@ from gridtide.streaming.feed_health import FeedGaps, FeedMonitor
 def stream_chunk_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load documents into an empty store as they land, and return its measurements."""
     job = ChunkIngest(Store.scratch(spark), read_table(spark, data_dir, "series_catalog"))
-    return job.catch_up(stream_table(spark, data_dir, "chunk_documents"))
+    return _catch_up(job, data_dir)
 
 
 def stream_daily_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily price summary that follows the measurement table."""
     holidays = read_table(spark, data_dir, "holidays")
     job = DailyPriceSummary(spark, scratch_folder(spark, "stream"), holidays)
-    return job.catch_up(stream_table(spark, data_dir, "measurements"))
+    return _catch_up(job, data_dir)
 
 
 def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's arrivals, late rows and quality issues per region and day."""
-    return _follow_feed(FeedMonitor, spark, data_dir)
+    return _catch_up(FeedMonitor(spark, scratch_folder(spark, "stream")), data_dir)
 
 
 def stream_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes still open in each hourly series of the feed."""
-    return _follow_feed(FeedGaps, spark, data_dir)
+    return _catch_up(FeedGaps(spark, scratch_folder(spark, "stream")), data_dir)
 
 
 def stream_hourly_residual_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price and residual load per region and hour, filled in as the series arrive."""
-    return _follow_feed(HourlyResidualLoad, spark, data_dir)
+    return _catch_up(HourlyResidualLoad(spark, scratch_folder(spark, "stream")), data_dir)
 
 
 def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each actual value in the feed against the forecast that arrived for it."""
-    return _follow_feed(ForecastErrors, spark, data_dir)
+    return _catch_up(ForecastErrors(spark, scratch_folder(spark, "stream")), data_dir)
 
 
 def stream_negative_price_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's negative-price events, kept current as late prices arrive."""
-    return _follow_feed(NegativePriceEvents, spark, data_dir)
+    return _catch_up(NegativePriceEvents(spark, scratch_folder(spark, "stream")), data_dir)
 
 
-def _follow_feed(job_type: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    job = job_type(spark, scratch_folder(spark, "stream"))
-    return job.catch_up(stream_table(spark, data_dir, "measurement_feed"))
+def _catch_up(job: StreamJob, data_dir: str) -> DataFrame:
+    return job.catch_up(stream_table(job.spark, data_dir, job.source_table))

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtide.analysis import gaps
+from gridtide.analysis import features, gaps, quality
 from gridtide.analysis.views import Views
 from gridtide.jobs.refresh import count_view_rows
-from gridtide.plans.common import read_presence
+from gridtide.plans.common import read_measurements, read_presence
 from gridtide.sources.tables import read_tables
 from gridtide.store.market_store import Store
 
 
 def measurement_quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored measurements whose value is missing or impossible."""
-    return _views(spark, data_dir).measurement_quality_issues
+    return quality.quality_issues(read_measurements(spark, data_dir))
 
 
 def missing_hourly_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,12 +24,12 @@ def missing_hourly_measurements(spark: SparkSession, data_dir: str) -> DataFrame
 
 def cleaned_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored measurements that have a value."""
-    return _views(spark, data_dir).cleaned_measurements
+    return quality.with_values(read_measurements(spark, data_dir))
 
 
 def hourly_market_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per region and hour with price, load, wind and solar, actual and forecast."""
-    return _views(spark, data_dir).hourly_market_features
+    return features.market_features(read_measurements(spark, data_dir))
 
 
 def hourly_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:

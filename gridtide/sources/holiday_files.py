@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.clock import parse_date
 from gridtide.functions.text import csv_cells, csv_records, parse_boolean, strip
-from gridtide.operators.ranks import with_position
+from gridtide.operators.ranks import with_row_number
 from gridtide.schemas import HOLIDAY_KEY
 from gridtide.sources.csv_exports import publish_csv
 from gridtide.sources.landing import read_whole_files
@@ -25,9 +25,9 @@ _RECORD_RULES = (
 
 def read_holiday_files(spark: SparkSession, location: str) -> DataFrame:
     """The CSV files under `location` as a `holiday_files` table, the oldest delivered first."""
-    files = with_position(read_whole_files(spark, location, "*.csv"), (), ("modified_at", "path"))
-    return files.select(
-        (F.col("position") + 1).alias("file_id"),
+    files = read_whole_files(spark, location, "*.csv")
+    return with_row_number(files, ("fetched_at", "path"), "file_id").select(
+        "file_id",
         F.substring_index("path", "/", -1).alias("file_name"),
         F.regexp_replace("body", r"\A\uFEFF", "").alias("body"),
     )

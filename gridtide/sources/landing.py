@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridtide.functions import addresses
 from gridtide.functions.json_bodies import has_key, is_json_object
 from gridtide.operators.dedupe import last_per_key
-from gridtide.operators.ranks import with_position
+from gridtide.operators.ranks import with_row_number
 from gridtide.operators.shipping import ship_with_tasks
 from gridtide.schemas import CHUNK_KEY, CHUNK_MS, ENDPOINT
 from gridtide.sources.documents import HTTP_OK, series_entries
@@ -57,33 +57,24 @@ def inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The chunk files as a `chunk_documents` table for the load jobs, earlier chunks first."""
-    return with_position(_chunk_files(spark, folder), (), (CHUNK_MS, *ENDPOINT)).select(
-        (F.col("position") + 1).alias("fetch_id"),
-        *CHUNK_KEY,
-        F.col("modified_at").alias("fetched_at"),
-        F.lit(HTTP_OK).alias("http_status"),
-        "body",
-    )
+    """The chunk files as a `chunk_documents` table, an endpoint's numbered in time order."""
+    status = F.lit(HTTP_OK).alias("http_status")
+    files = _chunk_files(spark, folder).select(*CHUNK_KEY, "fetched_at", status, "body")
+    return with_row_number(files, CHUNK_KEY, "fetch_id")
 
 
 def landed_indexes(spark: SparkSession, folder: str) -> DataFrame:
-    """The index files as a `chunk_indexes` table for the load jobs."""
+    """The index files as a `chunk_indexes` table."""
     files = (
         read_whole_files(spark, folder, "index_*.json")
         .withColumns(addresses.endpoint_from_index_path(F.col("path")))
         .dropna(subset=list(ENDPOINT))
     )
-    return with_position(files, (), ENDPOINT).select(
-        (F.col("position") + 1).alias("index_id"),
-        *ENDPOINT,
-        F.col("modified_at").alias("fetched_at"),
-        "body",
-    )
+    return with_row_number(files.select(*ENDPOINT, "fetched_at", "body"), ENDPOINT, "index_id")
 
 
 def read_whole_files(spark: SparkSession, location: str, pattern: str) -> DataFrame:
-    """One row per non-empty file under `location` whose name matches: path, modified_at, body."""
+    """One row per non-empty file under `location` whose name matches: path, fetched_at, body."""
     files = (
         spark.read.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
@@ -91,7 +82,7 @@ def read_whole_files(spark: SparkSession, location: str, pattern: str) -> DataFr
         .load(location)
     )
     body = F.make_valid_utf8(F.col("content").cast("string"))
-    return files.select("path", F.col("modificationTime").alias("modified_at"), body.alias("body"))
+    return files.select("path", F.col("modificationTime").alias("fetched_at"), body.alias("body"))
 
 
 def open_location(location: str) -> tuple[fs.FileSystem, str]:

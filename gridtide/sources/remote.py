@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.functions import addresses
-from gridtide.operators.ranks import with_position
+from gridtide.operators.ranks import with_row_number
 from gridtide.operators.shipping import ship_with_tasks
-from gridtide.schemas import CHUNK_KEY, CHUNK_MS, ENDPOINT
+from gridtide.schemas import CHUNK_KEY, ENDPOINT
 from gridtide.sources.documents import HTTP_OK
 from gridtide.sources.landing import open_location
 from gridtide.sources.requests import requested_chunks
@@ -70,13 +70,13 @@ class RemoteSource:
 
     def fetch_indexes(self, endpoints: DataFrame) -> DataFrame:
         """Download each endpoint's index, as rows of `chunk_indexes`. Failures have no body."""
-        wanted = _numbered(endpoints, ENDPOINT, "index_id").select("index_id", *ENDPOINT)
+        wanted = with_row_number(endpoints.select(*ENDPOINT).distinct(), ENDPOINT, "index_id")
         answers = self._download(wanted, addresses.index_url(self.base_url))
         return answers.withColumn("body", F.when(F.col("http_status") == HTTP_OK, F.col("body")))
 
     def fetch_chunks(self, chunks: DataFrame) -> DataFrame:
-        """Download each chunk, as rows of `chunk_documents`. Earlier chunks get lesser ids."""
-        wanted = _numbered(chunks, (CHUNK_MS, *ENDPOINT), "fetch_id").select("fetch_id", *CHUNK_KEY)
+        """Download each chunk, as rows of `chunk_documents`, an endpoint's in time order."""
+        wanted = with_row_number(chunks.select(*CHUNK_KEY).distinct(), CHUNK_KEY, "fetch_id")
         return self._download(wanted, addresses.chunk_url(self.base_url))
 
     def fetch_requested(self, normalized: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -100,11 +100,6 @@ class RemoteSource:
         )
 
 
-def _numbered(rows: DataFrame, key: tuple[str, ...], name: str) -> DataFrame:
-    distinct = rows.select(*key).distinct()
-    return with_position(distinct, (), key).withColumn(name, F.col("position") + 1)
-
-
 def _fetch_all(
     batches: Iterator[pa.RecordBatch], transport: Transport, timeout: float, connections: int
 ) -> Iterator[pa.RecordBatch]:

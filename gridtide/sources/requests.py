@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridtide.functions.addresses import DEFAULT_BASE_URL, chunk_url
 from gridtide.functions.clock import parse_instant
 from gridtide.market import BERLIN
+from gridtide.operators.joins import shuffled
 from gridtide.schemas import CHUNK_MS, ENDPOINT
 from gridtide.sources.indexes import latest_indexes, overlapping_chunks
 from gridtide.store.folders import publish_parquet
@@ -41,7 +42,7 @@ def requested_chunks(
     chunks = overlapping_chunks(F.unix_millis("start_utc"), F.unix_millis("end_utc"))
     return (
         normalized.where(F.col("status") == "ok")
-        .join(latest_indexes(indexes), list(ENDPOINT))
+        .join(shuffled(latest_indexes(indexes)), list(ENDPOINT))
         .select(
             "request_id",
             "start_utc",

@@ -16,10 +16,16 @@ _MANIFEST = "_manifest.json"
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds `location`, and the location as its path object."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
+    files, path = hadoop_path(spark, location)
+    return files.exists(path)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location with its scheme and full path, which means the same from anywhere."""
     files, path = hadoop_path(spark, location)

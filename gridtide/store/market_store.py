@@ -26,7 +26,7 @@ from gridtide.schemas import (
     TIME_MS,
 )
 from gridtide.sources.tables import table_location
-from gridtide.store.folders import publish_parquet, qualified
+from gridtide.store.folders import exists, publish_parquet, qualified
 from gridtide.store.scratch import scratch_folder
 from gridtide.store.tables import StoredTable
 
@@ -47,7 +47,7 @@ class Store:
         spark: The session.
         root: The store's folder, on a file system that all executors can reach.
         seed_dir: A folder of Parquet tables that a new store starts from. They are read in place,
-            not copied, and never changed.
+            not copied, and never changed. A table that the folder lacks starts empty.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None) -> None:
@@ -63,7 +63,7 @@ class Store:
                 SCHEMAS[name] + extra_fields,
                 time_ms=time_ms,
                 first_id=first_id,
-                seed=seed_dir and qualified(spark, table_location(seed_dir, name)),
+                seed=None if seed_dir is None else _seed_table(spark, seed_dir, name),
                 on_change=self._refresh_views,
             )
 
@@ -157,6 +157,13 @@ class Store:
             self.publish_views(market)
 
 
+def _seed_table(spark: SparkSession, seed_dir: str, name: str) -> str | None:
+    if not exists(spark, seed_dir):
+        raise FileNotFoundError(f"There is no folder {seed_dir} to start the store from")
+    location = table_location(seed_dir, name)
+    return qualified(spark, location) if exists(spark, location) else None
+
+
 def _unseen(
     rows: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

@@ -18,12 +18,16 @@ from gridtide.market import DEFAULT_MARKET, Market
 from gridtide.operators.changes import compare
 from gridtide.operators.footprint import Footprint
 from gridtide.schemas import SCHEMAS
+from gridtide.store.market_store import Store
 from gridtide.store.tables import KeyedTable, StoredTable
 
 
 class StreamJob(ABC):
     """A job whose checkpoint and tables live in one folder; start it there again to resume."""
 
+    # The input table whose rows the job takes.
+    source_table = "measurement_feed"
+
     def __init__(self, spark: SparkSession, folder: str, market: Market = DEFAULT_MARKET) -> None:
         self.spark = spark
         self.folder = folder
@@ -57,6 +61,12 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def compact(self) -> None:
+        """While the job is stopped: rewrite the versions that its micro-batches left as one."""
+        for table in vars(self).values():
+            if isinstance(table, StoredTable | KeyedTable | Store):
+                table.compact()
+
 
 class DailyRecompute(StreamJob):
     """A job whose result for a region and day depends only on that region's rows of that day.
@@ -65,7 +75,6 @@ class DailyRecompute(StreamJob):
     micro-batch touches.
     """
 
-    source_table: str
     result_keys: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, folder: str, market: Market = DEFAULT_MARKET) -> None:

@@ -22,6 +22,8 @@ class ChunkIngest(StreamJob):
     These are the batch load's own steps, which insert nothing twice, so replays need no bookmark.
     """
 
+    source_table = "chunk_documents"
+
     def __init__(self, store: Store, catalog: DataFrame, base_url: str = DEFAULT_BASE_URL) -> None:
         super().__init__(store.spark, f"{store.root}/chunk_stream")
         self.store = store

@@ -34,8 +34,6 @@ _ARRIVAL_SCHEMA = (
 
 
 class _HourlyFeedJob(DailyRecompute):
-    source_table = "measurement_feed"
-
     def select(self, rows: DataFrame) -> DataFrame:
         return _hourly_arrivals(rows, self.market)
 

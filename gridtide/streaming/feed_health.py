@@ -25,7 +25,6 @@ class FeedMonitor(DailyRecompute):
     The rows that have an issue are kept in the side table `issues`.
     """
 
-    source_table = "measurement_feed"
     result_keys = ("received_date", "region")
 
     def __init__(self, spark: SparkSession, folder: str, market: Market = DEFAULT_MARKET) -> None:

@@ -31,6 +31,23 @@ def test_from_a_calendar_and_landed_files_to_sql(spark, tmp_path):
     assert records(spark.read.parquet(f"{answer}/version=1")) == [(2, True)]
 
 
+@pytest.mark.parametrize(
+    ("command", "shown"),
+    [
+        ("load-series grid_load --data {data} --store {out} --start 2024-11-01", "grid_load"),
+        ("load-requests --data {data} --store {out}", "selected_chunk_count"),
+        ("load-feed --data {data} --store {out}", "observation_timestamp"),
+        ("retract --data {data} --store {out} --seed {data}", "imports_deleted"),
+        ("events --store {out} --seed {data}", "added"),
+        ("export {out}/reports --store {out} --seed {data} --threshold 5", "month_hour_matrix"),
+        ("stream gaps {out} --data {data} --compact", "missing_hours"),
+    ],
+)
+def test_commands_run(awkward_dir, tmp_path, capsys, command, shown):
+    main([word.format(data=awkward_dir, out=tmp_path) for word in command.split()])
+    assert shown in capsys.readouterr().out
+
+
 def test_a_load_needs_a_source(capsys):
     with pytest.raises(SystemExit):
         main(["refresh", "--store", "anywhere"])

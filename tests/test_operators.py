@@ -17,7 +17,6 @@ from gridtide.operators.dedupe import first_per_key, last_per_key
 from gridtide.operators.footprint import MAX_PUSHED_RANGES, Footprint
 from gridtide.operators.quartiles import beyond_fences, quartiles
 from gridtide.schemas import TIME
-from gridtide.store.scratch import stage
 from tests import rows
 from tests.comparing import physical_plan, records, sorted_records
 
@@ -155,10 +154,10 @@ def test_the_first_tiles_take_the_extra_rows(many_tasks, spark, counts):
     assert sorted_records(tiled) == list(enumerate(tiles))
 
 
-def test_serial_ids_are_dense_and_stable(spark):
-    numbered = ranks.with_serial_ids(stage(spark.range(0, 1000, 1, 7)), "serial", after=10)
-    assert sorted_records(numbered, "serial") == [(n,) for n in range(11, 1011)]
-    assert sorted_records(numbered.where("id > 990")) == sorted_records(numbered)[-9:]
+def test_row_numbers_are_dense_and_stable(many_tasks, spark):
+    numbered = ranks.with_row_number(spark.range(999, -1, -1, 7), ["id"], "number")
+    assert sorted_records(numbered) == [(n + 1, n) for n in range(1000)]
+    assert sorted_records(numbered.where("id > 997")) == [(999, 998), (1000, 999)]
 
 
 def test_picking_a_row_keeps_its_nulls(spark):
