@@ -54,8 +54,8 @@ def explode_pairs(documents: DataFrame) -> DataFrame:
     pairs = F.posexplode(series_entries(F.col("body"))).alias("pair_index", "pair")
     return (
         documents.select(*others, pairs)
-        .withColumn(TIME_MS, F.get("pair", 0).try_cast("long"))
-        .where(is_epoch_ms(F.col(TIME_MS)))
+        .where(is_epoch_ms(F.get("pair", 0)))
+        .withColumn(TIME_MS, F.get("pair", 0).cast("long"))
         .select(
             *others,
             "pair_index",

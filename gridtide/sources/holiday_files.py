@@ -51,7 +51,7 @@ def parse_holiday_files(files: DataFrame) -> DataFrame:
 
     # CSV text compresses so well that the scan alone would give the parsing too few tasks.
     return (
-        files.hint("rebalance")
+        files.hint("rebalance", "file_id")
         .withColumn("records", csv_records(F.col("body")))
         .withColumn("header", csv_cells(F.coalesce(F.get(records, 0), F.lit(""))))
         .withColumns({"missing_columns": _null_if_empty(missing), **places})

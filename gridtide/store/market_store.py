@@ -130,7 +130,7 @@ class Store:
     def log_rejects(self, name: str, rejects: DataFrame, strict: bool) -> DataFrame:
         """As `log`, but raise a ValueError if the run is `strict` and there are any."""
         logged = self.log(name, rejects)
-        if strict and (example := logged.first()) is not None:
+        if strict and (example := logged.drop("body").first()) is not None:
             raise ValueError(f"Input was rejected, see {self.root}/logs/{name}: {example.asDict()}")
         return logged
 

@@ -32,10 +32,10 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 
 
 def test_a_delete_rewrites_only_the_files_that_it_hits_and_never_the_seed(spark, tmp_path):
-    seed = tmp_path / "seed"
+    seed = tmp_path / "old data 100%ü"
     spark.range(0, 9, 1, 3).write.parquet(str(seed))
     before = {path: path.read_bytes() for path in seed.iterdir()}
-    table = StoredTable(spark, str(tmp_path / "table"), "id long", seed=str(seed))
+    table = StoredTable(spark, str(tmp_path / "new table"), "id long", seed=str(seed))
     table.append(spark.range(9, 11))
     table.delete(spark.range(4, 5))
     assert sorted_records(table.read_with_versions().where("version = 3"), "id") == [(3,), (5,)]
