@@ -6,7 +6,7 @@ from collections.abc import Iterator, Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtide.functions.clock import HOUR, millis
@@ -14,6 +14,7 @@ from gridtide.operators.bitmaps import count_repeats
 from gridtide.operators.dedupe import last_per_key
 from gridtide.operators.footprint import Footprint
 from gridtide.operators.joins import shuffled
+from gridtide.operators.unions import union_all
 from gridtide.schemas import CHUNK_MS, ENDPOINT, MEASUREMENT_KEY, ORIGIN_COLUMNS, TIME_MS
 from gridtide.sources.documents import archived_pairs, checked_documents, explode_pairs, is_valid
 
@@ -36,7 +37,7 @@ def rule_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
         for name, rows in tables.items()
         for rule, count in _rule_counts(rows, tables["raw_imports"])
     )
-    return reduce(DataFrame.unionByName, counts)
+    return union_all(counts)
 
 
 def unapplied_revisions(documents: DataFrame, measurements: DataFrame) -> DataFrame:
@@ -71,11 +72,12 @@ def reconcile_archive(raw_imports: DataFrame, measurements: DataFrame) -> DataFr
     Findings are 'not_loaded', 'no_raw_import', 'not_in_payload' and 'value_differs'.
     """
     key = ["raw_import_id", TIME_MS]
+    # A time hardly ever repeats in a payload, so the join's own sort is used to drop repeats.
+    is_first = F.lag("pair_index").over(Window.partitionBy(*key).orderBy("pair_index")).isNull()
     replayed = (
         archived_pairs(raw_imports)
-        .groupBy(*key)
-        .agg(F.min_by("value", "pair_index").alias("payload_value"))
-        .withColumn("in_payload", F.lit(True))
+        .select(*key, F.col("value").alias("payload_value"), is_first.alias("in_payload"))
+        .where("in_payload")
     )
     stored = measurements.select(
         *key, F.col("id").alias("measurement_id"), F.col("value").alias("stored_value")

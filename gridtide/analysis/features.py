@@ -115,6 +115,15 @@ def system_features(calendar_rows: DataFrame) -> DataFrame:
     )
 
 
+def negative_price_features(
+    measurements: DataFrame, holidays: DataFrame, market: Market = DEFAULT_MARKET
+) -> DataFrame:
+    """The system features of the negative hours. These have a price, so other series go unread."""
+    used = measurements.where(F.col("series_name").isin(*MARKET_COLUMNS.values()))
+    negative = market_features(used, market).where(market.is_negative())
+    return system_features(calendar_features(negative, holidays, market))
+
+
 def _system_state(kind: str) -> dict[str, Column]:
     wind, solar = hours.wind(kind), hours.solar(kind)
     renewables = wind + solar

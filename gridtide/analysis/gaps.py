@@ -13,7 +13,7 @@ from gridtide.functions.numbers import floor_div, stored_value
 from gridtide.market import DEFAULT_MARKET, HOURLY, Market
 from gridtide.operators import bitmaps
 from gridtide.operators.joins import shuffled, sized
-from gridtide.operators.spans import breaks
+from gridtide.operators.spans import breaks, slab_spans
 from gridtide.schemas import CHUNK_KEY, CHUNK_MS, ENDPOINT, TIME
 from gridtide.sources.indexes import NEXT_CHUNK_MS, latest_indexes, overlapping_chunks
 from gridtide.store.scratch import stage
@@ -135,8 +135,8 @@ def interpolate_gaps(
 
 
 def _blocks(hourly: DataFrame) -> DataFrame:
-    valued = hourly.where(F.col("value").isNotNull())
-    return breaks(valued, ENDPOINT, HOUR).toDF(*ENDPOINT, "last_good", "next_good")
+    spans = slab_spans(hourly.where(F.col("value").isNotNull()), ENDPOINT, HOUR)
+    return breaks(spans, ENDPOINT, HOUR).toDF(*ENDPOINT, "last_good", "next_good")
 
 
 def _expected_words(presence: DataFrame, identity: Sequence[str], market: Market) -> DataFrame:

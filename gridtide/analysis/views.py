@@ -1,4 +1,4 @@
-"""The ten quality and analysis views, each built on the ones before."""
+"""The ten quality and analysis views."""
 
 from __future__ import annotations
 
@@ -65,7 +65,7 @@ class Views:
     @cached_property
     def hourly_negative_price_features(self) -> DataFrame:
         """The feature rows of the negative hours."""
-        return self.hourly_system_features.where(self.market.is_negative())
+        return features.negative_price_features(self.measurements, self.holidays, self.market)
 
     @cached_property
     def negative_price_event_hours(self) -> DataFrame:

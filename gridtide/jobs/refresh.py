@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from gridtide.jobs.holiday_load import load_holidays
 from gridtide.jobs.series_load import Fetched, load_period
 from gridtide.market import DEFAULT_MARKET, STANDARD_PERIOD, Market, Period
+from gridtide.operators.unions import union_all
 from gridtide.sources.catalog import select_series
 from gridtide.store.market_store import Store
 
@@ -48,7 +48,7 @@ def refresh_store(
     view_counts = count_view_rows(store.spark, view_names).withColumnRenamed("view_name", "name")
     stages = {"holidays": holiday_counts, "series": series_counts, "views": view_counts}
     parts = (counts.select(F.lit(stage).alias("stage"), "*") for stage, counts in stages.items())
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return union_all(parts)
 
 
 def count_view_rows(spark: SparkSession, view_names: Iterable[str], *by: str) -> DataFrame:
@@ -60,4 +60,4 @@ def count_view_rows(spark: SparkSession, view_names: Iterable[str], *by: str) ->
         .select(F.lit(name).alias("view_name"), "*")
         for name in view_names
     )
-    return reduce(DataFrame.unionByName, counts)
+    return union_all(counts)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -15,6 +14,7 @@ from gridtide.analysis.events import price_events
 from gridtide.analysis.hours import prices_with_forecasts
 from gridtide.functions import labels
 from gridtide.market import DEFAULT_MARKET, Market
+from gridtide.operators.unions import union_all
 from gridtide.sources.csv_exports import publish_csv
 from gridtide.store.scratch import stage
 
@@ -53,7 +53,7 @@ def export_all(
         return written.agg(F.lit(name).alias("report_name"), F.count("*").alias("row_count"))
 
     with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
-        return reduce(DataFrame.unionByName, pool.map(export, builders))
+        return union_all(pool.map(export, builders))
 
 
 def add_labels(report: DataFrame) -> DataFrame:

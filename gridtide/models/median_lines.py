@@ -9,8 +9,6 @@ two nearly meet, usually in the second pass. Tasks see a bounded grid, never a r
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -20,6 +18,7 @@ from gridtide.analysis.hours import FORECAST_RESIDUAL_LOAD, with_known_load
 from gridtide.market import PRICE
 from gridtide.operators.joins import sized
 from gridtide.operators.shipping import ship_with_tasks
+from gridtide.operators.unions import union_all
 from gridtide.store.scratch import stage
 
 ship_with_tasks(__name__)
@@ -56,7 +55,7 @@ def fit_median_lines(forecast_hours: DataFrame, min_hours: int = 30) -> DataFram
         accepted.append(judged.where(F.col("mean_abs_error").isNotNull()))
         lines = judged.where(F.col("mean_abs_error").isNull()).drop("mean_abs_error")
         if lines.isEmpty():
-            fitted = reduce(DataFrame.unionByName, accepted)
+            fitted = union_all(accepted)
             return fitted.select("region", "total_hours", "intercept", "slope", "mean_abs_error")
     raise ArithmeticError(f"No accepted line for {lines.first().region} in {MAX_PASSES} passes")
 

@@ -21,20 +21,19 @@ from gridtide.schemas import TIME
 WORDS_PER_SLAB = 16
 
 
-def breaks(rows: DataFrame, keys: Sequence[str], step: timedelta) -> DataFrame:
-    """Each two neighbouring times of a key more than `step` apart: `before` and `after`."""
+def breaks(spans: DataFrame, keys: Sequence[str], step: timedelta) -> DataFrame:
+    """The times `before` and `after` each break of more than `step` between `slab_spans`."""
 
     def is_break(earlier: Column, later: Column) -> Column:
         return elapsed_micros(earlier["last_seen"], later["first_seen"]) > micros(step)
 
-    spans = slab_spans(rows, keys, step)
     return consecutive_pairs(spans, keys, ["first_seen", "last_seen"], is_break).select(
         *keys, F.col("earlier.last_seen").alias("before"), F.col("later.first_seen").alias("after")
     )
 
 
 def slab_spans(rows: DataFrame, keys: Sequence[str], step: timedelta) -> DataFrame:
-    """Each key's unbroken stretches as `first_seen` and `last_seen`, cut at the edges of slabs."""
+    """Each key's unbroken stretches within each `slab` of time: `first_seen` and `last_seen`."""
 
     def time_of(bit: str) -> Column:
         slot = F.col("word") * bitmaps.WORD_BITS + F.col(bit)
@@ -50,17 +49,17 @@ def slab_spans(rows: DataFrame, keys: Sequence[str], step: timedelta) -> DataFra
             time_of("last_bit").alias("last_seen"),
         )
     )
-    return join_spans(pieces, ("slab", *keys), step).drop("slab")
+    return join_spans(pieces, keys, step)
 
 
 def join_spans(spans: DataFrame, keys: Sequence[str], step: timedelta) -> DataFrame:
-    """Merge a key's spans wherever they overlap or lie at most `step` apart."""
-    ordered = Window.partitionBy(*keys).orderBy("first_seen")
+    """Merge the spans of a key and slab wherever they overlap or lie at most `step` apart."""
+    ordered = Window.partitionBy("slab", *keys).orderBy("first_seen")
     reached = F.max("last_seen").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     continues = (elapsed_micros(reached, "first_seen") <= micros(step)).eqNullSafe(True)
     return (
         spans.withColumn("opening", F.when(~continues, F.col("first_seen")))
         .withColumn("opening", F.max("opening").over(ordered))
-        .groupBy(*keys, F.col("opening").alias("first_seen"))
+        .groupBy("slab", *keys, F.col("opening").alias("first_seen"))
         .agg(F.max("last_seen").alias("last_seen"))
     )

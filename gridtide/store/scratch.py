@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.store.folders import hadoop_path
 
+# The file system and path of each scratch folder made inside the current `short_lived_scratch`.
+_short_lived: ContextVar[list[tuple]] = ContextVar("short_lived")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that all executors can reach. It goes away when the application ends."""
@@ -17,9 +23,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     files, path = hadoop_path(spark, location)
     files.mkdirs(path)
     files.deleteOnExit(path)
+    _short_lived.get([]).append((files, path))
     return location
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made inside the block at its end, for jobs that never finish."""
+    made: list[tuple] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for files, own_folder in made:
+            files.cancelDeleteOnExit(own_folder)
+            files.delete(own_folder, True)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into scratch Parquet, for several later steps to read.
 

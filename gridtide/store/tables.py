@@ -8,16 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridtide.functions.clock import local_date
+from gridtide.functions.clock import DAY, millis
+from gridtide.functions.numbers import floor_div
 from gridtide.operators.dedupe import last_per_key
 from gridtide.operators.footprint import Footprint
 from gridtide.operators.joins import sized
+from gridtide.operators.unions import union_all
 from gridtide.store.folders import VersionedFolder
 
 
@@ -48,7 +49,7 @@ class StoredTable:
     """A Parquet table, created if absent, whose writes take effect wholly or not at all.
 
     With `time_ms`, the name of an epoch-millisecond column, it is partitioned by UTC year and its
-    files are sorted by month, region and time, so that reads of a period skip the rest.
+    files are sorted by day, region and time, so that reads of a period skip the rest.
 
     With `first_id`, rows written with a null `id` get one that the table has never used. Unlike
     hashes of a key, these cannot collide among billions of rows.
@@ -149,7 +150,7 @@ class StoredTable:
             layers.append(self.spark.read.schema(self._file_schema).parquet(state.seed))
         if state.parts or not layers:
             layers.append(self._read_parts(state.parts or [state.version]))
-        rows = reduce(DataFrame.unionByName, (layer.withColumn("file", file) for layer in layers))
+        rows = union_all(layer.withColumn("file", file) for layer in layers)
         return rows.where(~F.col("file").isin(state.retired_files)) if state.retired_files else rows
 
     def _read_parts(self, versions: Sequence[int]) -> DataFrame:
@@ -178,13 +179,13 @@ class StoredTable:
     def _laid_out(self, rows: DataFrame, shuffle: bool) -> DataFrame:
         if self.time_ms is None:
             return rows.hint("rebalance") if shuffle else rows
-        date = local_date(F.timestamp_millis(self.time_ms), "UTC")
-        rows = rows.withColumns({"utc_year": F.year(date), "utc_month": F.month(date)})
-        if shuffle:
-            # Unlike `repartition`, a rebalance splits a month and region that is too large.
-            layout = ("utc_year", "utc_month", "region")
-            rows = rows.hint("rebalance", *layout).sortWithinPartitions(*layout, self.time_ms)
-        return rows.drop("utc_month")
+        day = floor_div(F.col(self.time_ms), millis(DAY))
+        rows = rows.withColumn("utc_year", F.year(F.date_from_unix_date(day)))
+        if not shuffle:
+            return rows
+        # Ranges give each file a short stretch of time; the hash splits a day and region if needed.
+        ranged = rows.repartitionByRange(day, "region", self.time_ms, F.xxhash64(*rows.columns))
+        return ranged.sortWithinPartitions("utc_year", day, "region", self.time_ms)
 
     def _commit(self, state: TableState) -> None:
         self._folder.commit(state.version, asdict(state))

@@ -19,6 +19,7 @@ from gridtide.operators.changes import compare
 from gridtide.operators.footprint import Footprint
 from gridtide.schemas import SCHEMAS
 from gridtide.store.market_store import Store
+from gridtide.store.scratch import short_lived_scratch
 from gridtide.store.tables import KeyedTable, StoredTable
 
 
@@ -50,7 +51,7 @@ class StreamJob(ABC):
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         return (
             self.select(stream)
-            .writeStream.foreachBatch(self.process)
+            .writeStream.foreachBatch(short_lived_scratch()(self.process))
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.analysis.quality import QUALITY_ISSUES, quality_issue
@@ -10,7 +10,7 @@ from gridtide.functions import clock
 from gridtide.functions.clock import DAY, HOUR
 from gridtide.market import DEFAULT_MARKET, HOURLY, Market
 from gridtide.operators.changes import compare
-from gridtide.operators.spans import join_spans, slab_spans
+from gridtide.operators.spans import breaks, join_spans, slab_spans
 from gridtide.schemas import ENDPOINT, ENDPOINT_FIELDS, SCHEMAS, TIME
 from gridtide.store.scratch import stage
 from gridtide.store.tables import KeyedTable
@@ -34,7 +34,7 @@ class FeedMonitor(DailyRecompute):
 
     def select(self, rows: DataFrame) -> DataFrame:
         delay = clock.elapsed_micros(TIME, "received_at")
-        return rows.select(
+        return rows.where(self.market.covers()).select(
             "*",
             clock.local_date("received_at", "UTC").alias("received_date"),
             (delay > clock.micros(LATE_AFTER)).alias("is_late"),
@@ -63,36 +63,35 @@ class FeedMonitor(DailyRecompute):
 class FeedGaps(StreamJob):
     """The open holes in each hourly series, which shrink, split or close as late rows arrive.
 
-    The state is one row per unbroken span with the start of the next, so it grows with the number
-    of holes, not with the feed.
+    Beside them it keeps one row per unbroken span and slab of time, so its state grows with the
+    number of holes and by a few rows a year, not with the feed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, market: Market = DEFAULT_MARKET) -> None:
         super().__init__(spark, folder, market)
-        times = "first_seen timestamp, last_seen timestamp, next_seen timestamp"
-        self.spans = KeyedTable(
-            spark, f"{folder}/spans", f"{ENDPOINT_FIELDS}, {times}", ("first_seen", *ENDPOINT)
-        )
+        span = f"slab bigint, {ENDPOINT_FIELDS}, first_seen timestamp, last_seen timestamp"
+        gap = f"{ENDPOINT_FIELDS}, last_seen timestamp, next_seen timestamp, missing_hours bigint"
+        self.spans = KeyedTable(spark, f"{folder}/spans", span, ("first_seen", *ENDPOINT))
+        self.gaps = KeyedTable(spark, f"{folder}/gaps", gap, ("last_seen", *ENDPOINT))
 
     def select(self, rows: DataFrame) -> DataFrame:
         checked = rows.where(self.market.covers(HOURLY) & self.market.is_checked())
         return checked.select(*ENDPOINT, TIME)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.spans.log.has_reached(batch_id):
+        if self.gaps.log.has_reached(batch_id):
             return
-        # Times become spans within slabs first, so only spans meet in their endpoint's task.
         fresh = stage(slab_spans(batch, ENDPOINT, HOUR))
-        old = self.spans.read(matching=fresh.select(*ENDPOINT).distinct())
-        following = F.lead("first_seen").over(Window.partitionBy(*ENDPOINT).orderBy("first_seen"))
-        joined = join_spans(fresh.unionByName(old.drop("next_seen")), ENDPOINT, HOUR)
-        new = joined.withColumn("next_seen", following)
-        self.spans.merge(compare(old, new, self.spans.keys), batch_id)
+        touched = fresh.select(*ENDPOINT).distinct()
+        known = self.spans.read(matching=touched)
+        spans = stage(join_spans(known.unionByName(fresh), ENDPOINT, HOUR))
+        self.spans.merge(compare(known, spans, self.spans.keys), batch_id)
+        gaps = (
+            breaks(spans, ENDPOINT, HOUR)
+            .toDF(*ENDPOINT, "last_seen", "next_seen")
+            .withColumn("missing_hours", F.ceil(clock.elapsed_hours("last_seen", "next_seen")) - 1)
+        )
+        self.gaps.merge(compare(self.gaps.read(matching=touched), gaps, self.gaps.keys), batch_id)
 
     def result(self) -> DataFrame:
-        missing_hours = F.ceil(clock.elapsed_hours("last_seen", "next_seen")) - 1
-        return (
-            self.spans.read()
-            .where(F.col("next_seen").isNotNull())
-            .select(*ENDPOINT, "last_seen", "next_seen", missing_hours.alias("missing_hours"))
-        )
+        return self.gaps.read()

@@ -42,6 +42,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
             listed = [*random.choices(DAYS, k=6), None]
             body = listed if random.random() < 0.8 else random.choice(BROKEN_BODIES)
             tables["chunk_indexes"].append(rows.index(body, **where))
+    for series in MARKET_COLUMNS.values():
+        whole_days = [random.randrange(-5, 30) for _ in range(72)]
+        tables["measurements"] += rows.hourly(whole_days, series, start="2024-12-10 23:00")
     withdrawn = [row["id"] for row in random.sample(tables["raw_imports"], 20)]
     tables["import_retractions"] = [(id_, rows.START, None) for id_ in [*withdrawn, None, 0, 0]]
     for name in ("chunk_indexes", "chunk_documents", "measurement_feed"):

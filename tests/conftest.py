@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         # Neither UTC nor the market's zone, so that any dependence on it shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    # The second number lets a failed task be tried again, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,11 +1,16 @@
 """The command line, from a calendar and landed files through to SQL."""
 
+from functools import partial
+
 import pytest
 
+from gridtide import cli
 from gridtide.cli import main
 from gridtide.sources import landing
+from gridtide.sources.remote import RemoteSource, mirror_transport
+from gridtide.store.market_store import Store
 from tests import rows
-from tests.comparing import records
+from tests.comparing import records, sorted_records
 
 
 def test_list_names_the_queries(capsys):
@@ -19,11 +24,25 @@ def test_run_shows_and_saves_a_query(spark, data_dir, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "version=1")).count() > 0
 
 
-def test_from_a_calendar_and_landed_files_to_sql(spark, tmp_path):
-    calendar, landed, store, answer = (str(tmp_path / name) for name in "clsa")
+@pytest.fixture
+def landed(spark, tmp_path):
+    folder = str(tmp_path / "landed")
     chunk = rows.document(0, rows.payload((0, -2), (1, -3), (2, 4)))
-    landing.land_documents(rows.table(spark, "chunk_documents", [chunk]), landed)
-    landing.land_indexes(rows.table(spark, "chunk_indexes", [rows.index([0])]), landed)
+    landing.land_documents(rows.table(spark, "chunk_documents", [chunk]), folder)
+    landing.land_indexes(rows.table(spark, "chunk_indexes", [rows.index([0])]), folder)
+    return folder
+
+
+def test_a_series_is_downloaded_and_cut_to_the_period(spark, tmp_path, landed, monkeypatch):
+    monkeypatch.setattr(cli, "RemoteSource", partial(RemoteSource, transport=mirror_transport))
+    store = str(tmp_path / "store")
+    options = ["--store", store, "--url", f"{landed}/main", "--start", "2025-01-01T02:00"]
+    main(["load-series", "day_ahead_price", *options])
+    assert sorted_records(Store(spark, store).measurements.read(), "value") == [(-3,), (4,)]
+
+
+def test_from_a_calendar_and_landed_files_to_sql(spark, tmp_path, landed):
+    calendar, store, answer = (str(tmp_path / name) for name in ("calendar", "store", "answer"))
     statement = "SELECT duration_hours, contains_holiday FROM negative_price_events"
     main(["calendar", calendar])
     main(["refresh", "--store", store, "--landed", landed, "--holidays", calendar])

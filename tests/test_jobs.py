@@ -5,6 +5,7 @@ from dataclasses import replace
 from random import Random
 
 import pytest
+from pyspark import TaskContext
 
 from gridtide.analysis import hours
 from gridtide.analysis.audits import rule_violations
@@ -108,6 +109,20 @@ def test_a_stopped_refresh_completes_and_a_rerun_changes_nothing(
     assert set(records(rule_violations(contents(store)), "violations")) == {(0,)}
 
 
+def test_retried_tasks_neither_lose_nor_double_rows(spark, store_of):
+    def fail_once_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    store = store_of(measurements=rows.hourly([5] * 10))
+    feed = rows.table(spark, "measurement_feed", [rows.arrival(h % 50, 1.0) for h in range(100)])
+    load_feed(store, feed.mapInArrow(fail_once_at_the_end, feed.schema))
+    stored = store.measurements.read()
+    assert records(stored.orderBy(TIME), "value") == [(5,)] * 10 + [(1,)] * 40
+    assert stored.select("id").distinct().count() == 50
+
+
 def test_an_earlier_request_outranks_an_earlier_fetch(spark, store_of, fetched_of):
     store = store_of()
     spill = document(0, payload((167, 1), (168, 1)))

@@ -16,13 +16,13 @@ from tests import rows
 from tests.comparing import assert_same_rows, records, sorted_records
 
 
-def forecast_hours(spark, zones):
+def forecast_hours(spark, zones, start=0):
     """Hours from each zone's arrays of price, load, offshore wind, onshore wind and solar."""
     stored = [
         row
         for region, columns in zones.items()
         for series, values in zip([PRICE, *FORECAST_COLUMNS.values()], columns)
-        for row in rows.hourly(np.round(values, 6).tolist(), series, region=region)
+        for row in rows.hourly(np.round(values, 6).tolist(), series, start, region=region)
     ]
     return hours.prices_with_forecasts(rows.table(spark, "measurements", stored))
 
@@ -100,6 +100,18 @@ def test_day_clusters_are_tight_and_repeatable(spark, data_dir, monkeypatch, see
     assert_same_rows(day_shapes.cluster_days(shapes.repartition(5)).days, clusters.days)
 
 
+def test_planted_kinds_of_days_are_found_even_if_one_dominates(spark):
+    random = np.random.default_rng(3)
+    kinds = [0] * 30 + [1, 2, 3] * 3
+    dips = [np.where(np.arange(24) // 6 == kind, -20.0, 30.0) for kind in kinds]
+    prices = np.concatenate([dip * random.uniform(1, 9) + random.normal(0, 2, 24) for dip in dips])
+    stored = rows.hourly(prices.round(2).tolist(), start=-1)
+    stored += rows.hourly([None, -9999], source="relay")
+    shapes = day_shapes.day_shapes(hours.prices(rows.table(spark, "measurements", stored)))
+    found = records(day_shapes.cluster_days(shapes).days.orderBy("local_date"), "cluster_id")
+    assert len(found) == len(kinds) and len(set(found)) == len(set(zip(kinds, found))) == 4
+
+
 def test_only_whole_varying_days_have_a_shape_and_equal_shapes_share_a_cluster(spark):
     ramp = [hour - 2 for hour in range(24)]
     days = [*ramp, *(3 * price + 7 for price in ramp), *reversed(ramp), *[5] * 24, ..., *ramp[1:]]
@@ -125,6 +137,20 @@ def test_the_classifier_predicts_later_hours_without_seeing_their_prices(spark,
     assert again.toArrow()["probability"].to_pylist() == probability.tolist()
 
 
+def test_the_classifier_learns_a_planted_rule_despite_spikes(spark, tmp_path):
+    random = np.random.default_rng(4)
+    zones = {}
+    for size in (10, 1_000, 100_000):
+        load, wind, solar = size * random.uniform([0.8, 0, 0], [1.2, 0.8, 0.6], (400, 3)).T
+        price = np.sign(load - wind - solar)
+        wind[::97] *= 1000
+        load[-1] = 0
+        zones[f"size {size}"] = (price, load, np.zeros(400), wind, solar)
+    scored = classifier.backtest(forecast_hours(spark, zones, start=-301), str(tmp_path))
+    hits = [truth == (chance > 0.5) for *_, truth, chance in records(scored)]
+    assert len(hits) == 3 * 99 and np.mean(hits) > 0.93
+
+
 @pytest.mark.parametrize(("start", "expected"), [(0, []), (-3, [(0.0,), (0.0,)])])
 def test_the_classifier_with_no_or_one_sided_training(spark, tmp_path, start, expected):
     series = [PRICE, *FORECAST_COLUMNS.values()]

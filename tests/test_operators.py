@@ -91,7 +91,8 @@ def test_consecutive_pairs(series, series_table, keep):
 
 
 def test_breaks(series, series_table):
-    found = spans.breaks(series_table.union(series_table), ["key"], HOUR)
+    repeated = series_table.union(series_table)
+    found = spans.breaks(spans.slab_spans(repeated, ["key"], HOUR), ["key"], HOUR)
     assert sorted_records(found) == sorted(
         (key, before, after)
         for key, times in series.items()

@@ -1,4 +1,7 @@
-"""Every ready-made query against its SQL: on sample, awkward and empty tables."""
+"""Every ready-made query against its SQL: on sample, awkward and empty tables.
+
+Models and sketches have no SQL. Here they only have to cope; their own tests check the numbers.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
@@ -8,7 +11,7 @@ import pytest
 
 from gridtide.plans import all_plans
 from gridtide.plans.sql import expected_sql, has_sql
-from tests.comparing import assert_same_rows, run_duckdb
+from tests.comparing import assert_same_rows, records, run_duckdb
 
 PLANS = all_plans()
 # These register views under fixed names, so they cannot run side by side.
@@ -18,12 +21,7 @@ WITHOUT_IDS = {
     "measurements_insert_new": ("unseen_arrivals", "id"),
     "raw_import_get_or_insert": ("archived_chunks", "raw_import_id"),
 }
-CASES = [
-    (tables, name)
-    for tables in ("data_dir", "awkward_dir", "empty_dir")
-    for name in PLANS
-    if has_sql(name) or name in WITHOUT_IDS or tables == "empty_dir"
-]
+CASES = [(tables, name) for tables in ("data_dir", "awkward_dir", "empty_dir") for name in PLANS]
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +53,8 @@ def test_query_gives_the_expected_rows(request, results, tables, name):
     elif has_sql(name):
         assert_same_rows(found, run_duckdb(expected_sql(name), folder))
     else:
-        assert found.num_rows == 0
+        assert (found.num_rows == 0) == (tables == "empty_dir")
+        assert all(value == value for row in records(found) for value in row), "NaN in the result"
     assert found.num_rows > 0 or tables == "empty_dir"
 
 
