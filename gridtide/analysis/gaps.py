@@ -12,9 +12,10 @@ from gridtide.functions.clock import DAY, HOUR
 from gridtide.functions.numbers import floor_div, stored_value
 from gridtide.market import DEFAULT_MARKET, HOURLY, Market
 from gridtide.operators import bitmaps
+from gridtide.operators.footprint import Footprint
 from gridtide.operators.joins import shuffled, sized
 from gridtide.operators.spans import breaks, slab_spans
-from gridtide.schemas import CHUNK_KEY, CHUNK_MS, ENDPOINT, TIME
+from gridtide.schemas import CHUNK_KEY, CHUNK_MS, ENDPOINT, MEASUREMENT_KEY, TIME, TIME_MS
 from gridtide.sources.indexes import NEXT_CHUNK_MS, latest_indexes, overlapping_chunks
 from gridtide.store.scratch import stage
 
@@ -113,11 +114,12 @@ def interpolate_gaps(
         .where(distance.isin(*range(2, max_missing_hours + 2)))
         .withColumn("steps", distance.cast("int"))
         .withColumn("step", F.explode(F.sequence(F.lit(0), steps)))
-        .select("*", step_time)
+        .withColumn(TIME_MS, F.unix_millis(step_time))
     )
+    nearby = Footprint.of(probes, ENDPOINT, TIME_MS).select(hourly, TIME_MS)
     weighted = (F.col("left") * (steps - step) + F.col("right") * step).cast("decimal(24,6)")
     return (
-        hourly.join(sized(probes), [TIME, *ENDPOINT])
+        nearby.join(sized(probes), list(MEASUREMENT_KEY))
         .groupBy("last_good", *ENDPOINT, steps)
         .agg(
             F.max(F.when(step == 0, value)).alias("left"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.clock import DAY, millis
 from gridtide.functions.numbers import floor_div
+from gridtide.operators import bitmaps
 from gridtide.operators.joins import sized
 from gridtide.store.scratch import stage
 
@@ -23,29 +24,35 @@ _DAY_MS = millis(DAY)
 
 @dataclass(frozen=True)
 class Footprint:
-    """The keys and UTC days that a batch touches, with the years and ranges that enclose them."""
+    """The keys and UTC days that a batch touches, with the years and ranges that enclose them.
+
+    Days are packed 64 to a row, so even a large batch's footprint can usually be broadcast.
+    """
 
     keys: tuple[str, ...]
-    cells: DataFrame
+    days: DataFrame
     years: tuple[int, ...]
     day_ranges: tuple[tuple[int, int], ...]
 
     @classmethod
     def of(cls, batch: DataFrame, keys: Sequence[str], time_ms: str) -> Footprint:
-        """Measure a batch. Only one row per touched month is collected."""
-        day = floor_div(F.col(time_ms), _DAY_MS).alias("day")
-        cells = stage(batch.select(day, *keys).distinct())
-        date = F.date_from_unix_date("day")
-        months = (
-            cells.groupBy(F.year(date).alias("year"), F.month(date))
-            .agg(F.min("day").alias("first"), F.max("day").alias("last"), F.count("*").alias("n"))
+        """Measure a batch. Only one row per touched stretch of 64 days is collected."""
+        day = floor_div(F.col(time_ms), _DAY_MS)
+        bounds = F.min(day).alias("first"), F.max(day).alias("last")
+        packed = stage(bitmaps.pack(batch, keys, day, 1, *bounds))
+        years = F.array(*(F.year(F.date_from_unix_date(end)) for end in ("first", "last")))
+        words = (
+            packed.groupBy("word")
+            .agg(F.min("first"), F.max("last"), F.count("*"))
+            .toDF("word", "first", "last", "keys")
+            .withColumn("years", years)
             .collect()
         )
         return cls(
             keys=tuple(keys),
-            cells=sized(cells, sum(month.n for month in months)),
-            years=tuple(sorted({month.year for month in months})),
-            day_ranges=_few_ranges(sorted((month.first, month.last) for month in months)),
+            days=sized(packed.select("word", *keys, "bits"), sum(word["keys"] for word in words)),
+            years=tuple(sorted({year for word in words for year in word.years})),
+            day_ranges=_few_ranges(sorted((word.first, word.last) for word in words)),
         )
 
     def select(self, table: DataFrame, time_ms: str) -> DataFrame:
@@ -55,10 +62,12 @@ class Footprint:
             time.between(first * _DAY_MS, (last + 1) * _DAY_MS - 1)
             for first, last in self.day_ranges
         )
+        day = floor_div(time, _DAY_MS)
         return (
             table.where(reduce(or_, ranges, F.lit(False)))
-            .withColumn("day", floor_div(time, _DAY_MS))
-            .join(self.cells, ["day", *self.keys], "left_semi")
+            .withColumn("word", bitmaps.word_of(day))
+            .join(self.days, ["word", *self.keys])
+            .where(bitmaps.is_set(F.col("bits"), day))
             .select(table.columns)
         )
 
