@@ -81,7 +81,8 @@ class Store:
         """Archive the first record by `order` of each chunk that isn't archived yet.
 
         Returns:
-            The archive's row for every offered chunk, with `was_inserted`.
+            The archive's rows for the offered chunks, with `was_inserted`. A chunk has several
+            only if the seed held it more than once.
         """
         nearby = self.raw_imports.read(Footprint.of(records, ENDPOINT, CHUNK_MS))
         offered = records.select(*CHUNK_KEY).distinct()

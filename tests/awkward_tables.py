@@ -85,6 +85,8 @@ def _add_stored_chunk(tables: dict, random: Random, where: dict, day: datetime)
     archived = rows.raw_import(day, rows.payload(*pairs[2:], (None, 1), pairs[3]), **where)
     if random.random() < 0.9:
         tables["raw_imports"].append(archived)
+    if random.random() < 0.1:
+        tables["raw_imports"].append(rows.raw_import(day, "{}", **where))
     stored = [rows.measurement(*pair, raw_import_id=archived["id"], **where) for pair in pairs[:-1]]
     if random.random() < 0.05:
         stored = [row | {"series_name": "renamed_generation"} for row in stored]
