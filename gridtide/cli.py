@@ -21,7 +21,12 @@ from gridtide.market import BERLIN, STANDARD_PERIOD, Market, Period
 from gridtide.plans import all_plans
 from gridtide.session import build_session
 from gridtide.sources import holiday_rules
-from gridtide.sources.catalog import endpoints_of, german_market_catalog, select_series
+from gridtide.sources.catalog import (
+    endpoints_of,
+    german_market_catalog,
+    require_series,
+    select_series,
+)
 from gridtide.sources.holiday_files import export_holidays, read_holiday_files
 from gridtide.sources.remote import RemoteSource
 from gridtide.sources.tables import read_table, stream_table
@@ -73,6 +78,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
 def _load_series(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the named series for a period."""
     fetched = _fetched(spark, args, args.series)
+    require_series(fetched.catalog, args.series)
     return load_period(_store(spark, args), fetched, _period(args), args.series)
 
 

@@ -38,7 +38,7 @@ class EventTable(KeyedTable):
         super().__init__(spark, root, _EVENT_SCHEMA, EVENT_KEY)
         self.market = market
 
-    def rebuild(self, measurements: DataFrame, bookmark: int) -> DataFrame:
+    def rebuild(self, measurements: DataFrame, bookmark: int | None = None) -> DataFrame:
         """Recompute all events; return the changes as `operators.changes.compare` gives them."""
         return self._apply(self.read(), self._events_in(measurements), bookmark)
 
@@ -46,14 +46,14 @@ class EventTable(KeyedTable):
         self,
         changed_hours: DataFrame,
         read_measurements: Callable[[Footprint], DataFrame],
-        bookmark: int,
+        bookmark: int | None = None,
     ) -> DataFrame:
         """Recompute the events near some hours; return the changes.
 
         Args:
             changed_hours: The region and time of every price that may have changed.
             read_measurements: Gives the current measurements of some regions and days.
-            bookmark: Recorded with the change.
+            bookmark: The version of the measurements that the table then reflects.
         """
         around = each_bucket(shifted(TIME, -HOUR), shifted(TIME, HOUR), DAY)
         dirty = stage(changed_hours.select("region", around.alias("day")).distinct())
@@ -69,7 +69,7 @@ class EventTable(KeyedTable):
     def _events_in(self, measurements: DataFrame) -> DataFrame:
         return price_events(prices(measurements, self.market), self.market)
 
-    def _apply(self, old: DataFrame, new: DataFrame, bookmark: int) -> DataFrame:
+    def _apply(self, old: DataFrame, new: DataFrame, bookmark: int | None) -> DataFrame:
         changes = stage(compare(old, new, EVENT_KEY))
         self.merge(changes, bookmark)
         return changes

@@ -33,7 +33,7 @@ class TableState:
         retired_files: Files whose remaining rows were rewritten by a delete.
         last_rewrite: The newest version that did more than append.
         last_id: The greatest id that the table has ever held, once it has handed out any.
-        bookmark: How far the job that fills the table has got, such as a micro-batch number.
+        bookmark: How far the job that fills the table has got through its own input.
     """
 
     version: int
@@ -83,11 +83,6 @@ class StoredTable:
         """The state left by the last finished write."""
         return TableState(**self._folder.manifest())
 
-    def has_reached(self, bookmark: int) -> bool:
-        """Whether a write with this bookmark, or a later one, has taken effect."""
-        reached = self.state.bookmark
-        return reached is not None and reached >= bookmark
-
     def read(self, within: Footprint | None = None) -> DataFrame:
         """The current rows, all or only those inside a batch's footprint."""
         return self.read_with_versions(within).drop("version")
@@ -111,10 +106,6 @@ class StoredTable:
         self._commit(state if bookmark is None else replace(state, bookmark=bookmark))
         return self._read_parts([state.version]).select(self.schema.names)
 
-    def append_once(self, rows: DataFrame, bookmark: int) -> DataFrame:
-        """Add a numbered batch unless an earlier attempt already did. Returns its rows."""
-        return rows if self.has_reached(bookmark) else self.append(rows, bookmark)
-
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which may be derived from the table itself, its whole content."""
         state = self._write(self.state, rows)
@@ -174,6 +165,8 @@ class StoredTable:
         writer.parquet(self._folder.location(version))
         if hands_out_ids:
             state = replace(state, last_id=_greatest_id(self._read_parts([version]), used))
+        if self.state.version != state.version:
+            raise RuntimeError(f"Another writer changed {self.root} meanwhile; run the job again")
         return replace(state, version=version, parts=[*state.parts, version])
 
     def _laid_out(self, rows: DataFrame, shuffle: bool) -> DataFrame:
@@ -219,11 +212,11 @@ class KeyedTable:
         newest = last_per_key(entries, self.keys, ["version"])
         return newest.where(~F.col("is_deleted")).drop("version", "is_deleted")
 
-    def upsert(self, rows: DataFrame, bookmark: int) -> None:
+    def upsert(self, rows: DataFrame) -> None:
         """Insert or overwrite rows, which must be unique by key."""
-        self.log.append(rows.withColumn("is_deleted", F.lit(False)), bookmark)
+        self.log.append(rows.withColumn("is_deleted", F.lit(False)))
 
-    def merge(self, changes: DataFrame, bookmark: int) -> None:
+    def merge(self, changes: DataFrame, bookmark: int | None = None) -> None:
         """Apply the inserts, updates and deletes that `operators.changes.compare` found."""
         entries = changes.select(*self.keys, "new.*", F.col("new").isNull().alias("is_deleted"))
         self.log.append(entries, bookmark)

@@ -2,7 +2,8 @@
 
 Feeds backfill values that are years old, so no watermark could ever release Spark's operator state.
 These jobs keep their state in Parquet tables instead, and each micro-batch reads back only the part
-that it touches. Every table records the last batch that it took, which makes replays harmless.
+that it touches. Seeing a row twice changes nothing, so replays are harmless, even all of them
+after the loss of a checkpoint.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ class StreamJob(ABC):
         return rows
 
     @abstractmethod
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame) -> None:
         """Bring the job's tables up to date with a micro-batch of selected rows."""
 
     @abstractmethod
@@ -51,7 +52,7 @@ class StreamJob(ABC):
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         return (
             self.select(stream)
-            .writeStream.foreachBatch(short_lived_scratch()(self.process))
+            .writeStream.foreachBatch(self._process_and_tidy_up)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -68,6 +69,10 @@ class StreamJob(ABC):
             if isinstance(table, StoredTable | KeyedTable | Store):
                 table.compact()
 
+    def _process_and_tidy_up(self, batch: DataFrame, _batch_id: int) -> None:
+        with short_lived_scratch():
+            self.process(batch)
+
 
 class DailyRecompute(StreamJob):
     """A job whose result for a region and day depends only on that region's rows of that day.
@@ -100,13 +105,12 @@ class DailyRecompute(StreamJob):
     def derive(self, reduced: DataFrame) -> DataFrame:
         """The result rows for the complete, reduced input of some regions and days."""
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.results.log.has_reached(batch_id):
-            return
-        fresh = self.inputs.append_once(self._with_day(self.reduce(batch)), batch_id)
-        touched = Footprint.of(fresh, ["region"], "day_ms")
+    def process(self, batch: DataFrame) -> None:
+        is_first = self.inputs.is_new()
+        fresh = self.inputs.append(self._with_day(self.reduce(batch)))
+        touched = None if is_first else Footprint.of(fresh, ["region"], "day_ms")
         new = self._with_day(self.derive(self.reduce(self.inputs.read(touched))))
-        self.results.merge(compare(self.results.read(touched), new, self.result_keys), batch_id)
+        self.results.merge(compare(self.results.read(touched), new, self.result_keys))
 
     def result(self) -> DataFrame:
         return self.results.read().drop("day_ms")

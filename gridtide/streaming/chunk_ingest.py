@@ -19,7 +19,7 @@ from gridtide.streaming.base import StreamJob
 class ChunkIngest(StreamJob):
     """Archives the documents of the active series, inserts their pairs and logs invalid ones.
 
-    These are the batch load's own steps, which insert nothing twice, so replays need no bookmark.
+    These are the batch load's own steps, which insert nothing twice.
     """
 
     source_table = "chunk_documents"
@@ -30,7 +30,7 @@ class ChunkIngest(StreamJob):
         self.series = select_series(catalog)
         self.base_url = base_url
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame) -> None:
         loadable = archive_for_loading(self.store, label_series(batch, self.series), self.base_url)
         self._make_way_for_earlier_fetches(loadable)
         self.store.insert_measurements(explode_pairs(loadable), PAIR_ORDER)

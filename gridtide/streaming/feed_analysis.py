@@ -91,11 +91,9 @@ class NegativePriceEvents(StreamJob):
     def select(self, rows: DataFrame) -> DataFrame:
         return _hourly_arrivals(rows, self.market).where(F.col("series_name") == PRICE)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.events.log.has_reached(batch_id):
-            return
-        fresh = self.prices.append_once(_first_arrivals(batch), batch_id)
-        self.events.update(fresh, lambda days: _first_arrivals(self.prices.read(days)), batch_id)
+    def process(self, batch: DataFrame) -> None:
+        fresh = self.prices.append(_first_arrivals(batch))
+        self.events.update(fresh, lambda days: _first_arrivals(self.prices.read(days)))
 
     def result(self) -> DataFrame:
         return self.events.read()

@@ -54,10 +54,9 @@ class FeedMonitor(DailyRecompute):
             *(F.count_if(F.col("quality_issue") == issue).alias(issue) for issue in QUALITY_ISSUES),
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.issues.log.has_reached(batch_id):
-            self.issues.upsert(batch.where(F.col("quality_issue").isNotNull()).distinct(), batch_id)
-        super().process(batch, batch_id)
+    def process(self, batch: DataFrame) -> None:
+        self.issues.upsert(batch.where(F.col("quality_issue").isNotNull()).distinct())
+        super().process(batch)
 
 
 class FeedGaps(StreamJob):
@@ -78,20 +77,18 @@ class FeedGaps(StreamJob):
         checked = rows.where(self.market.covers(HOURLY) & self.market.is_checked())
         return checked.select(*ENDPOINT, TIME)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.gaps.log.has_reached(batch_id):
-            return
+    def process(self, batch: DataFrame) -> None:
         fresh = stage(slab_spans(batch, ENDPOINT, HOUR))
         touched = fresh.select(*ENDPOINT).distinct()
         known = self.spans.read(matching=touched)
         spans = stage(join_spans(known.unionByName(fresh), ENDPOINT, HOUR))
-        self.spans.merge(compare(known, spans, self.spans.keys), batch_id)
+        self.spans.merge(compare(known, spans, self.spans.keys))
         gaps = (
             breaks(spans, ENDPOINT, HOUR)
             .toDF(*ENDPOINT, "last_seen", "next_seen")
             .withColumn("missing_hours", F.ceil(clock.elapsed_hours("last_seen", "next_seen")) - 1)
         )
-        self.gaps.merge(compare(self.gaps.read(matching=touched), gaps, self.gaps.keys), batch_id)
+        self.gaps.merge(compare(self.gaps.read(matching=touched), gaps, self.gaps.keys))
 
     def result(self) -> DataFrame:
         return self.gaps.read()

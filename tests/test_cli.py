@@ -67,6 +67,12 @@ def test_commands_run(awkward_dir, tmp_path, capsys, command, shown):
     assert shown in capsys.readouterr().out
 
 
+def test_a_misspelt_series_is_an_error_instead_of_an_empty_load(awkward_dir, tmp_path):
+    options = ["--data", awkward_dir, "--store", str(tmp_path)]
+    with pytest.raises(ValueError, match="no series named gridload"):
+        main(["load-series", "grid_load", "gridload", *options])
+
+
 def test_a_load_needs_a_source(capsys):
     with pytest.raises(SystemExit):
         main(["refresh", "--store", "anywhere"])

@@ -27,11 +27,6 @@ def test_the_built_in_catalog_has_nine_active_series(spark):
     ]
 
 
-def test_a_misspelt_series_is_an_error_instead_of_an_empty_load(spark):
-    with pytest.raises(ValueError, match="no series named gridload"):
-        select_series(german_market_catalog(spark), ["grid_load", "gridload"])
-
-
 @pytest.mark.parametrize(
     ("start", "end", "days"),
     [("01-03", "01-10", [1, 8]), ("01-08", "01-15", [8, 15]), ("03-01", None, [15])],

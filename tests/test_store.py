@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gridtide.jobs.series_load import load_feed
@@ -31,6 +32,21 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert sorted_records(StoredTable(spark, str(tmp_path), "id long").read()) == [(0,), (1,), (2,)]
 
 
+def test_a_write_that_another_writer_overtook_is_refused(spark, tmp_path, monkeypatch):
+    slow, fast = (StoredTable(spark, str(tmp_path), "id long") for _ in range(2))
+    write = DataFrameWriter.parquet
+
+    def write_and_be_overtaken(writer, folder):
+        write(writer, folder)
+        monkeypatch.undo()
+        fast.append(spark.range(1))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_be_overtaken)
+    with pytest.raises(RuntimeError, match="Another writer"):
+        slow.append(spark.range(5, 6))
+    assert records(slow.read()) == [(0,)]
+
+
 def test_a_delete_rewrites_only_the_files_that_it_hits_and_never_the_seed(spark, tmp_path):
     seed = tmp_path / "old data 100%ü"
     spark.range(0, 9, 1, 3).write.parquet(str(seed))
@@ -62,7 +78,7 @@ def test_a_keyed_table_shows_each_keys_newest_state(spark, tmp_path):
         table.merge(compare(table.read(), rows.table(spark, schema, state), ["key"]), turn)
         assert sorted_records(table.read()) == state
     table.compact()
-    assert (table.log.read().count(), table.log.has_reached(2)) == (2, True)
+    assert (table.log.read().count(), table.log.state.bookmark) == (2, 2)
 
 
 def test_measurements_are_laid_out_so_that_a_batch_reads_only_its_period(spark, tmp_path):
