@@ -86,17 +86,22 @@ def _local_roots(batches: Iterator[pa.RecordBatch], block_size: int) -> Iterator
         yield _merge_block(pa.Table.from_batches(block))
 
 
-def _merge_block(links: pa.Table) -> pa.RecordBatch:
-    """Hook the greater root of each link under the lesser until every link has one root."""
-    ends = np.concatenate([links["node"].to_numpy(), links["other"].to_numpy()])
-    nodes, first_seen, compact = np.unique(ends, return_index=True, return_inverse=True)
-    left, right = compact.reshape(2, -1)
-    root = np.arange(len(nodes))
+def least_connected(left: np.ndarray, right: np.ndarray, node_count: int) -> np.ndarray:
+    """Inside a task: for the nodes 0, 1, ..., the least node that the given links lead to."""
+    root = np.arange(node_count)
+    # Hook the greater root of each link under the lesser until every link has one root.
     while (apart := left != right).any():
         left, right = left[apart], right[apart]
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(grandparent := root[root], root):
             root = grandparent
         left, right = root[left], root[right]
+    return root
+
+
+def _merge_block(links: pa.Table) -> pa.RecordBatch:
+    ends = np.concatenate([links["node"].to_numpy(), links["other"].to_numpy()])
+    nodes, first_seen, compact = np.unique(ends, return_index=True, return_inverse=True)
+    root = least_connected(*compact.reshape(2, -1), len(nodes))
     places = links["place"].to_numpy()[first_seen % links.num_rows]
     return pa.record_batch({"node": nodes, "root": nodes[root], "place": places})

@@ -2,11 +2,28 @@
 
 from __future__ import annotations
 
+import pickle
 import sys
 
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, instead of by name."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def broadcast_shipped(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object together with its class, which a plain broadcast only names."""
+    return spark.sparkContext.broadcast(_Parcel(cloudpickle.dumps(value)))
+
+
+class _Parcel:
+    """Unpickles as the object that it holds the pickle of."""
+
+    def __init__(self, pickled: bytes) -> None:
+        self._pickled = pickled
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
