@@ -1,9 +1,4 @@
-"""Kinds of days by the shape of their price curve: solar dips, windy nights, ordinary days.
-
-This is k-means over all days. Its result depends on where it starts, so many starts are tried on a
-small, repeatable sample, and only the best is refined on the whole table. That takes a few passes
-instead of a few hundred, and reruns agree however the input is partitioned.
-"""
+"""Kinds of days by the shape of their price curve: solar dips, windy nights, ordinary days."""
 
 from __future__ import annotations
 
@@ -15,16 +10,10 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.numbers import exact_mean
 from gridtide.market import DEFAULT_MARKET, PRICE, Market
+from gridtide.models.k_means import GRAIN, fit_k_means
 from gridtide.store.scratch import stage
 
 HOURS = range(24)
-SEED_DAYS = 4000
-STARTS = 16
-MAX_PASSES = 20
-# Refining stops when a pass moves no mean shape by more than this squared distance.
-SETTLED = 1e-3
-# Shapes and means are rounded so that the order of floating-point sums cannot show.
-_DECIMALS = 9
 
 
 @dataclass(frozen=True)
@@ -64,17 +53,10 @@ def day_shapes(prices: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
 def cluster_days(shapes: DataFrame, clusters: int = 4) -> DayClusters:
     """Split the days into `clusters` non-empty groups, or one per distinct shape if fewer."""
     shapes = stage(shapes)
-    centres = _starting_centres(shapes, clusters)
-    means = _cluster_means(shapes, centres)
-    for _ in range(MAX_PASSES):
-        if ((means - centres) ** 2).sum(axis=1).max(initial=0) <= SETTLED:
-            break
-        next_means = _cluster_means(shapes, means)
-        if len(next_means) < len(means):
-            break
-        centres, means = means, next_means
-    assigned = shapes.withColumn("cluster_id", _nearest(centres))
-    mean_shape = F.get(_literal(means), F.col("cluster_id"))
+    points = shapes.select(F.col("shape").alias("point"), _day_hash().alias("lot"))
+    fitted = fit_k_means(points, len(HOURS), clusters)
+    assigned = shapes.withColumn("cluster_id", _nearest(fitted.centres))
+    mean_shape = F.get(_literal(fitted.means), F.col("cluster_id"))
     return DayClusters(
         days=assigned.withColumn("squared_distance", _distance_to(mean_shape)).drop("shape"),
         mean_shapes=assigned.groupBy("cluster_id").agg(
@@ -83,47 +65,8 @@ def cluster_days(shapes: DataFrame, clusters: int = 4) -> DayClusters:
     )
 
 
-def _starting_centres(shapes: DataFrame, clusters: int) -> np.ndarray:
-    sample = _matrix(shapes.orderBy(F.xxhash64("region", "local_date")).limit(SEED_DAYS))
-    if len(np.unique(sample, axis=0)) < clusters:
-        rare = shapes.select("shape").distinct().orderBy("shape").limit(clusters)
-        sample = np.vstack([sample, _matrix(rare)])
-    distinct = np.unique(sample, axis=0)
-    if len(distinct) <= clusters:
-        return distinct
-    random = np.random.default_rng(0)
-    runs = (_local_k_means(sample, clusters, random) for _ in range(STARTS))
-    return min(runs, key=lambda run: run[0])[1].round(_DECIMALS)
-
-
-def _local_k_means(
-    points: np.ndarray, clusters: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of one k-means++ run in which every centre has a point."""
-    centres = points[random.choice(len(points), 1)]
-    while len(centres) < clusters:
-        gaps = ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
-        centres = np.vstack([centres, points[random.choice(len(points), p=gaps / gaps.sum())]])
-    best = (np.inf, centres)
-    while True:
-        # Squared distances less each point's own squared length, which no choice can change.
-        scores = (centres**2).sum(axis=1) - 2 * np.einsum("ph,ch->pc", points, centres)
-        nearest, cost = scores.argmin(axis=1), scores.min(axis=1).sum()
-        if cost >= best[0] or len(np.unique(nearest)) < clusters:
-            return best
-        best = (cost, centres)
-        centres = np.array([points[nearest == cluster].mean(axis=0) for cluster in range(clusters)])
-
-
-def _cluster_means(shapes: DataFrame, centres: np.ndarray) -> np.ndarray:
-    mean = F.array(*(F.avg(F.col("shape")[hour]) for hour in HOURS))
-    means = shapes.groupBy(_nearest(centres).alias("cluster_id")).agg(mean.alias("shape"))
-    return _matrix(means.orderBy("cluster_id").limit(len(centres))).round(_DECIMALS)
-
-
-def _matrix(few_shapes: DataFrame) -> np.ndarray:
-    rows = few_shapes.select("shape").collect()
-    return np.array([row.shape for row in rows]).reshape(-1, len(HOURS))
+def _day_hash() -> Column:
+    return F.xxhash64("region", "local_date")
 
 
 def _literal(matrix: np.ndarray) -> Column:
@@ -146,4 +89,4 @@ def _sum_of_squares(numbers: Column) -> Column:
 
 
 def _rounded(number: Column) -> Column:
-    return F.rint(number * 10**_DECIMALS) / 10**_DECIMALS
+    return F.rint(number * GRAIN) / GRAIN

@@ -4,11 +4,14 @@ Such a line barely moves for price spikes, but has no closed form. Following Par
 aggregate-and-disaggregate method (2016), each pass groups a region's hours into a grid of load by
 residual and fits only the cell means. Since no cell straddles the current line, the cells give that
 line's error exactly, and their best fit is a lower bound for every line. A region is done when the
-two nearly meet, usually in the second pass. Tasks see a bounded grid, never a region's hours.
+two nearly meet, usually in the second pass. The grid gets finer with each pass, so they meet for
+every region in the end. Tasks see a grid, never a region's hours.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -26,7 +29,6 @@ ship_with_tasks(__name__)
 # A line is accepted when its error is provably this close to the least possible.
 RELATIVE_TOLERANCE = 0.005
 ABSOLUTE_TOLERANCE = 0.0005
-MAX_PASSES = 12
 
 _SMALLEST_SCALE = 0.001
 _LINE = (
@@ -47,7 +49,7 @@ def fit_median_lines(forecast_hours: DataFrame, min_hours: int = 30) -> DataFram
     )
     lines = stage(_flat_lines(points, min_hours))
     accepted = []
-    for attempt in range(MAX_PASSES):
+    for attempt in count():
         cells = _cells(points, lines, fineness=4 * 2**attempt)
         judged = stage(
             cells.groupBy("region").applyInPandas(_judge_line, f"{_LINE}, mean_abs_error double")
@@ -57,7 +59,6 @@ def fit_median_lines(forecast_hours: DataFrame, min_hours: int = 30) -> DataFram
         if lines.isEmpty():
             fitted = union_all(accepted)
             return fitted.select("region", "total_hours", "intercept", "slope", "mean_abs_error")
-    raise ArithmeticError(f"No accepted line for {lines.first().region} in {MAX_PASSES} passes")
 
 
 def _flat_lines(points: DataFrame, min_hours: int) -> DataFrame:

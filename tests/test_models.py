@@ -85,9 +85,7 @@ def converged_k_means_cost(points, random):
         centres = np.array([points[nearest == c].mean(axis=0) for c in np.unique(nearest)])
 
 
-@pytest.mark.parametrize("seed_days", [100, day_shapes.SEED_DAYS])
-def test_day_clusters_are_tight_and_repeatable(spark, data_dir, monkeypatch, seed_days):
-    monkeypatch.setattr(day_shapes, "SEED_DAYS", seed_days)
+def test_day_clusters_are_tight_and_repeatable(spark, data_dir):
     shapes = day_shapes.day_shapes(read_prices(spark, data_dir))
     clusters = day_shapes.cluster_days(shapes)
     days = clusters.days.join(shapes, ["region", "local_date"]).toArrow().to_pandas()
@@ -112,6 +110,17 @@ def test_planted_kinds_of_days_are_found_even_if_one_dominates(spark):
     assert len(found) == len(kinds) and len(set(found)) == len(set(zip(kinds, found))) == 4
 
 
+def test_three_days_of_a_kind_of_their_own_are_found_among_forty_thousand(spark):
+    random = np.random.default_rng(4)
+    kinds = np.append(np.arange(40_000) % 3, [3, 3, 3])
+    points = (random.normal(0, 1, (4, 24))[kinds] + random.normal(0, 0.004, (len(kinds), 24))).round(9)
+    schema = "region string, local_date date, shape array<double>"
+    days = [(f"zone {n}", rows.START.date(), shape) for n, shape in enumerate(points)]
+    clustered = day_shapes.cluster_days(rows.table(spark, schema, days)).days
+    least = sum(points[kinds == kind].var(axis=0).sum() * sum(kinds == kind) for kind in range(4))
+    assert clustered.agg(F.sum("squared_distance")).first()[0] <= 1.001 * least
+
+
 def test_only_whole_varying_days_have_a_shape_and_equal_shapes_share_a_cluster(spark):
     ramp = [hour - 2 for hour in range(24)]
     days = [*ramp, *(3 * price + 7 for price in ramp), *reversed(ramp), *[5] * 24, ..., *ramp[1:]]
