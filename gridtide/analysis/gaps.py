@@ -13,7 +13,7 @@ from gridtide.functions.numbers import floor_div, stored_value
 from gridtide.market import DEFAULT_MARKET, HOURLY, Market
 from gridtide.operators import bitmaps
 from gridtide.operators.footprint import Footprint
-from gridtide.operators.joins import shuffled, sized
+from gridtide.operators.joins import shuffled, sized, spread
 from gridtide.operators.spans import breaks, slab_spans
 from gridtide.schemas import CHUNK_KEY, CHUNK_MS, ENDPOINT, MEASUREMENT_KEY, TIME, TIME_MS
 from gridtide.sources.indexes import NEXT_CHUNK_MS, latest_indexes, overlapping_chunks
@@ -21,6 +21,7 @@ from gridtide.store.scratch import stage
 
 SERIES = ("source_system", "source_series_id", "series_name", "region", "resolution")
 _HOUR_MICROS = clock.micros(HOUR)
+_WORD_KEY = ("word", "phase", *ENDPOINT)
 
 
 def hourly_presence(measurements: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
@@ -43,13 +44,15 @@ def expected_hours(presence: DataFrame, market: Market = DEFAULT_MARKET) -> Data
     return _each_slot(_expected_words(presence, SERIES, market)).select(*SERIES, TIME)
 
 
-def missing_hours(presence: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
-    """The expected hours at which the series' endpoint has no row.
+def missing_hours(
+    presence: DataFrame, market: Market = DEFAULT_MARKET, identity: Sequence[str] = SERIES
+) -> DataFrame:
+    """The expected hours at which the series' endpoint has no row, once per `identity`.
 
     A row with a null value is no gap, and a row off the grid fills none. Only words with a hole are
     expanded to hours, so the full grid is never built.
     """
-    return _each_hole(_incomplete_words(presence, SERIES, market)).select(*SERIES, TIME)
+    return _each_hole(_incomplete_words(presence, identity, market)).select(*identity, TIME)
 
 
 def chunks_to_refetch(
@@ -61,11 +64,12 @@ def chunks_to_refetch(
         _incomplete_words(presence, ENDPOINT, market)
         .join(shuffled(latest_indexes(indexes)), list(ENDPOINT))
         .select("*", F.inline(overlapping_chunks(*word_span)))
+        .drop("chunks")
     )
     time, next_chunk = F.unix_millis(TIME), F.col(NEXT_CHUNK_MS)
     archived = raw_imports.select(*CHUNK_KEY).distinct().withColumn("is_archived", F.lit(True))
     return (
-        _each_hole(candidates)
+        _each_hole(spread(candidates, *CHUNK_KEY))
         .where((time >= F.col(CHUNK_MS)) & (next_chunk.isNull() | (time < next_chunk)))
         .groupBy(*CHUNK_KEY)
         .agg(
@@ -157,7 +161,9 @@ def _expected_words(presence: DataFrame, identity: Sequence[str], market: Market
         .select(*identity)
         .distinct()
         .join(grids, "region")
+        .transform(spread, *identity)
         .withColumn("word", F.explode(words))
+        .transform(spread, *_WORD_KEY)
         .withColumns(
             {
                 "first_slot": F.greatest("first_slot", word_start),
@@ -168,11 +174,10 @@ def _expected_words(presence: DataFrame, identity: Sequence[str], market: Market
 
 
 def _incomplete_words(presence: DataFrame, identity: Sequence[str], market: Market) -> DataFrame:
-    word_key = ["word", "phase", *ENDPOINT]
-    stored = presence.groupBy(*word_key).agg(F.bit_or("bits").alias("bits"))
+    stored = presence.groupBy(*_WORD_KEY).agg(F.bit_or("bits").alias("bits"))
     return (
         _expected_words(presence, identity, market)
-        .join(shuffled(stored), word_key, "left")
+        .join(shuffled(stored), list(_WORD_KEY), "left")
         .fillna({"bits": 0})
         .where(F.col("bits") != bitmaps.FULL_WORD)
     )

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridtide.functions.clock import WEEK, time_bucket
 from gridtide.market import Period
-from gridtide.operators.joins import shuffled, sized
+from gridtide.operators.joins import sized
+from gridtide.operators.unions import union_all
 from gridtide.schemas import ENDPOINT, SUM_TYPE, TIME, TIME_MS
+from gridtide.store.scratch import stage
+
+_SUMS = ("row_count", "null_count", "value_sum")
+_WEEK_OF_OPEN_ENDS = 2**62
 
 
 def within_period(measurements: DataFrame, period: Period) -> DataFrame:
@@ -20,11 +25,12 @@ def totals_per_request(normalized: DataFrame, measurements: DataFrame) -> DataFr
     """Per request with readable times: the rows, nulls, sum and time span stored in its period.
 
     Requests overlap heavily, so pairing each with its measurements would multiply the table. A
-    request reads weekly totals for the weeks inside its period, and single rows only for the two
-    weeks that hold its ends.
+    request looks up running weekly totals at its two ends, and reads single rows only for the two
+    weeks that hold them.
     """
+    last_week = F.coalesce(time_bucket("end_utc", WEEK), F.lit(_WEEK_OF_OPEN_ENDS))
     requests = normalized.where(F.col("status").isin("ok", "end_before_start")).withColumns(
-        {"first_week": time_bucket("start_utc", WEEK), "last_week": time_bucket("end_utc", WEEK)}
+        {"first_week": time_bucket("start_utc", WEEK), "last_week": last_week}
     )
     rows = measurements.select(
         *ENDPOINT,
@@ -35,17 +41,15 @@ def totals_per_request(normalized: DataFrame, measurements: DataFrame) -> DataFr
         F.col(TIME).alias("first_observation"),
         F.col(TIME).alias("last_observation"),
     )
-    week, time, is_open = F.col("week"), F.col("first_observation"), F.col("end_utc").isNull()
-    inner_weeks = requests.join(shuffled(_add_up(rows, *ENDPOINT, "week")), list(ENDPOINT)).where(
-        (week > F.col("first_week")) & (is_open | (week < F.col("last_week")))
-    )
+    time, is_open = F.col("first_observation"), F.col("end_utc").isNull()
     ends = requests.withColumn(
         "week", F.explode(F.array_distinct(F.array("first_week", "last_week")))
     )
     end_rows = rows.join(sized(ends), ["week", *ENDPOINT]).where(
         (time >= F.col("start_utc")) & (is_open | (time <= F.col("end_utc")))
     )
-    totals = _add_up(inner_weeks.unionByName(end_rows), "request_id")
+    weeks = _add_up(union_all([rows, ends.select(*ENDPOINT, "week")]), *ENDPOINT, "week")
+    totals = _add_up(union_all([_inner_weeks(requests, weeks), end_rows]), "request_id")
     return (
         requests.select("request_id")
         .join(totals, "request_id", "left")
@@ -53,6 +57,32 @@ def totals_per_request(normalized: DataFrame, measurements: DataFrame) -> DataFr
     )
 
 
+def _inner_weeks(requests: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Per request, the totals of the weeks between those that hold its ends, if they have rows."""
+
+    def running(window: WindowSpec, nearest: Column) -> Column:
+        sums = (F.zeroifnull(F.sum(name).over(window)).alias(name) for name in _SUMS)
+        return F.struct(*sums, nearest.alias("nearest"))
+
+    onward, backward = (Window.partitionBy(*ENDPOINT).orderBy(by("week")) for by in (F.asc, F.desc))
+    before, after = (w.rowsBetween(Window.unboundedPreceding, -1) for w in (onward, backward))
+    opening = running(onward, F.min("first_observation").over(after)).alias("opening")
+    closing = running(before, F.max("last_observation").over(before)).alias("closing")
+    ledger = sized(stage(weeks.select(*ENDPOINT, "week", opening, closing)))
+    for week, side in (("first_week", "opening"), ("last_week", "closing")):
+        lookup = ledger.select(*ENDPOINT, F.col("week").alias(week), side)
+        requests = requests.join(lookup, [week, *ENDPOINT])
+    rows, nulls, value_sum = (F.col("closing")[name] - F.col("opening")[name] for name in _SUMS)
+    return requests.where(rows > 0).select(
+        "request_id",
+        rows.alias("row_count"),
+        nulls.alias("null_count"),
+        F.when(rows > nulls, value_sum).cast(SUM_TYPE).alias("value_sum"),
+        F.col("opening.nearest").alias("first_observation"),
+        F.col("closing.nearest").alias("last_observation"),
+    )
+
+
 def _add_up(parts: DataFrame, *keys: str) -> DataFrame:
     return parts.groupBy(*keys).agg(
         F.sum("row_count").alias("row_count"),

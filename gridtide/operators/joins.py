@@ -25,3 +25,11 @@ def sized(side: DataFrame, row_count: int | None = None) -> DataFrame:
     if row_count is None:
         row_count = side.count()
     return F.broadcast(side) if row_count <= MAX_BROADCAST_ROWS else shuffled(side)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that are about to fan out over all shuffle partitions.
+
+    Adaptive execution sizes a stage by its input, and would leave so few rows to a single task.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -3,10 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridtide.plans import all_plans
 from gridtide.store.market_store import Store
-from tests.comparing import physical_plan
+from tests.comparing import physical_plan, records
 
 WINDOWED = [
     "negative_price_events",
@@ -65,6 +66,17 @@ def test_rank_limits_apply_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
 
 
+def test_the_hourly_grid_is_made_by_tasks_of_similar_size(spark, data_dir):
+    grid = all_plans()["expected_hourly_grid"](spark, data_dir)
+    sizes = [size for (size,) in records(grid.groupBy(F.spark_partition_id()).count(), "count")]
+    assert len(sizes) == 8 and max(sizes) < 1.5 * min(sizes)
+
+
+def test_requests_meet_stored_weeks_only_by_week(plan_of):
+    join_keys = re.findall(r"Left keys.*", plan_of("requested_period_totals"))
+    assert join_keys and all("week" in keys or "request_id" in keys for keys in join_keys)
+
+
 def test_publishing_views_runs_no_job(spark, data_dir):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "publishing")
