@@ -10,6 +10,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtide.analysis import features
 from gridtide.analysis.features import CALENDAR_COLUMNS, ERROR_COLUMNS, SHARES
 from gridtide.analysis.hours import FORECAST_MEASURES, KINDS
 from gridtide.functions.clock import HOUR, shifted
@@ -69,9 +70,16 @@ def numbered_price_events(
     )
 
 
-def event_hours(negative_features: DataFrame) -> DataFrame:
-    """Add `event_id` and `event_hour_index`, both from 1, to the negative hours' features."""
-    return label_runs(negative_features, ["region"], HOUR).select(
+def event_hours(
+    measurements: DataFrame, holidays: DataFrame, market: Market = DEFAULT_MARKET
+) -> DataFrame:
+    """The negative hours' features with `event_id` and `event_hour_index`, both from 1.
+
+    Hours are numbered first, so that the derived columns stay out of the shuffles.
+    """
+    numbered = label_runs(features.negative_market_features(measurements, market), ["region"], HOUR)
+    dated = features.calendar_features(numbered, holidays, market)
+    return features.system_features(dated, "run_id", "run_position").select(
         "region",
         "resolution",
         F.col("run_id").alias("event_id"),

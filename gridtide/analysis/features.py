@@ -95,8 +95,8 @@ def calendar_features(
     )
 
 
-def system_features(calendar_rows: DataFrame) -> DataFrame:
-    """Add residual load, wind and solar ratios and forecast errors to the calendar features."""
+def system_features(calendar_rows: DataFrame, *carried: str) -> DataFrame:
+    """Add residual load, ratios and forecast errors to the calendar and any `carried` columns."""
     derived = {**_system_state("actual"), **_system_state("forecasted")}
     for measure in FORECAST_MEASURES:
         error = hours.forecast_error(measure)
@@ -112,15 +112,21 @@ def system_features(calendar_rows: DataFrame) -> DataFrame:
         *(f"{kind}_{name}" for name in TOTALS for kind in KINDS),
         *(f"{kind}_{name}" for kind in KINDS for name in SHARES),
         *ERROR_COLUMNS,
+        *carried,
     )
 
 
+def negative_market_features(measurements: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
+    """The market features of the negative hours. These have a price, so other series go unread."""
+    used = measurements.where(F.col("series_name").isin(*MARKET_COLUMNS.values()))
+    return market_features(used, market).where(market.is_negative())
+
+
 def negative_price_features(
     measurements: DataFrame, holidays: DataFrame, market: Market = DEFAULT_MARKET
 ) -> DataFrame:
-    """The system features of the negative hours. These have a price, so other series go unread."""
-    used = measurements.where(F.col("series_name").isin(*MARKET_COLUMNS.values()))
-    negative = market_features(used, market).where(market.is_negative())
+    """The system features of the negative hours."""
+    negative = negative_market_features(measurements, market)
     return system_features(calendar_features(negative, holidays, market))
 
 

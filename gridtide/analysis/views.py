@@ -70,7 +70,7 @@ class Views:
     @cached_property
     def negative_price_event_hours(self) -> DataFrame:
         """The negative hours, numbered by event and within it."""
-        return events.event_hours(self.hourly_negative_price_features)
+        return events.event_hours(self.measurements, self.holidays, self.market)
 
     @cached_property
     def negative_price_events(self) -> DataFrame:
