@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.analysis import hours
+from gridtide.functions.clock import local_date
+from gridtide.functions.numbers import percentage
 from gridtide.market import DEFAULT_MARKET, Market
 from gridtide.operators.quartiles import beyond_fences
 from gridtide.schemas import ENDPOINT, MEASUREMENT_COLUMNS, SUM_TYPE, TIME
@@ -44,6 +46,39 @@ def quality_issues(measurements: DataFrame, market: Market = DEFAULT_MARKET) ->
     )
 
 
+def forecast_sample_loss(forecast_hours: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
+    """Per region, year and price group: the priced hours that lack each forecast, or any of them.
+
+    Such hours drop out of the residual-load reports, and bias them if the groups lose unevenly.
+    """
+    forecasts = {
+        "without_load": "forecasted_grid_load",
+        "without_onshore": "forecasted_onshore_wind_generation",
+        "without_offshore": "forecasted_offshore_wind_generation",
+        "without_solar": "forecasted_solar_generation",
+    }
+    lost = F.count_if(F.isnull(hours.FORECAST_RESIDUAL_LOAD))
+    return forecast_hours.groupBy("region", market.year(), market.price_group()).agg(
+        F.count("*").alias("priced_hours"),
+        *(F.count_if(F.isnull(column)).alias(name) for name, column in forecasts.items()),
+        lost.alias("lost_hours"),
+        percentage(lost, F.count("*")).alias("lost_share_pct"),
+    )
+
+
+def monthly_inventory(measurements: DataFrame, last_known_id: int | None = None) -> DataFrame:
+    """Per endpoint and UTC month: its rows, nulls and sum, and the rows added after a known id."""
+    day = local_date(TIME, "UTC")
+    is_added = F.lit(True) if last_known_id is None else F.col("id") > last_known_id
+    months = measurements.groupBy(*ENDPOINT, F.year(day).alias("year"), F.month(day).alias("month"))
+    return months.agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull("value")).alias("null_count"),
+        F.count_if(is_added).alias("added_rows"),
+        F.sum("value").cast(SUM_TYPE).alias("value_sum"),
+    )
+
+
 def series_inventory(measurements: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per stored series: catalog labels, rows, nulls, its own time span and its region's."""
     series = stage(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -11,6 +12,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtide.jobs.backfill import backfill
 from gridtide.jobs.event_table import refresh_events
 from gridtide.jobs.holiday_load import load_holidays
 from gridtide.jobs.refresh import refresh_store
@@ -29,8 +31,8 @@ from gridtide.sources.catalog import (
 )
 from gridtide.sources.holiday_files import export_holidays, read_holiday_files
 from gridtide.sources.remote import RemoteSource
-from gridtide.sources.tables import read_table, stream_table
-from gridtide.store.folders import VersionedFolder, publish_parquet
+from gridtide.sources.tables import read_table, stored_table, stream_table, table_location
+from gridtide.store.folders import exists, publish_parquet
 from gridtide.store.market_store import Store
 from gridtide.streaming.chunk_ingest import ChunkIngest
 from gridtide.streaming.daily_prices import DailyPriceSummary
@@ -65,12 +67,17 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a ready-made query over a folder of tables."""
-    return all_plans()[args.query](spark, args.data)
+    """Run a ready-made query over a folder of tables, or over a store."""
+    plan = all_plans()[args.query]
+    if args.keep is None:
+        return plan(spark, args.data)
+    if "keep_in" not in inspect.signature(plan).parameters:
+        raise SystemExit(f"{args.query} leaves nothing to keep but its result; use --save")
+    return plan(spark, args.data, args.keep)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Load holiday files and all active series, and count the views' rows."""
+    """Load the holidays and all active series, and count the views' rows."""
     files, fetched = _holiday_files(spark, args), _fetched(spark, args)
     return refresh_store(_store(spark, args), files, fetched, _period(args), _market(args))
 
@@ -95,7 +102,19 @@ def _load_feed(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _load_holidays(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load holiday CSV files."""
-    return load_holidays(_store(spark, args), _holiday_files(spark, args), args.strict).outcomes
+    files = _holiday_files(spark, args)
+    return load_holidays(_store(spark, args), files, args.strict, args.date_format).outcomes
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fill the store's missing hours from the data folder's fetched chunks."""
+    return backfill(_store(spark, args), Fetched.from_tables(spark, args.data))
+
+
+def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rewrite each stored table as one version of well-sized files."""
+    counts = [(name, *files) for name, files in _store(spark, args).compact().items()]
+    return spark.createDataFrame(counts, "table_name string, files_before long, files_after long")
 
 
 def _retract(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -118,7 +137,12 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
         job = FEED_JOBS[args.job](spark, args.folder)
     if args.compact:
         job.compact()
-    job.start(stream_table(spark, args.data, job.source_table), args.every).awaitTermination()
+    if (stored := stored_table(spark, args.data, job.source_table)) is None:
+        job.start(stream_table(spark, args.data, job.source_table), args.every).awaitTermination()
+    elif args.every is None:
+        job.sync(stored)
+    else:
+        job.follow(stored, args.every).awaitTermination()
     return job.result()
 
 
@@ -156,13 +180,12 @@ def _period(args: Namespace) -> Period:
     return Period(args.start, args.end, args.time_zone)
 
 
-def _holiday_files(spark: SparkSession, args: Namespace) -> DataFrame:
+def _holiday_files(spark: SparkSession, args: Namespace) -> DataFrame | None:
     if args.holidays is not None:
-        current = VersionedFolder(spark, args.holidays).current()
-        return read_holiday_files(spark, current or args.holidays)
-    if args.data is None:
-        raise SystemExit("Without --data, --holidays must say where the holiday files are")
-    return read_table(spark, args.data, "holiday_files")
+        return read_holiday_files(spark, args.holidays)
+    if args.data is not None and exists(spark, table_location(args.data, "holiday_files")):
+        return read_table(spark, args.data, "holiday_files")
+    return None
 
 
 def _fetched(spark: SparkSession, args: Namespace, series: Sequence[str] | None = None) -> Fetched:
@@ -192,14 +215,18 @@ def _parser() -> ArgumentParser:
 
     run = add("run", _run, _data_option)
     run.add_argument("query", choices=all_plans(), metavar="query", help="a name from `list`")
+    run.add_argument("--keep", metavar="FOLDER", help="keep the query's model or state here")
     refresh = add("refresh", _refresh, _store_options, _source_options, _market_options)
-    refresh.add_argument("--holidays", help="CSV file or folder (default: the data folder's table)")
+    refresh.add_argument("--holidays", help="CSV file or folder (else the data folder's or DE-LU's)")
     series = add("load-series", _load_series, _store_options, _source_options, _market_options)
     series.add_argument("series", nargs="+", help="series names from the catalog")
     add("load-requests", _load_requests, _store_options, _data_option)
     add("load-feed", _load_feed, _store_options, _data_option)
     holidays = add("load-holidays", _load_holidays, _store_options, _strict_option)
     holidays.add_argument("holidays", help="CSV file or folder")
+    holidays.add_argument("--date-format", help="such as dd.MM.yyyy (default: ISO)")
+    add("backfill", _backfill, _store_options, _data_option)
+    add("compact", _compact, _store_options)
     add("retract", _retract, _store_options, _data_option)
     add("events", _events, _store_options)
     stream = add("stream", _stream, _data_option)
@@ -224,7 +251,7 @@ def _output_options(parser: ArgumentParser) -> None:
 
 
 def _data_option(parser: ArgumentParser) -> None:
-    parser.add_argument("--data", required=True, help="folder of Parquet input tables")
+    parser.add_argument("--data", required=True, help="folder of Parquet input tables, or a store")
 
 
 def _strict_option(parser: ArgumentParser) -> None:

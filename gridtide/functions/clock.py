@@ -94,8 +94,10 @@ def parse_instant(text: Column, zone: Column | str) -> Column:
     )
 
 
-def parse_date(text: Column) -> Column:
-    """Read a real date written exactly as `YYYY-MM-DD`; null for anything else."""
+def parse_date(text: Column, pattern: str | None = None) -> Column:
+    """Read a real date written exactly as `YYYY-MM-DD`, or by a Spark pattern; else null."""
+    if pattern is not None:
+        return F.try_to_date(text, pattern)
     return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))
 
 

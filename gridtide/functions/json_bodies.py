@@ -5,28 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "broken",
-}
-# 0001-01-01 and the end of 9999-12-31.
-_FIRST_EPOCH_MS, _LAST_EPOCH_MS = -62_135_596_800_000, 253_402_300_799_999
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A timestamp is a 64-bit count of microseconds; a day is left spare for time zones.
+_MAX_EPOCH_MS = 2**63 // 1000 - 86_400_000
 
 
 def is_json_object(body: Column) -> Column:
     """Whether the body is exactly one well-formed JSON object. Never null.
 
     Spark's parser stops after the first value and ignores what follows, so the body is put in an
-    envelope that parses to its end only if nothing does.
+    envelope, which must come out with just its own two keys. The last is the body's hash, so the
+    body cannot supply it.
     """
-    opening, closing = '{"body":[', '],"complete":true}'
-    envelope = F.from_json(
-        F.concat(F.lit(opening), body, F.lit(closing)),
-        "body array<struct<>>, complete boolean, broken string",
-        _STRICT,
-    )
-    return F.to_json(envelope).eqNullSafe(opening + "{}" + closing)
+    opening = F.lit('{"body":[')
+    closing = F.concat(F.lit('],"'), F.xxhash64(body).cast("string"), F.lit('":[]}'))
+    envelope = F.from_json(F.concat(opening, body, closing), "map<string,array<struct<>>>", _STRICT)
+    return F.to_json(envelope).eqNullSafe(F.concat(opening, F.lit("{}"), closing))
 
 
 def has_key(body: Column, key: str) -> Column:
@@ -34,19 +28,29 @@ def has_key(body: Column, key: str) -> Column:
     return F.array_contains(F.json_object_keys(body), key).eqNullSafe(True)
 
 
-def array_field(body: Column, key: str, element_type: str) -> Column:
-    """The array under a top-level key, null if the key holds no array.
+def array_field(body: Column, key: str, number_type: str, nested: bool = False) -> Column:
+    """The numbers, or with `nested` the arrays of them, under a top-level key; null if no array.
 
     The typed parser is fast but gives up on the whole array over one odd entry. Only then is the
-    body read again as a variant, which turns just that entry into null.
+    body read again as a variant, which turns just that entry into null. Variants refuse repeated
+    keys and very large bodies, so as a last resort the entries are read one by one.
     """
-    array_type = f"array<{element_type}>"
+
+    def numbers(cells: Column) -> Column:
+        return F.transform(cells, lambda cell: cell.try_cast(number_type))
+
+    def inner_numbers(entry: Column) -> Column:
+        return numbers(F.from_json(entry, "array<string>", _STRICT))
+
+    array_type = f"array<array<{number_type}>>" if nested else f"array<{number_type}>"
+    entries = F.from_json(body, f"{key} array<string>", _STRICT)[key]
     return F.coalesce(
         F.from_json(body, f"{key} {array_type}", _STRICT)[key],
         F.try_variant_get(F.try_parse_json(body), f"$.{key}", array_type),
+        F.transform(entries, inner_numbers) if nested else numbers(entries),
     )
 
 
 def is_epoch_ms(number: Column) -> Column:
-    """Whether a number of epoch milliseconds falls in the years 1 to 9999."""
-    return number.between(_FIRST_EPOCH_MS, _LAST_EPOCH_MS)
+    """Whether a timestamp can hold a number of epoch milliseconds, some 290,000 years either way."""
+    return number.between(-_MAX_EPOCH_MS, _MAX_EPOCH_MS)

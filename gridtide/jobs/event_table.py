@@ -2,7 +2,8 @@
 
 A new price can only touch events within an hour of it. An update recomputes the days around the new
 prices, widened to the whole of each stored event that reaches into them, and merges the difference.
-Its cost follows the new data, not the history, and the result equals a full rebuild.
+An event is stored once for each day that it touches, so those are found without a search through
+the history. The cost follows the new data, and the result equals a full rebuild.
 """
 
 from __future__ import annotations
@@ -31,13 +32,28 @@ _EVENT_SCHEMA = (
 )
 
 
-class EventTable(KeyedTable):
+class EventTable:
     """The events of `analysis.events.price_events`, stored under one folder."""
 
     def __init__(self, spark: SparkSession, root: str, market: Market = DEFAULT_MARKET) -> None:
-        super().__init__(spark, root, _EVENT_SCHEMA, EVENT_KEY)
+        schema, keys = f"{_EVENT_SCHEMA}, day_ms bigint", ("day_ms", *EVENT_KEY)
+        self.days = KeyedTable(spark, root, schema, keys, time_ms="day_ms")
         self.market = market
 
+    @property
+    def bookmark(self) -> int | None:
+        """The version of the measurements that the table reflects, if it follows a store."""
+        return self.days.log.state.bookmark
+
+    def read(self) -> DataFrame:
+        """All events."""
+        is_first_day = F.col("day_ms") <= F.unix_millis("event_start_utc")
+        return self.days.read().where(is_first_day).drop("day_ms")
+
+    def compact(self) -> None:
+        """Rewrite the table without its outdated entries."""
+        self.days.compact()
+
     def rebuild(self, measurements: DataFrame, bookmark: int | None = None) -> DataFrame:
         """Recompute all events; return the changes as `operators.changes.compare` gives them."""
         return self._apply(self.read(), self._events_in(measurements), bookmark)
@@ -57,13 +73,10 @@ class EventTable(KeyedTable):
         """
         around = each_bucket(shifted(TIME, -HOUR), shifted(TIME, HOUR), DAY)
         dirty = stage(changed_hours.select("region", around.alias("day")).distinct())
-        old = stage(_reaching_into(self.read(matching=dirty.select("region").distinct()), dirty))
-        needed = dirty.unionByName(old.select("region", _each_event_day()))
-        footprint = Footprint.of(
-            needed.withColumn("day_ms", F.col("day") * millis(DAY)), ["region"], "day_ms"
-        )
+        old = stage(self.days.read(_footprint(dirty)).drop("day_ms").distinct())
+        needed = _footprint(dirty.unionByName(old.select("region", _each_event_day())))
         # Runs that don't reach a dirty day may be cut off at the edge of what was read.
-        new = _reaching_into(self._events_in(read_measurements(footprint)), dirty)
+        new = _reaching_into(self._events_in(read_measurements(needed)), dirty)
         return self._apply(old, new, bookmark)
 
     def _events_in(self, measurements: DataFrame) -> DataFrame:
@@ -71,7 +84,11 @@ class EventTable(KeyedTable):
 
     def _apply(self, old: DataFrame, new: DataFrame, bookmark: int | None) -> DataFrame:
         changes = stage(compare(old, new, EVENT_KEY))
-        self.merge(changes, bookmark)
+        before, after = (
+            _in_millis(changes.select(*EVENT_KEY, f"{side}.*").select("*", _each_event_day()))
+            for side in ("old", "new")
+        )
+        self.days.merge(compare(before, after, self.days.keys), bookmark)
         return changes
 
 
@@ -88,12 +105,11 @@ def refresh_events(store: Store, market: Market = DEFAULT_MARKET) -> DataFrame:
     Returns:
         The events 'added', 'changed' or 'removed', with their old and new length and depth.
     """
-    table, state = stored_events(store, market), store.measurements.state
-    seen, current = table.log.state.bookmark, state.version
-    if seen is None or seen < state.last_rewrite:
+    table, current = stored_events(store, market), store.measurements.state.version
+    fresh = store.measurements.appended_since(table.bookmark)
+    if fresh is None:
         changes = table.rebuild(store.measurements.read(), current)
     else:
-        fresh = store.measurements.read_with_versions().where(F.col("version") > seen)
         changes = table.update(prices(fresh, market), store.measurements.read, current)
     return changes.select(
         *EVENT_KEY,
@@ -106,6 +122,14 @@ def refresh_events(store: Store, market: Market = DEFAULT_MARKET) -> DataFrame:
     )
 
 
+def _in_millis(days: DataFrame) -> DataFrame:
+    return days.withColumn("day_ms", F.col("day") * millis(DAY)).drop("day")
+
+
+def _footprint(days: DataFrame) -> Footprint:
+    return Footprint.of(_in_millis(days), ["region"], "day_ms")
+
+
 def _each_event_day() -> Column:
     last_hour = shifted("event_end_utc_exclusive", -HOUR)
     return each_bucket("event_start_utc", last_hour, DAY).alias("day")

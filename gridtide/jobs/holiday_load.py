@@ -1,4 +1,4 @@
-"""Loading delivered holiday files into the store."""
+"""Loading holidays into the store, from delivered files or from yearly rules."""
 
 from __future__ import annotations
 
@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.operators.dedupe import first_per_key
-from gridtide.operators.joins import shuffled, sized
+from gridtide.operators.joins import sized
 from gridtide.schemas import HOLIDAY_KEY
 from gridtide.sources.holiday_files import judge_holiday_files, parse_holiday_files
+from gridtide.sources.holiday_rules import expand_rules
 from gridtide.store.market_store import Store
 from gridtide.store.scratch import stage
 
@@ -33,35 +34,30 @@ class HolidayLoad:
     outcomes: DataFrame
 
 
-def load_holidays(store: Store, files: DataFrame, strict: bool = False) -> HolidayLoad:
+def load_holidays(
+    store: Store, files: DataFrame, strict: bool = False, date_format: str | None = None
+) -> HolidayLoad:
     """Upsert the records of every faultless file; the last delivered record of a key wins.
 
     Faulty files are listed and passed over. With `strict`, they stop the load before it writes.
     """
-    parsed = stage(parse_holiday_files(files))
-    verdicts = judge_holiday_files(parsed).where(F.col("status") != "ok")
-    names = files.select("file_id", "file_name")
-    rejected = store.log_rejects("rejected_holiday_files", names.join(verdicts, "file_id"), strict)
-    records = parsed.join(sized(rejected.select("file_id")), "file_id", "left_anti")
-    before = store.holidays.read()
-    store.upsert_holidays(records, ["file_id", "record_index"])
-    record_count = records.count()
+    parsed = stage(parse_holiday_files(files, date_format))
+    verdicts = stage(judge_holiday_files(parsed))
+    is_accepted = F.col("status") == "ok"
+    record_count, rejected_count = verdicts.agg(
+        F.zeroifnull(F.sum(F.when(is_accepted, F.col("record_count")))), F.count_if(~is_accepted)
+    ).first()
+    faulty = sized(verdicts.where(~is_accepted), rejected_count)
+    named = files.select("file_id", "file_name").join(faulty, "file_id")
+    rejected = store.log_rejects("rejected_holiday_files", named, strict)
+    merged = store.upsert_holidays(
+        parsed.join(faulty, "file_id", "left_anti"), ["file_id", "record_index"]
+    )
     logger.info("Loaded %d holiday records", record_count)
-    return HolidayLoad(record_count, rejected, _outcomes(before, records, store.holidays.read()))
-
+    return HolidayLoad(record_count, rejected, first_per_key(merged, HOLIDAY_KEY, ["id"]).drop("id"))
 
-def _outcomes(before: DataFrame, loaded: DataFrame, after: DataFrame) -> DataFrame:
-    def keys_of(rows: DataFrame, flag: str) -> DataFrame:
-        return shuffled(rows.select(*HOLIDAY_KEY).distinct().withColumn(flag, F.lit(True)))
 
-    outcome = (
-        F.when(F.col("was_stored").isNull(), "inserted")
-        .when(F.col("was_loaded"), "updated")
-        .otherwise("kept")
-    )
-    return (
-        first_per_key(after, HOLIDAY_KEY, ["id"])
-        .join(keys_of(before, "was_stored"), list(HOLIDAY_KEY), "left")
-        .join(keys_of(loaded, "was_loaded"), list(HOLIDAY_KEY), "left")
-        .select(*HOLIDAY_KEY, "is_nationwide", "source", outcome.alias("outcome"))
-    )
+def load_holiday_rules(store: Store, rules: DataFrame) -> int:
+    """Upsert the calendar that yearly rules give, and return its number of rows."""
+    merged = store.upsert_holidays(expand_rules(rules), HOLIDAY_KEY)
+    return merged.where(F.col("outcome") != "kept").count()

@@ -7,34 +7,42 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtide.jobs.holiday_load import load_holidays
+from gridtide.jobs.holiday_load import load_holiday_rules, load_holidays
 from gridtide.jobs.series_load import Fetched, load_period
 from gridtide.market import DEFAULT_MARKET, STANDARD_PERIOD, Market, Period
 from gridtide.operators.unions import union_all
 from gridtide.sources.catalog import select_series
+from gridtide.sources.holiday_rules import de_lu_rules
 from gridtide.store.market_store import Store
 
 
 def refresh_store(
     store: Store,
-    holiday_files: DataFrame,
+    holiday_files: DataFrame | None,
     fetched: Fetched,
     period: Period = STANDARD_PERIOD,
     market: Market = DEFAULT_MARKET,
+    holiday_rules: DataFrame | None = None,
 ) -> DataFrame:
     """Load the holiday files and every active series for a period, and publish the views.
 
+    Without files, the holidays come from `holiday_rules`, by default Germany's and Luxembourg's.
+
     Returns:
         `stage`, `name`, `row_count` and `chunk_count`: the holiday records accepted, each series'
         rows inserted and chunks processed, and each view's rows afterwards.
     """
-    holidays = load_holidays(store, holiday_files, fetched.strict)
+    if holiday_files is not None:
+        holiday_count = load_holidays(store, holiday_files, fetched.strict).record_count
+    else:
+        rules = de_lu_rules(store.spark) if holiday_rules is None else holiday_rules
+        holiday_count = load_holiday_rules(store, rules)
     endpoints = load_period(store, fetched, period)
     view_names = store.publish_views(market)
 
     holiday_counts = store.spark.range(1).select(
         F.lit("holidays").alias("name"),
-        F.lit(holidays.record_count).cast("long").alias("row_count"),
+        F.lit(holiday_count).cast("long").alias("row_count"),
     )
     series_counts = (
         select_series(fetched.catalog)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridtide.functions.clock import DAY, millis
 from gridtide.functions.numbers import floor_div
 from gridtide.operators import bitmaps
-from gridtide.operators.joins import sized
+from gridtide.operators.joins import MAX_BROADCAST_ROWS, sized
 from gridtide.store.scratch import stage
 
 # Every scanned row is tested against each pushed range, so they are kept few.
@@ -31,6 +31,7 @@ class Footprint:
 
     keys: tuple[str, ...]
     days: DataFrame
+    day_rows: int
     years: tuple[int, ...]
     day_ranges: tuple[tuple[int, int], ...]
 
@@ -50,27 +51,35 @@ class Footprint:
         )
         return cls(
             keys=tuple(keys),
-            days=sized(packed.select("word", *keys, "bits"), sum(word["keys"] for word in words)),
+            days=packed.select("word", *keys, "bits"),
+            day_rows=sum(word["keys"] for word in words),
             years=tuple(sorted({year for word in words for year in word.years})),
             day_ranges=_few_ranges(sorted((word.first, word.last) for word in words)),
         )
 
     def select(self, table: DataFrame, time_ms: str) -> DataFrame:
         """The rows of `table` with a touched key and day. Distant row groups are not read."""
-        time = F.col(time_ms)
-        ranges = (
-            time.between(first * _DAY_MS, (last + 1) * _DAY_MS - 1)
-            for first, last in self.day_ranges
-        )
-        day = floor_div(time, _DAY_MS)
+        day = floor_div(F.col(time_ms), _DAY_MS)
         return (
-            table.where(reduce(or_, ranges, F.lit(False)))
+            self._in_ranges(table, time_ms)
             .withColumn("word", bitmaps.word_of(day))
-            .join(self.days, ["word", *self.keys])
+            .join(sized(self.days, self.day_rows), ["word", *self.keys])
             .where(bitmaps.is_set(F.col("bits"), day))
             .select(table.columns)
         )
 
+    def narrow(self, table: DataFrame, time_ms: str) -> DataFrame:
+        """At least the rows of `select`, found without a shuffle, for a join that follows anyway."""
+        fits = self.day_rows <= MAX_BROADCAST_ROWS
+        return self.select(table, time_ms) if fits else self._in_ranges(table, time_ms)
+
+    def _in_ranges(self, table: DataFrame, time_ms: str) -> DataFrame:
+        ranges = (
+            F.col(time_ms).between(first * _DAY_MS, (last + 1) * _DAY_MS - 1)
+            for first, last in self.day_ranges
+        )
+        return table.where(reduce(or_, ranges, F.lit(False)))
+
 
 def _few_ranges(ranges: Sequence[tuple[int, int]]) -> tuple[tuple[int, int], ...]:
     """Cover sorted, disjoint ranges by a few, leaving only the widest gaps between them open."""

@@ -19,6 +19,7 @@ from gridtide.operators.runs import consecutive_pairs
 from gridtide.schemas import TIME
 
 WORDS_PER_SLAB = 16
+STEPS_PER_SLAB = WORDS_PER_SLAB * bitmaps.WORD_BITS
 
 
 def breaks(spans: DataFrame, keys: Sequence[str], step: timedelta) -> DataFrame:

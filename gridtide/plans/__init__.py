@@ -1,7 +1,8 @@
 """Ready-made queries over a folder of tables, each a function of `(spark, data_dir)`.
 
 They connect the library's operators to the tables with the default settings. Those that write do so
-in a scratch copy, so the folder is never changed.
+in a scratch copy, so the folder is never changed. Those that leave a model, sketches or a
+stream's state behind take a further folder `keep_in` for it.
 """
 
 from __future__ import annotations

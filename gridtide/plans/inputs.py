@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.analysis.periods import within_period
 from gridtide.market import STANDARD_PERIOD
+from gridtide.operators.unions import union_all
 from gridtide.sources import documents, holiday_files, indexes, requests
 from gridtide.sources.catalog import label_series
 from gridtide.sources.tables import read_table, read_tables
@@ -17,6 +18,12 @@ def chunk_index_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexes.offered_chunks(read_table(spark, data_dir, "chunk_indexes"))
 
 
+def index_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every known endpoint, whether its index is there, readable and complete."""
+    known = union_all(read_tables(spark, data_dir, "chunk_documents", "raw_imports"))
+    return indexes.index_health(read_table(spark, data_dir, "chunk_indexes"), known)
+
+
 def select_overlapping_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offered chunks that overlap the standard period."""
     return indexes.chunks_in_period(read_table(spark, data_dir, "chunk_indexes"), STANDARD_PERIOD)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.analysis.views import Views
-from gridtide.jobs import event_table, holiday_load, refresh, retraction, series_load
+from gridtide.jobs import backfill, event_table, holiday_load, refresh, retraction, series_load
 from gridtide.jobs.series_load import Fetched
-from gridtide.market import PRICE, STANDARD_PERIOD, Period
+from gridtide.market import DEFAULT_MARKET, PRICE, STANDARD_PERIOD, Period
+from gridtide.plans import reports, streams
 from gridtide.schemas import CHUNK_KEY
 from gridtide.sources.holiday_files import export_holidays
 from gridtide.sources.holiday_rules import expand_rules
@@ -23,6 +24,21 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_store(store, read_table(spark, data_dir, "holiday_files"), fetched)
 
 
+def bootstrap_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a new store without any holiday file, and describe each of its regions' days."""
+    store, fetched = Store.scratch(spark), Fetched.from_tables(spark, data_dir)
+    rules = read_table(spark, data_dir, "holiday_rules")
+    refresh.refresh_store(store, None, fetched, holiday_rules=rules)
+    days = spark.table("hourly_calendar_features").groupBy(
+        "region", "local_date", "is_holiday_de_lu", "holiday_name"
+    )
+    return days.agg(
+        F.count("*").alias("feature_hours"),
+        F.count(PRICE).alias("priced_hours"),
+        F.count_if(DEFAULT_MARKET.is_negative()).alias("negative_price_hours"),
+    )
+
+
 def ingest_series_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all active series for the standard period, with counts per endpoint."""
     store, fetched = Store.scratch(spark, data_dir), Fetched.from_tables(spark, data_dir)
@@ -104,3 +120,39 @@ def incremental_event_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     event_table.refresh_events(store)
     series_load.load_feed(store, read_table(spark, data_dir, "measurement_feed"))
     return event_table.refresh_events(store)
+
+
+def backfill_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the store's missing hours from the fetched chunks, with counts per endpoint."""
+    return backfill.backfill(Store.scratch(spark, data_dir), Fetched.from_tables(spark, data_dir))
+
+
+def report_on_loaded_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly figures that a reader in another session sees before and after a batch load."""
+    store, folder = Store.scratch(spark, data_dir), scratch_folder(spark, "reader")
+    reader = spark.newSession()
+    for setting in ("spark.checkpoint.dir", "spark.sql.shuffle.partitions"):
+        if (value := spark.conf.get(setting, None)) not in (None, reader.conf.get(setting, None)):
+            reader.conf.set(setting, value)
+
+    def report(phase: str) -> DataFrame:
+        figures = _yearly_figures(reader, store.root, f"{folder}/daily")
+        figures.write.parquet(f"{folder}/{phase}")
+        return spark.read.parquet(f"{folder}/{phase}").select(F.lit(phase).alias("phase"), "*")
+
+    before = report("before")
+    series_load.load_period(store, Fetched.from_tables(spark, data_dir))
+    return before.unionByName(report("after"))
+
+
+def _yearly_figures(spark: SparkSession, store_dir: str, summary_dir: str) -> DataFrame:
+    days = (
+        streams.stream_daily_price_summary(spark, store_dir, summary_dir)
+        .groupBy("region", F.year("local_date").alias("year"))
+        .agg(F.count("*").alias("priced_days"), F.sum("priced_hours").alias("priced_hours"))
+    )
+    return (
+        days.join(reports.negative_hours_per_year(spark, store_dir), ["region", "year"])
+        .join(reports.yearly_event_duration_summary(spark, store_dir), ["region", "year"], "left")
+        .fillna({"negative_price_events": 0})
+    )

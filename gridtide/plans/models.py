@@ -17,10 +17,12 @@ def approx_residual_load_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     return estimates.load_quantiles(read_forecast_hours(spark, data_dir))
 
 
-def approx_price_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_price_duration_curve(
+    spark: SparkSession, data_dir: str, keep_in: str | None = None
+) -> DataFrame:
     """Each year's price duration curve, estimated from stored monthly sketches."""
     sketches = estimates.monthly_price_sketches(read_prices(spark, data_dir))
-    stored = publish_parquet(sketches, scratch_folder(spark, "price-sketches"))
+    stored = publish_parquet(sketches, keep_in or scratch_folder(spark, "price-sketches"))
     return estimates.price_duration_curves(stored)
 
 
@@ -44,16 +46,21 @@ def median_price_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return median_lines.fit_median_lines(read_forecast_hours(spark, data_dir))
 
 
-def daily_price_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_price_shape_clusters(
+    spark: SparkSession, data_dir: str, keep_in: str | None = None
+) -> DataFrame:
     """All days in four groups by the shape of their price curve."""
     clusters = day_shapes.cluster_days(day_shapes.day_shapes(read_prices(spark, data_dir)))
-    publish_parquet(clusters.mean_shapes, scratch_folder(spark, "mean-shapes"))
+    publish_parquet(clusters.mean_shapes, keep_in or scratch_folder(spark, "mean-shapes"))
     return clusters.days
 
 
-def negative_price_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def negative_price_classifier(
+    spark: SparkSession, data_dir: str, keep_in: str | None = None
+) -> DataFrame:
     """The probability of a negative price for each hour from 2025 on, learnt from earlier ones."""
-    return classifier.backtest(read_forecast_hours(spark, data_dir), scratch_folder(spark, "model"))
+    folder = keep_in or scratch_folder(spark, "model")
+    return classifier.backtest(read_forecast_hours(spark, data_dir), folder)
 
 
 def forecast_load_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

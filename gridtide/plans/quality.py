@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtide.analysis import audits, gaps, periods, quality
-from gridtide.plans.common import read_measurements, read_presence
+from gridtide.analysis import audits, gaps, history, periods, quality
+from gridtide.plans.common import read_forecast_hours, read_measurements, read_presence
 from gridtide.sources.requests import normalize_requests
 from gridtide.sources.tables import read_table, read_tables
+from gridtide.store.folders import publish_parquet
+from gridtide.store.scratch import scratch_folder
 
 
 def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +69,17 @@ def requested_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the store already holds within each requested period."""
     normalized = normalize_requests(read_table(spark, data_dir, "load_requests"))
     return periods.totals_per_request(normalized, read_measurements(spark, data_dir))
+
+
+def analysis_sample_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The priced hours that the residual-load reports lose to each missing forecast."""
+    return quality.forecast_sample_loss(read_forecast_hours(spark, data_dir))
+
+
+def measurement_version_history(
+    spark: SparkSession, data_dir: str, keep_in: str | None = None
+) -> DataFrame:
+    """Every version of the feed's measurements, with the time for which it was valid."""
+    feed, measurements = read_tables(spark, data_dir, "measurement_feed", "measurements")
+    folder = keep_in or scratch_folder(spark, "history")
+    return publish_parquet(history.version_history(feed, measurements), folder)

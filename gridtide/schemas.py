@@ -14,7 +14,9 @@ HOLIDAY_KEY = ("holiday_date", "region", "holiday_name")
 SERIES_LABELS = ("source_system", "source_series_id", "series_name", "region", "resolution", "unit")
 MEASUREMENT_COLUMNS = ("id", "raw_import_id", *SERIES_LABELS, TIME_MS, TIME, "value")
 # The store also notes which document and which request a measurement came from, if any.
-ORIGIN_COLUMNS = ("fetch_id", "request_id")
+# What the chunk stream wrote has that document's id once more, in a column that loads leave null.
+STREAMED_FETCH = "streamed_fetch_id"
+ORIGIN_COLUMNS = ("fetch_id", "request_id", STREAMED_FETCH)
 
 VALUE_TYPE = "decimal(18,6)"
 SUM_TYPE = "decimal(28,6)"

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from datetime import UTC, datetime
+from fnmatch import fnmatch
 
-from gridtide.store.folders import VersionedFolder
+from pyspark.sql import DataFrame, SparkSession
+
+from gridtide.store.folders import hadoop_path
 
 # RFC 4180 quoting, with white space left alone.
 _DIALECT = {
@@ -16,11 +20,26 @@ _DIALECT = {
 
 
 def publish_csv(rows: DataFrame, folder: str) -> DataFrame:
-    """Write `rows` as the next version of `folder`, in headed UTF-8 CSV; return them read back.
+    """Make `rows` the headed UTF-8 CSV files of `folder`, and return them read back.
 
-    Everything survives the trip, except that an empty text comes back as null.
+    The files of the export before are kept under `_history`, which readers of the folder skip. They
+    make way only once the new ones are complete. Everything survives the trip, except that an empty
+    text comes back as null.
     """
     spark = rows.sparkSession
-    written = VersionedFolder(spark, folder).publish(rows.write.options(**_DIALECT).csv)
+    turn = f"{folder}/_history/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    rows.write.options(**_DIALECT).csv(f"{turn}/written")
+    _move_parts(spark, folder, f"{turn}/replaced")
+    _move_parts(spark, f"{turn}/written", folder)
     reader = spark.read.schema(rows.schema).options(**_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.csv(written)
+    return reader.csv(folder, pathGlobFilter="part-*.csv")
+
+
+def _move_parts(spark: SparkSession, source: str, target: str) -> None:
+    files, source_path = hadoop_path(spark, source)
+    _, target_path = hadoop_path(spark, target)
+    files.mkdirs(target_path)
+    for part in (status.getPath() for status in files.listStatus(source_path)):
+        name = part.getName()
+        if fnmatch(name, "part-*.csv") and not files.rename(part, target_path.suffix(f"/{name}")):
+            raise OSError(f"Could not move {name} from {source} to {target}")

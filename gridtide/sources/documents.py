@@ -18,15 +18,28 @@ HTTP_OK = 200
 
 def checked_documents(documents: DataFrame) -> DataFrame:
     """Each fetch once, with the `reason` why it cannot be loaded, which is null if it can."""
-    body = F.col("body")
-    reason = (
-        F.when(~F.col("http_status").eqNullSafe(HTTP_OK), "fetch_failed")
-        .when(~is_json_object(body), "not_json_object")
-        .when(~has_key(body, "series"), "missing_series")
-    )
+    reason = _reason(has_key(F.col("body"), "series"))
     return documents.withColumn("reason", reason).dropDuplicates(["fetch_id"])
 
 
+def parsed_documents(documents: DataFrame) -> DataFrame:
+    """Add the `reason` and the series' `entries`, for a load to stage. Repeated rows stay."""
+    entries = F.when(F.col("http_status") == HTTP_OK, series_entries(F.col("body")))
+    has_series = F.isnotnull("entries") | has_key(F.col("body"), "series")
+    return documents.withColumn("entries", entries).withColumn("reason", _reason(has_series))
+
+
+def document_faults(parsed: DataFrame) -> DataFrame:
+    """Once each, the invalid fetches, and as 'time_out_of_range' those that load only in part."""
+    has_stray_time = F.exists("entries", lambda pair: ~is_epoch_ms(F.get(pair, 0)))
+    return (
+        parsed.where(~is_valid() | has_stray_time)
+        .fillna({"reason": "time_out_of_range"})
+        .drop("entries")
+        .dropDuplicates(["fetch_id"])
+    )
+
+
 def is_valid() -> Column:
     """Whether a checked document can be loaded."""
     return F.col("reason").isNull()
@@ -45,13 +58,14 @@ def invalid_documents(documents: DataFrame) -> DataFrame:
 
 def series_entries(body: Column) -> Column:
     """The entries of a body's `series` array, read as decimals so that no digit is lost."""
-    return array_field(body, "series", "array<decimal(38,6)>")
+    return array_field(body, "series", "decimal(38,6)", nested=True)
 
 
 def explode_pairs(documents: DataFrame) -> DataFrame:
-    """Replace `body` by one row per pair with a time: `pair_index`, the time and `value`."""
-    others = [name for name in documents.columns if name != "body"]
-    pairs = F.posexplode(series_entries(F.col("body"))).alias("pair_index", "pair")
+    """Replace `body`, or its `entries`, by a row per pair with a time: index, time and `value`."""
+    others = [name for name in documents.columns if name not in ("body", "entries")]
+    entries = "entries" if "entries" in documents.columns else series_entries(F.col("body"))
+    pairs = F.posexplode(entries).alias("pair_index", "pair")
     return (
         documents.select(*others, pairs)
         .where(is_epoch_ms(F.get("pair", 0)))
@@ -94,3 +108,11 @@ def archive_records(checked: DataFrame, base_url: str = DEFAULT_BASE_URL) -> Dat
         chunk_url(base_url).alias("source_url"),
         F.col("body").alias("raw_payload"),
     )
+
+
+def _reason(has_series: Column) -> Column:
+    return (
+        F.when(~F.col("http_status").eqNullSafe(HTTP_OK), "fetch_failed")
+        .when(~is_json_object(F.col("body")), "not_json_object")
+        .when(~has_series, "missing_series")
+    )

@@ -33,11 +33,12 @@ def read_holiday_files(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def parse_holiday_files(files: DataFrame) -> DataFrame:
+def parse_holiday_files(files: DataFrame, date_format: str | None = None) -> DataFrame:
     """Typed records with `file_id`, `record_index` and the file's `missing_columns`.
 
     Names and regions are stripped, and a cell that is blank or unreadable becomes null. A file
-    without records, or without all columns, leaves one row whose `record_index` is null.
+    without records, or without all columns, leaves one row whose `record_index` is null. Dates are
+    strict ISO unless `date_format` gives a pattern such as 'dd.MM.yyyy'.
     """
     header, records = F.col("header"), F.col("records")
     missing = F.array_join(F.array_except(F.lit(sorted(HOLIDAY_COLUMNS)), header), ", ")
@@ -65,7 +66,7 @@ def parse_holiday_files(files: DataFrame) -> DataFrame:
             "file_id",
             "missing_columns",
             "record_index",
-            parse_date(cell("holiday_date")).alias("holiday_date"),
+            parse_date(cell("holiday_date"), date_format).alias("holiday_date"),
             _null_if_empty(strip(cell("holiday_name"))).alias("holiday_name"),
             _null_if_empty(strip(cell("region"))).alias("region"),
             parse_boolean(cell("is_nationwide")).alias("is_nationwide"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridtide.functions.json_bodies import array_field, is_epoch_ms, is_json_object
 from gridtide.market import Period
 from gridtide.schemas import CHUNK_MS, ENDPOINT
+from gridtide.store.scratch import stage
 
 NEXT_CHUNK_MS = "next_chunk_timestamp_ms"
 
@@ -18,18 +19,13 @@ def latest_indexes(indexes: DataFrame) -> DataFrame:
     Each chunk has its start and the next chunk's, which is null for the open-ended last one.
     Keeping them in one row lets requests and gaps find their chunks with a many-to-one join.
     """
-    body = F.col("body")
-    listed = F.when(is_json_object(body), array_field(body, "timestamps", "bigint"))
-    readable_id = F.when(F.col("listed").isNotNull(), F.col("index_id"))
     starts = F.col("starts")
     chunks = F.transform(
         starts,
         lambda start, i: F.struct(start.alias(CHUNK_MS), F.get(starts, i + 1).alias(NEXT_CHUNK_MS)),
     )
     return (
-        indexes.withColumn("listed", listed)
-        .groupBy(*ENDPOINT)
-        .agg(F.max(readable_id).alias("index_id"), F.max_by("listed", readable_id).alias("starts"))
+        _last_readable(indexes)
         .where(F.col("index_id").isNotNull())
         .withColumn("starts", F.sort_array(F.array_distinct(F.filter(starts, is_epoch_ms))))
         .select(*ENDPOINT, "index_id", chunks.alias("chunks"))
@@ -67,3 +63,68 @@ def chunks_in_period(indexes: DataFrame, period: Period) -> DataFrame:
     """The endpoint and start of every offered chunk that overlaps the period."""
     chunks = overlapping_chunks(F.lit(period.start_ms), F.lit(period.end_ms))
     return latest_indexes(indexes).select(*ENDPOINT, F.explode(chunks[CHUNK_MS]).alias(CHUNK_MS))
+
+
+def index_faults(indexes: DataFrame) -> DataFrame:
+    """The endpoints with no readable index, or one that lists an impossible time, and that `reason`.
+
+    Without this list, a source that is down would look like one with nothing new.
+    """
+    reason = F.when(F.isnull("index_id"), "no_readable_index").when(
+        F.exists("starts", lambda start: ~is_epoch_ms(start)), "time_out_of_range"
+    )
+    return _last_readable(indexes).select(*ENDPOINT, reason.alias("reason")).dropna(subset="reason")
+
+
+def index_health(indexes: DataFrame, known_chunks: DataFrame, strict: bool = False) -> DataFrame:
+    """Per endpoint of either table: its index fetches, and the known chunks that go unlisted.
+
+    The `status` is 'no_index', 'unreadable', 'latest_unreadable', 'incomplete' or 'ok', whichever
+    applies first. With `strict`, an endpoint without a readable index raises a ValueError.
+    """
+    fetches = indexes.select(*ENDPOINT, "index_id", "body").dropDuplicates(["index_id"])
+    indexed = _last_readable(
+        fetches,
+        F.count("*").alias("index_fetches"),
+        F.count_if(F.isnull("listed")).alias("unreadable_fetches"),
+        F.max("index_id").alias("latest_id"),
+    )
+    known = known_chunks.groupBy(*ENDPOINT).agg(F.collect_set(CHUNK_MS).alias("known"))
+    unlisted = F.zeroifnull(F.array_size(F.coalesce(F.array_except("known", "starts"), "known")))
+    status = (
+        F.when(F.isnull("latest_id"), "no_index")
+        .when(F.isnull("index_id"), "unreadable")
+        .when(F.col("index_id") < F.col("latest_id"), "latest_unreadable")
+        .when(unlisted > 0, "incomplete")
+    )
+    health = indexed.join(known, list(ENDPOINT), "full").select(
+        *ENDPOINT,
+        status.otherwise("ok").alias("status"),
+        *(F.zeroifnull(name).alias(name) for name in ("index_fetches", "unreadable_fetches")),
+        F.col("index_id").alias("used_index_id"),
+        unlisted.cast("long").alias("unlisted_chunks"),
+    )
+    if strict:
+        health = stage(health)
+        if blind := health.where(F.isnull("used_index_id")).select(*ENDPOINT).first():
+            raise ValueError(f"There is no readable index for {blind.asDict()}")
+    return health
+
+
+def listed_starts(body: Column) -> Column:
+    """The entries of an index, null if it is not readable."""
+    return F.when(is_json_object(body), array_field(body, "timestamps", "bigint"))
+
+
+def _last_readable(indexes: DataFrame, *extras: Column) -> DataFrame:
+    """Per endpoint, the `index_id` and `starts` of its last readable index, else nulls."""
+    readable_id = F.when(F.isnotnull("listed"), F.col("index_id"))
+    return (
+        indexes.withColumn("listed", listed_starts(F.col("body")))
+        .groupBy(*ENDPOINT)
+        .agg(
+            F.max(readable_id).alias("index_id"),
+            F.max_by("listed", readable_id).alias("starts"),
+            *extras,
+        )
+    )

@@ -30,14 +30,26 @@ def land_documents(documents: DataFrame, folder: str) -> None:
     """Write each chunk's last successful, non-empty fetch as one UTF-8 file."""
     fetched = documents.where((F.col("http_status") == HTTP_OK) & (F.col("body") != ""))
     latest = last_per_key(fetched.select(*CHUNK_KEY, "fetch_id", "body"), CHUNK_KEY, ["fetch_id"])
-    _land(latest, addresses.chunk_url(_SOURCE_FOLDER), folder)
+    land_files(latest, addresses.chunk_url(_SOURCE_FOLDER), folder)
 
 
 def land_indexes(indexes: DataFrame, folder: str) -> None:
     """Write each endpoint's last readable index as one file."""
     body = F.to_json(F.struct(F.col("chunks")[CHUNK_MS].alias("timestamps")))
     latest = latest_indexes(indexes).withColumn("body", body)
-    _land(latest, addresses.index_url(_SOURCE_FOLDER), folder)
+    land_files(latest, addresses.index_url(_SOURCE_FOLDER), folder)
+
+
+def land_files(rows: DataFrame, relative_path: Column, folder: str) -> None:
+    """Write each row's `body` as a file, at a path made from its escaped endpoint columns."""
+    spark = rows.sparkSession
+    files, path = hadoop_path(spark, folder)
+    files.mkdirs(path)
+    root = qualified(spark, folder)
+    contents = rows.withColumns(addresses.escaped_endpoint()).select(
+        relative_path.alias("path"), "body"
+    )
+    contents.mapInArrow(lambda batches: _write_files(batches, root), "path string").count()
 
 
 def inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,17 +112,6 @@ def _chunk_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _land(rows: DataFrame, relative_path: Column, folder: str) -> None:
-    spark = rows.sparkSession
-    files, path = hadoop_path(spark, folder)
-    files.mkdirs(path)
-    root = qualified(spark, folder)
-    contents = rows.withColumns(addresses.escaped_endpoint()).select(
-        relative_path.alias("path"), "body"
-    )
-    contents.mapInArrow(lambda batches: _write_files(batches, root), "path string").count()
-
-
 def _write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """Write under a hidden name and rename, so that a lost task leaves no half-written file."""
     files, root = open_location(folder)

@@ -15,12 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.functions import addresses
+from gridtide.functions.json_bodies import has_key, is_json_object
 from gridtide.operators.ranks import with_row_number
 from gridtide.operators.shipping import ship_with_tasks
-from gridtide.schemas import CHUNK_KEY, ENDPOINT
+from gridtide.operators.unions import union_all
+from gridtide.schemas import CHUNK_KEY, CHUNK_MS, ENDPOINT
 from gridtide.sources.documents import HTTP_OK
+from gridtide.sources.indexes import listed_starts
 from gridtide.sources.landing import open_location
 from gridtide.sources.requests import requested_chunks
+from gridtide.store.folders import qualified
 from gridtide.store.scratch import stage
 
 ship_with_tasks(__name__)
@@ -71,21 +75,48 @@ class RemoteSource:
     def fetch_indexes(self, endpoints: DataFrame) -> DataFrame:
         """Download each endpoint's index, as rows of `chunk_indexes`. Failures have no body."""
         wanted = with_row_number(endpoints.select(*ENDPOINT).distinct(), ENDPOINT, "index_id")
-        answers = self._download(wanted, addresses.index_url(self.base_url))
+        answers = self._download(wanted, addresses.index_url)
         return answers.withColumn("body", F.when(F.col("http_status") == HTTP_OK, F.col("body")))
 
     def fetch_chunks(self, chunks: DataFrame) -> DataFrame:
         """Download each chunk, as rows of `chunk_documents`, an endpoint's in time order."""
         wanted = with_row_number(chunks.select(*CHUNK_KEY).distinct(), CHUNK_KEY, "fetch_id")
-        return self._download(wanted, addresses.chunk_url(self.base_url))
+        return self._download(wanted, addresses.chunk_url)
 
     def fetch_requested(self, normalized: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Download the indexes of the 'ok' requests, then the chunks that they need."""
         indexes = self.fetch_indexes(normalized.where(F.col("status") == "ok"))
         return indexes, self.fetch_chunks(requested_chunks(normalized, indexes))
 
-    def _download(self, wanted: DataFrame, url: Column) -> DataFrame:
+    def report(self, indexes: DataFrame, documents: DataFrame) -> DataFrame:
+        """One row per downloaded index or chunk, as 'fetch_failed', 'unreadable' or 'ok'."""
+        body, succeeded = F.col("body"), F.col("http_status").eqNullSafe(HTTP_OK)
+        kinds = (
+            ("index", indexes, addresses.index_url, F.isnotnull(listed_starts(body))),
+            ("chunk", documents, addresses.chunk_url, is_json_object(body) & has_key(body, "series")),
+        )
+        fetches = union_all(
+            rows.withColumns(
+                {"kind": F.lit(kind), "source_url": address(self.base_url), "is_readable": readable}
+            )
+            for kind, rows, address, readable in kinds
+        )
+        outcome = F.when(~succeeded, "fetch_failed").when(~F.col("is_readable"), "unreadable")
+        return fetches.select(
+            *ENDPOINT,
+            "kind",
+            CHUNK_MS,
+            "source_url",
+            "http_status",
+            outcome.otherwise("ok").alias("outcome"),
+            F.when(succeeded, F.length(body)).cast("long").alias("payload_length"),
+        )
+
+    def _download(self, wanted: DataFrame, address: Callable[[str], Column]) -> DataFrame:
         transport, timeout, connections = self.transport, self.timeout, self.connections
+        # To an executor, a path without a scheme would mean its own disk.
+        is_folder = transport is mirror_transport
+        url = address(qualified(wanted.sparkSession, self.base_url) if is_folder else self.base_url)
         addressed = (
             wanted.withColumn("wanted", F.struct(*wanted.columns))
             .withColumns(addresses.escaped_endpoint())

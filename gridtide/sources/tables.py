@@ -1,13 +1,20 @@
-"""Input tables in a data folder, each a Parquet file or folder named `<table>.parquet`."""
+"""Input tables in a data folder, each a Parquet file or folder named `<table>.parquet`.
+
+A store's folder will do as well, for the three tables that it holds.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.schemas import SCHEMAS
+from gridtide.store.folders import VersionedFolder, exists
+from gridtide.store.tables import StoredTable
 
 # Bounds a micro-batch, so that a large backlog is worked off in restartable steps.
 MAX_BYTES_PER_TRIGGER = 64 * 1024**3
+# Spark would skip files that are a week older than the newest, such as a restored backfill.
+_MAX_FILE_AGE = "365000d"
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -15,8 +22,18 @@ def table_location(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def stored_table(spark: SparkSession, folder: str, name: str) -> StoredTable | None:
+    """The named table if the folder is a store, else None. Nothing is created."""
+    root = f"{str(folder).rstrip('/')}/{name}"
+    if not exists(spark, root) or VersionedFolder(spark, root).current() is None:
+        return None
+    return StoredTable(spark, root, SCHEMAS[name])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
+    if stored := stored_table(spark, data_dir, name):
+        return stored.read()
     return spark.read.schema(SCHEMAS[name]).parquet(table_location(data_dir, name))
 
 
@@ -27,7 +44,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow a table as a stream of the files that appear in it."""
+    if not exists(spark, table_location(data_dir, name)):
+        raise FileNotFoundError(f"There is no table {table_location(data_dir, name)} to follow")
     # A stream takes a plain path for a folder; as a pattern it may also match a single file.
     pattern = table_location(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", _MAX_FILE_AGE)
     return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER).parquet(pattern)

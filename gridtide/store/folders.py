@@ -61,6 +61,10 @@ class VersionedFolder:
         with closing(self._files.open(self._manifest_path(version))) as stream:
             return json.loads(bytes(stream.readAllBytes()))
 
+    def size(self, version: int) -> int:
+        """The bytes in one version's folder."""
+        return self._files.getContentSummary(self._manifest_path(version).getParent()).getLength()
+
     def next_version(self) -> int:
         """A number that no version, finished or not, has used."""
         # Numbers have no gaps, so a long-running job need not list the folder again.
@@ -84,6 +88,10 @@ class VersionedFolder:
         self.commit(version, {})
         return self.location(version)
 
+    def publish_parquet(self, rows: DataFrame) -> DataFrame:
+        """Write `rows` as the next version and return them read back."""
+        return rows.sparkSession.read.schema(rows.schema).parquet(self.publish(rows.write.parquet))
+
     def _current_version(self) -> int | None:
         newest_first = range(self.next_version() - 1, 0, -1)
         return next((v for v in newest_first if self._files.exists(self._manifest_path(v))), None)
@@ -100,6 +108,4 @@ class VersionedFolder:
 
 def publish_parquet(rows: DataFrame, folder: str) -> DataFrame:
     """Write `rows` as the next version of `folder` and return them read back."""
-    spark = rows.sparkSession
-    written = VersionedFolder(spark, folder).publish(rows.write.parquet)
-    return spark.read.schema(rows.schema).parquet(written)
+    return VersionedFolder(rows.sparkSession, folder).publish_parquet(rows)

@@ -23,11 +23,12 @@ from gridtide.schemas import (
     MEASUREMENT_KEY,
     ORIGIN_COLUMNS,
     SCHEMAS,
+    STREAMED_FETCH,
     TIME_MS,
 )
 from gridtide.sources.tables import table_location
-from gridtide.store.folders import exists, publish_parquet, qualified
-from gridtide.store.scratch import scratch_folder
+from gridtide.store.folders import VersionedFolder, exists, qualified
+from gridtide.store.scratch import scratch_folder, stage
 from gridtide.store.tables import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -53,6 +54,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None) -> None:
         self.spark = spark
         self.root = qualified(spark, root)
+        self._logs: dict[str, VersionedFolder] = {}
 
         def table(
             name: str, time_ms: str | None = None, first_id: int = 1, extra_fields: str = ""
@@ -68,7 +70,8 @@ class Store:
             )
 
         origins = "".join(f", {name} bigint" for name in ORIGIN_COLUMNS)
-        self.raw_imports = table("raw_imports", CHUNK_MS, FIRST_RAW_IMPORT_ID)
+        streamed = f", {STREAMED_FETCH} bigint"
+        self.raw_imports = table("raw_imports", CHUNK_MS, FIRST_RAW_IMPORT_ID, streamed)
         self.measurements = table("measurements", TIME_MS, extra_fields=origins)
         self.holidays = table("holidays")
 
@@ -84,7 +87,7 @@ class Store:
             The archive's rows for the offered chunks, with `was_inserted`. A chunk has several
             only if the seed held it more than once.
         """
-        nearby = self.raw_imports.read(Footprint.of(records, ENDPOINT, CHUNK_MS))
+        nearby = self.raw_imports.read_around(Footprint.of(records, ENDPOINT, CHUNK_MS))
         offered = records.select(*CHUNK_KEY).distinct()
         known = nearby.join(offered, list(CHUNK_KEY), "left_semi")
         inserted = self.raw_imports.append(_unseen(records, known, CHUNK_KEY, order))
@@ -101,32 +104,46 @@ class Store:
         if self.measurements.is_new():
             nearby = self.measurements.read().limit(0)
         else:
-            nearby = self.measurements.read(Footprint.of(rows, ENDPOINT, TIME_MS))
-        unknown = {name: F.lit(None) for name in ORIGIN_COLUMNS if name not in rows.columns}
-        unseen = _unseen(rows, nearby, MEASUREMENT_KEY, order).withColumns(unknown)
-        inserted = self.measurements.append(unseen)
-        logger.info("Inserted %d measurements into %s", inserted.count(), self.root)
+            nearby = self.measurements.read_around(Footprint.of(rows, ENDPOINT, TIME_MS))
+        inserted = self.measurements.append(_unseen(rows, nearby, MEASUREMENT_KEY, order))
+        if logger.isEnabledFor(logging.INFO):
+            logger.info("Inserted %d measurements into %s", inserted.count(), self.root)
         return inserted
 
-    def upsert_holidays(self, records: DataFrame, order: Sequence[str]) -> None:
-        """Insert or overwrite each key with its last record by `order`, keeping stored ids."""
+    def upsert_holidays(self, records: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Insert or overwrite each key with its last record by `order`, keeping stored ids.
+
+        Returns:
+            The table's rows, each with its `outcome`: 'inserted', 'updated' or 'kept'.
+        """
         values = F.struct("is_nationwide", "source")
         latest = last_per_key(records, HOLIDAY_KEY, order).select(*HOLIDAY_KEY, values.alias("new"))
-        self.holidays.replace(
+        outcome = F.when(F.isnull("id"), "inserted").when(F.isnotnull("new"), "updated")
+        merged = stage(
             self.holidays.read()
             .join(latest, list(HOLIDAY_KEY), "full")
-            .withColumn("new", F.coalesce("new", values))
-            .select("id", *HOLIDAY_KEY, "new.*")
+            .withColumns({"outcome": outcome.otherwise("kept"), "new": F.coalesce("new", values)})
+            .select("id", *HOLIDAY_KEY, "new.*", "outcome")
         )
-
-    def compact(self) -> None:
-        """Rewrite each table's many small versions as one."""
-        for table in (self.raw_imports, self.measurements, self.holidays):
+        self.holidays.replace(merged)
+        return merged
+
+    def compact(self) -> dict[str, tuple[int, int]]:
+        """Rewrite each table as one version; give its number of files before and after."""
+        files = {}
+        for name in ("raw_imports", "measurements", "holidays"):
+            table = getattr(self, name)
+            before = len(table.read().inputFiles())
             table.compact()
+            files[name] = before, len(table.read().inputFiles())
+            logger.info("Compacted %s from %d to %d files", name, *files[name])
+        return files
 
     def log(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep a run's list, such as its rejected files, under `logs/`; return it read back."""
-        return publish_parquet(rows, f"{self.root}/logs/{name}")
+        if name not in self._logs:
+            self._logs[name] = VersionedFolder(self.spark, f"{self.root}/logs/{name}")
+        return self._logs[name].publish_parquet(rows)
 
     def log_rejects(self, name: str, rejects: DataFrame, strict: bool) -> DataFrame:
         """As `log`, but raise a ValueError if the run is `strict` and there are any."""
@@ -142,7 +159,7 @@ class Store:
         what other applications wrote.
         """
         tables = {
-            "raw_imports": self.raw_imports.read(),
+            "raw_imports": self.raw_imports.read().drop(STREAMED_FETCH),
             "measurements": self.measurements.read().select(*MEASUREMENT_COLUMNS),
             "holidays": self.holidays.read(),
         }
@@ -174,4 +191,5 @@ def _unseen(
     """
     stored_keys = shuffled(stored.groupBy(*key).count())
     unseen = first_per_key(rows, key, order).join(stored_keys, list(key), "left_anti")
-    return unseen.withColumn("id", F.lit(None))
+    unknown = [name for name in ORIGIN_COLUMNS if name not in rows.columns]
+    return unseen.withColumns(dict.fromkeys(["id", *unknown], F.lit(None)))

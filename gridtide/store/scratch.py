@@ -29,7 +29,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
-    """Remove the scratch folders made inside the block at its end, for jobs that never finish."""
+    """Remove the scratch folders made inside a block, or a decorated job, at its end."""
     made: list[tuple] = []
     token = _short_lived.set(made)
     try:

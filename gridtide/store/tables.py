@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,12 @@ from gridtide.operators.joins import sized
 from gridtide.operators.unions import union_all
 from gridtide.store.folders import VersionedFolder
 
+# The newest parts are merged once this many are of a similar size: none may be more than
+# `_SIZE_STEP` times all newer ones together. Parts and rewrites then grow only logarithmically.
+PARTS_PER_MERGE = 6
+_SIZE_STEP = 1.5
+_FOLDERS = ("version", "utc_year")
+
 
 @dataclass(frozen=True)
 class TableState:
@@ -30,7 +36,7 @@ class TableState:
         version: The number of this state.
         parts: The versions whose folders hold its rows.
         seed: Parquet data elsewhere that the table started from. It is read but never changed.
-        retired_files: Files whose remaining rows were rewritten by a delete.
+        retired: The folders of parts, as 'version/year', that a delete has rewritten.
         last_rewrite: The newest version that did more than append.
         last_id: The greatest id that the table has ever held, once it has handed out any.
         bookmark: How far the job that fills the table has got through its own input.
@@ -39,7 +45,7 @@ class TableState:
     version: int
     parts: list[int] = field(default_factory=list)
     seed: str | None = None
-    retired_files: list[str] = field(default_factory=list)
+    retired: list[str] = field(default_factory=list)
     last_rewrite: int = 0
     last_id: int | None = None
     bookmark: int | None = None
@@ -53,6 +59,9 @@ class StoredTable:
 
     With `first_id`, rows written with a null `id` get one that the table has never used. Unlike
     hashes of a key, these cannot collide among billions of rows.
+
+    Appends merge the small recent parts from time to time. `squash` may then drop rows that newer
+    ones, by `version`, have made obsolete.
     """
 
     def __init__(
@@ -65,6 +74,7 @@ class StoredTable:
         first_id: int | None = None,
         seed: str | None = None,
         on_change: Callable[[], None] | None = None,
+        squash: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         self.spark = spark
         self.root = root
@@ -74,6 +84,7 @@ class StoredTable:
         self._folder = VersionedFolder(spark, root)
         self._first_id = first_id
         self._on_change = on_change
+        self._squash = squash
         if self._folder.current() is None:
             version = self._folder.next_version()
             self._folder.commit(version, asdict(TableState(version, seed=seed)))
@@ -89,12 +100,22 @@ class StoredTable:
 
     def read_with_versions(self, within: Footprint | None = None) -> DataFrame:
         """As `read`, plus the `version` that wrote each row (null for the seed's)."""
-        rows = self._scan(self.state)
-        if within is not None:
-            year = F.col("utc_year")
-            rows = within.select(rows.where(year.isNull() | year.isin(*within.years)), self.time_ms)
+        if within is None:
+            rows = self._scan(self.state)
+        else:
+            rows = within.select(self._scan_years(within), self.time_ms)
         return rows.select(*self.schema.names, "version")
 
+    def read_around(self, batch: Footprint) -> DataFrame:
+        """The rows inside a footprint, and more where leaving them out would take a shuffle."""
+        return batch.narrow(self._scan_years(batch), self.time_ms).select(self.schema.names)
+
+    def appended_since(self, version: int | None) -> DataFrame | None:
+        """At least the rows added after a version, or None if more than appends has happened."""
+        if version is None or version < self.state.last_rewrite:
+            return None
+        return self.read_with_versions().where(F.col("version") > version).drop("version")
+
     def is_new(self) -> bool:
         """Whether the table has neither a seed nor any write, and so is certainly empty."""
         state = self.state
@@ -102,6 +123,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, bookmark: int | None = None) -> DataFrame:
         """Add rows, and with them a new bookmark if one is given. Returns the rows read back."""
+        self._merge_recent_parts()
         state = self._write(self.state, rows)
         self._commit(state if bookmark is None else replace(state, bookmark=bookmark))
         return self._read_parts([state.version]).select(self.schema.names)
@@ -109,40 +131,63 @@ class StoredTable:
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which may be derived from the table itself, its whole content."""
         state = self._write(self.state, rows)
-        only_new = {"parts": [state.version], "seed": None, "retired_files": []}
+        only_new = {"parts": [state.version], "seed": None, "retired": []}
         self._commit(replace(state, last_rewrite=state.version, **only_new))
 
-    def delete(self, matches: DataFrame) -> None:
-        """Drop the rows that equal a row of `matches` in all of its columns.
+    def delete(self, matches: DataFrame, instead: DataFrame | None = None) -> None:
+        """Drop the rows that equal a row of `matches` in all of its columns, and add `instead`.
 
-        Only files that hold such a row are rewritten. Their names are collected, which is never
-        more than Spark's own listing of the table.
+        Only the year folders that hold such a row are rewritten. The seed counts as one folder.
         """
         state, columns, matches = self.state, matches.columns, sized(matches)
         rows = self._scan(state)
-        hits = rows.join(matches, columns, "left_semi").select("file").distinct()
-        files = [hit.file for hit in hits.collect()]
-        if not files:
+        hits = rows.join(matches, columns, "left_semi").select(_folder_name()).distinct()
+        folders = [name for (name,) in hits.collect()]
+        if not folders:
             return
-        survivors = rows.where(F.col("file").isin(files)).join(matches, columns, "left_anti")
-        state = self._write(state, survivors, is_rewrite=True)
-        retired = [*state.retired_files, *files]
-        self._commit(replace(state, retired_files=retired, last_rewrite=state.version))
+        kept = rows.where(_folder_name().isin(folders)).join(matches, columns, "left_anti")
+        if instead is not None:
+            kept = kept.select(self.schema.names).unionByName(instead.select(self.schema.names))
+        state = self._write(state, kept, is_rewrite=True)
+        self._commit(
+            replace(
+                state,
+                seed=None if "" in folders else state.seed,
+                retired=[*state.retired, *filter(None, folders)],
+                last_rewrite=state.version,
+            )
+        )
 
     def compact(self) -> None:
-        """Rewrite many small versions as one, after which the older folders are unused."""
+        """Rewrite the table as one version, after which the older folders are unused."""
         self.replace(self.read())
 
+    def _merge_recent_parts(self) -> None:
+        state, recent, size = self.state, [], 0
+        for version in reversed(state.parts if len(state.parts) >= PARTS_PER_MERGE else []):
+            own_size = self._folder.size(version)
+            if recent and own_size > _SIZE_STEP * size:
+                break
+            recent, size = [version, *recent], size + own_size
+        if len(recent) >= PARTS_PER_MERGE:
+            rows = self._squash(self._scan(replace(state, parts=recent, seed=None)))
+            retired = [name for name in state.retired if int(name.split("/")[0]) not in recent]
+            older = replace(state, parts=state.parts[: -len(recent)], retired=retired)
+            self._commit(self._write(older, rows))
+
     def _scan(self, state: TableState) -> DataFrame:
-        # A file's name and its folder's identify it wherever the table is moved to.
-        file = F.substring_index("_metadata.file_path", "/", -2)
         layers = []
         if state.seed is not None:
-            layers.append(self.spark.read.schema(self._file_schema).parquet(state.seed))
+            seed = self.spark.read.schema(self.schema).parquet(state.seed)
+            layers.append(seed.withColumns(dict.fromkeys(_FOLDERS, F.lit(None).cast("int"))))
         if state.parts or not layers:
-            layers.append(self._read_parts(state.parts or [state.version]))
-        rows = union_all(layer.withColumn("file", file) for layer in layers)
-        return rows.where(~F.col("file").isin(state.retired_files)) if state.retired_files else rows
+            parts = self._read_parts(state.parts or [state.version])
+            layers.append(parts.where(~_folder_name().isin(state.retired)) if state.retired else parts)
+        return union_all(layers)
+
+    def _scan_years(self, batch: Footprint) -> DataFrame:
+        year = F.col("utc_year")
+        return self._scan(self.state).where(year.isNull() | year.isin(*batch.years))
 
     def _read_parts(self, versions: Sequence[int]) -> DataFrame:
         reader = self.spark.read.schema(self._file_schema).option("basePath", self.root)
@@ -201,7 +246,9 @@ class KeyedTable:
         time_ms: str | None = None,
     ) -> None:
         self.keys = tuple(keys)
-        self.log = StoredTable(spark, root, f"{schema}, is_deleted boolean", time_ms=time_ms)
+        self.log = StoredTable(
+            spark, root, f"{schema}, is_deleted boolean", time_ms=time_ms, squash=self._newest
+        )
 
     def read(self, within: Footprint | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, if wished only those in a footprint or with some values of a key."""
@@ -209,8 +256,7 @@ class KeyedTable:
         if matching is not None:
             wanted = entries.join(sized(matching), matching.columns, "left_semi")
             entries = wanted.select(entries.columns)
-        newest = last_per_key(entries, self.keys, ["version"])
-        return newest.where(~F.col("is_deleted")).drop("version", "is_deleted")
+        return self._newest(entries).where(~F.col("is_deleted")).drop("version", "is_deleted")
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or overwrite rows, which must be unique by key."""
@@ -223,7 +269,15 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Rewrite the table without its outdated entries."""
-        self.log.replace(self.read().withColumn("is_deleted", F.lit(False)))
+        self.log.replace(self._newest(self.log.read_with_versions()).where(~F.col("is_deleted")))
+
+    def _newest(self, entries: DataFrame) -> DataFrame:
+        return last_per_key(entries, self.keys, ["version"])
+
+
+def _folder_name() -> Column:
+    """A row's folder as 'version/year'; empty for the seed."""
+    return F.concat_ws("/", *_FOLDERS)
 
 
 def _greatest_id(rows: DataFrame, at_least: int) -> int:

@@ -2,8 +2,8 @@
 
 Feeds backfill values that are years old, so no watermark could ever release Spark's operator state.
 These jobs keep their state in Parquet tables instead, and each micro-batch reads back only the part
-that it touches. Seeing a row twice changes nothing, so replays are harmless, even all of them
-after the loss of a checkpoint.
+that it touches. The tables merge their small recent parts as they go. Seeing a row twice changes
+nothing, so replays are harmless, even all of them after the loss of a checkpoint.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridtide.functions.clock import DAY, millis
+from gridtide.jobs.event_table import EventTable
 from gridtide.market import DEFAULT_MARKET, Market
 from gridtide.operators.changes import compare
 from gridtide.operators.footprint import Footprint
@@ -64,9 +65,9 @@ class StreamJob(ABC):
         return self.result()
 
     def compact(self) -> None:
-        """While the job is stopped: rewrite the versions that its micro-batches left as one."""
+        """While the job is stopped: rewrite each of its tables as one version."""
         for table in vars(self).values():
-            if isinstance(table, StoredTable | KeyedTable | Store):
+            if isinstance(table, StoredTable | KeyedTable | EventTable | Store):
                 table.compact()
 
     def _process_and_tidy_up(self, batch: DataFrame, _batch_id: int) -> None:
@@ -106,14 +107,36 @@ class DailyRecompute(StreamJob):
         """The result rows for the complete, reduced input of some regions and days."""
 
     def process(self, batch: DataFrame) -> None:
-        is_first = self.inputs.is_new()
-        fresh = self.inputs.append(self._with_day(self.reduce(batch)))
-        touched = None if is_first else Footprint.of(fresh, ["region"], "day_ms")
-        new = self._with_day(self.derive(self.reduce(self.inputs.read(touched))))
-        self.results.merge(compare(self.results.read(touched), new, self.result_keys))
+        self._add(batch)
+
+    def sync(self, table: StoredTable) -> None:
+        """Take in what a store's table has gained since the last call; start over if it lost rows."""
+        seen, current = self.results.log.state.bookmark, table.state.version
+        if seen == current:
+            return
+        with short_lived_scratch():
+            if (fresh := table.appended_since(seen)) is not None:
+                self._add(self.select(fresh), current)
+            else:
+                self.inputs.replace(self._with_day(self.reduce(self.select(table.read()))))
+                self._recompute(None, current)
+
+    def follow(self, table: StoredTable, every: str) -> StreamingQuery:
+        """Call `sync` at an interval. A store's files can't be streamed: not all of them count."""
+        ticks = self.spark.readStream.format("rate").load().writeStream
+        return ticks.foreachBatch(lambda *_: self.sync(table)).trigger(processingTime=every).start()
 
     def result(self) -> DataFrame:
         return self.results.read().drop("day_ms")
 
+    def _add(self, rows: DataFrame, bookmark: int | None = None) -> None:
+        is_first = self.inputs.is_new()
+        fresh = self.inputs.append(self._with_day(self.reduce(rows)))
+        self._recompute(None if is_first else Footprint.of(fresh, ["region"], "day_ms"), bookmark)
+
+    def _recompute(self, touched: Footprint | None, bookmark: int | None) -> None:
+        new = self._with_day(self.derive(self.reduce(self.inputs.read(touched))))
+        self.results.merge(compare(self.results.read(touched), new, self.result_keys), bookmark)
+
     def _with_day(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("day_ms", F.unix_date(self.day()).cast("long") * millis(DAY))

@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.functions.addresses import DEFAULT_BASE_URL
-from gridtide.jobs.series_load import PAIR_ORDER, archive_for_loading
+from gridtide.jobs.series_load import PAIR_ORDER, archive_for_loading, parse_for_loading
+from gridtide.operators.dedupe import first_per_key
+from gridtide.operators.footprint import Footprint
 from gridtide.operators.joins import shuffled
-from gridtide.schemas import MEASUREMENT_KEY, SERIES_LABELS, TIME_MS
+from gridtide.schemas import ENDPOINT, SERIES_LABELS, STREAMED_FETCH, TIME_MS
 from gridtide.sources.catalog import label_series, select_series
-from gridtide.sources.documents import explode_pairs
+from gridtide.sources.documents import archive_records, explode_pairs
+from gridtide.store.folders import VersionedFolder
 from gridtide.store.market_store import Store
 from gridtide.store.scratch import stage
+from gridtide.store.tables import StoredTable
 from gridtide.streaming.base import StreamJob
 
 
 class ChunkIngest(StreamJob):
     """Archives the documents of the active series, inserts their pairs and logs invalid ones.
 
-    These are the batch load's own steps, which insert nothing twice.
+    These are the batch load's own steps, which insert nothing twice. Files may be picked up out of
+    order, so an earlier fetch takes over the payload and the rows that this stream wrote from a later
+    one. What a batch load stored always stays.
     """
 
     source_table = "chunk_documents"
@@ -29,27 +37,46 @@ class ChunkIngest(StreamJob):
         self.store = store
         self.series = select_series(catalog)
         self.base_url = base_url
+        self._progress = VersionedFolder(store.spark, f"{self.folder}/progress")
 
     def process(self, batch: DataFrame) -> None:
-        loadable = archive_for_loading(self.store, label_series(batch, self.series), self.base_url)
-        self._make_way_for_earlier_fetches(loadable)
-        self.store.insert_measurements(explode_pairs(loadable), PAIR_ORDER)
+        parsed = parse_for_loading(self.store, label_series(batch, self.series))
+        records = _marked(archive_records(parsed, self.base_url))
+        is_in_order = self._note_progress(parsed)
+        pairs = _marked(explode_pairs(archive_for_loading(self.store, parsed, records)))
+        if not is_in_order:
+            _take_over(self.store.raw_imports, records, ["fetch_id"])
+            _take_over(self.store.measurements, pairs, PAIR_ORDER)
+        self.store.insert_measurements(pairs, PAIR_ORDER)
 
     def result(self) -> DataFrame:
         return self.store.measurements.read().select(*SERIES_LABELS, TIME_MS, "value", "fetch_id")
 
-    def _make_way_for_earlier_fetches(self, loadable: DataFrame) -> None:
-        """Delete rows that a later fetch only got to write because its file was picked up first.
-
-        While files come in order, Parquet statistics show at once that there are none.
-        """
-        earliest = loadable.agg(F.min("fetch_id")).first()[0]
-        later = self.store.measurements.read().where(F.col("fetch_id") > F.lit(earliest))
-        if later.isEmpty():
-            return
-        offers = explode_pairs(loadable).groupBy(*MEASUREMENT_KEY)
-        first_offers = offers.agg(F.min("fetch_id").alias("offered_by"))
-        overtaken = later.join(shuffled(first_offers), list(MEASUREMENT_KEY)).where(
-            F.col("offered_by") < F.col("fetch_id")
-        )
-        self.store.measurements.delete(stage(overtaken.select("id")))
+    def _note_progress(self, fetches: DataFrame) -> bool:
+        """Before anything is written, note the greatest id; say whether all are beyond the last."""
+        least, greatest = fetches.agg(F.min("fetch_id"), F.max("fetch_id")).first()
+        if greatest is None:
+            return True
+        seen = (self._progress.manifest() or {}).get("fetch_id", least - 1)
+        if greatest > seen:
+            self._progress.commit(self._progress.next_version(), {"fetch_id": greatest})
+        return least > seen
+
+
+def _marked(rows: DataFrame) -> DataFrame:
+    no_request = F.lit(None).cast("long")
+    return rows.withColumns({STREAMED_FETCH: F.col("fetch_id"), "request_id": no_request})
+
+
+def _take_over(table: StoredTable, offers: DataFrame, order: Sequence[str]) -> None:
+    """Replace the rows that this stream wrote from a later fetch than now offered. Ids stay."""
+    key = [table.time_ms, *ENDPOINT]
+    stored = table.read_around(Footprint.of(offers, ENDPOINT, table.time_ms))
+    holders = stored.select(*key, "id", F.col(STREAMED_FETCH).alias("held_by"))
+    earlier = stage(
+        first_per_key(offers, key, order)
+        .join(shuffled(holders), key)
+        .where(F.col("fetch_id") < F.col("held_by"))
+    )
+    if not earlier.isEmpty():
+        table.delete(earlier.select("id"), instead=earlier)

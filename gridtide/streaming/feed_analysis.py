@@ -1,6 +1,7 @@
 """Residual load, forecast errors and negative-price events from the feed as it arrives.
 
 As in the store, only the first arrival of an endpoint and time counts, even if its value is null.
+It also decides the series, so series are picked only among first arrivals.
 """
 
 from __future__ import annotations
@@ -60,17 +61,14 @@ class ForecastErrors(_HourlyFeedJob):
 
     result_keys = (TIME, "region", "series_name")
 
-    def select(self, rows: DataFrame) -> DataFrame:
-        compared = [*ACTUAL_COLUMNS.values(), *FORECAST_COLUMNS.values()]
-        return super().select(rows).where(F.col("series_name").isin(compared))
-
     def derive(self, reduced: DataFrame) -> DataFrame:
         series, value = F.col("series_name"), F.col("value")
         is_forecast = series.startswith("forecasted_")
         actual_series = F.regexp_replace(series, "^forecasted_", "").alias("series_name")
         error = (F.col("actual_value") - F.col("forecast_value")).cast(SUM_TYPE)
         return (
-            reduced.groupBy("region", TIME, actual_series)
+            reduced.where(series.isin(*ACTUAL_COLUMNS.values(), *FORECAST_COLUMNS.values()))
+            .groupBy("region", TIME, actual_series)
             .agg(
                 F.max(F.when(~is_forecast, value)).alias("actual_value"),
                 F.max(F.when(is_forecast, value)).alias("forecast_value"),
@@ -85,15 +83,15 @@ class NegativePriceEvents(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, market: Market = DEFAULT_MARKET) -> None:
         super().__init__(spark, folder, market)
-        self.prices = StoredTable(spark, f"{folder}/prices", _ARRIVAL_SCHEMA, time_ms=TIME_MS)
+        self.arrivals = StoredTable(spark, f"{folder}/arrivals", _ARRIVAL_SCHEMA, time_ms=TIME_MS)
         self.events = EventTable(spark, f"{folder}/events", market)
 
     def select(self, rows: DataFrame) -> DataFrame:
-        return _hourly_arrivals(rows, self.market).where(F.col("series_name") == PRICE)
+        return _hourly_arrivals(rows, self.market)
 
     def process(self, batch: DataFrame) -> None:
-        fresh = self.prices.append(_first_arrivals(batch))
-        self.events.update(fresh, lambda days: _first_arrivals(self.prices.read(days)))
+        fresh = self.arrivals.append(_first_arrivals(batch))
+        self.events.update(fresh, lambda days: _first_arrivals(self.arrivals.read(days)))
 
     def result(self) -> DataFrame:
         return self.events.read()

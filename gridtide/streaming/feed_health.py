@@ -10,7 +10,8 @@ from gridtide.functions import clock
 from gridtide.functions.clock import DAY, HOUR
 from gridtide.market import DEFAULT_MARKET, HOURLY, Market
 from gridtide.operators.changes import compare
-from gridtide.operators.spans import breaks, join_spans, slab_spans
+from gridtide.operators.footprint import Footprint
+from gridtide.operators.spans import STEPS_PER_SLAB, breaks, join_spans, slab_spans
 from gridtide.schemas import ENDPOINT, ENDPOINT_FIELDS, SCHEMAS, TIME
 from gridtide.store.scratch import stage
 from gridtide.store.tables import KeyedTable
@@ -18,6 +19,8 @@ from gridtide.streaming.base import DailyRecompute, StreamJob
 
 LATE_AFTER = DAY
 
+_SLAB = STEPS_PER_SLAB * HOUR
+
 
 class FeedMonitor(DailyRecompute):
     """Arrivals, late rows and quality issues per region and UTC day of receipt.
@@ -63,15 +66,21 @@ class FeedGaps(StreamJob):
     """The open holes in each hourly series, which shrink, split or close as late rows arrive.
 
     Beside them it keeps one row per unbroken span and slab of time, so its state grows with the
-    number of holes and by a few rows a year, not with the feed.
+    number of holes and by a few rows a year, not with the feed. One more row per series lists the
+    slabs in use, so that a micro-batch reads only those it touches and their nearest neighbours.
     """
 
     def __init__(self, spark: SparkSession, folder: str, market: Market = DEFAULT_MARKET) -> None:
         super().__init__(spark, folder, market)
-        span = f"slab bigint, {ENDPOINT_FIELDS}, first_seen timestamp, last_seen timestamp"
-        gap = f"{ENDPOINT_FIELDS}, last_seen timestamp, next_seen timestamp, missing_hours bigint"
-        self.spans = KeyedTable(spark, f"{folder}/spans", span, ("first_seen", *ENDPOINT))
-        self.gaps = KeyedTable(spark, f"{folder}/gaps", gap, ("last_seen", *ENDPOINT))
+
+        def by_slab(name: str, fields: str, time: str) -> KeyedTable:
+            schema = f"slab_ms bigint, {ENDPOINT_FIELDS}, last_seen timestamp, {fields}"
+            return KeyedTable(spark, f"{folder}/{name}", schema, (time, *ENDPOINT), "slab_ms")
+
+        listing = f"{ENDPOINT_FIELDS}, slabs array<bigint>"
+        self.slabs = KeyedTable(spark, f"{folder}/slabs", listing, ENDPOINT)
+        self.spans = by_slab("spans", "first_seen timestamp, slab bigint", "first_seen")
+        self.gaps = by_slab("gaps", "next_seen timestamp, missing_hours bigint", "next_seen")
 
     def select(self, rows: DataFrame) -> DataFrame:
         checked = rows.where(self.market.covers(HOURLY) & self.market.is_checked())
@@ -79,16 +88,46 @@ class FeedGaps(StreamJob):
 
     def process(self, batch: DataFrame) -> None:
         fresh = stage(slab_spans(batch, ENDPOINT, HOUR))
-        touched = fresh.select(*ENDPOINT).distinct()
-        known = self.spans.read(matching=touched)
-        spans = stage(join_spans(known.unionByName(fresh), ENDPOINT, HOUR))
+        around = stage(self._neighbourhoods(fresh))
+        # A gap is kept with the slab that it ends in.
+        needed, rewritten = _footprint(around, "previous", "next"), _footprint(around, "next")
+        known = self.spans.read(needed)
+        joined = join_spans(known.drop("slab_ms").unionByName(fresh), ENDPOINT, HOUR)
+        spans = stage(_with_slab_ms(joined, F.col("slab")))
         self.spans.merge(compare(known, spans, self.spans.keys))
         gaps = (
             breaks(spans, ENDPOINT, HOUR)
             .toDF(*ENDPOINT, "last_seen", "next_seen")
             .withColumn("missing_hours", F.ceil(clock.elapsed_hours("last_seen", "next_seen")) - 1)
+            .transform(_with_slab_ms, clock.time_bucket("next_seen", _SLAB))
+            .transform(rewritten.select, "slab_ms")
         )
-        self.gaps.merge(compare(self.gaps.read(matching=touched), gaps, self.gaps.keys))
+        self.gaps.merge(compare(self.gaps.read(rewritten), gaps, self.gaps.keys))
 
     def result(self) -> DataFrame:
-        return self.gaps.read()
+        return self.gaps.read().drop("slab_ms")
+
+    def _neighbourhoods(self, fresh: DataFrame) -> DataFrame:
+        """List the fresh slabs as used, and give each with the `previous` and `next` used one."""
+        touched = fresh.groupBy(*ENDPOINT).agg(F.collect_set("slab").alias("touched"))
+        listed = self.slabs.read(matching=touched.select(*ENDPOINT))
+        used = F.coalesce(F.array_union("slabs", "touched"), "touched")
+        series = stage(touched.join(listed, list(ENDPOINT), "left").withColumn("used", used))
+        grown = series.where(~F.col("used").eqNullSafe(F.col("slabs")))
+        self.slabs.upsert(grown.select(*ENDPOINT, F.col("used").alias("slabs")))
+        slab = F.col("slab")
+        return series.withColumn("slab", F.explode("touched")).select(
+            *ENDPOINT,
+            slab,
+            F.array_max(F.filter("used", lambda other: other < slab)).alias("previous"),
+            F.array_min(F.filter("used", lambda other: other > slab)).alias("next"),
+        )
+
+
+def _footprint(around: DataFrame, *neighbours: str) -> Footprint:
+    slabs = around.withColumn("slab", F.explode(F.array_compact(F.array("slab", *neighbours))))
+    return Footprint.of(_with_slab_ms(slabs, F.col("slab")), ENDPOINT, "slab_ms")
+
+
+def _with_slab_ms(rows: DataFrame, slab: Column) -> DataFrame:
+    return rows.withColumn("slab_ms", slab * clock.millis(_SLAB))

@@ -41,15 +41,38 @@ def test_a_series_is_downloaded_and_cut_to_the_period(spark, tmp_path, landed, m
     assert sorted_records(Store(spark, store).measurements.read(), "value") == [(-3,), (4,)]
 
 
-def test_from_a_calendar_and_landed_files_to_sql(spark, tmp_path, landed):
+@pytest.mark.parametrize("has_calendar", [True, False])
+def test_from_holidays_and_landed_files_to_sql(spark, tmp_path, landed, has_calendar):
     calendar, store, answer = (str(tmp_path / name) for name in ("calendar", "store", "answer"))
     statement = "SELECT duration_hours, contains_holiday FROM negative_price_events"
     main(["calendar", calendar])
-    main(["refresh", "--store", store, "--landed", landed, "--holidays", calendar])
+    main(["refresh", "--store", store, "--landed", landed, *["--holidays", calendar] * has_calendar])
     main(["sql", statement, "--store", store, "--region", "DE-LU", "--save", answer])
     assert records(spark.read.parquet(f"{answer}/version=1")) == [(2, True)]
 
 
+def test_queries_and_the_daily_summary_read_a_store_and_see_later_loads(spark, tmp_path, landed):
+    store, daily, days, years = (str(tmp_path / name) for name in ("store", "daily", "d", "y"))
+    load = ["load-series", "day_ahead_price", "--store", store, "--landed", landed, "--start"]
+    for version, start in enumerate(["2025-01-01T02:00", "2025-01-01T00:00"], start=1):
+        main([*load, start])
+        main(["run", "negative_hours_per_year", "--data", store, "--save", years])
+        main(["stream", "daily-prices", daily, "--data", store, "--save", days])
+        for saved in (years, days):
+            found = spark.read.parquet(f"{saved}/version={version}")
+            assert records(found, "negative_price_hours") == [(version,)]
+
+
+def test_a_stream_without_its_table_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="measurement_feed"):
+        main(["stream", "gaps", str(tmp_path / "job"), "--data", str(tmp_path)])
+
+
+def test_a_model_can_be_kept(spark, awkward_dir, tmp_path):
+    main(["run", "daily_price_shape_clusters", "--data", awkward_dir, "--keep", str(tmp_path)])
+    assert "mean_shape" in spark.read.parquet(str(tmp_path)).columns
+
+
 @pytest.mark.parametrize(
     ("command", "shown"),
     [
@@ -57,6 +80,8 @@ def test_from_a_calendar_and_landed_files_to_sql(spark, tmp_path, landed):
         ("load-requests --data {data} --store {out}", "selected_chunk_count"),
         ("load-feed --data {data} --store {out}", "observation_timestamp"),
         ("retract --data {data} --store {out} --seed {data}", "imports_deleted"),
+        ("backfill --data {data} --store {out} --seed {data}", "missing_after"),
+        ("compact --store {out} --seed {data}", "files_after"),
         ("events --store {out} --seed {data}", "added"),
         ("export {out}/reports --store {out} --seed {data} --threshold 5", "month_hour_matrix"),
         ("stream gaps {out} --data {data} --compact", "missing_hours"),

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+from contextlib import suppress
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from random import Random
@@ -100,9 +101,24 @@ def test_only_one_whole_strict_json_object_counts_as_one(apply):
     bad = [None, "", "null", "1", "[]", "[{}]", "{} x", "{},{}", "{}}", "{}]", "{'a':1}"]
     whole = json.dumps({"meta": {"note": 'a "b" [c]'}, "series": [[1, 2.5], [2, None]]})
     bad += [whole[:cut] for cut in range(len(whole))] + ['{"a":1,}', '{"a":01}', '{"a":NaN}']
+    bad += ['{"series":[[1000,1]]}],"x":[1', '{}],"body":[{}', '1],"body":[{}', '{}]} x', '""']
     assert apply(json_bodies.is_json_object, good + bad) == [True] * len(good) + [False] * len(bad)
 
 
+def test_damaged_bodies_are_judged_as_a_strict_parser_does(apply):
+    def is_object(body):
+        with suppress(ValueError):
+            return isinstance(json.loads(body), dict)
+        return False
+
+    # Made-up bodies, deliberately damaged in one place each.
+    random, whole = Random(0), '{"body": [{"a": "x"}, {}], "series": [[1, 2.5], [2, null]]}'
+    cuts = ((random.randrange(len(whole) + 1), random.randrange(4)) for _ in range(3000))
+    scraps = [*'[]{},:" 1', "", "],", "}]", '"body":[']
+    bodies = [whole[:at] + random.choice(scraps) + whole[at + lost :] for at, lost in cuts]
+    assert apply(json_bodies.is_json_object, bodies) == list(map(is_object, bodies))
+
+
 def test_addresses_follow_the_source_layout(spark):
     chunk = rows.table(spark, "chunk_documents", [rows.document(0, "")])
     base = "https://source.example/data"

@@ -2,6 +2,7 @@
 
 import csv
 from dataclasses import replace
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -10,6 +11,8 @@ from pyspark import TaskContext
 from gridtide.analysis import hours
 from gridtide.analysis.audits import rule_violations
 from gridtide.analysis.events import price_events
+from gridtide.analysis.history import version_history
+from gridtide.jobs.backfill import backfill
 from gridtide.jobs.event_table import refresh_events, stored_events
 from gridtide.jobs.holiday_load import load_holidays
 from gridtide.jobs.refresh import refresh_store
@@ -88,6 +91,41 @@ def test_strict_loads_write_nothing_if_any_input_is_faulty(spark, store_of, fetc
     assert all(table.isEmpty() for table in contents(store).values())
 
 
+def test_a_source_that_is_down_is_logged_or_stops_a_strict_load(spark, store_of, fetched_of):
+    store, down = store_of(), fetched_of("<html>", document(0, payload((0, 1))))
+    assert records(load_period(store, down), *COUNTS) == [(0, 0, 0)]
+    logged = spark.read.parquet(f"{store.root}/logs/faulty_indexes")
+    assert records(logged, "region", "reason") == [("DE-LU", "no_readable_index")]
+    unindexed = rows.table(spark, "load_requests", [rows.request(f"{at(0)}Z", None, region="XA")])
+    with pytest.raises(ValueError, match="no_readable_index"):
+        load_period(store, replace(down, strict=True))
+    with pytest.raises(ValueError, match="XA"):
+        load_requests(store, replace(down, strict=True), unindexed)
+
+
+def test_a_load_leaves_no_scratch_behind(spark, store_of, fetched_of):
+    scratch, store = Path(spark.conf.get("spark.checkpoint.dir")), store_of()
+    before = set(scratch.iterdir())
+    counts = load_period(store, fetched_of([0], document(0, payload((0, 1)))))
+    assert (records(counts, *COUNTS), set(scratch.iterdir())) == ([(1, 1, 1)], before)
+
+
+def test_a_backfill_inserts_only_what_fills_a_hole_and_only_once(store_of, fetched_of):
+    store = store_of(measurements=rows.hourly([1, ..., ..., 1]))
+    fetched = fetched_of([0], document(0, payload((0, 9), (1, 5), (1, 6), (2.5, 9), (4, 9))))
+    counts = ("missing_before", "inserted_hours", "missing_after", "inserted_value_sum")
+    assert records(backfill(store, fetched), *counts) == [(2, 1, 1, 5)]
+    assert records(backfill(store, fetched), *counts) == [(1, 0, 1, None)]
+
+
+def test_a_key_spread_over_tasks_has_the_same_history(spark):
+    values = Random(0).choices([1.0, 2.0, None, float("nan")], k=200)
+    arrivals = [rows.arrival(n % 50 // 48, value) for n, value in enumerate(values)]
+    feed = rows.table(spark, "measurement_feed", arrivals + arrivals[:9])
+    stored = rows.table(spark, "measurements", rows.hourly([None, 1]))
+    assert_same_rows(version_history(feed, stored, max_window_rows=20), version_history(feed, stored))
+
+
 def test_a_stopped_refresh_completes_and_a_rerun_changes_nothing(
     spark, store_of, fetched_of, monkeypatch
 ):
@@ -223,7 +261,7 @@ def test_an_export_takes_the_place_of_the_last_one(spark, tmp_path):
     for prices in ([-1], [-1, 1, 1] * 32):
         stored = rows.table(spark, "measurements", rows.hourly(prices))
         counts = dict(records(export_all(stored, holidays, str(tmp_path), with_labels=True)))
-    (file,) = tmp_path.glob("negative_share_by_calendar_type/version=2/*.csv")
+    (file,) = tmp_path.glob("negative_share_by_calendar_type/*.csv")
     report = csv.DictReader(file.read_text().splitlines())
     assert len(counts) == 11
     assert (counts["month_hour_matrix"], counts["wind_solar_share_by_year"]) == (12, 0)

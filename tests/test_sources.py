@@ -10,10 +10,11 @@ from uuid import uuid4
 import pytest
 
 from gridtide.market import Period
-from gridtide.schemas import CHUNK_KEY, CHUNK_MS, TIME
+from gridtide.schemas import CHUNK_KEY, CHUNK_MS, TIME, TIME_MS
 from gridtide.sources import documents, holiday_files, indexes, landing, remote
 from gridtide.sources.catalog import german_market_catalog, select_series
 from gridtide.sources.holiday_rules import de_lu_rules, expand_rules
+from gridtide.sources.requests import normalize_requests
 from tests import rows
 from tests.comparing import assert_same_rows, records, sorted_records
 from tests.rows import at, document, holiday_file, ms, payload
@@ -59,6 +60,30 @@ def test_numbers_are_read_exactly_and_odd_entries_spoil_nothing(spark, odd_entri
     assert values == [(Decimal("12.345678"),), (Decimal("-0.000001"),), (150,), (None,), (None,)]
 
 
+@pytest.mark.parametrize("odd_entries", ["", ',5,"x",null,{},[]'])
+def test_a_repeated_key_beside_a_huge_number_loses_no_pair(spark, odd_entries):
+    body = f'{{"m":1,"m":2,"series":[[1000,1e40],[2000,3]{odd_entries}]}}'
+    assert records(extract(spark, body), TIME_MS, "value") == [(1000, None), (2000, 3)]
+
+
+def test_distant_times_are_kept_and_impossible_ones_reported(spark):
+    body = f'{{"series":[[{10**15},1],[{-(10**15)},2],[1e17,3]]}}'
+    assert records(extract(spark, body), TIME_MS) == [(10**15,), (-(10**15),)]
+    parsed = documents.parsed_documents(rows.table(spark, "chunk_documents", [document(0, body)] * 2))
+    listed = rows.table(spark, "chunk_indexes", [rows.index(f'{{"timestamps":[0,{10**17}]}}')])
+    for faults in (documents.document_faults(parsed), indexes.index_faults(listed)):
+        assert records(faults, "reason") == [("time_out_of_range",)]
+
+
+def test_a_strict_index_check_names_an_endpoint_without_a_readable_index(spark):
+    listed = rows.table(spark, "chunk_indexes", [rows.index([0]), rows.index("<html>", region="XA")])
+    known = rows.table(spark, "chunk_documents", [document(0, ""), document(168, "")])
+    health = sorted_records(indexes.index_health(listed, known), "status", "unlisted_chunks")
+    assert health == [("incomplete", 1), ("unreadable", 0)]
+    with pytest.raises(ValueError, match="XA"):
+        indexes.index_health(listed, known, strict=True)
+
+
 def test_reasons_for_invalid_documents(spark):
     # Made-up bodies, deliberately broken.
     fetched = [document(0, "{}"), document(0, '{"series":null}'), document(168, '{"series":[')]
@@ -79,6 +104,13 @@ def test_holiday_records_are_trimmed_and_typed_but_the_source_is_kept_as_it_is(s
     assert found == [(date(2025, 1, 1), "New Year's Day", "DE", True, " gazette ")]
 
 
+@pytest.mark.parametrize(("date_format", "read"), [(None, None), ("dd.MM.yyyy", date(2025, 10, 3))])
+def test_holiday_dates_are_iso_unless_a_format_is_given(spark, date_format, read):
+    files = rows.table(spark, "holiday_files", [holiday_file("03.10.2025,Unity,DE,1,")])
+    parsed = holiday_files.parse_holiday_files(files, date_format)
+    assert records(parsed, "holiday_date") == [(read,)]
+
+
 def test_a_holiday_file_gets_its_first_fault_as_its_status(spark):
     lines = ["soon,,,on,", "2025-01-01,,,on,", "2025-01-01, ,,1,", "2025-01-01,A,\t,1"]
     files = [holiday_file(header="holiday_date,holiday_name"), holiday_file()]
@@ -100,7 +132,8 @@ def test_an_exported_calendar_is_sorted_replaces_the_last_and_can_be_loaded(spar
     holiday_files.export_holidays(expand_rules(de_lu_rules(spark)), str(tmp_path))
     calendar = expand_rules(de_lu_rules(spark), 2024, 2024)
     assert_same_rows(holiday_files.export_holidays(calendar, str(tmp_path)), calendar)
-    files = holiday_files.read_holiday_files(spark, str(tmp_path / "version=2"))
+    assert spark.read.csv(str(tmp_path), header=True).count() == calendar.count()
+    files = holiday_files.read_holiday_files(spark, str(tmp_path))
     parsed = holiday_files.parse_holiday_files(files).orderBy("file_id", "record_index")
     order = ("holiday_date", "region", "holiday_name")
     assert records(parsed, *order) == sorted_records(calendar, *order)
@@ -124,6 +157,26 @@ def test_landed_files_come_back_as_they_were(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["a b+c"]
 
 
+def test_a_mirror_is_taken_stock_of_and_serves_what_requests_need(spark, tmp_path):
+    folder, body = str(tmp_path), payload((0, 1), (1, 2))
+    stored = [document(0, body), document(168, "cut o"), document(504, "{}")]
+    landing.land_documents(rows.table(spark, "chunk_documents", stored), folder)
+    landing.land_indexes(rows.table(spark, "chunk_indexes", [rows.index([0, 168, 336, 504])]), folder)
+    stock = landing.inventory(spark, folder).orderBy(CHUNK_MS)
+    assert records(stock, "is_valid", "pair_count") == [(True, 2), (False, None), (False, None)]
+
+    queue = [rows.request(f"{at(0)}Z", f"{at(400)}Z", region=region) for region in ("DE-LU", "XA")]
+    source = remote.RemoteSource(f"{folder}/{{source_system}}", remote.mirror_transport)
+    fetched = source.fetch_requested(normalize_requests(rows.table(spark, "load_requests", queue)))
+    assert sorted_records(source.report(*fetched), CHUNK_MS, "region", "http_status", "outcome") == [
+        (None, "DE-LU", 200, "ok"),
+        (None, "XA", 404, "fetch_failed"),
+        (ms(0), "DE-LU", 200, "ok"),
+        (ms(168), "DE-LU", 200, "unreadable"),
+        (ms(336), "DE-LU", 404, "fetch_failed"),
+    ]
+
+
 def test_each_address_is_asked_once_and_failures_become_rows(spark, tmp_path):
     calls, good, failing, slow = str(tmp_path), payload((0, 1)).encode(), ms(168), ms(336)
 

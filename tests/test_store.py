@@ -15,7 +15,7 @@ from gridtide.operators.footprint import Footprint
 from gridtide.schemas import TIME_MS
 from gridtide.store import scratch
 from gridtide.store.market_store import Store
-from gridtide.store.tables import KeyedTable, StoredTable
+from gridtide.store.tables import PARTS_PER_MERGE, KeyedTable, StoredTable
 from tests import rows
 from tests.awkward_tables import write_tables
 from tests.comparing import physical_plan, records, sorted_records
@@ -47,14 +47,15 @@ def test_a_write_that_another_writer_overtook_is_refused(spark, tmp_path, monkey
     assert records(slow.read()) == [(0,)]
 
 
-def test_a_delete_rewrites_only_the_files_that_it_hits_and_never_the_seed(spark, tmp_path):
+def test_a_delete_rewrites_only_the_folders_that_it_hits_and_never_changes_the_seed(spark, tmp_path):
     seed = tmp_path / "old data 100%ü"
     spark.range(0, 9, 1, 3).write.parquet(str(seed))
     before = {path: path.read_bytes() for path in seed.iterdir()}
     table = StoredTable(spark, str(tmp_path / "new table"), "id long", seed=str(seed))
     table.append(spark.range(9, 11))
     table.delete(spark.range(4, 5))
-    assert sorted_records(table.read_with_versions().where("version = 3"), "id") == [(3,), (5,)]
+    versions = dict(records(table.read_with_versions()))
+    assert versions == {**dict.fromkeys([0, 1, 2, 3, 5, 6, 7, 8], 3), 9: 2, 10: 2}
     table.delete(spark.range(5, 10))
     assert sorted_records(table.read()) == [(0,), (1,), (2,), (3,), (10,)]
     table.compact()
@@ -62,6 +63,27 @@ def test_a_delete_rewrites_only_the_files_that_it_hits_and_never_the_seed(spark,
     assert {path: path.read_bytes() for path in seed.iterdir()} == before
 
 
+def test_a_delete_retires_whole_years_and_names_no_file(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    feed = [rows.arrival(hour, 1.0, raw_import_id=hour) for hour in (-2, -1, 0, 1)]
+    load_feed(store, rows.table(spark, "measurement_feed", feed))
+    table = store.measurements
+    table.delete(spark.range(1).toDF("raw_import_id"))
+    left = sorted_records(table.read_with_versions(), "raw_import_id", "version")
+    assert (left, table.state.retired) == ([(-2, 2), (-1, 2), (1, 3)], ["2/2025"])
+    assert "part-" not in physical_plan(table.read())
+
+
+def test_many_small_appends_leave_few_parts_and_spare_a_large_one(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id long, turn int", ["id"])
+    table.upsert(spark.range(50_000).withColumn("turn", F.lit(0)))
+    table.merge(compare(table.read().where("id = 9"), table.read().limit(0), ["id"]))
+    for turn in range(1, 25):
+        table.upsert(spark.range(turn % 3).withColumn("turn", F.lit(turn)))
+        assert len(table.log.state.parts) <= PARTS_PER_MERGE + 3 and table.log.state.parts[0] == 2
+    assert sorted_records(table.read().where("turn > 0 OR id = 9")) == [(0, 23), (1, 23)]
+
+
 def test_ids_are_never_handed_out_twice(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "id long", first_id=100)
     unnumbered = spark.range(3).select(F.lit(None).alias("id"))
