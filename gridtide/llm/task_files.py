@@ -38,6 +38,11 @@ def whole_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """A stream whose file gets its name only once it is complete."""
     files, root = open_location(folder)
     draft = f"{root}/.{uuid.uuid4().hex}"
-    with files.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-        yield stream
+    stream = files.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        files.delete_file(draft)
+        raise
     files.move(draft, f"{root}/{name}")

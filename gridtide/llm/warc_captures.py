@@ -28,7 +28,7 @@ def assemble_captures(records: DataFrame, companions_per_row: int = COMPANIONS_P
 
     Lists are sorted and may be empty. A request or metadata record that belongs to no response, or
     has no id, gets a row of its own with a null response. A repeated response gives a row each time,
-    and other repeated records are listed once. A capture with more than `companions_per_row` is dealt
+    and other records are listed once per id. A capture with more than `companions_per_row` is dealt
     over several rows, which `part` numbers from 0. An empty table gives no rows.
     """
     kind = F.col("record_type")
@@ -37,9 +37,7 @@ def assemble_captures(records: DataFrame, companions_per_row: int = COMPANIONS_P
     companions = records.where(kind.isin(*_COMPANION_TYPES))
 
     members = _in_parts(_memberships(records, responses, companions), companions_per_row)
-    placed = companions.select("record_id", F.struct("*").alias("record")).join(
-        shuffled(members), "record_id", "left"
-    )
+    placed = _once_each(companions).join(shuffled(members), "record_id", "left")
     alone = F.when(F.isnull("capture"), F.xxhash64("record")).alias("alone")
     lists = placed.groupBy("capture", "part", alone).agg(
         F.sort_array(F.collect_set("record")).alias("companions")
@@ -78,11 +76,19 @@ def with_originals(captures: DataFrame) -> DataFrame:
     return resolved.drop("wanted").unionByName(others, allowMissingColumns=True)
 
 
+def _once_each(companions: DataFrame) -> DataFrame:
+    """One `record` per id, and all records without one."""
+    records = companions.select("record_id", F.struct("*").alias("record"))
+    named = records.where(F.isnotnull("record_id")).groupBy("record_id")
+    return named.agg(F.min("record").alias("record")).union(records.where(F.isnull("record_id")))
+
+
 def _memberships(records: DataFrame, responses: DataFrame, companions: DataFrame) -> DataFrame:
     """The `record_id` of each companion with the id of each `capture` that it belongs to."""
     named = records.select("record_id", F.explode("concurrent_to").alias("other"))
     ties = named.union(named.select("other", "record_id"))
-    ties = settle(ties.join(shuffled(companions.select("record_id")), "record_id", "left_semi"))
+    own_ids = shuffled(companions.select("record_id"))
+    ties = settle(ties.join(own_ids, "record_id", "left_semi").distinct())
     response_ids = responses.select(F.col("record_id").alias("other"))
     direct = ties.join(shuffled(response_ids), "other", "left_semi").select(
         "record_id", F.col("other").alias("capture")

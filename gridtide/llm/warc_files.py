@@ -10,13 +10,13 @@ import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
-from itertools import count
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtide.functions.clock import local_timestamp
 from gridtide.llm.batches import BATCH_BYTES, map_tasks
 from gridtide.llm.rows import settle
 from gridtide.llm.task_files import new_folder, task_file_name, whole_file
@@ -209,8 +209,8 @@ def _uri(url: Column) -> Column:
 
 
 def _utc_text(instant: Column) -> Column:
-    wall_clock = F.convert_timezone(None, F.lit("UTC"), instant)
-    return F.date_format(wall_clock, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    wall_clock = local_timestamp(instant, "UTC").cast("string")
+    return F.concat(F.translate(wall_clock, " ", "T"), F.lit("Z"))
 
 
 def _pattern(name: str) -> str:
@@ -225,7 +225,7 @@ def _field(name: str) -> Column:
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for location in (path for batch in batches for path in batch["path"].to_pylist()):
-        for number, (head, block) in zip(count(), _read_file(location)):
+        for number, (head, block) in enumerate(_read_file(location)):
             http_head, payload = _split_http(head, block)
             text = head.decode(errors="replace")
             rows.append(dict(zip(_FRAMES.names, (location, number, text, http_head, payload))))
