@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.llm.batches import list_array, map_batches
@@ -25,6 +25,8 @@ MAX_CUES = 50_000
 
 _MIN_DOCUMENTS = 2
 _MIN_PRECISION = 0.5
+# By chance, about one cue in 100,000 is this much likelier under its own share than the usual one.
+_MIN_LOG_LIKELIHOOD_RATIO = 10
 _COUNTED_PER_DOCUMENT = 3
 _VOTES_PER_DOCUMENT = 2
 
@@ -63,19 +65,33 @@ def _candidates(examples: DataFrame, max_cues: int) -> _Lexicon:
     flagged, uses = F.sum(F.when(F.col("toxic"), F.col("uses"))), F.sum("uses")
     # The Wilson bound two standard errors below the share of uses that are in flagged documents.
     precision = (flagged + 2 - 2 * F.sqrt(flagged * (uses - flagged) / uses + 1)) / (uses + 4)
+    evidence = _log_likelihood(flagged, uses, flagged / uses) - _log_likelihood(
+        flagged, uses, F.lit(_flagged_share(examples))
+    )
     strongest = (
         counts.groupBy("cue")
         .agg(
             precision.alias("precision"),
+            evidence.alias("evidence"),
             F.sum(F.when(F.col("toxic"), F.col("documents"))).alias("documents"),
         )
         .where((F.col("precision") >= _MIN_PRECISION) & (F.col("documents") >= _MIN_DOCUMENTS))
+        .where(F.col("evidence") >= _MIN_LOG_LIKELIHOOD_RATIO)
         .orderBy(F.desc("precision"), "cue")
         .take(max_cues)
     )
     return _Lexicon(np.array([row.cue for row in strongest], np.int64))
 
 
+def _flagged_share(examples: DataFrame) -> float:
+    flagged = F.sum(F.when(F.col("toxic"), F.length("text")))
+    return examples.agg(F.try_divide(flagged, F.sum(F.length("text")))).first()[0] or 0.0
+
+
+def _log_likelihood(flagged: Column, uses: Column, share: Column) -> Column:
+    return F.zeroifnull(flagged * F.log(share)) + F.zeroifnull((uses - flagged) * F.log(1 - share))
+
+
 def _count_cues(batch: pa.RecordBatch) -> pa.RecordBatch:
     texts = Sentences(batch["text"])
     cues = texts.cues().view(np.int64)
