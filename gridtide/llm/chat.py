@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtide.operators.joins import spread
+
 # A conversation with more examples than this is expanded by several tasks.
 EXAMPLES_PER_SLICE = 32
 
@@ -121,8 +123,7 @@ def _in_slices(whole: DataFrame) -> DataFrame:
     """
     skipped = F.sequence(F.lit(0), F.size("ends"), F.lit(EXAMPLES_PER_SLICE))
     slices = whole.withColumn("skipped", F.explode(skipped))
-    tasks = int(whole.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    further = slices.where(F.col("skipped") > 0).repartition(tasks, "conv_id", "skipped")
+    further = spread(slices.where(F.col("skipped") > 0), "conv_id", "skipped")
     return slices.where(F.col("skipped") == 0).unionByName(further)
 
 

@@ -157,7 +157,9 @@ def plan_cascade(
 
 
 def judge_documents(
-    docs: DataFrame, rules: Sequence[Rule] = PROSE_RULES, measures: Mapping[str, Measure] = {}
+    docs: DataFrame,
+    rules: Sequence[Rule] = PROSE_RULES,
+    measures: Mapping[str, Measure] | None = None,
 ) -> DataFrame:
     """Per row: `doc_id`, the `measures`, `rejected_by` (a rule's name, or null) and `kept`.
 
@@ -165,7 +167,7 @@ def judge_documents(
     with all counts 0, and too short to keep. Texts of any length are read whole. Every row is judged
     alone, so repeated rows and null ids give a row each, and an empty table gives none.
     """
-    judged = docs.select("doc_id", _verdict(docs, rules, measures).alias("verdict"))
+    judged = docs.select("doc_id", _verdict(docs, rules, measures or {}).alias("verdict"))
     return judged.select("doc_id", "verdict.*").withColumn("kept", F.isnull("rejected_by"))
 
 
