@@ -60,12 +60,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    folder = scratch_folder(spark, "corpus")
-    for name, apply_stage in STAGES:
+    """Apply the stages to `documents`. Each one's rows are written as Parquet for the next."""
+    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+    *filters, (_, write_tokens) = STAGES
+    for name, apply_stage in filters:
         with short_lived_scratch():
-            result = apply_stage(spark, docs, sf_dir)
-            result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
-    return docs
+            apply_stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.schema(docs.schema).parquet(f"{folder}/{name}")
+    return write_tokens(spark, docs, sf_dir)
