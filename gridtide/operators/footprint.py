@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridtide.functions.clock import DAY, millis
 from gridtide.functions.numbers import floor_div
 from gridtide.operators import bitmaps
-from gridtide.operators.joins import MAX_BROADCAST_ROWS, sized
+from gridtide.operators.joins import fits_broadcast, sized
 from gridtide.store.scratch import stage
 
 # Every scanned row is tested against each pushed range, so they are kept few.
@@ -70,7 +70,7 @@ class Footprint:
 
     def narrow(self, table: DataFrame, time_ms: str) -> DataFrame:
         """At least the rows of `select`, found without a shuffle, for a join that follows anyway."""
-        fits = self.day_rows <= MAX_BROADCAST_ROWS
+        fits = fits_broadcast(self.day_rows)
         return self.select(table, time_ms) if fits else self._in_ranges(table, time_ms)
 
     def _in_ranges(self, table: DataFrame, time_ms: str) -> DataFrame:

@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 500_000
 
 
+def fits_broadcast(row_count: int) -> bool:
+    """Whether so many narrow rows may be sent to every executor."""
+    return row_count <= MAX_BROADCAST_ROWS
+
+
 def shuffled(side: DataFrame) -> DataFrame:
     """Mark a side that grows with the data: its join is sort-merge, which can spill and split."""
     return side.hint("merge")
@@ -24,7 +29,7 @@ def sized(side: DataFrame, row_count: int | None = None) -> DataFrame:
     """
     if row_count is None:
         row_count = side.count()
-    return F.broadcast(side) if row_count <= MAX_BROADCAST_ROWS else shuffled(side)
+    return F.broadcast(side) if fits_broadcast(row_count) else shuffled(side)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
