@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.operators.joins import sized
+from gridtide.llm.sieve import sift
+from gridtide.operators.joins import fits_broadcast, shuffled
 from gridtide.store.scratch import stage
 
 ROW_KEY = ("doc_id", "text_hash")
@@ -64,8 +65,12 @@ def settle(rows: DataFrame) -> DataFrame:
 
 
 def _filter_rows(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    listed = sized(keys.select(F.struct(*ROW_KEY).alias("key")))
+    listed = keys.select(F.struct(*ROW_KEY).alias("key"))
     own_key = F.struct(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")
     )
-    return docs.join(listed, own_key == listed["key"], how)
+    if fits_broadcast(listed.count()):
+        return docs.join(F.broadcast(listed), own_key == listed["key"], how)
+    suspects, others = sift(docs, F.xxhash64(own_key), listed.select(F.xxhash64("key")))
+    decided = suspects.join(shuffled(listed), own_key == listed["key"], how)
+    return decided.union(others) if how == "left_anti" else decided

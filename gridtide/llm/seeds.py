@@ -7,10 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.operators.joins import MAX_BROADCAST_ROWS, shuffled
-
-# The sieve has at most this many rows of 64 bits, whatever the size of the index.
-SIEVE_ROWS = 2**21
+from gridtide.llm.sieve import sift
+from gridtide.operators.joins import fits_broadcast, shuffled
 
 
 def seed_hashes(rows: DataFrame, words: Column, masks: Sequence[str], *keys: str) -> DataFrame:
@@ -25,21 +23,16 @@ def seed_hashes(rows: DataFrame, words: Column, masks: Sequence[str], *keys: str
     return places.select(*keys, "position", seeds).where(F.col("seed").isNotNull())
 
 
-def join_on_seed(
-    probes: DataFrame, index: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
+def join_on_seed(probes: DataFrame, index: DataFrame, **cut_down: Column) -> DataFrame:
     """Join a huge table to a smaller one on `seed`, without shuffling most of what can't match.
 
-    An index of few rows is broadcast. For a larger one only a bit per seed is, in a table of bounded
-    size, and the probes that pass this sieve go on to a shuffled join.
+    An index of few rows is broadcast; for a larger one, the probes are sifted first. `cut_down`
+    replaces bulky columns of the probes that are left, before any of them is shuffled.
     """
-    if index.count() <= max_broadcast_rows:
-        return probes.join(F.broadcast(index), "seed")
-    slot = F.shiftrightunsigned("seed", 6) % SIEVE_ROWS
-    bit = F.expr("shiftleft(1L, int(seed & 63))")
-    sieve = index.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
-    may_match = (slot == F.col("slot")) & (F.col("bits").bitwiseAND(bit) != 0)
-    return probes.join(F.broadcast(sieve), may_match, "left_semi").join(shuffled(index), "seed")
+    if fits_broadcast(index.count()):
+        return probes.join(F.broadcast(index), "seed").withColumns(cut_down)
+    likely, _ = sift(probes, F.col("seed"), index.select("seed"))
+    return likely.withColumns(cut_down).join(shuffled(index), "seed")
 
 
 def _seed(mask: str) -> Column:

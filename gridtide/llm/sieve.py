@@ -1,0 +1,23 @@
+"""Setting most rows aside before a join whose other side is too large to broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gridtide.operators import bitmaps
+
+# A sieve has at most this many rows of 64 bits, however many hashes it stands for.
+SIEVE_ROWS = 2**21
+
+
+def sift(rows: DataFrame, own_hash: Column, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose hash may be in the one column of `hashes`, and those whose hash is not."""
+    sieve = bitmaps.pack(hashes, (), _slot(hashes[0]), 1).select("word", "bits")
+    slot = _slot(own_hash)
+    may_match = (bitmaps.word_of(slot) == sieve["word"]) & bitmaps.is_set(sieve["bits"], slot)
+    return tuple(rows.join(F.broadcast(sieve), may_match, how) for how in ("semi", "anti"))
+
+
+def _slot(value: Column) -> Column:
+    return F.pmod(value, F.lit(SIEVE_ROWS * bitmaps.WORD_BITS))

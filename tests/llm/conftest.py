@@ -2,6 +2,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gridtide.llm.tables import SCHEMAS
+from gridtide.operators import joins
 from tests import rows
 from tests.llm.texts import edited, prose
 
@@ -42,3 +43,9 @@ def odd_texts_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def no_texts_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("no-texts"), {})
+
+
+@pytest.fixture(params=[joins.MAX_BROADCAST_ROWS, 0])
+def with_and_without_broadcasts(request, monkeypatch):
+    """Run a test a second time with the plans that a large corpus gets."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", request.param)

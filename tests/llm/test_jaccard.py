@@ -56,6 +56,7 @@ def test_links_and_components_equal_those_of_all_pairs(spark, width, threshold,
     assert sorted_records(linked) == link_plainly(docs, width, threshold)
 
 
+@pytest.mark.usefixtures("with_and_without_broadcasts")
 def test_one_whole_row_of_each_component_stays(spark):
     text, other = prose(200, 0), prose(200, 1)
     kept = [(2, edited(text, 5)), (9, other), (None, prose(9, 2)), (5, ""), (5, ""), (6, None)]

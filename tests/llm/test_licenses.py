@@ -33,6 +33,7 @@ def test_neighbouring_diagonals_are_merged_and_spans_verified(spark):
     ]
 
 
+@pytest.mark.usefixtures("with_and_without_broadcasts")
 def test_every_row_gets_its_places_and_labels(spark):
     (notice,) = (template.text for template in FURTHER_TEMPLATES if template.name == "mit-notice")
     reworded = re.sub(r"\s+", "\n# ", notice.replace("hereby ", ""))
