@@ -2,9 +2,9 @@
 
 Each task writes one `.dac` file, a series of *pages* of whole documents. A page is made of
 little-endian 64-bit words: the format's tag, the number of documents, for each of them its id,
-whether it has one, and its token count, and then all ids as a directly addressable code. The Parquet
-table `pages` says where each page lies and how many tokens come before it. It is written last, so a
-folder that has it is complete.
+whether it has one, and its token count, and then all ids as a directly addressable code. The
+Parquet table `pages` says where each page lies and how many tokens come before it. It is written
+last, so a folder that has it is complete.
 """
 
 from __future__ import annotations
@@ -54,16 +54,17 @@ def write_token_files(
         name, written = task_file_name(".dac"), []
         with whole_file(root, name) as stream:
             for page, count in _pages(batches, encoder.value, end_id, page_tokens):
-                written.append(
-                    {"file": name, "offset": stream.tell(), "length": page.nbytes, "n_tokens": count}
-                )
+                place = {"file": name, "offset": stream.tell(), "length": page.nbytes}
+                written.append(place | {"n_tokens": count})
                 stream.write(page)
         if written:
             yield pa.RecordBatch.from_pylist(written)
 
-    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
+    # Where a row came from splits even a row that is repeated very often over many tasks.
+    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text"), "origin"]
     ordered = (
         docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
+        .withColumn("origin", F.spark_partition_id())
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
     )
