@@ -1,4 +1,4 @@
-"""Turning conversations into one training example per assistant reply, with built-in functions only.
+"""One training example per assistant reply of a conversation, with built-in functions only.
 
 An example holds all turns up to its reply, and only that reply is under the loss mask.
 """
@@ -21,8 +21,8 @@ EXAMPLES_PER_SLICE = 32
 class ChatTemplate:
     """How a turn is written: `opening`, the role, `separator`, the text, `closing`.
 
-    Where a role or text holds one of these markers or a `reserved` string, the `escape` character is
-    put after its first character, so that no tokenizer takes it for a control token. An escape
+    Where a role or text holds one of these markers or a `reserved` string, the `escape` character
+    is put after its first character, so that no tokenizer takes it for a control token. An escape
     character that was there already is doubled.
     """
 
@@ -84,9 +84,9 @@ def expand_replies(
     Turns after the last reply train nothing and are left out. With `keep_unanswered` they get one
     more example, whose mask is empty, so that every turn is in the output.
 
-    A null role or text is empty. Turns are ordered by `turn`, nulls last, then by role and text, and
-    repeated rows stay repeated. Rows with a null `conv_id` form one conversation. Texts are never
-    cut, so a conversation must fit into one value. An empty table gives no rows.
+    A null role or text is empty. Turns are ordered by `turn`, nulls last, then by role and text,
+    and repeated rows stay repeated. Rows with a null `conv_id` form one conversation. Texts are
+    never cut, so a conversation must fit into one value. An empty table gives no rows.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     turn = F.struct(
@@ -151,8 +151,8 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = DEFAULT_TEMPLAT
     """Per conversation, digests of what can be read back from its examples' texts and masks.
 
     `n_turns` and `turns_sha256` (of role, line break, text, line break for each turn) describe the
-    longest example. `loss_chars` and `loss_sha256` describe all masked text, unescaped and in order.
-    `formatted_chars` and `n_examples` measure the output.
+    longest example. `loss_chars` and `loss_sha256` describe all masked text, unescaped and in
+    order. `formatted_chars` and `n_examples` measure the output.
     """
 
     def as_lines(turn: Column) -> Column:

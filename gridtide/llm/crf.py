@@ -34,7 +34,7 @@ class Sentences(Texts):
         super().__init__(array, _LETTERS_AND_DIGITS)
 
     def cues(self) -> np.ndarray:
-        """Per distinct word, the hashes of its lower-cased form and of its stems; 0 if too short."""
+        """Per distinct word, the hashes of its lower-cased form and stems; 0 if too short."""
         words = pc.utf8_lower(self.vocabulary.cast(pa.large_string()))
         lengths = pc.utf8_length(words).to_numpy()
         columns = [chain_hashes(hash_strings(words.cast(pa.large_binary())), np.uint64(0))]
@@ -102,8 +102,9 @@ class Chains:
         per_slot = np.column_stack([np.bincount(self.word_ids, share) for share in passed])
         used, places = np.unique(self.slots, return_inverse=True)
         pairs = np.count_nonzero(inside & np.roll(inside, 1) & self.follows)
-        slopes = [surprise.sum(), pairs - paired.sum()], np.bincount(places.ravel(), per_slot.ravel())
-        return np.concatenate([[BIAS, COUPLING], used]), np.concatenate(slopes)
+        shared_slopes = [surprise.sum(), pairs - paired.sum()]
+        feature_slopes = np.bincount(places.ravel(), per_slot.ravel())
+        return np.append([BIAS, COUPLING], used), np.append(shared_slopes, feature_slopes)
 
 
 def forward_backward(

@@ -47,8 +47,8 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, k: int, seed: int = 0) ->
 
     Ranks run from 1, and exactly the first `k` are selected, or all rows if there are fewer. The
     noise comes from the seed, id and text, so a rerun draws the same. A null or empty text has no
-    features and a log weight of 0; a long one is weighed whole. Repeated rows get consecutive ranks.
-    An empty table gives no rows.
+    features and a log weight of 0; a long one is weighed whole. Repeated rows get consecutive
+    ranks. An empty table gives no rows.
     """
     weighed = settle(
         map_batches(

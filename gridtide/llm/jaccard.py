@@ -81,7 +81,7 @@ def link_documents(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
-    """One row, with all its columns, of each component of `link_documents`: that of the least id."""
+    """Of each component of `link_documents`, one whole row: that of the least id."""
     is_leader = F.struct(*ROW_KEY) == F.col("leader").dropFields("lacks_id")
     surplus = settle(
         _linked_rows(docs, similarity, BLOCK_SETS)
@@ -192,7 +192,7 @@ def _with_shingles(docs: DataFrame, sets: DataFrame, similarity: Similarity) ->
 
 
 def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """`set_id`, `size` and `prefix`, less the shingles that no other set has and that come first."""
+    """`set_id`, `size` and `prefix`, less its leading shingles that no other set has."""
     shingles = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
     frequencies = settle(shingles.groupBy("shingle").count().where(F.col("count") > 1))
     length = F.size("shared") - _share_of(F.col("size"), similarity.ratio) + 1

@@ -57,10 +57,10 @@ def mix_sources(
     `epoch` from 0, the `block`, and `progress`, the share of the source's quota spent before that
     block. Read in order of progress, the sources keep their weights throughout.
 
-    `tokens` counts a row's tokens, by default its words. Documents are never cut: one is drawn if it
-    starts within the quota. A null source is a source of its own. Null and empty texts cost nothing
-    and go with their block, but a source without any tokens is not drawn. Rows with the same id and
-    text are drawn together. An empty table gives no rows.
+    `tokens` counts a row's tokens, by default its words. Documents are never cut: one is drawn if
+    it starts within the quota. A null source is a source of its own. Null and empty texts cost
+    nothing and go with their block, but a source without any tokens is not drawn. Rows with the
+    same id and text are drawn together. An empty table gives no rows.
     """
     if tokens is None:
         tokens = F.regexp_count(whole_text(), F.lit(r"\S+"))
@@ -151,7 +151,7 @@ def _schedule(lots: DataFrame, seed: int) -> DataFrame:
         .withColumn("spent", F.col("epoch") * size + F.sum(tokens).over(shuffled) - tokens)
         .where(_starts_within(F.col("spent")))
     )
-    ending = drawn.where(F.col("spent") + tokens > quota).select("source", "block", "epoch", "spent")
+    ending = drawn.where(F.col("spent") + tokens > quota).drop("source_tokens", "quota", "n_tokens")
     before = F.sum(tokens).over(Window.partitionBy("source").orderBy("lot")) - tokens
     cuts = (
         join_with_nulls(lots, sized(ending), ["source", "block"])

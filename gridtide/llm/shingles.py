@@ -76,7 +76,8 @@ def _sorted_distinct(values: np.ndarray) -> np.ndarray:
 
 def _groups(block: pa.Table) -> tuple[pa.Table, np.ndarray]:
     """One row per group of a block, and per member the index of that row."""
-    _, firsts, members = np.unique(block["group"].to_numpy(), return_index=True, return_inverse=True)
+    groups = block["group"].to_numpy()
+    _, firsts, members = np.unique(groups, return_index=True, return_inverse=True)
     return block.select(["size", "prefix"]).take(firsts), members
 
 

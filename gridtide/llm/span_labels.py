@@ -1,8 +1,8 @@
 """Word labels from document labels, for corpora in which nobody marked the offending words.
 
 A *cue* is a word or a stem. The cues that occur mostly in flagged documents are candidates. Many of
-these only keep company with the real ones, so each flagged document votes for its strongest few, and
-the words with an elected cue become the document's spans.
+these only keep company with the real ones, so each flagged document votes for its strongest few,
+and the words with an elected cue become the document's spans.
 """
 
 from __future__ import annotations
@@ -61,7 +61,9 @@ def infer_spans(examples: DataFrame, max_cues: int = MAX_CUES) -> DataFrame:
 
 
 def _candidates(examples: DataFrame, max_cues: int) -> _Lexicon:
-    counts = map_batches(examples, _count_cues, "cue long, toxic boolean, uses long, documents long")
+    counts = map_batches(
+        examples, _count_cues, "cue long, toxic boolean, uses long, documents long"
+    )
     flagged, uses = F.sum(F.when(F.col("toxic"), F.col("uses"))), F.sum("uses")
     # The Wilson bound two standard errors below the share of uses that are in flagged documents.
     precision = (flagged + 2 - 2 * F.sqrt(flagged * (uses - flagged) / uses + 1)) / (uses + 4)

@@ -18,18 +18,20 @@ _RESPONSE_TYPES = ("response", "revisit", "resource")
 _COMPANION_TYPES = ("request", "metadata")
 
 
-def assemble_captures(records: DataFrame, companions_per_row: int = COMPANIONS_PER_ROW) -> DataFrame:
+def assemble_captures(
+    records: DataFrame, companions_per_row: int = COMPANIONS_PER_ROW
+) -> DataFrame:
     """One nested row per response, revisit or resource record: `response`, `requests`, `metadata`.
 
     `records` is what `read_records` gives, or any of its columns with `record_id`, `record_type`
-    and `concurrent_to`. Each record becomes a struct of those columns, so drop the payloads that you
-    don't need. A request or metadata record belongs to every response that it is tied to, directly
-    or through one other such record. Records of other types are no part of a capture.
+    and `concurrent_to`. Each record becomes a struct of those columns, so drop the payloads that
+    you don't need. A request or metadata record belongs to every response that it is tied to,
+    directly or through one other such record. Records of other types are no part of a capture.
 
     Lists are sorted and may be empty. A request or metadata record that belongs to no response, or
-    has no id, gets a row of its own with a null response. A repeated response gives a row each time,
-    and other records are listed once per id. A capture with more than `companions_per_row` is dealt
-    over several rows, which `part` numbers from 0. An empty table gives no rows.
+    has no id, gets a row of its own with a null response. A repeated response gives a row each
+    time, and other records are listed once per id. A capture with more than `companions_per_row` is
+    dealt over several rows, which `part` numbers from 0. An empty table gives no rows.
     """
     kind = F.col("record_type")
     records = settle(records.where(kind.isin(*_RESPONSE_TYPES, *_COMPANION_TYPES)))
@@ -42,7 +44,7 @@ def assemble_captures(records: DataFrame, companions_per_row: int = COMPANIONS_P
     lists = placed.groupBy("capture", "part", alone).agg(
         F.sort_array(F.collect_set("record")).alias("companions")
     )
-    captures = responses.select(F.col("record_id").alias("capture"), F.struct("*").alias("response"))
+    captures = responses.select("record_id", F.struct("*")).toDF("capture", "response")
     none = F.array().cast(lists.schema["companions"].dataType)
 
     def of_type(name: str) -> Column:
@@ -104,4 +106,4 @@ def _in_parts(members: DataFrame, companions_per_row: int) -> DataFrame:
         .where(F.col("n_parts") > 1)
     )
     part = F.pmod(F.xxhash64("record_id"), F.coalesce("n_parts", F.lit(1)))
-    return members.join(crowded, "capture", "left").select("record_id", "capture", part.alias("part"))
+    return members.join(crowded, "capture", "left").withColumn("part", part).drop("n_parts")

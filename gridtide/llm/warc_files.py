@@ -136,7 +136,10 @@ def _transaction() -> list[Column]:
     request = _head(request_line, {"Host": F.regexp_extract(url, parts, 1)})
     reply = _head(
         F.lit("HTTP/1.1 200 OK"),
-        {"Content-Type": _one_line(F.col("content_type")), "Content-Length": F.octet_length(payload)},
+        {
+            "Content-Type": _one_line(F.col("content_type")),
+            "Content-Length": F.octet_length(payload),
+        },
     )
     notes = F.transform(
         F.map_entries("metadata"),

@@ -30,12 +30,13 @@ def odd_texts_dir(spark, tmp_path_factory) -> str:
         (None, f"cc by CC-BY {prose(60, 5)} é😀 cc", "en", "books", 1),
     ]
     documents += [(100 + n, prose(700, 100 + n), "en", "web", 1) for n in range(60)]
+    turns = [(1, 0, "user", "hi"), (1, None, None, None), (2, 0, "assistant", None)]
     tables = {
         "documents": documents,
         "labels": [(1, 1, 0), (1, 0, 1), (3, None, 1), (4, 0, None), (5, 1, 1), (None, 1, 1)],
         "benchmark": [(1, item), (1, item), (2, None), (None, "")],
-        "pages": [(1, "http://a.example/", page), (2, None, page), (3, "a b\r\n", None), (4, "", "")],
-        "conversations": [(1, 0, "user", "hi"), (1, None, None, None), (2, 0, "assistant", None)] * 2,
+        "pages": [(1, "http://a.test/", page), (2, None, page), (3, "a b\r\n", None), (4, "", "")],
+        "conversations": turns * 2,
     }
     return write_tables(tmp_path_factory.mktemp("odd-texts"), tables)
 

@@ -1,4 +1,4 @@
-"""Chat examples: their context, their masks, and the way back to the turns. All turns are made up."""
+"""Chat examples of made-up turns: their context, their masks, and the way back to the turns."""
 
 from hashlib import sha256
 from random import Random
@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtide.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, audit_examples, expand_replies
+from gridtide.llm.tables import SCHEMAS
 from tests import rows
 from tests.comparing import records, sorted_records
 from tests.llm.texts import prose, with_clashes
@@ -15,7 +16,7 @@ SHORT = ChatTemplate("<t>", "<:>", "</t>")
 
 
 def conversations(spark, turns):
-    return with_clashes(rows.table(spark, "conv_id long, turn long, role string, text string", turns))
+    return with_clashes(rows.table(spark, SCHEMAS["conversations"], turns))
 
 
 def test_each_reply_is_an_example_in_which_only_it_is_trained(spark):

@@ -22,7 +22,7 @@ def test_neighbouring_diagonals_are_merged_and_spans_verified(spark):
         notice[20:] + notice[:20],
         notice[:20] + words(9, 1) + notice[20:],
     ]
-    docs = documents(spark, [" ".join([prose(5, 2), *variant, prose(20, 3)]) for variant in variants])
+    docs = documents(spark, [" ".join([prose(5, 2), *found, prose(20, 3)]) for found in variants])
     spans = license_spans(docs, [Template("made-up", "own", " ".join(notice), tolerance=0.2)])
     assert sorted_records(spans, "doc_id", "first_word", "n_words", "score") == [
         (0, 5, 40, 1.0),

@@ -28,7 +28,8 @@ def test_marginals_equal_a_sum_over_all_taggings(coupling):
     follows = ~np.isin(np.arange(12), [0, 7, 8])
     inside, pairs, totals = taggings(scores, coupling, follows)
     chances = np.exp(totals) / np.exp(totals).sum()
-    assert np.allclose(forward_backward(scores, coupling, follows), [chances @ inside, chances @ pairs])
+    expected = [chances @ inside, chances @ pairs]
+    assert np.allclose(forward_backward(scores, coupling, follows), expected)
 
 
 def test_the_gradient_is_the_slope_of_the_log_likelihood():
@@ -63,7 +64,8 @@ def test_spans_are_learnt_from_marked_words_or_from_document_labels(spark, insul
 
     (toxic, span), long = insulted(999, insult), prose(50_000, 0)
     texts = [toxic, toxic, insulted(998, "rotten pear")[0], None, "", f"{long} {insult}"]
-    scored = records(score_toxicity(documents(spark, texts), model).orderBy("doc_id"), "score", "spans")
+    docs = documents(spark, texts)
+    scored = records(score_toxicity(docs, model).orderBy("doc_id"), "score", "spans")
     assert [score >= 0.5 for score, _ in scored[:5]] == [True, True, False, False, False]
     found = [[(span["start"], span["end"]) for span in spans] for _, spans in scored]
     own = [(span["start"], span["end"])]

@@ -82,7 +82,8 @@ def test_archives_of_other_writers_are_read_and_broken_ones_named(spark, tmp_pat
         block=b"HTTP/1.0 200 OK\n\nbody",
     )
     others = record("WARC-Type: warcinfo") + record("WARC-Type: request", "WARC-Record-ID: <q>")
-    (tmp_path / "a.warc").write_bytes(response + record("WARC-Type: metadata", "WARC-Record-ID: <m>"))
+    note = record("WARC-Type: metadata", "WARC-Record-ID: <m>")
+    (tmp_path / "a.warc").write_bytes(response + note)
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(others))
     captures = assemble_captures(read_records(spark, str(tmp_path)))
     assert ids_of(captures) == [("r", ["q"], ["m"])]

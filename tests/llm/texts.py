@@ -36,7 +36,8 @@ def edited(text: str, *places: int) -> str:
 
 
 def with_clashes(table: DataFrame) -> DataFrame:
-    return table.withColumns({name: F.lit("extra") for name in CLASHING if name not in table.columns})
+    absent = (name for name in CLASHING if name not in table.columns)
+    return table.withColumns(dict.fromkeys(absent, F.lit("extra")))
 
 
 def documents(spark: SparkSession, texts) -> DataFrame:
