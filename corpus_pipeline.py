@@ -1,11 +1,15 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and tokenize.
 
 Each stage takes `(spark, docs, sf_dir)`, where `docs` is all that the stage before it kept and
-`sf_dir` the data folder, and all but the last return rows of `documents`.
+`sf_dir` the data folder, and all but the last return rows of `documents`. To run them all:
+
+    spark-submit corpus_pipeline.py DATA_DIR NEW_TOKEN_FOLDER
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.llm.decontamination import drop_contaminated
@@ -14,9 +18,11 @@ from gridtide.llm.mixing import MixTarget, mix_sources
 from gridtide.llm.quality_rules import keep_passing
 from gridtide.llm.queries import written_tokens
 from gridtide.llm.tables import read_table
+from gridtide.session import build_session
 from gridtide.store.scratch import scratch_folder, short_lived_scratch
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+OUTPUT_SETTING = "gridtide.corpus.output"
 
 # As even a mix as four fifths of the tokens allow, without bringing back any repetition.
 MIX = MixTarget(budget=0.8, entropy=1.0, max_epochs=1.0)
@@ -45,9 +51,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write token files, and give each row's place and checksum; a null text is just the end id.
 
-    The files go to the new folder that the setting `gridtide.corpus.output` names, else to scratch.
+    The files go to the new folder that the session's `OUTPUT_SETTING` names, else to scratch.
     """
-    return written_tokens(docs, spark.conf.get("gridtide.corpus.output", None))
+    return written_tokens(docs, spark.conf.get(OUTPUT_SETTING, None))
 
 
 STAGES = [
@@ -68,3 +74,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             apply_stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(docs.schema).parquet(f"{folder}/{name}")
     return write_tokens(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline and say how much it wrote."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with the tables documents and benchmark")
+    parser.add_argument("output", help="new folder for the token files")
+    args = parser.parse_args()
+    written = run(build_session(settings={OUTPUT_SETTING: args.output}), args.data)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
