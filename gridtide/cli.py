@@ -217,7 +217,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("query", choices=all_plans(), metavar="query", help="a name from `list`")
     run.add_argument("--keep", metavar="FOLDER", help="keep the query's model or state here")
     refresh = add("refresh", _refresh, _store_options, _source_options, _market_options)
-    refresh.add_argument("--holidays", help="CSV file or folder (else the data folder's or DE-LU's)")
+    refresh.add_argument("--holidays", help="CSV file or folder (else --data's, else DE-LU's)")
     series = add("load-series", _load_series, _store_options, _source_options, _market_options)
     series.add_argument("series", nargs="+", help="series names from the catalog")
     add("load-requests", _load_requests, _store_options, _data_option)

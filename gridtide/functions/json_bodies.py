@@ -52,5 +52,5 @@ def array_field(body: Column, key: str, number_type: str, nested: bool = False)
 
 
 def is_epoch_ms(number: Column) -> Column:
-    """Whether a timestamp can hold a number of epoch milliseconds, some 290,000 years either way."""
+    """Whether a timestamp can hold these epoch milliseconds: some 290,000 years either way."""
     return number.between(-_MAX_EPOCH_MS, _MAX_EPOCH_MS)

@@ -54,7 +54,8 @@ def load_holidays(
         parsed.join(faulty, "file_id", "left_anti"), ["file_id", "record_index"]
     )
     logger.info("Loaded %d holiday records", record_count)
-    return HolidayLoad(record_count, rejected, first_per_key(merged, HOLIDAY_KEY, ["id"]).drop("id"))
+    outcomes = first_per_key(merged, HOLIDAY_KEY, ["id"]).drop("id")
+    return HolidayLoad(record_count, rejected, outcomes)
 
 
 def load_holiday_rules(store: Store, rules: DataFrame) -> int:

@@ -69,7 +69,7 @@ class Footprint:
         )
 
     def narrow(self, table: DataFrame, time_ms: str) -> DataFrame:
-        """At least the rows of `select`, found without a shuffle, for a join that follows anyway."""
+        """At least the rows of `select`, without a shuffle, for a join that follows anyway."""
         fits = fits_broadcast(self.day_rows)
         return self.select(table, time_ms) if fits else self._in_ranges(table, time_ms)
 

@@ -66,7 +66,7 @@ def chunks_in_period(indexes: DataFrame, period: Period) -> DataFrame:
 
 
 def index_faults(indexes: DataFrame) -> DataFrame:
-    """The endpoints with no readable index, or one that lists an impossible time, and that `reason`.
+    """The endpoints whose index is unreadable or lists an impossible time, with the `reason`.
 
     Without this list, a source that is down would look like one with nothing new.
     """

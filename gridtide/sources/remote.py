@@ -91,9 +91,10 @@ class RemoteSource:
     def report(self, indexes: DataFrame, documents: DataFrame) -> DataFrame:
         """One row per downloaded index or chunk, as 'fetch_failed', 'unreadable' or 'ok'."""
         body, succeeded = F.col("body"), F.col("http_status").eqNullSafe(HTTP_OK)
+        has_series = is_json_object(body) & has_key(body, "series")
         kinds = (
             ("index", indexes, addresses.index_url, F.isnotnull(listed_starts(body))),
-            ("chunk", documents, addresses.chunk_url, is_json_object(body) & has_key(body, "series")),
+            ("chunk", documents, addresses.chunk_url, has_series),
         )
         fetches = union_all(
             rows.withColumns(

@@ -92,7 +92,10 @@ class StoredTable:
     @property
     def state(self) -> TableState:
         """The state left by the last finished write."""
-        return TableState(**self._folder.manifest())
+        manifest = self._folder.manifest()
+        if manifest.pop("retired_files", None):
+            raise ValueError(f"Compact {self.root} with gridtide 0.1, which deleted rows from it")
+        return TableState(**manifest)
 
     def read(self, within: Footprint | None = None) -> DataFrame:
         """The current rows, all or only those inside a batch's footprint."""
@@ -182,7 +185,9 @@ class StoredTable:
             layers.append(seed.withColumns(dict.fromkeys(_FOLDERS, F.lit(None).cast("int"))))
         if state.parts or not layers:
             parts = self._read_parts(state.parts or [state.version])
-            layers.append(parts.where(~_folder_name().isin(state.retired)) if state.retired else parts)
+            if state.retired:
+                parts = parts.where(~_folder_name().isin(state.retired))
+            layers.append(parts)
         return union_all(layers)
 
     def _scan_years(self, batch: Footprint) -> DataFrame:

@@ -110,7 +110,7 @@ class DailyRecompute(StreamJob):
         self._add(batch)
 
     def sync(self, table: StoredTable) -> None:
-        """Take in what a store's table has gained since the last call; start over if it lost rows."""
+        """Take in what a store's table gained since the last call; start over if it lost rows."""
         seen, current = self.results.log.state.bookmark, table.state.version
         if seen == current:
             return

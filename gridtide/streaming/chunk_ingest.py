@@ -26,8 +26,8 @@ class ChunkIngest(StreamJob):
     """Archives the documents of the active series, inserts their pairs and logs invalid ones.
 
     These are the batch load's own steps, which insert nothing twice. Files may be picked up out of
-    order, so an earlier fetch takes over the payload and the rows that this stream wrote from a later
-    one. What a batch load stored always stays.
+    order, so an earlier fetch takes over the payload and the rows that this stream wrote from a
+    later one. What a batch load stored always stays.
     """
 
     source_table = "chunk_documents"

@@ -46,7 +46,8 @@ def test_from_holidays_and_landed_files_to_sql(spark, tmp_path, landed, has_cale
     calendar, store, answer = (str(tmp_path / name) for name in ("calendar", "store", "answer"))
     statement = "SELECT duration_hours, contains_holiday FROM negative_price_events"
     main(["calendar", calendar])
-    main(["refresh", "--store", store, "--landed", landed, *["--holidays", calendar] * has_calendar])
+    holidays = ["--holidays", calendar] if has_calendar else []
+    main(["refresh", "--store", store, "--landed", landed, *holidays])
     main(["sql", statement, "--store", store, "--region", "DE-LU", "--save", answer])
     assert records(spark.read.parquet(f"{answer}/version=1")) == [(2, True)]
 

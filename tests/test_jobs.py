@@ -123,7 +123,8 @@ def test_a_key_spread_over_tasks_has_the_same_history(spark):
     arrivals = [rows.arrival(n % 50 // 48, value) for n, value in enumerate(values)]
     feed = rows.table(spark, "measurement_feed", arrivals + arrivals[:9])
     stored = rows.table(spark, "measurements", rows.hourly([None, 1]))
-    assert_same_rows(version_history(feed, stored, max_window_rows=20), version_history(feed, stored))
+    spread = version_history(feed, stored, max_window_rows=20)
+    assert_same_rows(spread, version_history(feed, stored))
 
 
 def test_a_stopped_refresh_completes_and_a_rerun_changes_nothing(

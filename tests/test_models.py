@@ -113,7 +113,7 @@ def test_planted_kinds_of_days_are_found_even_if_one_dominates(spark):
 def test_three_days_of_a_kind_of_their_own_are_found_among_forty_thousand(spark):
     random = np.random.default_rng(4)
     kinds = np.append(np.arange(40_000) % 3, [3, 3, 3])
-    points = (random.normal(0, 1, (4, 24))[kinds] + random.normal(0, 0.004, (len(kinds), 24))).round(9)
+    points = random.normal(random.normal(0, 1, (4, 24))[kinds], 0.004).round(9)
     schema = "region string, local_date date, shape array<double>"
     days = [(f"zone {n}", rows.START.date(), shape) for n, shape in enumerate(points)]
     clustered = day_shapes.cluster_days(rows.table(spark, schema, days)).days

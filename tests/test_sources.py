@@ -69,14 +69,15 @@ def test_a_repeated_key_beside_a_huge_number_loses_no_pair(spark, odd_entries):
 def test_distant_times_are_kept_and_impossible_ones_reported(spark):
     body = f'{{"series":[[{10**15},1],[{-(10**15)},2],[1e17,3]]}}'
     assert records(extract(spark, body), TIME_MS) == [(10**15,), (-(10**15),)]
-    parsed = documents.parsed_documents(rows.table(spark, "chunk_documents", [document(0, body)] * 2))
+    fetched = rows.table(spark, "chunk_documents", [document(0, body)] * 2)
+    parsed = documents.parsed_documents(fetched)
     listed = rows.table(spark, "chunk_indexes", [rows.index(f'{{"timestamps":[0,{10**17}]}}')])
     for faults in (documents.document_faults(parsed), indexes.index_faults(listed)):
         assert records(faults, "reason") == [("time_out_of_range",)]
 
 
 def test_a_strict_index_check_names_an_endpoint_without_a_readable_index(spark):
-    listed = rows.table(spark, "chunk_indexes", [rows.index([0]), rows.index("<html>", region="XA")])
+    listed = rows.table(spark, "chunk_indexes", [rows.index([0]), rows.index("<p>", region="XA")])
     known = rows.table(spark, "chunk_documents", [document(0, ""), document(168, "")])
     health = sorted_records(indexes.index_health(listed, known), "status", "unlisted_chunks")
     assert health == [("incomplete", 1), ("unreadable", 0)]
@@ -161,14 +162,16 @@ def test_a_mirror_is_taken_stock_of_and_serves_what_requests_need(spark, tmp_pat
     folder, body = str(tmp_path), payload((0, 1), (1, 2))
     stored = [document(0, body), document(168, "cut o"), document(504, "{}")]
     landing.land_documents(rows.table(spark, "chunk_documents", stored), folder)
-    landing.land_indexes(rows.table(spark, "chunk_indexes", [rows.index([0, 168, 336, 504])]), folder)
+    listed = rows.table(spark, "chunk_indexes", [rows.index([0, 168, 336, 504])])
+    landing.land_indexes(listed, folder)
     stock = landing.inventory(spark, folder).orderBy(CHUNK_MS)
     assert records(stock, "is_valid", "pair_count") == [(True, 2), (False, None), (False, None)]
 
     queue = [rows.request(f"{at(0)}Z", f"{at(400)}Z", region=region) for region in ("DE-LU", "XA")]
     source = remote.RemoteSource(f"{folder}/{{source_system}}", remote.mirror_transport)
     fetched = source.fetch_requested(normalize_requests(rows.table(spark, "load_requests", queue)))
-    assert sorted_records(source.report(*fetched), CHUNK_MS, "region", "http_status", "outcome") == [
+    report = source.report(*fetched)
+    assert sorted_records(report, CHUNK_MS, "region", "http_status", "outcome") == [
         (None, "DE-LU", 200, "ok"),
         (None, "XA", 404, "fetch_failed"),
         (ms(0), "DE-LU", 200, "ok"),

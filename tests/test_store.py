@@ -47,7 +47,7 @@ def test_a_write_that_another_writer_overtook_is_refused(spark, tmp_path, monkey
     assert records(slow.read()) == [(0,)]
 
 
-def test_a_delete_rewrites_only_the_folders_that_it_hits_and_never_changes_the_seed(spark, tmp_path):
+def test_a_delete_rewrites_only_the_folders_that_it_hits_and_leaves_the_seed(spark, tmp_path):
     seed = tmp_path / "old data 100%ü"
     spark.range(0, 9, 1, 3).write.parquet(str(seed))
     before = {path: path.read_bytes() for path in seed.iterdir()}
