@@ -2,26 +2,19 @@
 
 Spaced seeds hash a few words at fixed distances and ignore those between, so a seed can step over a
 replaced word. Benchmark and documents are joined on these hashes, and the words around each hit are
-then compared. Only built-in functions are used, and only documents with a hit are read again.
+compared on the spot, so texts are read once and never shuffled. Only built-in functions are used.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.llm.rows import (
-    ROW_KEY,
-    join_with_nulls,
-    keyed_texts,
-    rows_among,
-    rows_except,
-    settle,
-    whole_text,
-)
+from gridtide.llm.rows import ROW_KEY, join_with_nulls, keyed_texts, rows_except, settle, whole_text
 from gridtide.llm.seeds import join_on_seed, seed_hashes
 from gridtide.operators.joins import sized
 
@@ -49,12 +42,17 @@ class OverlapRule:
     def __post_init__(self) -> None:
         if any(mask.strip("01") or mask[0] + mask[-1] != "11" for mask in self.masks):
             raise ValueError("A mask is made of 0 and 1, and begins and ends with 1")
-        if min(map(len, self.masks)) > self.min_item_words:
-            raise ValueError("No mask fits into the shortest items")
+        if min(map(len, self.masks)) > self.min_item_words or len(self.surroundings) > 63:
+            raise ValueError("The shortest mask is too long for the items or short for the window")
         for replaced in combinations(range(self.window), self.substitutions):
             if not any(self._fits(mask, replaced) for mask in self.masks):
                 raise ValueError(f"The masks miss a window whose words {replaced} are replaced")
 
+    @property
+    def surroundings(self) -> range:
+        """The places, counted from a hit's start, that a window around the hit can reach."""
+        return range(min(map(len, self.masks)) - self.window, self.window)
+
     def words(self) -> Column:
         """The words of the `text` column."""
         return F.regexp_extract_all(F.lower("text"), F.lit(self.word_pattern), 0)
@@ -74,8 +72,8 @@ def find_overlaps(
     """One row per document, benchmark item and alignment at which they overlap.
 
     `benchmark` has `item_id` and `text`. The result has `doc_id`, `text_hash`, `item_id`, the
-    overlap's first word from 0 in each (`doc_start`, `item_start`), its `n_words`, and how many of
-    these differ (`n_substituted`).
+    overlap's first word from 0 in each (`doc_start`, `item_start`), its `n_words`, and the most
+    words that agree in any one of its windows (`best_window`).
 
     Null and empty texts overlap with nothing, and long ones are searched whole. Repeated rows of
     either table count once, and a null id is an id like any other. An empty table gives no rows.
@@ -87,19 +85,27 @@ def find_overlaps(
         .where(F.size("words") >= rule.min_item_words)
     )
     index = seed_hashes(items, F.col("words"), rule.masks, "item")
+    texts = keyed_texts(docs).withColumn("doc_words", rule.words())
+    position = F.col("position")
     hits = join_on_seed(
-        seed_hashes(keyed_texts(docs), rule.words(), rule.masks, *ROW_KEY),
+        seed_hashes(texts, F.col("doc_words"), rule.masks, *ROW_KEY, "doc_words"),
         index.withColumnRenamed("position", "item_position"),
+        doc_words=F.array(*(F.get("doc_words", position + step) for step in rule.surroundings)),
     )
-    # Every window that holds a hit lies in this stretch of the item.
-    diagonal = (F.col("position") - F.col("item_position")).alias("diagonal")
-    stretches = settle(
-        hits.groupBy(*ROW_KEY, "item", diagonal)
-        .agg(F.min("item_position").alias("first"), F.max("item_position").alias("last"))
-        .withColumn("start", F.greatest(F.col("first") - rule.window, -F.col("diagonal"), F.lit(0)))
-        .withColumn("length", F.col("last") + rule.window - F.col("start"))
+    (item_words,) = items.agg(F.zeroifnull(F.sum(F.size("words")))).first()
+    first, last = F.min("first"), F.max("last")
+    return (
+        _verify(hits.join(sized(items, item_words), "item"), rule)
+        .withColumn("diagonal", position - F.col("item_position"))
+        .groupBy(*ROW_KEY, "item_id", "item", "diagonal")
+        .agg(
+            (F.col("diagonal") + first).alias("doc_start"),
+            first.alias("item_start"),
+            (last - first + 1).alias("n_words"),
+            F.max("best_window").alias("best_window"),
+        )
+        .drop("item", "diagonal")
     )
-    return _verify(_document_sides(docs, stretches, rule).join(items, "item"), rule).distinct()
 
 
 def flag_contaminated(
@@ -119,7 +125,8 @@ def flag_contaminated(
     )
     return (
         join_with_nulls(keyed_texts(docs), sized(found), ROW_KEY, "left")
-        .select("doc_id", F.isnotnull("n_items").alias("contaminated"), "n_items", "longest_overlap")
+        .withColumn("contaminated", F.isnotnull("n_items"))
+        .select("doc_id", "contaminated", "n_items", "longest_overlap")
         .fillna(0, ["n_items", "longest_overlap"])
     )
 
@@ -132,42 +139,34 @@ def drop_contaminated(
     return rows_except(docs, found)
 
 
-def _document_sides(docs: DataFrame, stretches: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Add to each stretch the `doc_words` that lie beside it."""
-    suspects = (
-        keyed_texts(rows_among(docs, stretches))
-        .distinct()
-        .select(*ROW_KEY, rule.words().alias("doc_words"))
+def _verify(hits: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Keep the hits in a window with enough agreeing words; add the `first` and `last` of these."""
+    place, around = F.col("item_position"), rule.surroundings
+    agreement = sum(
+        F.when(F.get("doc_words", bit) == F.get("words", place + step), 1 << bit).otherwise(0)
+        for bit, step in enumerate(around)
     )
-    beside = F.slice("doc_words", F.col("start") + F.col("diagonal") + 1, F.col("length"))
-    return join_with_nulls(stretches, suspects, ROW_KEY).withColumn("doc_words", beside)
-
-
-def _verify(stretches: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Keep the stretches in which enough agreeing words stand within one window."""
-    item_words = F.slice("words", F.col("start") + 1, F.col("length"))
-    same = F.zip_with(item_words, "doc_words", lambda ours, theirs: ours == theirs)
-    agreeing = F.array_compact(F.transform(same, lambda is_same, at: F.when(is_same, at)))
+    windows = [
+        F.col("agreement").bitwiseAND((1 << rule.window) - 1 << shift)
+        for shift in range(len(around) - rule.window + 1)
+    ]
     needed = F.least(F.lit(rule.window - rule.substitutions), F.size("words"))
+    passing = (F.when(F.bit_count(bits) >= needed, bits).otherwise(0) for bits in windows)
+    overlap = F.col("overlap")
 
-    def window_from(first: Column, rank: Column) -> Column:
-        last = F.get("agreeing", rank + F.col("needed") - 1)
-        return F.when(last - first < rule.window, F.struct(first.alias("from"), last.alias("to")))
+    def place_of_highest(bits: Column) -> Column:
+        return place + around.start + F.length(F.bin(bits)) - 1
 
-    first, last = F.array_min("windows.from"), F.array_max("windows.to")
-    n_agreeing = F.size(F.filter("agreeing", lambda at: at.between(first, last)))
     return (
-        stretches.withColumns({"agreeing": agreeing, "needed": needed})
-        # Exploding a one-element array computes `agreeing` once, not once for each of its entries.
-        .withColumn("agreeing", F.explode(F.array("agreeing")))
-        .withColumn("windows", F.array_compact(F.transform("agreeing", window_from)))
-        .where(F.size("windows") > 0)
-        .select(
-            *ROW_KEY,
-            "item_id",
-            (F.col("start") + F.col("diagonal") + first).alias("doc_start"),
-            (F.col("start") + first).alias("item_start"),
-            (last - first + 1).alias("n_words"),
-            (last - first + 1 - n_agreeing).alias("n_substituted"),
+        # As a generator, the comparison is made once instead of being inlined into every window.
+        hits.withColumn("agreement", F.explode(F.array(agreement.cast("long"))))
+        .withColumn("overlap", reduce(lambda some, more: some.bitwiseOR(more), passing))
+        .where(overlap != 0)
+        .withColumns(
+            {
+                "first": place_of_highest(overlap.bitwiseAND(-overlap)),
+                "last": place_of_highest(overlap),
+                "best_window": F.greatest(F.lit(0), *map(F.bit_count, windows)),
+            }
         )
     )

@@ -3,16 +3,14 @@
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from gridtide.llm import queries
 from gridtide.llm.decontamination import OverlapRule, drop_contaminated, find_overlaps
-from gridtide.llm.seeds import join_on_seed
 from tests import rows
 from tests.comparing import assert_same_rows, records, sorted_records
 from tests.llm.texts import documents, edited, prose, run_duckdb, with_clashes
 
-COLUMNS = ("doc_id", "item_id", "doc_start", "item_start", "n_words", "n_substituted")
+COLUMNS = ("doc_id", "item_id", "doc_start", "item_start", "n_words", "best_window")
 
 
 def benchmark(spark, texts):
@@ -27,7 +25,8 @@ def overlaps_plainly(document, item):
         windows = [(a, b) for a, b in zip(same, same[needed - 1 :]) if b - a < 15]
         if windows:
             span = range(windows[0][0], windows[-1][1] + 1)
-            yield span[0] + shift, span[0], len(span), len(set(span) - set(same))
+            best = max(sum(start <= at < start + 15 for at in same) for start in same)
+            yield span[0] + shift, span[0], len(span), best
 
 
 def test_exactly_the_overlaps_of_a_full_comparison_are_found(spark):
@@ -36,7 +35,8 @@ def test_exactly_the_overlaps_of_a_full_comparison_are_found(spark):
     texts = ["la " * 40]
     for seed in range(300):
         item = random.choice(items).split()
-        changed = edited(" ".join(item), *random.sample(range(len(item)), len(item) * (seed % 4) // 9))
+        replaced = random.sample(range(len(item)), len(item) * (seed % 4) // 9)
+        changed = edited(" ".join(item), *replaced)
         part = changed.split()[random.choice([0, 0, 3]) : random.choice([None, None, -2])]
         texts.append(" ".join([prose(seed % 3 * 9, 100 + seed), *part, prose(seed % 2 * 9, -seed)]))
     expected = [
@@ -50,6 +50,7 @@ def test_exactly_the_overlaps_of_a_full_comparison_are_found(spark):
     assert 50 < len({row[0] for row in expected}) < 250
 
 
+@pytest.mark.usefixtures("with_and_without_broadcasts")
 def test_case_and_punctuation_hide_nothing_and_clean_rows_stay_as_they_are(spark):
     item = prose(30, 0)
     disguised = edited(item, *range(4, 30, 5)).upper().replace(" ", ",\n")
@@ -64,13 +65,6 @@ def test_masks_that_could_miss_an_overlap_are_refused():
         OverlapRule(masks=("11101011",))
 
 
-def test_an_index_too_large_to_broadcast_gives_the_same_hits(spark):
-    probes = spark.range(5000).withColumn("seed", F.xxhash64("id"))
-    index = spark.range(0, 9000, 7).select(F.xxhash64("id").alias("seed"))
-    hits = join_on_seed(probes, index, max_broadcast_rows=10)
-    assert sorted_records(hits, "id") == [(n,) for n in range(0, 5000, 7)]
-
-
 def test_the_query_flags_the_documents_that_quote_an_item(spark, data_dir):
     quoting = """
         SELECT doc_id, EXISTS (FROM benchmark b WHERE contains(d.text, b.text)) AS contaminated
