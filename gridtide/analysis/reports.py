@@ -19,9 +19,10 @@ from gridtide.analysis.hours import FORECAST_RESIDUAL_LOAD
 from gridtide.functions.calendar import CALENDAR_TYPES
 from gridtide.functions.numbers import each_of, percentage, ratio
 from gridtide.market import DEFAULT_MARKET, MINIMUM_RUNTIMES, PRICE, Market
-from gridtide.operators.quartiles import quartiles
-from gridtide.operators.ranks import with_position, with_tile
+from gridtide.operators.quartiles import quartiles_of_few_groups
+from gridtide.operators.ranks import with_tile
 from gridtide.schemas import TIME
+from gridtide.store.scratch import stage
 
 MONTHS = range(1, 13)
 HOURS_OF_DAY = range(24)
@@ -79,23 +80,23 @@ def load_by_price_group(forecast_hours: DataFrame, market: Market = DEFAULT_MARK
 
 def load_box_stats(forecast_hours: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
     """Exact box-plot figures of forecast residual load per price group, over all regions."""
-    loads = load_by_price_group(forecast_hours, market).drop("region", TIME)
-    placed = with_position(loads, ["price_group"], [FORECAST_RESIDUAL_LOAD])
-    boxes = quartiles(placed, ["price_group"], FORECAST_RESIDUAL_LOAD).toDF(
-        "price_group", "total_hours", "min_load", "q1", "median_load", "q3", "max_load"
-    )
-    load, q1, q3 = F.col(FORECAST_RESIDUAL_LOAD), F.col("q1"), F.col("q3")
+    loads = stage(load_by_price_group(forecast_hours, market).drop("region", TIME))
+    boxes = quartiles_of_few_groups(loads, "price_group", FORECAST_RESIDUAL_LOAD)
+
+    def quartile(quarter: int) -> Column:
+        own = (F.when(F.col("price_group") == name, box[quarter]) for name, box in boxes.items())
+        return F.coalesce(*own, F.lit(None)).cast("decimal(28,8)")
+
+    load, q1, q3 = F.col(FORECAST_RESIDUAL_LOAD), quartile(1), quartile(3)
     reach = (q3 - q1) * F.lit(WHISKER_REACH)
     is_inside = load.between(q1 - reach, q3 + reach)
-    # There are only two price groups, so two boxes.
-    figures = (
-        placed.join(F.broadcast(boxes), "price_group")
-        .groupBy(*boxes.columns)
-        .agg(
-            F.min(F.when(is_inside, load)).alias("lower_whisker"),
-            F.max(F.when(is_inside, load)).alias("upper_whisker"),
-            F.count_if(~is_inside).alias("outlier_count"),
-        )
+    names = ("min_load", "q1", "median_load", "q3", "max_load")
+    figures = loads.groupBy("price_group").agg(
+        F.count("*").alias("total_hours"),
+        *(quartile(quarter).alias(name) for quarter, name in enumerate(names)),
+        F.min(F.when(is_inside, load)).alias("lower_whisker"),
+        F.max(F.when(is_inside, load)).alias("upper_whisker"),
+        F.count_if(~is_inside).alias("outlier_count"),
     )
     decimals = (name for name, dtype in figures.dtypes if dtype.startswith("decimal"))
     as_doubles = {name: F.col(name).cast("double") for name in decimals}

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +21,42 @@ from gridtide.store.scratch import stage
 QUARTILES = ("minimum", "q1", "median", "q3", "maximum")
 # A group up to this size is sorted as one array of a few megabytes.
 MAX_ARRAY_ROWS = 50_000
+# A scan narrows the values that may hold a rank down to one in this many.
+BUCKETS_PER_SCAN = 8192
 
 _QUARTILE_TYPE = "decimal(28,8)"
 
 
+class _Bucket(NamedTuple):
+    """A group's `size` rows with values from `low` to `high`."""
+
+    group: str
+    low: Decimal
+    high: Decimal
+    size: int
+
+
+def quartiles_of_few_groups(rows: DataFrame, key: str, value: str) -> dict[str, list[Decimal]]:
+    """The five `QUARTILES` for a key with only a handful of values, without sorting any rows.
+
+    Each scan counts the rows per bucket of values, and only the buckets that hold a wanted rank are
+    split again, until each has a single value. So `rows` is best staged.
+    """
+    groups = _count_buckets(rows, key, value, F.lit(0))
+    places = {group: [quarter * (group.size - 1) for quarter in range(5)] for group in groups}
+    ranks = {(group, (at + up) // 4) for group in groups for at in places[group] for up in (0, 3)}
+    searches = {wanted: wanted for wanted in ranks}
+    while unsettled := {bucket for bucket, _ in searches.values() if bucket.low < bucket.high}:
+        parts = _count_buckets(rows, key, value, _part_of(sorted(unsettled), key, value))
+        searches = {wanted: _narrowed(*search, parts) for wanted, search in searches.items()}
+
+    def interpolated(group: _Bucket, place: int) -> Decimal:
+        below, above = (searches[group, (place + up) // 4][0].low for up in (0, 3))
+        return below + (above - below) * (place % 4) / 4
+
+    return {group.group: [interpolated(group, at) for at in places[group]] for group in groups}
+
+
 def quartiles(placed: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key: `group_size` and the five `QUARTILES`, from `ranks.with_position` by the value."""
     weights = {
@@ -63,6 +96,33 @@ def beyond_fences(
     return fenced.where(is_beyond).drop("low_fence", "high_fence")
 
 
+def _count_buckets(rows: DataFrame, key: str, value: str, part: Column) -> list[_Bucket]:
+    counted = rows.where(part.isNotNull()).groupBy(key, part.alias("part"))
+    buckets = counted.agg(F.min(value), F.max(value), F.count("*")).drop("part")
+    return sorted(_Bucket(*bucket) for bucket in buckets.collect())
+
+
+def _part_of(buckets: Sequence[_Bucket], key: str, value: str) -> Column:
+    """Which of the buckets, and which part of it, a row is in; null if it is in none."""
+
+    def part(number: int, bucket: _Bucket) -> Column:
+        share = (F.col(value) - bucket.low).cast("double") / float(bucket.high - bucket.low)
+        is_inside = (F.col(key) == bucket.group) & F.col(value).between(bucket.low, bucket.high)
+        return F.when(is_inside, F.floor((2 * number + share) * BUCKETS_PER_SCAN))
+
+    return F.coalesce(*(part(number, bucket) for number, bucket in enumerate(buckets)))
+
+
+def _narrowed(bucket: _Bucket, rank: int, parts: Sequence[_Bucket]) -> tuple[_Bucket, int]:
+    """The part of a bucket that holds a rank, and the rank within that part."""
+    for part in parts:
+        if part.group == bucket.group and bucket.low <= part.low <= bucket.high:
+            if rank < part.size:
+                return part, rank
+            rank -= part.size
+    return bucket, rank
+
+
 def _fence_in_arrays(rows: DataFrame, keys: Sequence[str], value: str, reach: int) -> DataFrame:
     def quartile(quarter: int) -> Column:
         place = quarter * (F.col("group_size") - 1)

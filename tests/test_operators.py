@@ -15,7 +15,7 @@ from gridtide.operators.changes import compare
 from gridtide.operators.components import connected_components
 from gridtide.operators.dedupe import first_per_key, last_per_key
 from gridtide.operators.footprint import MAX_PUSHED_RANGES, Footprint
-from gridtide.operators.quartiles import beyond_fences, quartiles
+from gridtide.operators.quartiles import beyond_fences, quartiles, quartiles_of_few_groups
 from gridtide.schemas import TIME
 from tests import rows
 from tests.comparing import physical_plan, records, sorted_records
@@ -135,6 +135,15 @@ def test_positions_and_quartiles_across_tasks(many_tasks, grouped_values, values
     )
 
 
+@pytest.mark.parametrize("buckets", [3, 8192])
+def test_quartiles_by_counting_buckets(grouped_values, values_table, monkeypatch, buckets):
+    monkeypatch.setattr("gridtide.operators.quartiles.BUCKETS_PER_SCAN", buckets)
+    assert quartiles_of_few_groups(values_table, "key", "value") == {
+        key: [values[0], *exact_quartiles(values), values[-1]]
+        for key, values in grouped_values.items()
+    }
+
+
 @pytest.mark.parametrize("max_array_rows", [0, 100, 10_000])
 def test_fences_do_not_depend_on_which_groups_count_as_large(
     many_tasks, grouped_values, values_table, max_array_rows
