@@ -61,13 +61,16 @@ class Texts:
         offsets = np.frombuffer(offsets, np.int64, len(array) + 1, 8 * self.array.offset)
         self.data = data[offsets[0] : offsets[-1]].to_pybytes() if data else b""
         self.offsets = offsets - offsets[0]
+        self.measured: dict[str, np.ndarray] = {}
 
     def __len__(self) -> int:
         return len(self.array)
 
     def take(self, chosen: np.ndarray) -> Texts:
-        """The texts at some indexes."""
-        return Texts(self.array.take(chosen), self.kinds)
+        """The texts at some indexes, with what has been `measured` of them."""
+        taken = Texts(self.array.take(chosen), self.kinds)
+        taken.measured = {name: values[chosen] for name, values in self.measured.items()}
+        return taken
 
     def find_bytes(self, wanted: Iterable[int]) -> np.ndarray:
         """The offsets in `data` at which any of the wanted bytes stands."""

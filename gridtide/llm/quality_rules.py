@@ -11,9 +11,11 @@ import string
 import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,26 +30,43 @@ Measure = Callable[[Texts], np.ndarray]
 SAMPLE_DOCUMENTS = 2_000
 SYMBOLS = b"#*$%&|<>"
 
+_WINDOW_WORDS = 3
 _UTF8_CONTINUATIONS = bytes(range(0x80, 0xC0))
 _BETWEEN_LINE_BREAKS = byte_kinds("\n")
 
 
+def _remembered(measure: Measure) -> Measure:
+    """Let all the rules that need a measure of a text share one taking of it."""
+
+    @wraps(measure)
+    def recall(texts: Texts) -> np.ndarray:
+        if measure.__name__ not in texts.measured:
+            texts.measured[measure.__name__] = measure(texts)
+        return texts.measured[measure.__name__]
+
+    return recall
+
+
+@_remembered
 def word_count(texts: Texts) -> np.ndarray:
     """Runs of anything but ASCII white space."""
     return texts.word_counts
 
 
+@_remembered
 def word_chars(texts: Texts) -> np.ndarray:
     """Code points in words."""
     uncounted = texts.count_bytes(string.whitespace.encode() + _UTF8_CONTINUATIONS)
     return np.diff(texts.offsets) - uncounted
 
 
+@_remembered
 def symbol_count(texts: Texts) -> np.ndarray:
     """Characters that are typical of markup, tables and spam."""
     return texts.count_bytes(SYMBOLS)
 
 
+@_remembered
 def duplicate_lines(texts: Texts) -> np.ndarray:
     """Lines with a word that equal an earlier line of their text."""
     lines = Texts(texts.array, _BETWEEN_LINE_BREAKS)
@@ -58,15 +77,21 @@ def duplicate_lines(texts: Texts) -> np.ndarray:
     return np.bincount(repeats, minlength=len(texts))
 
 
-def repeated_words(texts: Texts, width: int = 3) -> np.ndarray:
-    """Words in windows that their text has twice or more, the first such window included."""
-    starts = texts.window_starts(width)
+@_remembered
+def repeated_words(texts: Texts) -> np.ndarray:
+    """Words in three-word windows that their text has twice or more, the first included."""
+    starts, base = texts.window_starts(_WINDOW_WORDS), len(texts.vocabulary)
+    # A window is the number whose digits are its text and words, renumbered if it would overflow.
     windows = texts.owners[starts]
-    for step in range(width):
-        windows = dense_ids(windows * len(texts.vocabulary) + texts.word_ids[starts + step])
-    repeated = starts[np.bincount(windows)[windows] > 1]
+    for step in range(_WINDOW_WORDS):
+        if int(windows.max(initial=0)) * base >= 2**62:
+            windows = dense_ids(windows)
+        windows = windows * base + texts.word_ids[starts + step]
+    ordered = np.sort(windows)
+    is_repeated = pc.is_in(windows, pa.array(ordered[1:][ordered[1:] == ordered[:-1]]))
+    repeated = starts[is_repeated.to_numpy(zero_copy_only=False)]
     covered = np.zeros(len(texts.owners), bool)
-    covered[repeated[:, None] + np.arange(width)] = True
+    covered[repeated[:, None] + np.arange(_WINDOW_WORDS)] = True
     return np.bincount(texts.owners[covered], minlength=len(texts))
 
 
@@ -89,7 +114,7 @@ class Rule:
 
 def _has_odd_word_length(texts: Texts) -> np.ndarray:
     chars = word_chars(texts)
-    return (chars < 3 * texts.word_counts) | (chars > 12 * texts.word_counts)
+    return (chars < 3 * word_count(texts)) | (chars > 12 * word_count(texts))
 
 
 def _is_shouting(texts: Texts) -> np.ndarray:
@@ -107,10 +132,10 @@ def _repeats_lines(texts: Texts) -> np.ndarray:
 
 
 PROSE_RULES = (
-    Rule("too_short", lambda texts: texts.word_counts < 50),
-    Rule("repeated_phrases", lambda texts: 2 * repeated_words(texts) > texts.word_counts),
+    Rule("too_short", lambda texts: word_count(texts) < 50),
+    Rule("repeated_phrases", lambda texts: 2 * repeated_words(texts) > word_count(texts)),
     Rule("repeated_lines", _repeats_lines),
-    Rule("many_symbols", lambda texts: 10 * symbol_count(texts) > texts.word_counts),
+    Rule("many_symbols", lambda texts: 10 * symbol_count(texts) > word_count(texts)),
     Rule("odd_word_length", _has_odd_word_length),
     Rule("shouting", _is_shouting),
     Rule("few_letters", _has_few_letters),

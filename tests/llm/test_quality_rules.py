@@ -41,6 +41,11 @@ def test_measures_equal_a_plain_count(texts):
     assert list(found) == list(map(measure_plainly, texts))
 
 
+def test_repeats_are_exact_among_millions_of_different_words():
+    text = " ".join(map(str, [*range(2_200_000), 7, 8, 9]))
+    assert MEASURES["n_repeat_words"](Texts(pa.array([text]))) == [6]
+
+
 def test_each_rule_rejects_its_kind_of_junk_and_not_prose():
     # Made-up junk, one text per rule.
     junk = {
