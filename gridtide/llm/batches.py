@@ -47,8 +47,19 @@ def map_tasks(
     schema: str,
 ) -> DataFrame:
     """Turn each task's stream of bounded batches into batches of the given schema."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compute(filter(len, batches))
+        release_memory()
+
     limit_batches(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: compute(b for b in batches if b.num_rows), schema)
+    return rows.mapInArrow(run, schema)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker would keep it from task to task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 class Texts:

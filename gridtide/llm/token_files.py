@@ -18,7 +18,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridtide.llm.batches import list_array, map_tasks
+from gridtide.llm.batches import list_array, map_tasks, release_memory
 from gridtide.llm.dac import WORD, Code, encode
 from gridtide.llm.rows import settle, whole_text
 from gridtide.llm.task_files import new_folder, task_file_name, whole_file
@@ -29,11 +29,11 @@ from gridtide.store.folders import qualified
 
 ship_with_tasks(__name__)
 
-PAGE_TOKENS = 2**20
+PAGE_TOKENS = 2**19
 
 _TAG = int.from_bytes(b"GTDAC001", "little")
 _PAGES = "file string, offset long, length long, n_tokens long"
-_PAGES_PER_READER = 32
+_PAGES_PER_READER = 64
 
 
 def write_token_files(
@@ -57,6 +57,7 @@ def write_token_files(
                 place = {"file": name, "offset": stream.tell(), "length": page.nbytes}
                 written.append(place | {"n_tokens": count})
                 stream.write(page)
+                release_memory()
         if written:
             yield pa.RecordBatch.from_pylist(written)
 
