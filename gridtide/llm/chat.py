@@ -43,8 +43,11 @@ class ChatTemplate:
 
     def escaped(self, text: Column) -> Column:
         """The text with every control string broken up."""
-        starts = "|".join(f"{re.escape(c[0])}(?={re.escape(c[1:])})" for c in self.controls)
-        return F.regexp_replace(text, f"{re.escape(self.escape)}|{starts}", f"$0\\{self.escape}")
+        pieces = [(re.escape(c[0]), re.escape(c[1:])) for c in (*self.controls, self.escape)]
+        # Led by a character class, the search passes quickly over ordinary text.
+        firsts = "".join(first for first, _ in pieces)
+        rests = "|".join(f"(?<={first})(?={rest})" for first, rest in pieces)
+        return F.regexp_replace(text, f"[{firsts}](?:{rests})", f"$0\\{self.escape}")
 
     def unescaped(self, text: Column) -> Column:
         """The text as it was before `escaped`."""
@@ -101,12 +104,12 @@ def expand_replies(
         )
 
     def example_end(row: Column, index: Column) -> Column:
-        is_tail = F.lit(keep_unanswered) & (index == F.size("turns") - 1)
+        is_tail = F.lit(keep_unanswered) & (index == F.col("n_rows") - 1)
         return F.when((row["role"] == trained_role) | is_tail, index + 1)
 
     whole = (
         conversations.groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.count("*").alias("n_rows"))
         .select(
             "conv_id",
             F.transform("turns", render).alias("turns"),
@@ -121,10 +124,13 @@ def _in_slices(whole: DataFrame) -> DataFrame:
 
     A conversation's output grows with the square of its turns, so one task must not write it all.
     """
-    skipped = F.sequence(F.lit(0), F.size("ends"), F.lit(EXAMPLES_PER_SLICE))
-    slices = whole.withColumn("skipped", F.explode(skipped))
-    further = spread(slices.where(F.col("skipped") > 0), "conv_id", "skipped")
-    return slices.where(F.col("skipped") == 0).unionByName(further)
+    skipped = F.sequence(F.lit(EXAMPLES_PER_SLICE), F.size("ends"), F.lit(EXAMPLES_PER_SLICE))
+    further = (
+        whole.where(F.size("ends") > EXAMPLES_PER_SLICE)
+        .withColumn("skipped", F.explode(skipped))
+        .transform(spread, "conv_id", "skipped")
+    )
+    return whole.withColumn("skipped", F.lit(0)).unionByName(further)
 
 
 def _examples(slices: DataFrame, template: ChatTemplate) -> DataFrame:
