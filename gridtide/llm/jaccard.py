@@ -6,8 +6,11 @@
 3. The others order their shingles from rare to frequent. Linked sets must share one of their first
    few, their *prefix*. Sets with the same prefix and size become one *group* (Bouros et al.,
    "Spatio-Textual Similarity Joins", 2012).
-4. Groups are packed into *blocks* of bounded size, and blocks that share a prefix shingle form a
-   *tile*. A task filters a tile's group pairs, expands them to members and verifies those.
+4. In a large family of near copies, the sets close to its centre form a *clique*, whose links are
+   proven by their distances to that centre.
+5. Groups are packed into *blocks* of bounded size, and blocks that share a prefix shingle form a
+   *tile*, unless they are of one clique. A task filters a tile's group pairs, expands them to
+   members and verifies those.
 
 A tile returns a row per set rather than per pair, so a large family of near copies is spread over
 many tasks and never listed pair by pair. Shingles are compared by 64-bit hashes.
@@ -25,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.llm.batches import map_batches
+from gridtide.llm.cliques import find_cliques
 from gridtide.llm.rows import ROW_KEY, join_with_nulls, keyed_texts, rows_among, rows_except, settle
 from gridtide.llm.shingles import as_lists, set_digests, shingle_sets, verify_tile
 from gridtide.operators.components import connected_components, least_connected
@@ -39,6 +43,7 @@ BLOCK_SETS = 128
 
 # The share of a set by which the extended prefix is longer than the plain one.
 _EXTENSION = Fraction(1, 10)
+_NO_CLIQUE = -1
 
 
 @dataclass(frozen=True)
@@ -107,8 +112,10 @@ def _linked_rows(docs: DataFrame, similarity: Similarity, block_sets: int) -> Da
         .withColumn("set_id", F.monotonically_increasing_id())
     )
     candidates = _with_shingles(docs, settle(_screened(rows, sets, similarity)), similarity)
-    members = _in_blocks(_prefixes(candidates, similarity), block_sets)
-    found = settle(_verified(members, candidates, similarity))
+    grouped = _in_groups(_prefixes(candidates, similarity), block_sets)
+    cliques = find_cliques(_large_families(grouped, candidates), similarity.ratio)
+    verified = _verified(_in_blocks(grouped, cliques), candidates, similarity)
+    found = settle(verified.unionByName(cliques.withColumnRenamed("clique", "root")))
 
     links = found.where(F.col("set_id") != F.col("root")).select(
         F.col("set_id").alias("node"), F.col("root").alias("other"), F.col("anchor").alias("place")
@@ -192,65 +199,112 @@ def _with_shingles(docs: DataFrame, sets: DataFrame, similarity: Similarity) ->
 
 
 def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """`set_id`, `size` and `prefix`, less its leading shingles that no other set has."""
+    """`set_id`, `size` and `prefix`, less its first shingles that no other set has.
+
+    A partner that is no smaller needs a greater overlap, so it must hold one of the first `n_leads`
+    shingles of the prefix (Xiao et al., "Efficient Similarity Joins", 2008).
+    """
     shingles = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
     frequencies = settle(shingles.groupBy("shingle").count().where(F.col("count") > 1))
-    length = F.size("shared") - _share_of(F.col("size"), similarity.ratio) + 1
+    ratio = similarity.ratio
+
+    def length(overlap: Fraction) -> Column:
+        return (F.size("shared") - _share_of(F.col("size"), overlap) + 1).cast("int")
+
     return settle(
         shingles.join(shuffled(frequencies), "shingle")
         .groupBy("set_id", "size")
         .agg(F.collect_list(F.struct("count", "shingle")).alias("shared"))
-        .where(length > 0)
+        .where(length(ratio) > 0)
         .select(
             "set_id",
             "size",
-            F.slice(F.sort_array("shared")["shingle"], 1, length.cast("int")).alias("prefix"),
+            F.slice(F.sort_array("shared")["shingle"], 1, length(ratio)).alias("prefix"),
+            length(2 * ratio / (1 + ratio)).alias("n_leads"),
         )
     )
 
 
-def _in_blocks(prefixes: DataFrame, block_sets: int) -> DataFrame:
-    """Add each set's `group`, `anchor` and `block`.
+def _in_groups(prefixes: DataFrame, block_sets: int) -> DataFrame:
+    """Add each set's `weight` in blocks, its `group`, its `piece` of that, and its `anchor`.
 
     The anchor is the least group that shares a prefix shingle, which near copies mostly agree on.
-    The groups of an anchor are hashed into as many blocks as they fill, large groups in pieces.
     """
     weight = F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / block_sets))
     groups = settle(
         prefixes.groupBy("size", "prefix").agg(
-            F.min("set_id").alias("group"), F.sum(weight).alias("weight")
+            F.min("set_id").alias("group"), F.ceil(4 * F.sum(weight)).alias("n_pieces")
         )
     )
-    postings = groups.select("group", "weight", F.explode("prefix").alias("shingle"))
+    postings = groups.select("group", F.explode("prefix").alias("shingle"))
     firsts = settle(postings.groupBy("shingle").agg(F.min("group").alias("anchor")))
-    anchored = settle(
-        postings.join(sized(firsts), "shingle")
-        .groupBy("group", "weight")
-        .agg(F.min("anchor").alias("anchor"))
+    anchors = postings.join(sized(firsts), "shingle").groupBy("group")
+    return settle(
+        prefixes.join(shuffled(groups), ["size", "prefix"])
+        .join(sized(settle(anchors.agg(F.min("anchor").alias("anchor")))), "group")
+        .withColumns({"weight": weight, "piece": F.pmod(F.xxhash64("set_id"), "n_pieces")})
+        .drop("n_pieces")
+    )
+
+
+def _large_families(grouped: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets of each anchor that fills more than a block, with that `anchor` and its `n_sets`."""
+    large = settle(
+        grouped.groupBy("anchor")
+        .agg(F.count("*").alias("n_sets"), F.sum("weight").alias("n_blocks"))
+        .where(F.col("n_blocks") > 1)
     )
-    loads = settle(anchored.groupBy("anchor").agg(F.ceil(F.sum("weight")).alias("n_blocks")))
-    piece = F.pmod(F.xxhash64("set_id"), F.ceil(4 * F.col("weight")))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("group", piece), "n_blocks"))
+    n_families, n_sets = large.agg(F.count("*"), F.zeroifnull(F.sum("n_sets"))).first()
+    members = grouped.join(sized(large, n_families), "anchor").select("set_id", "anchor", "n_sets")
+    return sets.join(sized(members, n_sets), "set_id")
+
+
+def _in_blocks(grouped: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Add each set's `clique` and `block`.
+
+    The groups of an anchor are hashed into as many blocks as they fill, large groups in pieces. Its
+    clique gets blocks of its own, and so do its sets without leads: neither kind meets itself.
+    """
+    kind = ["anchor", "clique", "has_leads"]
+    members = (
+        grouped.join(sized(cliques.select("set_id", "clique")), "set_id", "left")
+        .fillna({"clique": _NO_CLIQUE})
+        .withColumn("has_leads", F.col("n_leads") > 0)
+    )
+    loads = settle(members.groupBy(kind).agg(F.ceil(F.sum("weight")).alias("n_blocks")))
+    block = F.xxhash64(*kind, F.pmod(F.xxhash64("group", "piece"), "n_blocks")).alias("block")
     return settle(
-        prefixes.join(shuffled(groups.drop("weight")), ["size", "prefix"])
-        .join(sized(anchored), "group")
-        .join(sized(loads), "anchor")
-        .select("set_id", "size", "prefix", "group", "anchor", block.alias("block"))
+        members.join(sized(loads), kind).select(
+            "set_id", "size", "prefix", "n_leads", "group", "anchor", "clique", block
+        )
     )
 
 
 def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each `block`, every `partner` block that may hold a linked set, itself included."""
+    """For each `block`, every `partner` block, or itself, that may hold a link not yet known."""
     postings = settle(
-        members.select("block", "size", F.explode("prefix").alias("shingle"))
-        .groupBy("shingle", "block")
-        .agg(_share_of(F.min("size"), similarity.ratio).alias("needs"), F.max("size").alias("has"))
+        members.select("*", F.posexplode("prefix").alias("place", "shingle"))
+        .groupBy("shingle", "clique", "block")
+        .agg(
+            _share_of(F.min("size"), similarity.ratio).alias("needs"),
+            F.max("size").alias("has"),
+            F.bool_or(F.col("place") < F.col("n_leads")).alias("is_lead"),
+        )
+    )
+    partners = postings.drop("is_lead").toDF(
+        "shingle", "partner_clique", "partner", "partner_needs", "partner_has"
     )
-    partners = postings.toDF("shingle", "partner", "partner_needs", "partner_has")
+    # Meeting the cliques first keeps the block pairs within one from ever being listed.
+    cliques = partners.select("shingle", "partner_clique").distinct()
+    ends = F.array("block", "partner")
     return (
-        postings.join(shuffled(partners), "shingle")
+        postings.where("is_lead")
+        .join(shuffled(cliques), "shingle")
+        .where((F.col("clique") != F.col("partner_clique")) | (F.col("clique") == _NO_CLIQUE))
+        .join(shuffled(partners), ["shingle", "partner_clique"])
         .where((F.col("needs") <= F.col("partner_has")) & (F.col("partner_needs") <= F.col("has")))
-        .select("block", "partner")
+        .select(F.explode(F.array(ends, F.reverse(ends))).alias("ends"))
+        .select(F.get("ends", 0).alias("block"), F.get("ends", 1).alias("partner"))
         .distinct()
     )
 
