@@ -9,8 +9,10 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from gridtide.llm import queries
+from gridtide.llm import jaccard, queries
+from gridtide.llm.cliques import find_cliques
 from gridtide.llm.jaccard import Similarity, drop_near_duplicates, link_documents
+from tests import rows
 from tests.comparing import assert_same_rows, records, sorted_records
 from tests.llm.texts import documents, edited, prose, words
 
@@ -44,6 +46,8 @@ def awkward_corpus():
     texts += [" ".join(words(200, 3)[start : start + 60]) for start in range(0, 140, 3)]
     texts += [" ".join(words(n, 4)) for n in (19, 20, 23, 24)]
     texts += [" ".join(random.choices("xy", k=random.randint(3, 30))) for _ in range(80)]
+    texts += [edited(prose(240, 8), *random.sample(range(240), n % 7)) for n in range(170)]
+    texts += [f"{prose(100, 9)} {prose(n % 25, 100 + n)}" for n in range(100)]
     texts += [long, edited(long, 29_000), f"{long[:100_000]} {prose(15_000, 5)}"]
     docs = list(zip(random.sample(range(-50, 1000), len(texts)), texts))
     return [*docs, docs[20], (None, base), (None, prose(9, 6)), (docs[20][0], prose(9, 7))]
@@ -56,6 +60,37 @@ def test_links_and_components_equal_those_of_all_pairs(spark, width, threshold,
     assert sorted_records(linked) == link_plainly(docs, width, threshold)
 
 
+@pytest.mark.usefixtures("with_and_without_broadcasts")
+def test_large_families_are_not_compared_block_by_block(spark, monkeypatch):
+    base, letter, tiles = prose(300, 0), prose(100, 1), []
+    near_copies = [edited(base, at) for at in range(160)]
+    form_letters = [f"{letter} {prose(12, 10 + n)}" for n in range(160)]
+    outlier = edited(base, 0, 50, 100, 150, 200, 250)
+    docs = list(enumerate([*near_copies, *near_copies[:9], *form_letters, outlier]))
+    list_tiles = jaccard._tiles
+
+    def watched_tiles(members, similarity):
+        tiles.extend(records(listed := list_tiles(members, similarity)))
+        return listed
+
+    monkeypatch.setattr(jaccard, "_tiles", watched_tiles)
+    linked = link_documents(documents(spark, docs), Similarity(4, 0.85), block_sets=4)
+    assert sorted_records(linked) == link_plainly(docs, 4, "0.85")
+    # Each family fills 40 blocks, of which only the outlier's meets any.
+    assert 0 < len(set(map(frozenset, tiles))) <= 41
+
+
+def test_a_clique_ends_at_half_the_allowed_distance(spark):
+    centre = list(range(20))
+    family = [centre, centre, centre[2:], centre[:-2], centre[3:], [*centre, 20, 21, 22]]
+    sets = [(at, 7, len(family), at + 1, shingles) for at, shingles in enumerate(family)]
+    schema = "set_id long, anchor long, n_sets long, copies long, shingles array<long>"
+    families = rows.table(spark, schema, [*sets, (9, 8, 1, 5, centre)])
+    assert sorted_records(find_cliques(families, Fraction(4, 5))) == [
+        (at, 7, 0, 10 - (at + 1)) for at in range(4)
+    ]
+
+
 @pytest.mark.usefixtures("with_and_without_broadcasts")
 def test_one_whole_row_of_each_component_stays(spark):
     text, other = prose(200, 0), prose(200, 1)
