@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.operators.joins import spread
+from gridtide.operators.unions import union_all
 
 # A conversation with more examples than this is expanded by several tasks.
 EXAMPLES_PER_SLICE = 32
@@ -91,6 +92,20 @@ def expand_replies(
     and repeated rows stay repeated. Rows with a null `conv_id` form one conversation. Texts are
     never cut, so a conversation must fit into one value. An empty table gives no rows.
     """
+    return union_all(expand_in_parts(conversations, template, trained_role, keep_unanswered))
+
+
+def expand_in_parts(
+    conversations: DataFrame,
+    template: ChatTemplate = DEFAULT_TEMPLATE,
+    trained_role: str = "assistant",
+    keep_unanswered: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of `expand_replies`: those of the short conversations, and those of the long ones.
+
+    A short conversation's examples stay in the task that made them, so the first part can be
+    grouped by `conv_id` without another shuffle.
+    """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     turn = F.struct(
         F.isnull("turn").alias("is_unplaced"), "turn", role.alias("role"), text.alias("text")
@@ -116,30 +131,34 @@ def expand_replies(
             F.array_compact(F.transform("turns", example_end)).alias("ends"),
         )
     )
-    return _examples(_in_slices(whole), template)
+    is_long = F.size("ends") > EXAMPLES_PER_SLICE
+    short = whole.where(~is_long).withColumn("skipped", F.lit(0))
+    return _examples(short, template), _examples(_in_slices(whole.where(is_long)), template)
 
 
 def _in_slices(whole: DataFrame) -> DataFrame:
-    """Repeat a conversation for each slice of its examples, and deal the slices out evenly.
+    """Give each slice of a conversation's examples the turns it needs, and deal the slices out.
 
     A conversation's output grows with the square of its turns, so one task must not write it all.
     """
-    skipped = F.sequence(F.lit(EXAMPLES_PER_SLICE), F.size("ends"), F.lit(EXAMPLES_PER_SLICE))
-    further = (
-        whole.where(F.size("ends") > EXAMPLES_PER_SLICE)
-        .withColumn("skipped", F.explode(skipped))
+    skipped = F.sequence(F.lit(0), F.size("ends") - 1, F.lit(EXAMPLES_PER_SLICE))
+    return (
+        whole.withColumn("skipped", F.explode(skipped))
+        .withColumn("turns", F.slice("turns", 1, F.array_max(_ends_in_slice())))
         .transform(spread, "conv_id", "skipped")
     )
-    return whole.withColumn("skipped", F.lit(0)).unionByName(further)
+
+
+def _ends_in_slice() -> Column:
+    return F.slice("ends", F.col("skipped") + 1, EXAMPLES_PER_SLICE)
 
 
 def _examples(slices: DataFrame, template: ChatTemplate) -> DataFrame:
-    ends = F.slice("ends", F.col("skipped") + 1, EXAMPLES_PER_SLICE)
     number = F.col("skipped") + F.col("index")
     trained_chars = F.coalesce(F.element_at("turns", F.col("n_turns"))["trained_chars"], F.lit(0))
     loss_end = F.length("text") - len(template.closing)
     return (
-        slices.select("*", F.posexplode(ends).alias("index", "n_turns"))
+        slices.select("*", F.posexplode(_ends_in_slice()).alias("index", "n_turns"))
         .withColumn("text", F.array_join(F.slice("turns.text", 1, F.col("n_turns")), ""))
         .select(
             "conv_id",

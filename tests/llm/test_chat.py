@@ -1,15 +1,22 @@
 """Chat examples of made-up turns: their context, their masks, and the way back to the turns."""
 
+import re
 from hashlib import sha256
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from gridtide.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, audit_examples, expand_replies
+from gridtide.llm.chat import (
+    DEFAULT_TEMPLATE,
+    ChatTemplate,
+    audit_examples,
+    expand_in_parts,
+    expand_replies,
+)
 from gridtide.llm.tables import SCHEMAS
 from tests import rows
-from tests.comparing import records, sorted_records
+from tests.comparing import physical_plan, records, sorted_records
 from tests.llm.texts import prose, with_clashes
 
 SHORT = ChatTemplate("<t>", "<:>", "</t>")
@@ -65,6 +72,16 @@ def test_a_long_conversation_is_expanded_by_several_tasks(spark):
     assert sum(count for (count,) in tasks) == 400 and max(tasks) < (200,)
 
 
+def test_short_conversations_are_shuffled_once_and_no_part_splits_a_conversation(spark):
+    lengths = (1, 32, 33, 64, 65)
+    turns = [(length, n, "assistant", "a") for length in lengths for n in range(length)]
+    short, long = map(audit_examples, expand_in_parts(conversations(spark, turns)))
+    assert len(re.findall(r"\(\d+\) Exchange", physical_plan(short))) == 1
+    counts = ("conv_id", "n_turns", "loss_chars", "n_examples")
+    assert sorted_records(short, *counts) == [(length,) * 4 for length in lengths[:2]]
+    assert sorted_records(long, *counts) == [(length,) * 4 for length in lengths[2:]]
+
+
 def test_no_turns_give_no_examples(spark):
     assert audit_examples(expand_replies(conversations(spark, []), keep_unanswered=True)).isEmpty()
 
