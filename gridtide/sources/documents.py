@@ -23,19 +23,24 @@ def checked_documents(documents: DataFrame) -> DataFrame:
 
 
 def parsed_documents(documents: DataFrame) -> DataFrame:
-    """Add the `reason` and the series' `entries`, for a load to stage. Repeated rows stay."""
+    """Add the series' `entries` and what is wrong, for a load to stage. Repeated rows stay.
+
+    `reason` and `has_stray_time` let the faults be listed without reading the entries again.
+    """
     entries = F.when(F.col("http_status") == HTTP_OK, series_entries(F.col("body")))
     has_series = F.isnotnull("entries") | has_key(F.col("body"), "series")
-    return documents.withColumn("entries", entries).withColumn("reason", _reason(has_series))
+    has_stray_time = F.exists("entries", lambda pair: ~is_epoch_ms(F.get(pair, 0)))
+    return documents.withColumn("entries", entries).withColumns(
+        {"reason": _reason(has_series), "has_stray_time": has_stray_time}
+    )
 
 
 def document_faults(parsed: DataFrame) -> DataFrame:
     """Once each, the invalid fetches, and as 'time_out_of_range' those that load only in part."""
-    has_stray_time = F.exists("entries", lambda pair: ~is_epoch_ms(F.get(pair, 0)))
     return (
-        parsed.where(~is_valid() | has_stray_time)
+        parsed.where(~is_valid() | F.col("has_stray_time"))
         .fillna({"reason": "time_out_of_range"})
-        .drop("entries")
+        .drop("entries", "has_stray_time")
         .dropDuplicates(["fetch_id"])
     )
 

@@ -88,9 +88,8 @@ class Store:
             only if the seed held it more than once.
         """
         nearby = self.raw_imports.read_around(Footprint.of(records, ENDPOINT, CHUNK_MS))
-        offered = records.select(*CHUNK_KEY).distinct()
-        known = nearby.join(offered, list(CHUNK_KEY), "left_semi")
-        inserted = self.raw_imports.append(_unseen(records, known, CHUNK_KEY, order))
+        inserted = self.raw_imports.append(_unseen(records, nearby, CHUNK_KEY, order))
+        known = nearby.join(records.select(*CHUNK_KEY).distinct(), list(CHUNK_KEY), "left_semi")
         return inserted.withColumn("was_inserted", F.lit(True)).unionByName(
             known.withColumn("was_inserted", F.lit(False))
         )
