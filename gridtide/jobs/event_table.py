@@ -100,17 +100,20 @@ def stored_events(store: Store, market: Market = DEFAULT_MARKET) -> EventTable:
 def refresh_events(store: Store, market: Market = DEFAULT_MARKET) -> DataFrame:
     """Bring a store's event table up to date, however many loads it has missed.
 
-    The first refresh, and the first after a retraction or compaction, rebuild the table.
+    Only the first refresh builds the whole table. After a retraction, the weeks that lost rows are
+    recomputed, and after a compaction nothing is.
 
     Returns:
         The events 'added', 'changed' or 'removed', with their old and new length and depth.
     """
     table, current = stored_events(store, market), store.measurements.state.version
-    fresh = store.measurements.appended_since(table.bookmark)
-    if fresh is None:
+    missed = store.measurements.changes_since(table.bookmark)
+    if missed is None:
         changes = table.rebuild(store.measurements.read(), current)
     else:
-        changes = table.update(prices(fresh, market), store.measurements.read, current)
+        eventful = table.days.read(missed.thinned).select("region", F.timestamp_millis("day_ms"))
+        hours = prices(missed.rows, market).select("region", TIME).union(eventful)
+        changes = table.update(hours, store.measurements.read, current)
     return changes.select(
         *EVENT_KEY,
         "change_type",

@@ -14,7 +14,7 @@ from gridtide.schemas import HOLIDAY_KEY
 from gridtide.sources.holiday_files import judge_holiday_files, parse_holiday_files
 from gridtide.sources.holiday_rules import expand_rules
 from gridtide.store.market_store import Store
-from gridtide.store.scratch import stage
+from gridtide.store.scratch import stage, stage_observed
 
 logger = logging.getLogger(__name__)
 
@@ -42,13 +42,14 @@ def load_holidays(
     Faulty files are listed and passed over. With `strict`, they stop the load before it writes.
     """
     parsed = stage(parse_holiday_files(files, date_format))
-    verdicts = stage(judge_holiday_files(parsed))
     is_accepted = F.col("status") == "ok"
-    record_count, rejected_count = verdicts.agg(
-        F.zeroifnull(F.sum(F.when(is_accepted, F.col("record_count")))), F.count_if(~is_accepted)
-    ).first()
-    faulty = sized(verdicts.where(~is_accepted), rejected_count)
-    named = files.select("file_id", "file_name").join(faulty, "file_id")
+    verdicts, seen = stage_observed(
+        judge_holiday_files(parsed),
+        records=F.zeroifnull(F.sum(F.when(is_accepted, F.col("record_count")))),
+        rejected=F.count_if(~is_accepted),
+    )
+    record_count, faulty = seen["records"], sized(verdicts.where(~is_accepted), seen["rejected"])
+    named = files.select("file_id", "file_name").join(faulty, "file_id").distinct()
     rejected = store.log_rejects("rejected_holiday_files", named, strict)
     merged = store.upsert_holidays(
         parsed.join(faulty, "file_id", "left_anti"), ["file_id", "record_index"]

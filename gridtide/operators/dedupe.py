@@ -11,6 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtide.operators.sieve import sift
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the whole row that comes first by `order`, whatever nulls it holds."""
@@ -22,6 +24,16 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _pick(rows, keys, order, F.max_by)
 
 
+def without_copies(rows: DataFrame, id_column: str) -> DataFrame:
+    """One of each set of bulky rows that share an id, shuffling hardly any but the repeated ones.
+
+    The ids alone are counted first, so `rows` should be cheap to read again.
+    """
+    repeated = rows.groupBy(id_column).count().where(F.col("count") > 1)
+    suspects, singles = sift(rows, F.xxhash64(id_column), repeated.select(F.xxhash64(id_column)))
+    return singles.union(suspects.dropDuplicates([id_column]))
+
+
 def _pick(
     rows: DataFrame,
     keys: Sequence[str],

@@ -1,30 +1,67 @@
-"""Reading only the part of a large table that a batch of new rows touches."""
+"""Reading only the part of a large table that a batch of new rows, or a delete, touches."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import accumulate
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.functions.clock import DAY, millis
+from gridtide.functions.clock import DAY, WEEK, millis
 from gridtide.functions.numbers import floor_div
 from gridtide.operators import bitmaps
 from gridtide.operators.joins import fits_broadcast, sized
-from gridtide.store.scratch import stage
+from gridtide.store.scratch import stage_observed
 
 # Every scanned row is tested against each pushed range, so they are kept few.
 MAX_PUSHED_RANGES = 8
 _DAY_MS = millis(DAY)
+# Week 0 starts on the Monday three days before the epoch.
+_FIRST_MONDAY = -3
+
+
+def week_of(epoch_ms: Column) -> Column:
+    """The number of the week, from Monday 00:00 UTC, that a time lies in; 0 for a null time."""
+    return F.zeroifnull(floor_div(epoch_ms - _FIRST_MONDAY * _DAY_MS, millis(WEEK)))
+
+
+@dataclass(frozen=True)
+class Weeks:
+    """Some whole weeks, of all keys."""
+
+    weeks: frozenset[int]
+
+    @classmethod
+    def of_days(cls, days: Iterable[int]) -> Weeks:
+        """The weeks of some days since the epoch."""
+        return cls(frozenset(map(_week_of_day, days)))
+
+    def __bool__(self) -> bool:
+        return bool(self.weeks)
+
+    def contain(self, epoch_ms: Column) -> Column:
+        """Whether a time lies in one of the weeks."""
+        return week_of(epoch_ms).isin(*self.weeks)
+
+    def with_neighbours(self) -> Weeks:
+        """These weeks and the ones before and after them, which a local day may reach into."""
+        return Weeks(frozenset(week + step for week in self.weeks for step in (-1, 0, 1)))
+
+    def select(self, table: DataFrame, time_ms: str) -> DataFrame:
+        """The rows of `table` in these weeks. Distant row groups are not read."""
+        time = F.col(time_ms)
+        mondays = (7 * week + _FIRST_MONDAY for week in self.weeks)
+        is_near = _in_ranges(time, _few_ranges((monday, monday + 6) for monday in mondays))
+        return table.where((is_near | time.isNull()) & self.contain(time))
 
 
 @dataclass(frozen=True)
 class Footprint:
-    """The keys and UTC days that a batch touches, with the years and ranges that enclose them.
+    """The keys and UTC days that a batch touches, with the weeks and ranges that enclose them.
 
     Days are packed 64 to a row, so even a large batch's footprint can usually be broadcast.
     """
@@ -32,36 +69,41 @@ class Footprint:
     keys: tuple[str, ...]
     days: DataFrame
     day_rows: int
-    years: tuple[int, ...]
+    batch_rows: int
+    weeks: frozenset[int]
     day_ranges: tuple[tuple[int, int], ...]
 
     @classmethod
     def of(cls, batch: DataFrame, keys: Sequence[str], time_ms: str) -> Footprint:
-        """Measure a batch. Only one row per touched stretch of 64 days is collected."""
+        """Measure a batch in one pass. Only the distinct stretches of days are collected."""
         day = floor_div(F.col(time_ms), _DAY_MS)
-        bounds = F.min(day).alias("first"), F.max(day).alias("last")
-        packed = stage(bitmaps.pack(batch, keys, day, 1, *bounds))
-        years = F.array(*(F.year(F.date_from_unix_date(end)) for end in ("first", "last")))
-        words = (
-            packed.groupBy("word")
-            .agg(F.min("first"), F.max("last"), F.count("*"))
-            .toDF("word", "first", "last", "keys")
-            .withColumn("years", years)
-            .collect()
+        extent = F.min(day).alias("first"), F.max(day).alias("last"), F.count("*").alias("rows")
+        packed, seen = stage_observed(
+            bitmaps.pack(batch, keys, day, 1, *extent),
+            day_rows=F.count("*"),
+            batch_rows=F.zeroifnull(F.sum("rows")),
+            stretches=F.collect_set(F.when(F.isnotnull("word"), F.array("first", "last"))),
         )
+        stretches = seen.pop("stretches")
+        ends = {tuple(map(_week_of_day, stretch)) for stretch in stretches}
         return cls(
             keys=tuple(keys),
             days=packed.select("word", *keys, "bits"),
-            day_rows=sum(word["keys"] for word in words),
-            years=tuple(sorted({year for word in words for year in word.years})),
-            day_ranges=_few_ranges(sorted((word.first, word.last) for word in words)),
+            weeks=frozenset(week for first, last in ends for week in range(first, last + 1)),
+            day_ranges=_few_ranges(stretches),
+            **seen,
         )
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the footprint can be broadcast, so that `select` takes no shuffle."""
+        return fits_broadcast(self.day_rows)
+
     def select(self, table: DataFrame, time_ms: str) -> DataFrame:
         """The rows of `table` with a touched key and day. Distant row groups are not read."""
         day = floor_div(F.col(time_ms), _DAY_MS)
         return (
-            self._in_ranges(table, time_ms)
+            table.where(_in_ranges(F.col(time_ms), self.day_ranges))
             .withColumn("word", bitmaps.word_of(day))
             .join(sized(self.days, self.day_rows), ["word", *self.keys])
             .where(bitmaps.is_set(F.col("bits"), day))
@@ -70,22 +112,29 @@ class Footprint:
 
     def narrow(self, table: DataFrame, time_ms: str) -> DataFrame:
         """At least the rows of `select`, without a shuffle, for a join that follows anyway."""
-        fits = fits_broadcast(self.day_rows)
-        return self.select(table, time_ms) if fits else self._in_ranges(table, time_ms)
+        if self.is_small:
+            return self.select(table, time_ms)
+        return table.where(_in_ranges(F.col(time_ms), self.day_ranges))
 
-    def _in_ranges(self, table: DataFrame, time_ms: str) -> DataFrame:
-        ranges = (
-            F.col(time_ms).between(first * _DAY_MS, (last + 1) * _DAY_MS - 1)
-            for first, last in self.day_ranges
-        )
-        return table.where(reduce(or_, ranges, F.lit(False)))
+
+def _week_of_day(day: int) -> int:
+    return (day - _FIRST_MONDAY) // 7
+
+
+def _in_ranges(epoch_ms: Column, day_ranges: Iterable[tuple[int, int]]) -> Column:
+    tests = (
+        epoch_ms.between(first * _DAY_MS, (last + 1) * _DAY_MS - 1) for first, last in day_ranges
+    )
+    return reduce(or_, tests, F.lit(False))
 
 
-def _few_ranges(ranges: Sequence[tuple[int, int]]) -> tuple[tuple[int, int], ...]:
-    """Cover sorted, disjoint ranges by a few, leaving only the widest gaps between them open."""
+def _few_ranges(ranges: Iterable[Sequence[int]]) -> tuple[tuple[int, int], ...]:
+    """Cover ranges of days by a few, leaving only the widest gaps between them open."""
+    ranges = sorted(ranges)
     if not ranges:
         return ()
-    gaps = [(end, start) for (_, end), (start, _) in pairwise(ranges) if start > end + 1]
+    starts, ends = [first for first, _ in ranges], [*accumulate((last for _, last in ranges), max)]
+    gaps = [(end, start) for end, start in zip(ends, starts[1:]) if start > end + 1]
     widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_PUSHED_RANGES - 1]
-    bounds = sorted([ranges[0][0], ranges[-1][1], *(day for gap in widest for day in gap)])
+    bounds = sorted([starts[0], ends[-1], *(day for gap in widest for day in gap)])
     return tuple(zip(bounds[::2], bounds[1::2]))

@@ -37,4 +37,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes a stage by its input, and would leave so few rows to a single task.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

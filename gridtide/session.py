@@ -32,3 +32,12 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def second_session(spark: SparkSession) -> SparkSession:
+    """Another session of the application, with views of its own but the same working space."""
+    other = spark.newSession()
+    for setting in ("spark.checkpoint.dir", "spark.sql.shuffle.partitions"):
+        if (value := spark.conf.get(setting, None)) not in (None, other.conf.get(setting, None)):
+            other.conf.set(setting, value)
+    return other

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.functions.json_bodies import array_field, is_epoch_ms, is_json_object
+from gridtide.functions.json_bodies import array_field, is_epoch_ms
 from gridtide.market import Period
 from gridtide.schemas import CHUNK_MS, ENDPOINT
 from gridtide.store.scratch import stage
@@ -19,17 +19,8 @@ def latest_indexes(indexes: DataFrame) -> DataFrame:
     Each chunk has its start and the next chunk's, which is null for the open-ended last one.
     Keeping them in one row lets requests and gaps find their chunks with a many-to-one join.
     """
-    starts = F.col("starts")
-    chunks = F.transform(
-        starts,
-        lambda start, i: F.struct(start.alias(CHUNK_MS), F.get(starts, i + 1).alias(NEXT_CHUNK_MS)),
-    )
-    return (
-        _last_readable(indexes)
-        .where(F.col("index_id").isNotNull())
-        .withColumn("starts", F.sort_array(F.array_distinct(F.filter(starts, is_epoch_ms))))
-        .select(*ENDPOINT, "index_id", chunks.alias("chunks"))
-    )
+    readable = _last_readable(indexes).where(F.col("index_id").isNotNull())
+    return _with_chunks(readable).select(*ENDPOINT, "index_id", "chunks")
 
 
 def offered_chunks(indexes: DataFrame) -> DataFrame:
@@ -61,8 +52,20 @@ def overlapping_chunks(start_ms: Column, end_ms: Column) -> Column:
 
 def chunks_in_period(indexes: DataFrame, period: Period) -> DataFrame:
     """The endpoint and start of every offered chunk that overlaps the period."""
+    return plan_period(indexes, period).select(*ENDPOINT, F.explode("selected").alias(CHUNK_MS))
+
+
+def plan_period(indexes: DataFrame, period: Period, *labels: str) -> DataFrame:
+    """Per endpoint: the starts of the chunks `selected` for a period, and its index's fault.
+
+    The `reason` is that of `index_faults`, or null. `labels` are further columns to keep, which
+    must be the same for all fetches of an endpoint.
+    """
     chunks = overlapping_chunks(F.lit(period.start_ms), F.lit(period.end_ms))
-    return latest_indexes(indexes).select(*ENDPOINT, F.explode(chunks[CHUNK_MS]).alias(CHUNK_MS))
+    judged = _last_readable(indexes, *(F.min(name).alias(name) for name in labels))
+    return _with_chunks(judged.withColumn("reason", _fault())).select(
+        *ENDPOINT, *labels, chunks[CHUNK_MS].alias("selected"), "reason"
+    )
 
 
 def index_faults(indexes: DataFrame) -> DataFrame:
@@ -70,10 +73,8 @@ def index_faults(indexes: DataFrame) -> DataFrame:
 
     Without this list, a source that is down would look like one with nothing new.
     """
-    reason = F.when(F.isnull("index_id"), "no_readable_index").when(
-        F.exists("starts", lambda start: ~is_epoch_ms(start)), "time_out_of_range"
-    )
-    return _last_readable(indexes).select(*ENDPOINT, reason.alias("reason")).dropna(subset="reason")
+    judged = _last_readable(indexes).select(*ENDPOINT, _fault().alias("reason"))
+    return judged.dropna(subset="reason")
 
 
 def index_health(indexes: DataFrame, known_chunks: DataFrame, strict: bool = False) -> DataFrame:
@@ -113,7 +114,23 @@ def index_health(indexes: DataFrame, known_chunks: DataFrame, strict: bool = Fal
 
 def listed_starts(body: Column) -> Column:
     """The entries of an index, null if it is not readable."""
-    return F.when(is_json_object(body), array_field(body, "timestamps", "bigint"))
+    return array_field(body, "timestamps", "bigint")
+
+
+def _fault() -> Column:
+    return F.when(F.isnull("index_id"), "no_readable_index").when(
+        F.exists("starts", lambda start: ~is_epoch_ms(start)), "time_out_of_range"
+    )
+
+
+def _with_chunks(readable: DataFrame) -> DataFrame:
+    starts = F.col("starts")
+    chunks = F.transform(
+        starts,
+        lambda start, i: F.struct(start.alias(CHUNK_MS), F.get(starts, i + 1).alias(NEXT_CHUNK_MS)),
+    )
+    in_order = F.sort_array(F.array_distinct(F.filter(starts, is_epoch_ms)))
+    return readable.withColumn("starts", in_order).withColumn("chunks", chunks)
 
 
 def _last_readable(indexes: DataFrame, *extras: Column) -> DataFrame:

@@ -32,6 +32,29 @@ def qualified(spark: SparkSession, location: str) -> str:
     return files.makeQualified(path).toString()
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what a folder holds; none if it doesn't exist."""
+    files, path = hadoop_path(spark, folder)
+    statuses = files.listStatus(path) if files.exists(path) else ()
+    return [status.getPath().getName() for status in statuses]
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, at which there must be nothing yet."""
+    files, old = hadoop_path(spark, source)
+    _, new = hadoop_path(spark, target)
+    files.mkdirs(new.getParent())
+    if files.exists(new) or not files.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def usage(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """How many files and bytes a folder holds."""
+    files, path = hadoop_path(spark, folder)
+    summary = files.getContentSummary(path)
+    return summary.getFileCount(), summary.getLength()
+
+
 class VersionedFolder:
     """An output that is replaced by writing the next `version=N` folder beside the last one.
 
@@ -42,7 +65,8 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = root.rstrip("/")
         self._files, self._path = hadoop_path(spark, self.root)
-        self._last_seen = max(self._listed_versions(), default=0)
+        versions = filter(None, map(_VERSION_NAME.fullmatch, names_in(spark, self.root)))
+        self._last_seen = max((int(match[1]) for match in versions), default=0)
 
     def location(self, version: int) -> str:
         """The folder of one version."""
@@ -61,10 +85,6 @@ class VersionedFolder:
         with closing(self._files.open(self._manifest_path(version))) as stream:
             return json.loads(bytes(stream.readAllBytes()))
 
-    def size(self, version: int) -> int:
-        """The bytes in one version's folder."""
-        return self._files.getContentSummary(self._manifest_path(version).getParent()).getLength()
-
     def next_version(self) -> int:
         """A number that no version, finished or not, has used."""
         # Numbers have no gaps, so a long-running job need not list the folder again.
@@ -99,12 +119,6 @@ class VersionedFolder:
     def _manifest_path(self, version: int) -> Any:
         return self._path.suffix(f"/version={version}/{_MANIFEST}")
 
-    def _listed_versions(self) -> list[int]:
-        if not self._files.exists(self._path):
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return [int(match[1]) for match in map(_VERSION_NAME.fullmatch, names) if match]
-
 
 def publish_parquet(rows: DataFrame, folder: str) -> DataFrame:
     """Write `rows` as the next version of `folder` and return them read back."""

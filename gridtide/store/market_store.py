@@ -3,42 +3,39 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from weakref import WeakKeyDictionary
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtide.analysis.views import build_views
+from gridtide.analysis.views import VIEW_NAMES, build_views
 from gridtide.market import DEFAULT_MARKET, Market
-from gridtide.operators.dedupe import first_per_key, last_per_key
-from gridtide.operators.footprint import Footprint
-from gridtide.operators.joins import shuffled
+from gridtide.operators.dedupe import last_per_key
 from gridtide.schemas import (
     CHUNK_KEY,
     CHUNK_MS,
     ENDPOINT,
     HOLIDAY_KEY,
     MEASUREMENT_COLUMNS,
-    MEASUREMENT_KEY,
     ORIGIN_COLUMNS,
     SCHEMAS,
     STREAMED_FETCH,
     TIME_MS,
 )
 from gridtide.sources.tables import table_location
+from gridtide.store import publishing
 from gridtide.store.folders import VersionedFolder, exists, qualified
-from gridtide.store.scratch import scratch_folder, stage
-from gridtide.store.tables import StoredTable
+from gridtide.store.scratch import scratch_folder, stage_sized
+from gridtide.store.tables import ROWS_PER_FILE, StoredTable
 
 logger = logging.getLogger(__name__)
 
+TABLE_NAMES = ("raw_imports", "measurements", "holidays")
 # Feeds point at raw imports by the ids of other archives. Ours start far above those, so that a new
 # chunk never adopts measurements that aren't its own.
 FIRST_RAW_IMPORT_ID = 10**15
 
-# Per session, the root of the store whose views it shows, and the market they were built for.
-_published: WeakKeyDictionary[SparkSession, tuple[str, Market]] = WeakKeyDictionary()
+_HOURS_PER_CHUNK = 168
 
 
 class Store:
@@ -49,36 +46,49 @@ class Store:
         root: The store's folder, on a file system that all executors can reach.
         seed_dir: A folder of Parquet tables that a new store starts from. They are read in place,
             not copied, and never changed. A table that the folder lacks starts empty.
+        seeded: The tables to take from there.
     """
 
-    def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        seed_dir: str | None = None,
+        seeded: Collection[str] = TABLE_NAMES,
+    ) -> None:
         self.spark = spark
         self.root = qualified(spark, root)
         self._logs: dict[str, VersionedFolder] = {}
 
-        def table(
-            name: str, time_ms: str | None = None, first_id: int = 1, extra_fields: str = ""
-        ) -> StoredTable:
+        def table(name: str, *extra_ids: str, first_id: int = 1, **layout) -> StoredTable:
+            build = self._tables_for if name == "raw_imports" else self._views_for
             return StoredTable(
                 spark,
                 f"{self.root}/{name}",
-                SCHEMAS[name] + extra_fields,
-                time_ms=time_ms,
+                SCHEMAS[name] + "".join(f", {extra} bigint" for extra in extra_ids),
                 first_id=first_id,
-                seed=None if seed_dir is None else _seed_table(spark, seed_dir, name),
-                on_change=self._refresh_views,
+                seed=_seed_table(spark, seed_dir, name) if seed_dir and name in seeded else None,
+                on_change=lambda: publishing.refresh(spark, self.root, build),
+                **layout,
             )
 
-        origins = "".join(f", {name} bigint" for name in ORIGIN_COLUMNS)
-        streamed = f", {STREAMED_FETCH} bigint"
-        self.raw_imports = table("raw_imports", CHUNK_MS, FIRST_RAW_IMPORT_ID, streamed)
-        self.measurements = table("measurements", TIME_MS, extra_fields=origins)
+        self.raw_imports = table(
+            "raw_imports",
+            STREAMED_FETCH,
+            first_id=FIRST_RAW_IMPORT_ID,
+            time_ms=CHUNK_MS,
+            series=ENDPOINT,
+            rows_per_file=ROWS_PER_FILE // _HOURS_PER_CHUNK,
+        )
+        self.measurements = table("measurements", *ORIGIN_COLUMNS, time_ms=TIME_MS, series=ENDPOINT)
         self.holidays = table("holidays")
 
     @classmethod
-    def scratch(cls, spark: SparkSession, seed_dir: str | None = None) -> Store:
+    def scratch(
+        cls, spark: SparkSession, seed_dir: str | None = None, seeded: Collection[str] = TABLE_NAMES
+    ) -> Store:
         """A store that lasts as long as the application: empty, or a copy of `seed_dir`'s."""
-        return cls(spark, scratch_folder(spark, "store"), seed_dir)
+        return cls(spark, scratch_folder(spark, "store"), seed_dir, seeded)
 
     def get_or_insert_raw_imports(self, records: DataFrame, order: Sequence[str]) -> DataFrame:
         """Archive the first record by `order` of each chunk that isn't archived yet.
@@ -87,24 +97,29 @@ class Store:
             The archive's rows for the offered chunks, with `was_inserted`. A chunk has several
             only if the seed held it more than once.
         """
-        nearby = self.raw_imports.read_around(Footprint.of(records, ENDPOINT, CHUNK_MS))
-        inserted = self.raw_imports.append(_unseen(records, nearby, CHUNK_KEY, order))
+        nearby, inserted = self._archive(records, order)
         known = nearby.join(records.select(*CHUNK_KEY).distinct(), list(CHUNK_KEY), "left_semi")
         return inserted.withColumn("was_inserted", F.lit(True)).unionByName(
             known.withColumn("was_inserted", F.lit(False))
         )
 
+    def archived_ids(self, records: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Archive records as above, and give the `raw_import_id` of at least their chunks.
+
+        The result is staged and marked for a join by its size.
+        """
+        nearby, inserted = self._archive(records, order)
+        chunks = nearby.unionByName(inserted).groupBy(*CHUNK_KEY)
+        return stage_sized(chunks.agg(F.min("id").alias("raw_import_id")))
+
     def insert_measurements(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Store the first row by `order` of each endpoint and time not yet stored; return those.
 
-        The first write wins, even if its value is null. Only the stored rows of the endpoints and
-        days that `rows` touch are compared.
+        The first write wins, even if its value is null. Only the stored keys around the endpoints
+        and days that `rows` touch are compared.
         """
-        if self.measurements.is_new():
-            nearby = self.measurements.read().limit(0)
-        else:
-            nearby = self.measurements.read_around(Footprint.of(rows, ENDPOINT, TIME_MS))
-        inserted = self.measurements.append(_unseen(rows, nearby, MEASUREMENT_KEY, order))
+        batch = self.measurements.footprint_of(rows)
+        inserted = self.measurements.insert_unseen(_unnumbered(rows), order, batch)
         if logger.isEnabledFor(logging.INFO):
             logger.info("Inserted %d measurements into %s", inserted.count(), self.root)
         return inserted
@@ -113,12 +128,13 @@ class Store:
         """Insert or overwrite each key with its last record by `order`, keeping stored ids.
 
         Returns:
-            The table's rows, each with its `outcome`: 'inserted', 'updated' or 'kept'.
+            The table's rows, each with its `outcome`: 'inserted', 'updated' or 'kept'. They are
+            worked out from `records` and the version before only if they are read.
         """
         values = F.struct("is_nationwide", "source")
         latest = last_per_key(records, HOLIDAY_KEY, order).select(*HOLIDAY_KEY, values.alias("new"))
         outcome = F.when(F.isnull("id"), "inserted").when(F.isnotnull("new"), "updated")
-        merged = stage(
+        merged = (
             self.holidays.read()
             .join(latest, list(HOLIDAY_KEY), "full")
             .withColumns({"outcome": outcome.otherwise("kept"), "new": F.coalesce("new", values)})
@@ -128,9 +144,9 @@ class Store:
         return merged
 
     def compact(self) -> dict[str, tuple[int, int]]:
-        """Rewrite each table as one version; give its number of files before and after."""
+        """Merge each table's small files; give its number of files before and after."""
         files = {}
-        for name in ("raw_imports", "measurements", "holidays"):
+        for name in TABLE_NAMES:
             table = getattr(self, name)
             before = len(table.read().inputFiles())
             table.compact()
@@ -151,27 +167,37 @@ class Store:
             raise ValueError(f"Input was rejected, see {self.root}/logs/{name}: {example.asDict()}")
         return logged
 
-    def publish_views(self, market: Market = DEFAULT_MARKET) -> list[str]:
+    def publish_views(self, market: Market = DEFAULT_MARKET, prefix: str = "") -> list[str]:
         """Register the tables and the analysis views for SQL, and return the views' names.
 
-        They follow every later write that this session makes to the store. Publish again to see
-        what other applications wrote.
+        This session finds them under those names, and every session of the application as
+        `global_temp.<prefix><name>`; prefixes keep several stores or markets apart. They follow
+        every later write that any of these sessions makes to the store.
         """
-        tables = {
-            "raw_imports": self.raw_imports.read().drop(STREAMED_FETCH),
-            "measurements": self.measurements.read().select(*MEASUREMENT_COLUMNS),
-            "holidays": self.holidays.read(),
+        publishing.publish(self.spark, self.root, market, prefix, self._views_for)
+        return list(VIEW_NAMES)
+
+    def refresh_views(self) -> None:
+        """Let the published views show what other applications have written meanwhile."""
+        publishing.refresh(self.spark, self.root, self._views_for)
+
+    def _tables_for(self, session: SparkSession, _market: Market) -> dict[str, DataFrame]:
+        store = self if session is self.spark else Store(session, self.root)
+        return {
+            "raw_imports": store.raw_imports.read().drop(STREAMED_FETCH),
+            "measurements": store.measurements.read().select(*MEASUREMENT_COLUMNS),
+            "holidays": store.holidays.read(),
         }
-        views = build_views(tables["measurements"], tables["holidays"], market)
-        for name, rows in {**tables, **views}.items():
-            rows.createOrReplaceTempView(name)
-        _published[self.spark] = (self.root, market)
-        return list(views)
 
-    def _refresh_views(self) -> None:
-        root, market = _published.get(self.spark, (None, DEFAULT_MARKET))
-        if root == self.root:
-            self.publish_views(market)
+    def _views_for(self, session: SparkSession, market: Market) -> dict[str, DataFrame]:
+        tables = self._tables_for(session, market)
+        return tables | build_views(tables["measurements"], tables["holidays"], market)
+
+    def _archive(self, records: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The archive's earlier rows around some records, and the rows that those added."""
+        batch = self.raw_imports.footprint_of(records)
+        nearby = self.raw_imports.read_around(batch)
+        return nearby, self.raw_imports.insert_unseen(_unnumbered(records), order, batch)
 
 
 def _seed_table(spark: SparkSession, seed_dir: str, name: str) -> str | None:
@@ -181,14 +207,7 @@ def _seed_table(spark: SparkSession, seed_dir: str, name: str) -> str | None:
     return qualified(spark, location) if exists(spark, location) else None
 
 
-def _unseen(
-    rows: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """The first row of each key that isn't stored, yet to get its id.
-
-    Both sides are reduced by the key, and the anti-join reuses those two shuffles.
-    """
-    stored_keys = shuffled(stored.groupBy(*key).count())
-    unseen = first_per_key(rows, key, order).join(stored_keys, list(key), "left_anti")
+def _unnumbered(rows: DataFrame) -> DataFrame:
+    """Rows that are yet to get their id, with null for what isn't known of their origin."""
     unknown = [name for name in ORIGIN_COLUMNS if name not in rows.columns]
-    return unseen.withColumns(dict.fromkeys(["id", *unknown], F.lit(None)))
+    return rows.withColumns(dict.fromkeys(["id", *unknown], F.lit(None).cast("long")))

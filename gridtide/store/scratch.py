@@ -8,9 +8,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from gridtide.operators.joins import sized
 from gridtide.store.folders import hadoop_path
 
 # The file system and path of each scratch folder made inside the current `short_lived_scratch`.
@@ -41,7 +44,7 @@ def short_lived_scratch() -> Iterator[None]:
             files.delete(own_folder, True)
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, **parquet_options: str) -> DataFrame:
     """Compute `rows` once, into scratch Parquet, for several later steps to read.
 
     Unlike a cache, the result survives the loss of executors, has no lineage, and lets each reader
@@ -49,10 +52,23 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     location = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(location)
+    rows.write.options(**parquet_options).parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def stage_observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Stage `rows`, and take some aggregates while they are written, without another job."""
+    seen = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return stage(rows.observe(seen, *named)), seen.get
+
+
+def stage_sized(side: DataFrame) -> DataFrame:
+    """Stage a side of narrow rows, and mark it for a broadcast or a shuffle by their number."""
+    staged, seen = stage_observed(side, rows=F.count("*"))
+    return sized(staged, seen["rows"])
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

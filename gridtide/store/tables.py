@@ -1,31 +1,38 @@
 """Parquet tables with the few guarantees that repeatable loads need.
 
 Plain Parquet folders have no atomic append, delete or merge. Here every write goes to a new version
-folder, and a small manifest says which folders make up the table.
+folder, and a small manifest says which weeks of which folders make up the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridtide.functions.clock import DAY, millis
 from gridtide.functions.numbers import floor_div
-from gridtide.operators.dedupe import last_per_key
-from gridtide.operators.footprint import Footprint
-from gridtide.operators.joins import sized
+from gridtide.operators.dedupe import first_per_key, last_per_key
+from gridtide.operators.footprint import Footprint, Weeks, week_of
+from gridtide.operators.joins import shuffle_partitions, shuffled, sized
 from gridtide.operators.unions import union_all
-from gridtide.store.folders import VersionedFolder
+from gridtide.store.buckets import bucket_of, read_buckets, write_buckets
+from gridtide.store.folders import VersionedFolder, qualified, usage
+from gridtide.store.layout import Part, span_for, weeks_to_compact
+from gridtide.store.scratch import stage_observed
 
 # The newest parts are merged once this many are of a similar size: none may be more than
 # `_SIZE_STEP` times all newer ones together. Parts and rewrites then grow only logarithmically.
 PARTS_PER_MERGE = 6
 _SIZE_STEP = 1.5
-_FOLDERS = ("version", "utc_year")
+# Folders and buckets are only made for at least this many narrow rows each.
+ROWS_PER_FILE = 250_000
+# Stands for the seed where weeks are listed by version.
+_SEED = 0
 
 
 @dataclass(frozen=True)
@@ -34,28 +41,57 @@ class TableState:
 
     Attributes:
         version: The number of this state.
-        parts: The versions whose folders hold its rows.
+        parts: The writes that hold its rows, the oldest first.
+        time_ms: The column that its weeks are those of. Without one, all rows are in week 0.
         seed: Parquet data elsewhere that the table started from. It is read but never changed.
-        retired: The folders of parts, as 'version/year', that a delete has rewritten.
-        last_rewrite: The newest version that did more than append.
+        seed_retired: The weeks whose rows have moved from the seed to a part.
+        deletes: Pairs of a week that has lost rows and the last version in which it did.
+        last_replace: The last version that replaced all rows.
         last_id: The greatest id that the table has ever held, once it has handed out any.
         bookmark: How far the job that fills the table has got through its own input.
     """
 
     version: int
-    parts: list[int] = field(default_factory=list)
+    parts: list[Part] = field(default_factory=list)
+    time_ms: str | None = None
     seed: str | None = None
-    retired: list[str] = field(default_factory=list)
-    last_rewrite: int = 0
+    seed_retired: list[int] = field(default_factory=list)
+    deletes: list[tuple[int, int]] = field(default_factory=list)
+    last_replace: int = 0
     last_id: int | None = None
     bookmark: int | None = None
 
+    def without(self, moved: Mapping[int, Collection[int]]) -> TableState:
+        """The state once some weeks of some versions no longer count."""
+        parts = (part.without(moved.get(part.version, ())) for part in self.parts)
+        return replace(
+            self,
+            parts=[part for part in parts if part.weeks],
+            seed_retired=sorted({*self.seed_retired, *moved.get(_SEED, ())}),
+        )
+
+
+@dataclass(frozen=True)
+class Changes:
+    """What a table's follower has yet to take in.
+
+    Attributes:
+        rows: At least the rows added, and all that are left in the `thinned` weeks.
+        thinned: The weeks that lost rows.
+    """
+
+    rows: DataFrame
+    thinned: Weeks
+
 
 class StoredTable:
     """A Parquet table, created if absent, whose writes take effect wholly or not at all.
 
-    With `time_ms`, the name of an epoch-millisecond column, it is partitioned by UTC year and its
-    files are sorted by day, region and time, so that reads of a period skip the rest.
+    With `time_ms`, the name of an epoch-millisecond column, it is partitioned by week and its
+    files are sorted by time, so that reads and deletes of a period skip the rest.
+
+    With `series`, the columns that together with the time make a row's key, large writes are also
+    bucketed by that key. `insert_unseen` then compares keys without shuffling the stored ones.
 
     With `first_id`, rows written with a null `id` get one that the table has never used. Unlike
     hashes of a key, these cannot collide among billions of rows.
@@ -71,169 +107,320 @@ class StoredTable:
         schema: str,
         *,
         time_ms: str | None = None,
+        series: Sequence[str] = (),
+        rows_per_file: int = ROWS_PER_FILE,
         first_id: int | None = None,
         seed: str | None = None,
         on_change: Callable[[], None] | None = None,
         squash: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         self.spark = spark
-        self.root = root
+        self.root = qualified(spark, root)
         self.schema = StructType.fromDDL(schema)
-        self.time_ms = time_ms
-        self._file_schema = f"{schema}, version int, utc_year int"
-        self._folder = VersionedFolder(spark, root)
+        self.rows_per_file = rows_per_file
+        self._file_schema = f"{schema}, version int, span int, week long"
+        self._folder = VersionedFolder(spark, self.root)
         self._first_id = first_id
         self._on_change = on_change
         self._squash = squash
         if self._folder.current() is None:
             version = self._folder.next_version()
-            self._folder.commit(version, asdict(TableState(version, seed=seed)))
+            self._folder.commit(version, asdict(TableState(version, time_ms=time_ms, seed=seed)))
+        self.time_ms = self.state.time_ms
+        self.series = tuple(series)
+        self.key = (self.time_ms, *series)
 
     @property
     def state(self) -> TableState:
         """The state left by the last finished write."""
         manifest = self._folder.manifest()
-        if manifest.pop("retired_files", None):
-            raise ValueError(f"Compact {self.root} with gridtide 0.1, which deleted rows from it")
-        return TableState(**manifest)
+        if "deletes" not in manifest:
+            raise ValueError(
+                f"{self.root} is laid out by year. Save its rows with the gridtide that wrote "
+                "them, and start a new store with those as its seed"
+            )
+        return TableState(**manifest | {"parts": [Part(**part) for part in manifest["parts"]]})
 
-    def read(self, within: Footprint | None = None) -> DataFrame:
-        """The current rows, all or only those inside a batch's footprint."""
+    def read(self, within: Footprint | Weeks | None = None) -> DataFrame:
+        """The current rows: all, or only those in some weeks or in a batch's footprint."""
         return self.read_with_versions(within).drop("version")
 
-    def read_with_versions(self, within: Footprint | None = None) -> DataFrame:
+    def read_with_versions(self, within: Footprint | Weeks | None = None) -> DataFrame:
         """As `read`, plus the `version` that wrote each row (null for the seed's)."""
         if within is None:
-            rows = self._scan(self.state)
-        else:
-            rows = within.select(self._scan_years(within), self.time_ms)
-        return rows.select(*self.schema.names, "version")
+            return self._scan(self.state)
+        return within.select(self._scan(self.state, within.weeks), self.time_ms)
 
     def read_around(self, batch: Footprint) -> DataFrame:
         """The rows inside a footprint, and more where leaving them out would take a shuffle."""
-        return batch.narrow(self._scan_years(batch), self.time_ms).select(self.schema.names)
+        return batch.narrow(self._scan(self.state, batch.weeks), self.time_ms).drop("version")
+
+    def changes_since(self, version: int | None) -> Changes | None:
+        """What happened after a version; None if a follower has to start over.
 
-    def appended_since(self, version: int | None) -> DataFrame | None:
-        """At least the rows added after a version, or None if more than appends has happened."""
-        if version is None or version < self.state.last_rewrite:
+        Merges and compactions change no row, so they show no row that the follower has seen, unless
+        they put it into one part with rows that it hasn't.
+        """
+        state = self.state
+        if version is None or version < state.last_replace:
             return None
-        return self.read_with_versions().where(F.col("version") > version).drop("version")
+        thinned = Weeks(frozenset(week for week, when in state.deletes if when > version))
+        unseen = [part.without(thinned.weeks) for part in state.parts if part.newest > version]
+        rows = self._scan(TableState(version, unseen)).drop("version")
+        return Changes(rows.union(self.read(thinned)) if thinned else rows, thinned)
 
     def is_new(self) -> bool:
-        """Whether the table has neither a seed nor any write, and so is certainly empty."""
+        """Whether the table has neither a seed nor any written row, and so is certainly empty."""
         state = self.state
         return state.seed is None and not state.parts
 
+    def footprint_of(self, rows: DataFrame) -> Footprint:
+        """The series and days of this table that some rows touch."""
+        return Footprint.of(rows, self.series, self.time_ms)
+
     def append(self, rows: DataFrame, bookmark: int | None = None) -> DataFrame:
         """Add rows, and with them a new bookmark if one is given. Returns the rows read back."""
         self._merge_recent_parts()
-        state = self._write(self.state, rows)
-        self._commit(state if bookmark is None else replace(state, bookmark=bookmark))
-        return self._read_parts([state.version]).select(self.schema.names)
+        state = self.state if bookmark is None else replace(self.state, bookmark=bookmark)
+        return self._add(state, rows, self._next_part())
+
+    def insert_unseen(self, rows: DataFrame, order: Sequence[str], batch: Footprint) -> DataFrame:
+        """Add the first row by `order` of each key that isn't stored; return those read back.
+
+        A small footprint of the rows is broadcast, and picks the few stored keys worth comparing.
+        Beyond that size, the rows are sent to the buckets of the stored keys instead. Stored weeks
+        that aren't bucketed yet are rewritten for that, once.
+        """
+        self._merge_recent_parts()
+        unseen = first_per_key(rows, self.key, order)
+        if batch.is_small:
+            stored = [self.read(batch)]
+        else:
+            stored = self._bucketed_keys(batch)
+            unseen = unseen.repartition(self._bucket_count(), *self.key)
+        for side in stored:
+            # Spark would push an anti-join below the aggregation whose shuffle it should reuse.
+            held = shuffled(side.groupBy(*self.key).agg(F.count("*").alias("held")))
+            unseen = unseen.join(held, list(self.key), "left").where(F.isnull("held")).drop("held")
+        part = self._next_part(batch.batch_rows, batch.weeks, bucketed=not batch.is_small)
+        return self._add(self.state, unseen, part)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which may be derived from the table itself, its whole content."""
-        state = self._write(self.state, rows)
-        only_new = {"parts": [state.version], "seed": None, "retired": []}
-        self._commit(replace(state, last_rewrite=state.version, **only_new))
-
-    def delete(self, matches: DataFrame, instead: DataFrame | None = None) -> None:
-        """Drop the rows that equal a row of `matches` in all of its columns, and add `instead`.
+        part, state = self._next_part(), self._knowing_ids(self.state)
+        emptied = replace(state, parts=[], seed=None, seed_retired=[], deletes=[])
+        self._add(replace(emptied, last_replace=part.version), rows, part)
 
-        Only the year folders that hold such a row are rewritten. The seed counts as one folder.
+    def delete(
+        self,
+        matches: DataFrame,
+        instead: DataFrame | None = None,
+        within: Footprint | Weeks | None = None,
+    ) -> DataFrame:
+        """Drop the rows that have a value of the one numeric column of `matches`; add `instead`.
+
+        Only the weeks that hold such a row are rewritten, and only of the parts that hold one. They
+        are found from two columns, skipping row groups outside the range of the values and, if the
+        caller knows where the rows lie, all weeks outside `within`. The rows of `instead` must lie
+        in weeks that lose a row.
+
+        Returns:
+            The rows dropped, which can be read as long as the job's scratch space lasts.
         """
-        state, columns, matches = self.state, matches.columns, sized(matches)
-        rows = self._scan(state)
-        hits = rows.join(matches, columns, "left_semi").select(_folder_name()).distinct()
-        folders = [name for (name,) in hits.collect()]
-        if not folders:
-            return
-        kept = rows.where(_folder_name().isin(folders)).join(matches, columns, "left_anti")
-        if instead is not None:
-            kept = kept.select(self.schema.names).unionByName(instead.select(self.schema.names))
-        state = self._write(state, kept, is_rewrite=True)
-        self._commit(
-            replace(
-                state,
-                seed=None if "" in folders else state.seed,
-                retired=[*state.retired, *filter(None, folders)],
-                last_rewrite=state.version,
-            )
+        state, (column,) = self._knowing_ids(self.state), matches.columns
+        matches, seen = stage_observed(
+            matches, rows=F.count("*"), least=F.min(column), greatest=F.max(column)
         )
+        matches = sized(matches, seen["rows"])
+
+        def matching(rows: DataFrame) -> DataFrame:
+            likely = rows.where(F.col(column).between(seen["least"], seen["greatest"]))
+            return likely.join(matches, column, "left_semi").select(rows.columns)
+
+        searched = self.read_with_versions(None if within is None else Weeks(within.weeks))
+        hit, _ = self._weeks_by_version(matching(searched))
+        rows = self._scan_weeks(hit).drop("version")
+        if hit:
+            kept = rows.join(matches, column, "left_anti")
+            if instead is not None:
+                kept = kept.unionByName(instead.select(self.schema.names))
+            part = self._successor(hit, rows.count())
+            thinned = dict.fromkeys(_all_weeks(hit), part.version)
+            state = replace(state, deletes=sorted((dict(state.deletes) | thinned).items()))
+            self._add(state.without(hit), kept, part)
+        return matching(rows)
 
     def compact(self) -> None:
-        """Rewrite the table as one version, after which the older folders are unused."""
-        self.replace(self.read())
+        """Merge small files, and free the table of its seed and of deleted rows.
+
+        Folders of well-sized files stay as they are, so a second compaction writes nothing.
+        """
+        state = self.state
+        has_seed = state.seed is not None
+        chosen = weeks_to_compact(
+            state.parts, lambda folder: usage(self.spark, f"{self.root}/{folder}"), has_seed
+        )
+        if chosen or has_seed:
+            parts = [part.only(chosen.get(part.version, ())) for part in state.parts]
+            rows = self._scan(replace(state, parts=parts))
+            part = replace(self._successor(*self._weeks_by_version(rows)), is_compact=True)
+            rest = replace(self._knowing_ids(state).without(chosen), seed=None, seed_retired=[])
+            self._add(rest, rows, part)
 
     def _merge_recent_parts(self) -> None:
-        state, recent, size = self.state, [], 0
-        for version in reversed(state.parts if len(state.parts) >= PARTS_PER_MERGE else []):
-            own_size = self._folder.size(version)
+        state, recent, size = self.state, {}, 0
+        for part in reversed(state.parts):
+            # However few rows a part has, opening its files costs something.
+            own_size = max(part.rows, self.rows_per_file // 100)
             if recent and own_size > _SIZE_STEP * size:
                 break
-            recent, size = [version, *recent], size + own_size
+            recent[part.version], size = part.weeks, size + own_size
         if len(recent) >= PARTS_PER_MERGE:
-            rows = self._squash(self._scan(replace(state, parts=recent, seed=None)))
-            retired = [name for name in state.retired if int(name.split("/")[0]) not in recent]
-            older = replace(state, parts=state.parts[: -len(recent)], retired=retired)
-            self._commit(self._write(older, rows))
-
-    def _scan(self, state: TableState) -> DataFrame:
-        layers = []
+            merged = state.parts[-len(recent) :]
+            rows = self._squash(self._scan(TableState(state.version, merged)))
+            self._add(state.without(recent), rows, self._successor(recent, size))
+
+    def _bucketed_keys(self, batch: Footprint) -> list[DataFrame]:
+        """Per part, the stored keys around a batch, in buckets."""
+        state, weeks = self.state, Weeks(batch.weeks)
+        loose = replace(state, parts=[part for part in state.parts if not part.buckets])
+        rows = weeks.select(self._scan(loose, batch.weeks), self.time_ms)
+        moved, size = self._weeks_by_version(rows)
+        if moved:
+            part = self._successor(moved, size, bucketed=True)
+            self._add(self._knowing_ids(state).without(moved), rows, part)
+
+        key, sides = StructType([self.schema[name] for name in self.key]), []
+        for part in self.state.parts:
+            if folders := ",".join(map(str, part.only(batch.weeks).folders())):
+                pattern = f"{self.root}/{part.folder('{' + folders + '}')}"
+                keys = read_buckets(self.spark, pattern, key, part.buckets)
+                keys = keys.where(~self._week().isin(part.retired))
+                sides.append(batch.narrow(keys, self.time_ms))
+        return sides
+
+    def _scan(self, state: TableState, near: Collection[int] | None = None) -> DataFrame:
+        """A state's rows with their version. Folders without a week of `near` aren't listed."""
+        layers, folders, is_retired = [], [], F.lit(False)
+        for part in state.parts:
+            used = (part if near is None else part.only(near)).folders()
+            folders += [f"{self.root}/{part.folder(first)}" for first in used]
+            if used and part.retired:
+                is_retired |= (F.col("version") == part.version) & self._week().isin(part.retired)
+        if folders:
+            reader = self.spark.read.schema(self._file_schema).option("basePath", self.root)
+            layers.append(reader.parquet(*folders).where(~is_retired).drop("span", "week"))
         if state.seed is not None:
             seed = self.spark.read.schema(self.schema).parquet(state.seed)
-            layers.append(seed.withColumns(dict.fromkeys(_FOLDERS, F.lit(None).cast("int"))))
-        if state.parts or not layers:
-            parts = self._read_parts(state.parts or [state.version])
-            if state.retired:
-                parts = parts.where(~_folder_name().isin(state.retired))
-            layers.append(parts)
+            seed = seed.where(~self._week().isin(state.seed_retired))
+            layers.append(seed.withColumn("version", F.lit(None).cast("int")))
+        if not layers:
+            no_rows = F.lit(None).cast(f"struct<{self.schema.toDDL()}, version int>")
+            return self.spark.range(0).limit(0).select(no_rows.alias("row")).select("row.*")
         return union_all(layers)
 
-    def _scan_years(self, batch: Footprint) -> DataFrame:
-        year = F.col("utc_year")
-        return self._scan(self.state).where(year.isNull() | year.isin(*batch.years))
-
-    def _read_parts(self, versions: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(self._file_schema).option("basePath", self.root)
-        return reader.parquet(*map(self._folder.location, versions))
-
-    def _write(self, state: TableState, rows: DataFrame, is_rewrite: bool = False) -> TableState:
-        """Write the next version's folder; return `state` with it added, not yet committed.
-
-        Rewritten rows are in order and have their ids already.
-        """
-        version = self._folder.next_version()
-        rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
-        rows = self._laid_out(rows, shuffle=not is_rewrite)
-        hands_out_ids = self._first_id is not None and not is_rewrite
-        if hands_out_ids:
-            used = state.last_id or _greatest_id(self._scan(state), self._first_id - 1)
-            fresh_id = F.monotonically_increasing_id() + used + 1
+    def _scan_weeks(self, chosen: Mapping[int, Collection[int]]) -> DataFrame:
+        """The rows of some weeks of some versions."""
+        state, weeks = self.state, _all_weeks(chosen)
+        rows = self._scan(
+            TableState(
+                state.version,
+                [part.only(chosen.get(part.version, ())) for part in state.parts],
+                seed=state.seed if _SEED in chosen else None,
+                seed_retired=sorted(weeks.difference(chosen.get(_SEED, ()))),
+            )
+        )
+        return rows if self.time_ms is None else Weeks(weeks).select(rows, self.time_ms)
+
+    def _weeks_by_version(self, rows: DataFrame) -> tuple[dict[int, set[int]], int]:
+        """Where some scanned rows lie, and how many they are."""
+        places = rows.groupBy(F.coalesce("version", F.lit(_SEED)), self._week()).count().collect()
+        weeks = defaultdict(set)
+        for version, week, _ in places:
+            weeks[version].add(week)
+        return dict(weeks), sum(count for _, _, count in places)
+
+    def _next_part(
+        self, rows: int = 0, weeks: Collection[int] = (), bucketed: bool = False
+    ) -> Part:
+        """The layout for a write of about so many rows in these weeks, if that is known."""
+        files_per_week = rows / max(len(weeks), 1) / self.rows_per_file
+        buckets = self._bucket_count() if self.series else 0
+        if not bucketed and files_per_week < buckets:
+            buckets = 0
+        version, span = self._folder.next_version(), span_for(files_per_week / max(buckets, 1))
+        return Part(version, span, buckets, newest=version, rows=rows)
+
+    def _successor(
+        self, moved: Mapping[int, Collection[int]], rows: int, bucketed: bool = False
+    ) -> Part:
+        """The layout for rewriting some weeks of some versions. Bucketed rows stay so."""
+        sources = [part for part in self.state.parts if part.version in moved]
+        bucketed = bucketed or any(part.buckets for part in sources)
+        newest = max((part.newest for part in sources), default=_SEED)
+        return replace(self._next_part(rows, _all_weeks(moved), bucketed), newest=newest)
+
+    def _bucket_count(self) -> int:
+        """That of the first bucketed write, which had one bucket per shuffle partition."""
+        used = (part.buckets for part in self.state.parts if part.buckets)
+        return next(used, shuffle_partitions(self.spark))
+
+    def _knowing_ids(self, state: TableState) -> TableState:
+        if self._first_id is None or state.last_id is not None:
+            return state
+        (seeded,) = self._scan(state).agg(F.max("id")).first() if state.seed else (None,)
+        return replace(state, last_id=max(seeded or 0, self._first_id - 1))
+
+    def _add(self, state: TableState, rows: DataFrame, part: Part) -> DataFrame:
+        """Write rows as a part, commit `state` with it, and return them read back."""
+        state, seen = self._knowing_ids(state), Observation()
+        rows = self._laid_out(rows, part)
+        metrics = [F.count("*").alias("rows"), F.collect_set(self._week()).alias("weeks")]
+        if self._first_id is not None:
+            fresh_id = F.monotonically_increasing_id() + state.last_id + 1
             rows = rows.withColumn("id", F.coalesce("id", fresh_id))
-        writer = rows.write if self.time_ms is None else rows.write.partitionBy("utc_year")
-        writer.parquet(self._folder.location(version))
-        if hands_out_ids:
-            state = replace(state, last_id=_greatest_id(self._read_parts([version]), used))
+            metrics.append(F.greatest(F.max("id"), F.lit(state.last_id)).alias("last_id"))
+        writer = rows.observe(seen, *metrics).write.partitionBy("span", "week")
+        location = self._folder.location(part.version)
+        if part.buckets:
+            write_buckets(self.spark, writer, location, self.key, part.buckets)
+        else:
+            writer.parquet(location)
+
         if self.state.version != state.version:
             raise RuntimeError(f"Another writer changed {self.root} meanwhile; run the job again")
-        return replace(state, version=version, parts=[*state.parts, version])
-
-    def _laid_out(self, rows: DataFrame, shuffle: bool) -> DataFrame:
-        if self.time_ms is None:
-            return rows.hint("rebalance") if shuffle else rows
-        day = floor_div(F.col(self.time_ms), millis(DAY))
-        rows = rows.withColumn("utc_year", F.year(F.date_from_unix_date(day)))
-        if not shuffle:
-            return rows
-        # Ranges give each file a short stretch of time; the hash splits a day and region if needed.
-        ranged = rows.repartitionByRange(day, "region", self.time_ms, F.xxhash64(*rows.columns))
-        return ranged.sortWithinPartitions("utc_year", day, "region", self.time_ms)
-
-    def _commit(self, state: TableState) -> None:
+        written = seen.get
+        part = replace(part, rows=written["rows"], weeks=sorted(written["weeks"]))
+        parts = [*state.parts, part] if part.rows else state.parts
+        last_id = written.get("last_id", state.last_id)
+        state = replace(state, version=part.version, parts=parts, last_id=last_id)
         self._folder.commit(state.version, asdict(state))
         if self._on_change is not None:
             self._on_change()
+        return self._scan(TableState(state.version, [part])).drop("version")
+
+    def _laid_out(self, rows: DataFrame, part: Part) -> DataFrame:
+        week = self._week()
+        rows = rows.select(
+            *(F.col(column.name).cast(column.dataType) for column in self.schema),
+            F.lit(part.span).alias("span"),
+            (week - F.pmod(week, F.lit(part.span))).alias("week"),
+        )
+        if self.time_ms is None:
+            return rows.hint("rebalance")
+        # Rebalancing splits a folder or bucket over several tasks if it is large.
+        if part.buckets:
+            dealt = rows.withColumn("bucket", bucket_of(self.key, part.buckets))
+            return dealt.hint("rebalance", "week", "bucket").drop("bucket")
+        order = floor_div(F.col(self.time_ms), millis(DAY)), "region", self.time_ms
+        if part.rows:
+            return rows.hint("rebalance", "week").sortWithinPartitions("span", "week", *order)
+        # The folders may be large, so ranges give each file a short stretch of time.
+        ranged = rows.repartitionByRange(*order, F.xxhash64(*self.schema.names))
+        return ranged.sortWithinPartitions("span", "week", *order)
+
+    def _week(self) -> Column:
+        return F.lit(0).cast("long") if self.time_ms is None else week_of(F.col(self.time_ms))
 
 
 class KeyedTable:
@@ -255,8 +442,10 @@ class KeyedTable:
             spark, root, f"{schema}, is_deleted boolean", time_ms=time_ms, squash=self._newest
         )
 
-    def read(self, within: Footprint | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, if wished only those in a footprint or with some values of a key."""
+    def read(
+        self, within: Footprint | Weeks | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """The current rows, if wished only those of some days or with some values of a key."""
         entries = self.log.read_with_versions(within)
         if matching is not None:
             wanted = entries.join(sized(matching), matching.columns, "left_semi")
@@ -280,10 +469,5 @@ class KeyedTable:
         return last_per_key(entries, self.keys, ["version"])
 
 
-def _folder_name() -> Column:
-    """A row's folder as 'version/year'; empty for the seed."""
-    return F.concat_ws("/", *_FOLDERS)
-
-
-def _greatest_id(rows: DataFrame, at_least: int) -> int:
-    return rows.agg(F.greatest(F.max("id"), F.lit(at_least))).first()[0]
+def _all_weeks(by_version: Mapping[int, Collection[int]]) -> frozenset[int]:
+    return frozenset().union(*by_version.values())

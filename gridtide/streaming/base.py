@@ -18,8 +18,8 @@ from gridtide.functions.clock import DAY, millis
 from gridtide.jobs.event_table import EventTable
 from gridtide.market import DEFAULT_MARKET, Market
 from gridtide.operators.changes import compare
-from gridtide.operators.footprint import Footprint
-from gridtide.schemas import SCHEMAS
+from gridtide.operators.footprint import Footprint, Weeks
+from gridtide.schemas import SCHEMAS, TIME
 from gridtide.store.market_store import Store
 from gridtide.store.scratch import short_lived_scratch
 from gridtide.store.tables import KeyedTable, StoredTable
@@ -65,8 +65,9 @@ class StreamJob(ABC):
         return self.result()
 
     def compact(self) -> None:
-        """While the job is stopped: rewrite each of its tables as one version."""
-        for table in vars(self).values():
+        """While the job is stopped: merge the small files of each of its tables."""
+        public = (value for name, value in vars(self).items() if not name.startswith("_"))
+        for table in public:
             if isinstance(table, StoredTable | KeyedTable | EventTable | Store):
                 table.compact()
 
@@ -110,16 +111,17 @@ class DailyRecompute(StreamJob):
         self._add(batch)
 
     def sync(self, table: StoredTable) -> None:
-        """Take in what a store's table gained since the last call; start over if it lost rows."""
+        """Take in what a store's table gained since the last call; redo weeks that lost rows."""
         seen, current = self.results.log.state.bookmark, table.state.version
         if seen == current:
             return
         with short_lived_scratch():
-            if (fresh := table.appended_since(seen)) is not None:
-                self._add(self.select(fresh), current)
-            else:
+            missed = table.changes_since(seen)
+            if missed is None:
                 self.inputs.replace(self._with_day(self.reduce(self.select(table.read()))))
                 self._recompute(None, current)
+            else:
+                self._add(self.select(missed.rows), current, self._forget(missed.thinned))
 
     def follow(self, table: StoredTable, every: str) -> StreamingQuery:
         """Call `sync` at an interval. A store's files can't be streamed: not all of them count."""
@@ -129,10 +131,24 @@ class DailyRecompute(StreamJob):
     def result(self) -> DataFrame:
         return self.results.read().drop("day_ms")
 
-    def _add(self, rows: DataFrame, bookmark: int | None = None) -> None:
+    def _forget(self, weeks: Weeks) -> DataFrame | None:
+        """Drop the kept input of some weeks, and give the result rows that may rest on it."""
+        if not weeks:
+            return None
+        near = weeks.with_neighbours()
+        stale = weeks.contain(F.unix_millis(TIME))
+        days = self.inputs.read(near)
+        self.inputs.delete(days.select("day_ms").distinct(), days.where(~stale), within=near)
+        return self.results.read(near)
+
+    def _add(
+        self, rows: DataFrame, bookmark: int | None = None, outdated: DataFrame | None = None
+    ) -> None:
         is_first = self.inputs.is_new()
-        fresh = self.inputs.append(self._with_day(self.reduce(rows)))
-        self._recompute(None if is_first else Footprint.of(fresh, ["region"], "day_ms"), bookmark)
+        days = self.inputs.append(self._with_day(self.reduce(rows))).select("region", "day_ms")
+        if outdated is not None:
+            days = days.union(outdated.select(days.columns))
+        self._recompute(None if is_first else Footprint.of(days, ["region"], "day_ms"), bookmark)
 
     def _recompute(self, touched: Footprint | None, bookmark: int | None) -> None:
         new = self._with_day(self.derive(self.reduce(self.inputs.read(touched))))

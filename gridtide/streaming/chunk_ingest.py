@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from gridtide.functions.addresses import DEFAULT_BASE_URL
 from gridtide.jobs.series_load import PAIR_ORDER, archive_for_loading, parse_for_loading
 from gridtide.operators.dedupe import first_per_key
-from gridtide.operators.footprint import Footprint
+from gridtide.operators.footprint import Weeks, week_of
 from gridtide.operators.joins import shuffled
-from gridtide.schemas import ENDPOINT, SERIES_LABELS, STREAMED_FETCH, TIME_MS
+from gridtide.schemas import SERIES_LABELS, STREAMED_FETCH, TIME_MS
 from gridtide.sources.catalog import label_series, select_series
 from gridtide.sources.documents import archive_records, explode_pairs
 from gridtide.store.folders import VersionedFolder
 from gridtide.store.market_store import Store
-from gridtide.store.scratch import stage
+from gridtide.store.scratch import stage_observed
 from gridtide.store.tables import StoredTable
 from gridtide.streaming.base import StreamJob
 
@@ -70,13 +70,13 @@ def _marked(rows: DataFrame) -> DataFrame:
 
 def _take_over(table: StoredTable, offers: DataFrame, order: Sequence[str]) -> None:
     """Replace the rows that this stream wrote from a later fetch than now offered. Ids stay."""
-    key = [table.time_ms, *ENDPOINT]
-    stored = table.read_around(Footprint.of(offers, ENDPOINT, table.time_ms))
-    holders = stored.select(*key, "id", F.col(STREAMED_FETCH).alias("held_by"))
-    earlier = stage(
+    key, batch = list(table.key), table.footprint_of(offers)
+    holders = table.read_around(batch).select(*key, "id", F.col(STREAMED_FETCH).alias("held_by"))
+    earlier, seen = stage_observed(
         first_per_key(offers, key, order)
         .join(shuffled(holders), key)
-        .where(F.col("fetch_id") < F.col("held_by"))
+        .where(F.col("fetch_id") < F.col("held_by")),
+        weeks=F.collect_set(week_of(F.col(table.time_ms))),
     )
-    if not earlier.isEmpty():
-        table.delete(earlier.select("id"), instead=earlier)
+    if weeks := Weeks(frozenset(seen["weeks"])):
+        table.delete(earlier.select("id"), instead=earlier, within=weeks)

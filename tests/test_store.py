@@ -63,14 +63,15 @@ def test_a_delete_rewrites_only_the_folders_that_it_hits_and_leaves_the_seed(spa
     assert {path: path.read_bytes() for path in seed.iterdir()} == before
 
 
-def test_a_delete_retires_whole_years_and_names_no_file(spark, tmp_path):
+def test_a_delete_retires_whole_weeks_and_names_no_file(spark, tmp_path):
     store = Store(spark, str(tmp_path))
-    feed = [rows.arrival(hour, 1.0, raw_import_id=hour) for hour in (-2, -1, 0, 1)]
+    feed = [rows.arrival(hour, 1.0, raw_import_id=hour) for hour in (-50, -49, 0, 1)]
     load_feed(store, rows.table(spark, "measurement_feed", feed))
     table = store.measurements
     table.delete(spark.range(1).toDF("raw_import_id"))
     left = sorted_records(table.read_with_versions(), "raw_import_id", "version")
-    assert (left, table.state.retired) == ([(-2, 2), (-1, 2), (1, 3)], ["2/2025"])
+    assert left == [(-50, 2), (-49, 2), (1, 3)]
+    assert [len(part.retired) for part in table.state.parts] == [1, 0]
     assert "part-" not in physical_plan(table.read())
 
 
@@ -80,7 +81,8 @@ def test_many_small_appends_leave_few_parts_and_spare_a_large_one(spark, tmp_pat
     table.merge(compare(table.read().where("id = 9"), table.read().limit(0), ["id"]))
     for turn in range(1, 25):
         table.upsert(spark.range(turn % 3).withColumn("turn", F.lit(turn)))
-        assert len(table.log.state.parts) <= PARTS_PER_MERGE + 3 and table.log.state.parts[0] == 2
+        parts = table.log.state.parts
+        assert len(parts) <= PARTS_PER_MERGE + 3 and parts[0].version == 2
     assert sorted_records(table.read().where("turn > 0 OR id = 9")) == [(0, 23), (1, 23)]
 
 
@@ -105,13 +107,14 @@ def test_a_keyed_table_shows_each_keys_newest_state(spark, tmp_path):
 
 def test_measurements_are_laid_out_so_that_a_batch_reads_only_its_period(spark, tmp_path):
     store = Store(spark, str(tmp_path))
-    feed = rows.table(spark, "measurement_feed", [rows.arrival(h, 1.0) for h in range(50, -50, -1)])
+    hours = [*range(50, -50, -1), 20_000]
+    feed = rows.table(spark, "measurement_feed", [rows.arrival(hour, 1.0) for hour in hours])
     load_feed(store, feed)
     touched = Footprint.of(feed.where(F.col(TIME_MS) == rows.ms(3)), ["region"], TIME_MS)
     nearby = store.measurements.read(touched)
-    (file,) = tmp_path.glob("measurements/*/utc_year=2025/*.parquet")
-    assert pq.read_table(file)[TIME_MS].to_pylist() == [rows.ms(h) for h in range(51)]
-    assert "= 2025" in physical_plan(nearby).partition("PartitionFilters")[2].splitlines()[0]
+    (file,) = (name for name in nearby.inputFiles() if "/measurements/" in name)
+    times = pq.read_table(file.removeprefix("file://"))[TIME_MS].to_pylist()
+    assert times == [rows.ms(hour) for hour in range(-49, 51)]
     assert f"GreaterThanOrEqual({TIME_MS},{rows.ms(0)})" in physical_plan(nearby)
     assert nearby.count() == 24
 
