@@ -16,7 +16,7 @@ from gridtide.operators.footprint import Footprint
 from gridtide.operators.joins import shuffled
 from gridtide.operators.unions import union_all
 from gridtide.schemas import CHUNK_MS, ENDPOINT, MEASUREMENT_KEY, ORIGIN_COLUMNS, TIME_MS
-from gridtide.sources.documents import archived_pairs, checked_documents, explode_pairs, is_valid
+from gridtide.sources.documents import archived_pairs, valid_pairs
 
 _NULLABLE_COLUMNS = ("value", "source", *ORIGIN_COLUMNS)
 
@@ -42,9 +42,8 @@ def rule_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def unapplied_revisions(documents: DataFrame, measurements: DataFrame) -> DataFrame:
     """Stored values that the source has since 'filled' or 'changed', which loads leave alone."""
-    valid = checked_documents(documents).where(is_valid()).select(*ENDPOINT, "fetch_id", "body")
     pairs = (
-        explode_pairs(valid)
+        valid_pairs(documents, *ENDPOINT)
         .select(*MEASUREMENT_KEY, "fetch_id", "pair_index", F.col("value").alias("latest_value"))
         .where(F.col("latest_value").isNotNull())
     )

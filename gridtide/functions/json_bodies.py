@@ -11,16 +11,21 @@ _MAX_EPOCH_MS = 2**63 // 1000 - 86_400_000
 
 
 def is_json_object(body: Column) -> Column:
-    """Whether the body is exactly one well-formed JSON object. Never null.
+    """Whether the body is exactly one well-formed JSON object. Never null."""
+    return _sole_object(body, "").isNotNull()
 
-    Spark's parser stops after the first value and ignores what follows, so the body is put in an
-    envelope, which must come out with just its own two keys. The last is the body's hash, so the
-    body cannot supply it.
+
+def strict_field(body: Column, key: str, data_type: str) -> Column:
+    """In one parse: a top-level key's value, if it has that type and the body is one JSON object.
+
+    Otherwise null, and only then need the body be looked at again to tell why.
     """
-    opening = F.lit('{"body":[')
-    closing = F.concat(F.lit('],"'), F.xxhash64(body).cast("string"), F.lit('":[]}'))
-    envelope = F.from_json(F.concat(opening, body, closing), "map<string,array<struct<>>>", _STRICT)
-    return F.to_json(envelope).eqNullSafe(F.concat(opening, F.lit("{}"), closing))
+    return _sole_object(body, f"{key} {data_type}")[key]
+
+
+def is_object_with(body: Column, key: str) -> Column:
+    """Whether the body is exactly one JSON object, and has the top-level key. Never null."""
+    return strict_field(body, key, "string").isNotNull() | is_json_object(body) & has_key(body, key)
 
 
 def has_key(body: Column, key: str) -> Column:
@@ -29,11 +34,12 @@ def has_key(body: Column, key: str) -> Column:
 
 
 def array_field(body: Column, key: str, number_type: str, nested: bool = False) -> Column:
-    """The numbers, or with `nested` the arrays of them, under a top-level key; null if no array.
+    """The numbers, or with `nested` the arrays of them, under a top-level key.
 
-    The typed parser is fast but gives up on the whole array over one odd entry. Only then is the
-    body read again as a variant, which turns just that entry into null. Variants refuse repeated
-    keys and very large bodies, so as a last resort the entries are read one by one.
+    Null if that is no array, or the body is not exactly one JSON object. An ordinary body is parsed
+    once. The typed parser gives up on the whole array over one odd entry, and only then is the body
+    read again as a variant, which turns just that entry into null. Variants refuse repeated keys
+    and very large bodies, so as a last resort the entries are read one by one.
     """
 
     def numbers(cells: Column) -> Column:
@@ -44,13 +50,32 @@ def array_field(body: Column, key: str, number_type: str, nested: bool = False)
 
     array_type = f"array<array<{number_type}>>" if nested else f"array<{number_type}>"
     entries = F.from_json(body, f"{key} array<string>", _STRICT)[key]
-    return F.coalesce(
-        F.from_json(body, f"{key} {array_type}", _STRICT)[key],
+    forgiving = F.coalesce(
         F.try_variant_get(F.try_parse_json(body), f"$.{key}", array_type),
         F.transform(entries, inner_numbers) if nested else numbers(entries),
     )
+    return F.coalesce(strict_field(body, key, array_type), F.when(is_json_object(body), forgiving))
 
 
 def is_epoch_ms(number: Column) -> Column:
     """Whether a timestamp can hold these epoch milliseconds: some 290,000 years either way."""
     return number.between(-_MAX_EPOCH_MS, _MAX_EPOCH_MS)
+
+
+def _sole_object(body: Column, fields: str) -> Column:
+    """Some fields of a body that is exactly one well-formed JSON object; null for any other.
+
+    Spark's parser stops after the first value and ignores what follows, so the body is put in an
+    envelope, which must come out with just its own two keys. The last is the body's hash, so the
+    body cannot supply it.
+    """
+    seal = F.xxhash64(body).cast("string")
+    sealed = F.concat(F.lit('{"body":['), body, F.lit('],"'), seal, F.lit('":[]}'))
+
+    def opened(envelope: Column) -> Column:
+        is_intact = F.map_keys(envelope) == F.array(F.lit("body"), seal)
+        return F.when(is_intact & (F.size(envelope["body"]) == 1), F.get(envelope["body"], 0))
+
+    # As a function's argument, the parse is done once however often it is referred to.
+    parsed = F.from_json(sealed, f"map<string,array<struct<{fields}>>>", _STRICT)
+    return F.get(F.transform(F.array(parsed), opened), 0)

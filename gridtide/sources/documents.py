@@ -6,10 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.functions.addresses import DEFAULT_BASE_URL, chunk_url
-from gridtide.functions.json_bodies import array_field, has_key, is_epoch_ms, is_json_object
+from gridtide.functions.json_bodies import (
+    array_field,
+    has_key,
+    is_epoch_ms,
+    is_json_object,
+    strict_field,
+)
 from gridtide.functions.numbers import stored_value
+from gridtide.operators.dedupe import without_copies
 from gridtide.operators.joins import shuffled
-from gridtide.schemas import CHUNK_KEY, CHUNK_MS, SERIES_LABELS, TIME, TIME_MS
+from gridtide.schemas import CHUNK_KEY, CHUNK_MS, ENDPOINT, SERIES_LABELS, TIME, TIME_MS
 from gridtide.sources.catalog import label_series
 from gridtide.store.scratch import stage
 
@@ -18,20 +25,18 @@ HTTP_OK = 200
 
 def checked_documents(documents: DataFrame) -> DataFrame:
     """Each fetch once, with the `reason` why it cannot be loaded, which is null if it can."""
-    reason = _reason(has_key(F.col("body"), "series"))
-    return documents.withColumn("reason", reason).dropDuplicates(["fetch_id"])
+    return _with_reason(without_copies(documents, "fetch_id"))
 
 
 def parsed_documents(documents: DataFrame) -> DataFrame:
     """Add the series' `entries` and what is wrong, for a load to stage. Repeated rows stay.
 
-    `reason` and `has_stray_time` let the faults be listed without reading the entries again.
+    One parse of an ordinary body gives both. `reason` and `has_stray_time` let the faults be listed
+    without reading the entries again.
     """
-    entries = F.when(F.col("http_status") == HTTP_OK, series_entries(F.col("body")))
-    has_series = F.isnotnull("entries") | has_key(F.col("body"), "series")
     has_stray_time = F.exists("entries", lambda pair: ~is_epoch_ms(F.get(pair, 0)))
-    return documents.withColumn("entries", entries).withColumns(
-        {"reason": _reason(has_series), "has_stray_time": has_stray_time}
+    return documents.withColumn("entries", _fetched_entries()).withColumns(
+        {"reason": _reason(F.isnotnull("entries")), "has_stray_time": has_stray_time}
     )
 
 
@@ -52,7 +57,7 @@ def is_valid() -> Column:
 
 def invalid_documents(documents: DataFrame) -> DataFrame:
     """The fetches that cannot be loaded, with the reason and whether another fetch makes up."""
-    verdicts = stage(checked_documents(documents).select("fetch_id", *CHUNK_KEY, "reason"))
+    verdicts = stage(_with_reason(documents).select("fetch_id", *CHUNK_KEY, "reason").distinct())
     chunks = verdicts.groupBy(*CHUNK_KEY).agg(F.bool_or(is_valid()).alias("has_valid_fetch"))
     return (
         verdicts.where(~is_valid())
@@ -62,7 +67,7 @@ def invalid_documents(documents: DataFrame) -> DataFrame:
 
 
 def series_entries(body: Column) -> Column:
-    """The entries of a body's `series` array, read as decimals so that no digit is lost."""
+    """A body's `series` entries as exact decimals; null if it has no such array or is broken."""
     return array_field(body, "series", "decimal(38,6)", nested=True)
 
 
@@ -70,7 +75,8 @@ def explode_pairs(documents: DataFrame) -> DataFrame:
     """Replace `body`, or its `entries`, by a row per pair with a time: index, time and `value`."""
     others = [name for name in documents.columns if name not in ("body", "entries")]
     entries = "entries" if "entries" in documents.columns else series_entries(F.col("body"))
-    pairs = F.posexplode(entries).alias("pair_index", "pair")
+    # The outer form keeps Spark from adding a filter that would parse every body again.
+    pairs = F.posexplode_outer(entries).alias("pair_index", "pair")
     return (
         documents.select(*others, pairs)
         .where(is_epoch_ms(F.get("pair", 0)))
@@ -85,18 +91,24 @@ def explode_pairs(documents: DataFrame) -> DataFrame:
     )
 
 
+def valid_pairs(documents: DataFrame, *columns: str) -> DataFrame:
+    """Every pair of every valid fetch, once, with some of its document's columns.
+
+    Only a valid document has entries, so nothing is parsed just for a verdict.
+    """
+    fetches = without_copies(documents, "fetch_id")
+    return explode_pairs(fetches.select("fetch_id", *columns, _fetched_entries().alias("entries")))
+
+
 def labelled_pairs(documents: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every pair of every valid document of a catalogued series, repeats and nulls included."""
-    valid = checked_documents(label_series(documents, catalog)).where(is_valid())
-    return explode_pairs(valid).select(
-        "fetch_id", "pair_index", *SERIES_LABELS, TIME_MS, TIME, "value"
-    )
+    pairs = label_series(valid_pairs(documents, *ENDPOINT), catalog)
+    return pairs.select("fetch_id", "pair_index", *SERIES_LABELS, TIME_MS, TIME, "value")
 
 
 def archived_pairs(raw_imports: DataFrame) -> DataFrame:
     """Every pair of every archived payload, with its `raw_import_id`."""
-    payloads = raw_imports.where(is_json_object(F.col("raw_payload")))
-    return explode_pairs(payloads.select("id", "raw_payload").toDF("raw_import_id", "body"))
+    return explode_pairs(raw_imports.select("id", "raw_payload").toDF("raw_import_id", "body"))
 
 
 def archive_records(checked: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
@@ -115,9 +127,20 @@ def archive_records(checked: DataFrame, base_url: str = DEFAULT_BASE_URL) -> Dat
     )
 
 
-def _reason(has_series: Column) -> Column:
+def _fetched_entries() -> Column:
+    return F.when(F.col("http_status") == HTTP_OK, series_entries(F.col("body")))
+
+
+def _with_reason(documents: DataFrame) -> DataFrame:
+    series = strict_field(F.col("body"), "series", "string")
+    return documents.withColumn("reason", _reason(series.isNotNull()))
+
+
+def _reason(was_read: Column) -> Column:
+    """Why a fetch is invalid. A body whose series `was_read` is not looked at again."""
     return (
         F.when(~F.col("http_status").eqNullSafe(HTTP_OK), "fetch_failed")
+        .when(was_read, None)
         .when(~is_json_object(F.col("body")), "not_json_object")
-        .when(~has_series, "missing_series")
+        .when(~has_key(F.col("body"), "series"), "missing_series")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.functions import addresses
-from gridtide.functions.json_bodies import has_key, is_json_object
+from gridtide.functions.json_bodies import is_object_with
 from gridtide.operators.dedupe import last_per_key
 from gridtide.operators.ranks import with_row_number
 from gridtide.operators.shipping import ship_with_tasks
@@ -58,7 +58,7 @@ def inventory(spark: SparkSession, folder: str) -> DataFrame:
     entries = F.coalesce(F.array_size(series_entries(body)), F.lit(0)).cast("long")
     return (
         _chunk_files(spark, folder)
-        .withColumn("is_valid", is_json_object(body) & has_key(body, "series"))
+        .withColumn("is_valid", is_object_with(body, "series"))
         .select(
             *CHUNK_KEY,
             F.length(body).cast("long").alias("payload_length"),

@@ -1,12 +1,15 @@
 """Properties of the physical plans that the jobs' scaling depends on."""
 
 import re
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
+from gridtide.operators.dedupe import without_copies
 from gridtide.plans import all_plans
 from gridtide.store.market_store import Store
+from gridtide.store.scratch import stage
 from tests.comparing import physical_plan, records
 
 WINDOWED = [
@@ -77,9 +80,31 @@ def test_requests_meet_stored_weeks_only_by_week(plan_of):
     assert join_keys and all("week" in keys or "request_id" in keys for keys in join_keys)
 
 
-def test_publishing_views_runs_no_job(spark, data_dir):
-    context = spark.sparkContext
-    context.setLocalProperty("spark.jobGroup.id", "publishing")
-    Store.scratch(spark, data_dir).publish_views()
+def count_jobs(spark, work):
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    work()
     context.setLocalProperty("spark.jobGroup.id", None)
-    assert context.statusTracker().getJobIdsForGroup("publishing") == []
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def test_publishing_views_runs_no_job(spark, data_dir):
+    assert count_jobs(spark, lambda: Store.scratch(spark, data_dir).publish_views()) == 0
+
+
+@pytest.mark.parametrize(
+    ("name", "limit"), [("ingest_series_batch", 40), ("measurements_insert_new", 10)]
+)
+def test_loads_take_their_counts_while_they_write(spark, data_dir, name, limit):
+    assert count_jobs(spark, lambda: all_plans()[name](spark, data_dir).toArrow()) <= limit
+
+
+def test_extraction_has_one_typed_parse_and_shuffles_only_repeated_fetches(spark, plan_of):
+    plan = plan_of("extract_measurements")
+    singles_and_repeats = 2
+    assert len(re.findall(r"from_json\(MapType\S*DecimalType", plan)) == singles_and_repeats
+
+    fetches = spark.range(0, 1000, 1, 1).union(spark.range(0, 3, 1, 1))
+    once = without_copies(stage(fetches.coalesce(1)), "id")
+    tasks = once.groupBy(F.spark_partition_id()).count()
+    assert sorted(records(tasks, "count")) == [(3,), (997,)]
