@@ -7,63 +7,39 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from http.client import HTTPException
-from urllib.error import HTTPError
-from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.functions import addresses
-from gridtide.functions.json_bodies import has_key, is_json_object
+from gridtide.functions.json_bodies import is_object_with
 from gridtide.operators.ranks import with_row_number
 from gridtide.operators.shipping import ship_with_tasks
 from gridtide.operators.unions import union_all
 from gridtide.schemas import CHUNK_KEY, CHUNK_MS, ENDPOINT
 from gridtide.sources.documents import HTTP_OK
 from gridtide.sources.indexes import listed_starts
-from gridtide.sources.landing import open_location
 from gridtide.sources.requests import requested_chunks
+from gridtide.sources.transports import Transport, fetch_within, http_transport, mirror_transport
 from gridtide.store.folders import qualified
 from gridtide.store.scratch import stage
 
 ship_with_tasks(__name__)
 
 TIMEOUT_SECONDS = 20.0
-HTTP_NOT_FOUND = 404
 # How many bodies a task holds before passing them on.
 _BODIES_PER_BATCH = 256
 
-# Takes an address and a timeout, and gives the status and body or raises OSError.
-Transport = Callable[[str, float], tuple[int, bytes]]
-
-
-def http_transport(url: str, timeout: float) -> tuple[int, bytes]:
-    """One GET request, without retry."""
-    try:
-        with urlopen(url, timeout=timeout) as response:
-            return response.status, response.read()
-    except HTTPError as error:
-        return error.code, error.read()
-
-
-def mirror_transport(location: str, timeout: float) -> tuple[int, bytes]:
-    """Read from a landed folder tree instead of a web server. A missing file is a 404."""
-    files, path = open_location(location)
-    try:
-        with files.open_input_stream(path) as stream:
-            return HTTP_OK, stream.read()
-    except FileNotFoundError:
-        return HTTP_NOT_FOUND, b""
-
 
 @dataclass(frozen=True)
 class RemoteSource:
-    """A source to download from, with at most `tasks * connections` requests under way.
+    """A source to download from, waiting for at most `tasks * connections` answers at a time.
 
-    Every address is asked once. A failure does not stop the others: it becomes a row with the error
-    status, or a null status after a timeout, which the load jobs list and pass over. Results are
-    staged, so reading them again downloads nothing.
+    Every address is asked once, and given up after `timeout` seconds in all, however steadily its
+    answer trickles in. A failure does not stop the others: it becomes a row with the error status,
+    or a null status if there was no whole answer, which the load jobs list and pass over. Results
+    are staged, so reading them again downloads nothing.
     """
 
     base_url: str = addresses.DEFAULT_BASE_URL
@@ -91,7 +67,7 @@ class RemoteSource:
     def report(self, indexes: DataFrame, documents: DataFrame) -> DataFrame:
         """One row per downloaded index or chunk, as 'fetch_failed', 'unreadable' or 'ok'."""
         body, succeeded = F.col("body"), F.col("http_status").eqNullSafe(HTTP_OK)
-        has_series = is_json_object(body) & has_key(body, "series")
+        has_series = is_object_with(body, "series")
         kinds = (
             ("index", indexes, addresses.index_url, F.isnotnull(listed_starts(body))),
             ("chunk", documents, addresses.chunk_url, has_series),
@@ -137,7 +113,7 @@ def _fetch_all(
 ) -> Iterator[pa.RecordBatch]:
     def fetch(url: str) -> tuple[datetime, int | None, str | None]:
         try:
-            status, content = transport(url, timeout)
+            status, content = fetch_within(transport, url, timeout)
         except (OSError, HTTPException):
             return datetime.now(timezone.utc), None, None
         return datetime.now(timezone.utc), status, content.decode(errors="replace")

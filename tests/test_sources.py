@@ -1,9 +1,11 @@
 """Reading indexes, documents, holiday files, landed folders and remote sources."""
 
 import io
+import json
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from random import Random
 from urllib.error import HTTPError
 from uuid import uuid4
 
@@ -11,7 +13,7 @@ import pytest
 
 from gridtide.market import Period
 from gridtide.schemas import CHUNK_KEY, CHUNK_MS, TIME, TIME_MS
-from gridtide.sources import documents, holiday_files, indexes, landing, remote
+from gridtide.sources import documents, holiday_files, indexes, landing, remote, transports
 from gridtide.sources.catalog import german_market_catalog, select_series
 from gridtide.sources.holiday_rules import de_lu_rules, expand_rules
 from gridtide.sources.requests import normalize_requests
@@ -168,7 +170,7 @@ def test_a_mirror_is_taken_stock_of_and_serves_what_requests_need(spark, tmp_pat
     assert records(stock, "is_valid", "pair_count") == [(True, 2), (False, None), (False, None)]
 
     queue = [rows.request(f"{at(0)}Z", f"{at(400)}Z", region=region) for region in ("DE-LU", "XA")]
-    source = remote.RemoteSource(f"{folder}/{{source_system}}", remote.mirror_transport)
+    source = remote.RemoteSource(f"{folder}/{{source_system}}", transports.mirror_transport)
     fetched = source.fetch_requested(normalize_requests(rows.table(spark, "load_requests", queue)))
     report = source.report(*fetched)
     assert sorted_records(report, CHUNK_MS, "region", "http_status", "outcome") == [
@@ -207,5 +209,29 @@ def test_the_http_transport_reports_an_error_status_instead_of_raising(monkeypat
     def refuse(url, timeout):
         raise HTTPError(url, 503, "busy", None, io.BytesIO(b"later"))
 
-    monkeypatch.setattr(remote, "urlopen", refuse)
-    assert remote.http_transport("https://feeds.example/x", 20) == (503, b"later")
+    monkeypatch.setattr(transports, "urlopen", refuse)
+    assert transports.http_transport("https://feeds.example/x", 20) == (503, b"later")
+
+
+def test_one_parse_judges_garbled_bodies_as_a_strict_parser_does(spark):
+    # Made-up bodies, deliberately corrupted by cutting, doubling and inserting characters.
+    random = Random(0)
+    sound = '{"meta":{"series":[[7,7]]},"series":[[1000,2.5],[2000,null]],"z":[true]}'
+    bodies = [sound, f"{sound},{sound}", f'{sound}],"body":[{sound}', f'{sound}],"x":[{{}}']
+    for _ in range(3000):
+        left = random.randrange(len(sound))
+        right = max(left + random.choice([0, 0, 1, 2, 9, -9, -30]), 0)
+        bodies.append(sound[:left] + random.choice(["", "", *'[]{},:"x1 ']) + sound[right:])
+
+    def reason(body):
+        try:
+            parsed = json.loads(body)
+        except ValueError:
+            parsed = None
+        if not isinstance(parsed, dict):
+            return "not_json_object"
+        return None if "series" in parsed else "missing_series"
+
+    fetched = rows.table(spark, "chunk_documents", [document(0, body) for body in bodies])
+    for judged in (documents.parsed_documents(fetched), documents.checked_documents(fetched)):
+        assert dict(records(judged, "body", "reason")) == {body: reason(body) for body in bodies}
