@@ -14,6 +14,8 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _PLAIN_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _CELL = rf'(?:"{_QUOTED_TEXT}"?+)?+{_PLAIN_TEXT}'
 _RECORD = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
+_CLOSED_CELL = rf'(?:"{_QUOTED_TEXT}"|(?!")){_PLAIN_TEXT}'
+_CLOSED_DOCUMENT = rf"\A{_CLOSED_CELL}(?:(?:,|\r?\n){_CLOSED_CELL})*+\z"
 
 
 def strip(text: Column) -> Column:
@@ -32,6 +34,21 @@ def csv_records(document: Column) -> Column:
     return F.regexp_extract_all(document, F.lit(_RECORD), 0)
 
 
+def first_csv_record(document: Column) -> Column:
+    """The first of a document's `csv_records`, empty if it has none."""
+    return F.regexp_extract(document, _RECORD, 0)
+
+
+def count_csv_records(document: Column) -> Column:
+    """How many `csv_records` a document has."""
+    return F.regexp_count(document, F.lit(_RECORD))
+
+
+def ends_in_quotes(document: Column) -> Column:
+    """Whether a CSV document breaks off inside a quoted cell."""
+    return ~document.rlike(_CLOSED_DOCUMENT)
+
+
 def csv_cells(record: Column) -> Column:
     """Split a CSV record into its cells, with quoting undone."""
     cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)

@@ -1,4 +1,13 @@
-"""CSV exports that other tools can read."""
+"""CSV exports that other tools can read, and that take each other's place as a whole.
+
+A new export is written out of sight and renamed to `_next` once it is complete. Its files and the
+old ones can only be exchanged one by one, so meanwhile the folder goes by a hidden name: a reader
+finds the whole old export, no folder, or the whole new one. Each step can be told from the names
+alone, so `finish_export` resumes an exchange wherever it stopped.
+
+A folder that also holds other files is never renamed. There, the library's own readers refuse an
+export whose exchange is unfinished, and other tools can tell it by the missing `_SUCCESS` file.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +16,9 @@ from datetime import UTC, datetime
 from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from gridtide.store.folders import hadoop_path
+from gridtide.store.folders import exists, names_in, qualified, rename
 
 # RFC 4180 quoting, with white space left alone.
 _DIALECT = {
@@ -17,29 +27,74 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_PARTS, _MARKER = "part-*.csv", "_SUCCESS"
+_HISTORY, _NEXT, _ARRIVING = "_history", "_next", "_arriving"
 
 
 def publish_csv(rows: DataFrame, folder: str) -> DataFrame:
     """Make `rows` the headed UTF-8 CSV files of `folder`, and return them read back.
 
-    The files of the export before are kept under `_history`, which readers of the folder skip. They
-    make way only once the new ones are complete. Everything survives the trip, except that an empty
-    text comes back as null.
+    The files of the export before are kept under `_history`, which readers of the folder skip.
+    Everything survives the trip, except that an empty text comes back as null.
     """
     spark = rows.sparkSession
-    turn = f"{folder}/_history/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    rows.write.options(**_DIALECT).csv(f"{turn}/written")
-    _move_parts(spark, folder, f"{turn}/replaced")
-    _move_parts(spark, f"{turn}/written", folder)
-    reader = spark.read.schema(rows.schema).options(**_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.csv(folder, pathGlobFilter="part-*.csv")
-
-
-def _move_parts(spark: SparkSession, source: str, target: str) -> None:
-    files, source_path = hadoop_path(spark, source)
-    _, target_path = hadoop_path(spark, target)
-    files.mkdirs(target_path)
-    for part in (status.getPath() for status in files.listStatus(source_path)):
-        name = part.getName()
-        if fnmatch(name, "part-*.csv") and not files.rename(part, target_path.suffix(f"/{name}")):
-            raise OSError(f"Could not move {name} from {source} to {target}")
+    finish_export(spark, folder)
+    draft = _new_history_entry(folder)
+    rows.write.options(**_DIALECT).csv(draft)
+    rename(spark, draft, f"{folder}/{_NEXT}")
+    finish_export(spark, folder)
+    return read_export(spark, folder, rows.schema)
+
+
+def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The rows of the export in a folder, which must be whole."""
+    require_whole(spark, folder)
+    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST")
+    return reader.csv(folder, pathGlobFilter=_PARTS)
+
+
+def require_whole(spark: SparkSession, folder: str) -> None:
+    """Raise an OSError if an export to the folder stopped while its files were exchanged."""
+    if _is_exchanging(spark, folder) or exists(spark, _hidden(spark, folder)):
+        raise OSError(f"The export to {folder} is unfinished; run it again or call finish_export")
+
+
+def finish_export(spark: SparkSession, folder: str) -> None:
+    """Put a completely written export into its place, if there is one that isn't there yet."""
+    hidden = _hidden(spark, folder)
+    if _is_exchanging(spark, folder) and all(map(_is_own, names_in(spark, folder))):
+        rename(spark, folder, hidden)
+    place = hidden if exists(spark, hidden) else folder
+    if exists(spark, f"{place}/{_NEXT}"):
+        for name in _export_files(spark, place):
+            rename(spark, f"{place}/{name}", f"{place}/{_NEXT}/replaced/{name}")
+        rename(spark, f"{place}/{_NEXT}", f"{place}/{_ARRIVING}")
+    if exists(spark, f"{place}/{_ARRIVING}"):
+        for name in reversed(_export_files(spark, f"{place}/{_ARRIVING}")):
+            rename(spark, f"{place}/{_ARRIVING}/{name}", f"{place}/{name}")
+        rename(spark, f"{place}/{_ARRIVING}", _new_history_entry(place))
+    if place == hidden:
+        rename(spark, hidden, folder)
+
+
+def _export_files(spark: SparkSession, folder: str) -> list[str]:
+    """The marker of success, which leaves first and arrives last, and then the parts."""
+    names = sorted(names_in(spark, folder))
+    return [name for name in names if name == _MARKER or fnmatch(name, _PARTS)]
+
+
+def _is_own(name: str) -> bool:
+    return name in (_MARKER, _HISTORY, _NEXT, _ARRIVING) or fnmatch(name, _PARTS)
+
+
+def _is_exchanging(spark: SparkSession, folder: str) -> bool:
+    return any(exists(spark, f"{folder}/{name}") for name in (_NEXT, _ARRIVING))
+
+
+def _hidden(spark: SparkSession, folder: str) -> str:
+    parent, _, name = qualified(spark, folder).rpartition("/")
+    return f"{parent}/_{name}.exchanging"
+
+
+def _new_history_entry(folder: str) -> str:
+    return f"{folder}/{_HISTORY}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"

@@ -9,8 +9,9 @@ from gridtide.functions.clock import parse_date
 from gridtide.functions.text import csv_cells, csv_records, parse_boolean, strip
 from gridtide.operators.ranks import with_row_number
 from gridtide.schemas import HOLIDAY_KEY
-from gridtide.sources.csv_exports import publish_csv
-from gridtide.sources.landing import read_whole_files
+from gridtide.sources.csv_exports import publish_csv, require_whole
+from gridtide.sources.csv_pieces import LINES_PER_BLOCK, read_csv_pieces
+from gridtide.store.scratch import stage_sized
 
 HOLIDAY_COLUMNS = ("holiday_date", "holiday_name", "region", "is_nationwide", "source")
 
@@ -23,14 +24,18 @@ _RECORD_RULES = (
 )
 
 
-def read_holiday_files(spark: SparkSession, location: str) -> DataFrame:
-    """The CSV files under `location` as a `holiday_files` table, the oldest delivered first."""
-    files = read_whole_files(spark, location, "*.csv")
-    return with_row_number(files, ("fetched_at", "path"), "file_id").select(
-        "file_id",
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.regexp_replace("body", r"\A\uFEFF", "").alias("body"),
-    )
+def read_holiday_files(
+    spark: SparkSession, location: str, lines_per_block: int = LINES_PER_BLOCK
+) -> DataFrame:
+    """The CSV files under `location` as a `holiday_files` table, the oldest delivered first.
+
+    A long file has several rows. Each repeats the header, and has the index of its `first_record`.
+    """
+    require_whole(spark, location)
+    pieces = read_csv_pieces(spark, location, lines_per_block)
+    files = pieces.where(F.col("first_record") == 0).select("modified", "path")
+    ids = stage_sized(with_row_number(files, files.columns, "file_id").drop("modified"))
+    return pieces.join(ids, "path").select("file_id", "file_name", "body", "first_record")
 
 
 def parse_holiday_files(files: DataFrame, date_format: str | None = None) -> DataFrame:
@@ -50,22 +55,26 @@ def parse_holiday_files(files: DataFrame, date_format: str | None = None) -> Dat
     def cell(name: str) -> Column:
         return F.get("cells", F.col(name))
 
+    if "first_record" not in files.columns:
+        files = files.withColumn("first_record", F.lit(0))
     # CSV text compresses so well that the scan alone would give the parsing too few tasks.
     return (
-        files.hint("rebalance", "file_id")
+        files.hint("rebalance", "file_id", "first_record")
         .withColumn("records", csv_records(F.col("body")))
         .withColumn("header", csv_cells(F.coalesce(F.get(records, 0), F.lit(""))))
         .withColumns({"missing_columns": _null_if_empty(missing), **places})
         .select(
             "file_id",
             "missing_columns",
+            "first_record",
             *places,
             F.posexplode_outer(F.transform(data_records, csv_cells)).alias("record_index", "cells"),
         )
+        .where(F.isnotnull("record_index") | (F.col("first_record") == 0))
         .select(
             "file_id",
             "missing_columns",
-            "record_index",
+            (F.col("first_record") + F.col("record_index")).alias("record_index"),
             parse_date(cell("holiday_date"), date_format).alias("holiday_date"),
             _null_if_empty(strip(cell("holiday_name"))).alias("holiday_name"),
             _null_if_empty(strip(cell("region"))).alias("region"),
