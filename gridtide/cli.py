@@ -12,12 +12,14 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtide.analysis.event_audit import audit_events
 from gridtide.jobs.backfill import backfill
 from gridtide.jobs.event_table import refresh_events
 from gridtide.jobs.holiday_load import load_holidays
+from gridtide.jobs.rebuild import rebuild_measurements
 from gridtide.jobs.refresh import refresh_store
 from gridtide.jobs.report_export import export_all
-from gridtide.jobs.retraction import retract
+from gridtide.jobs.retraction import reload_retracted, retract
 from gridtide.jobs.series_load import Fetched, load_feed, load_period, load_requests
 from gridtide.market import BERLIN, STANDARD_PERIOD, Market, Period
 from gridtide.plans import all_plans
@@ -31,7 +33,14 @@ from gridtide.sources.catalog import (
 )
 from gridtide.sources.holiday_files import export_holidays, read_holiday_files
 from gridtide.sources.remote import RemoteSource
-from gridtide.sources.tables import read_table, stored_table, stream_table, table_location
+from gridtide.sources.tables import (
+    current_table,
+    read_table,
+    read_tables,
+    stored_table,
+    stream_table,
+    table_location,
+)
 from gridtide.store.folders import exists, publish_parquet
 from gridtide.store.market_store import Store
 from gridtide.streaming.chunk_ingest import ChunkIngest
@@ -112,7 +121,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Rewrite each stored table as one version of well-sized files."""
+    """Merge the stored tables' small files, and drop deleted rows from their files."""
     counts = [(name, *files) for name, files in _store(spark, args).compact().items()]
     return spark.createDataFrame(counts, "table_name string, files_before long, files_after long")
 
@@ -122,6 +131,24 @@ def _retract(spark: SparkSession, args: Namespace) -> DataFrame:
     return retract(_store(spark, args), read_table(spark, args.data, "import_retractions"))
 
 
+def _reload(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Retract the withdrawn raw imports, and load their chunks from the latest valid fetch."""
+    names = ("import_retractions", "chunk_documents", "series_catalog")
+    tables = read_tables(spark, args.data, *names)
+    return reload_retracted(_store(spark, args), *tables, _period(args))
+
+
+def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Recover the measurements that the store lacks from its archived payloads."""
+    return rebuild_measurements(_store(spark, args), _period(args))
+
+
+def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show which events may be cut short by missing prices or rest on faulty data."""
+    _store(spark, args).publish_views(_market(args))
+    return audit_events(spark)
+
+
 def _events(spark: SparkSession, args: Namespace) -> DataFrame:
     """Update the stored event table and show what changed."""
     return refresh_events(_store(spark, args))
@@ -132,7 +159,7 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.job == "chunks":
         job = ChunkIngest(Store(spark, args.folder), read_table(spark, args.data, "series_catalog"))
     elif args.job == "daily-prices":
-        job = DailyPriceSummary(spark, args.folder, read_table(spark, args.data, "holidays"))
+        job = DailyPriceSummary(spark, args.folder, current_table(spark, args.data, "holidays"))
     else:
         job = FEED_JOBS[args.job](spark, args.folder)
     if args.compact:
@@ -228,6 +255,9 @@ def _parser() -> ArgumentParser:
     add("backfill", _backfill, _store_options, _data_option)
     add("compact", _compact, _store_options)
     add("retract", _retract, _store_options, _data_option)
+    add("reload", _reload, _store_options, _data_option, _period_options, _zone_option)
+    add("rebuild", _rebuild, _store_options, _period_options, _zone_option)
+    add("audit", _audit, _store_options, _market_options)
     add("events", _events, _store_options)
     stream = add("stream", _stream, _data_option)
     stream.add_argument("job", choices=["chunks", "daily-prices", *FEED_JOBS])
@@ -269,13 +299,21 @@ def _source_options(parser: ArgumentParser) -> None:
     source.add_argument("--landed", help="folder tree of JSON files in the source's layout")
     source.add_argument("--url", help="base address to download from")
     parser.add_argument("--source-system", default="main", help="name to store downloads under")
+    _period_options(parser)
+    _strict_option(parser)
+
+
+def _period_options(parser: ArgumentParser) -> None:
     parser.add_argument("--start", type=datetime.fromisoformat, help="default: 2022 to 2025")
     parser.add_argument("--end", type=datetime.fromisoformat, help="included; open after --start")
-    _strict_option(parser)
+
+
+def _zone_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--time-zone", default=BERLIN)
 
 
 def _market_options(parser: ArgumentParser) -> None:
     regions = f"repeatable; by default all zones are analysed and {DEFAULT_REGION} is downloaded"
     parser.add_argument("--region", action="append", help=regions)
-    parser.add_argument("--time-zone", default=BERLIN)
+    _zone_option(parser)
     parser.add_argument("--threshold", type=Decimal, default=0, help="prices below it are negative")

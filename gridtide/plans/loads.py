@@ -6,16 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.analysis.views import Views
-from gridtide.jobs import backfill, event_table, holiday_load, refresh, retraction, series_load
+from gridtide.jobs import (
+    backfill,
+    event_table,
+    holiday_load,
+    rebuild,
+    refresh,
+    retraction,
+    series_load,
+)
 from gridtide.jobs.series_load import Fetched
 from gridtide.market import DEFAULT_MARKET, PRICE, STANDARD_PERIOD, Period
+from gridtide.operators.joins import shuffled
 from gridtide.plans import reports, streams
 from gridtide.schemas import CHUNK_KEY
+from gridtide.session import second_session
 from gridtide.sources.holiday_files import export_holidays
 from gridtide.sources.holiday_rules import expand_rules
 from gridtide.sources.tables import read_table, read_tables
 from gridtide.store.market_store import Store
 from gridtide.store.scratch import scratch_folder
+from gridtide.streaming.daily_prices import DailyPriceSummary
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +74,26 @@ def ingest_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     return holiday_load.load_holidays(Store.scratch(spark, data_dir), files).outcomes
 
 
+def refresh_after_holiday_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load holidays into a store in use, and show each day as its summary and views have it."""
+    store, day = Store.scratch(spark, data_dir), ["region", "local_date"]
+    store.publish_views()
+    summary = DailyPriceSummary(spark, f"{store.root}/daily_prices", store.holidays)
+    summary.sync(store.measurements)
+    before = summary.result().select(*day, F.col("calendar_type").alias("old_calendar_type"))
+
+    holiday_load.load_holidays(store, read_table(spark, data_dir, "holiday_files"))
+    summary.sync(store.measurements)
+    holiday, hours = ("is_holiday_de_lu", "holiday_name"), ("priced_hours", "negative_price_hours")
+    shown = spark.table("hourly_calendar_features").select(*day, *holiday).distinct()
+    return (
+        summary.result()
+        .join(shuffled(before), day, "left")
+        .join(shuffled(shown), day, "left")
+        .select(*day, "old_calendar_type", "calendar_type", *holiday, *hours)
+    )
+
+
 def holiday_calendar_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand the holiday rules into a calendar, write it as CSV and read it back."""
     calendar = expand_rules(read_table(spark, data_dir, "holiday_rules"))
@@ -97,6 +128,17 @@ def retract_raw_imports(spark: SparkSession, data_dir: str) -> DataFrame:
     return retraction.retract(Store.scratch(spark, data_dir), retractions)
 
 
+def reload_retracted_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete withdrawn raw imports, and load their chunks anew from the latest valid fetch."""
+    tables = read_tables(spark, data_dir, "import_retractions", "chunk_documents", "series_catalog")
+    return retraction.reload_retracted(Store.scratch(spark, data_dir), *tables)
+
+
+def rebuild_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the measurements from the archived payloads alone, with counts per raw import."""
+    return rebuild.rebuild_measurements(Store.scratch(spark, data_dir, seeded=["raw_imports"]))
+
+
 def documents_to_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a new store from the fetched documents alone, and summarise its events per year."""
     store = Store.scratch(spark)
@@ -130,10 +172,7 @@ def backfill_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_on_loaded_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly figures that a reader in another session sees before and after a batch load."""
     store, folder = Store.scratch(spark, data_dir), scratch_folder(spark, "reader")
-    reader = spark.newSession()
-    for setting in ("spark.checkpoint.dir", "spark.sql.shuffle.partitions"):
-        if (value := spark.conf.get(setting, None)) not in (None, reader.conf.get(setting, None)):
-            reader.conf.set(setting, value)
+    reader = second_session(spark)
 
     def report(phase: str) -> DataFrame:
         figures = _yearly_figures(reader, store.root, f"{folder}/daily")

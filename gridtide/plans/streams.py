@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtide.sources.tables import read_table, stored_table, stream_table
+from gridtide.sources.tables import current_table, read_table, stored_table, stream_table
 from gridtide.store.market_store import Store
 from gridtide.store.scratch import scratch_folder
 from gridtide.streaming.base import StreamJob
@@ -24,7 +24,7 @@ def stream_daily_price_summary(
     spark: SparkSession, data_dir: str, keep_in: str | None = None
 ) -> DataFrame:
     """A daily price summary that follows the measurement table."""
-    holidays = read_table(spark, data_dir, "holidays")
+    holidays = current_table(spark, data_dir, "holidays")
     job = DailyPriceSummary(spark, keep_in or scratch_folder(spark, "stream"), holidays)
     if (stored := stored_table(spark, data_dir, job.source_table)) is None:
         return _catch_up(job, data_dir)

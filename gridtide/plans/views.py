@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtide.analysis import features, gaps, quality
+from gridtide.analysis import event_audit, features, gaps, quality
 from gridtide.analysis.views import Views
 from gridtide.jobs.refresh import count_view_rows
 from gridtide.plans.common import read_measurements, read_presence
+from gridtide.session import second_session
 from gridtide.sources.tables import read_tables
 from gridtide.store.market_store import Store
+from gridtide.store.scratch import scratch_folder
 
 
 def measurement_quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,5 +70,13 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_view_rows(spark, view_names, "region")
 
 
+def event_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the views, and let a second session find the events that missing data may distort."""
+    Store.scratch(spark, data_dir).publish_views()
+    answer = f"{scratch_folder(spark, 'audit')}/events"
+    event_audit.audit_events(second_session(spark)).write.parquet(answer)
+    return spark.read.parquet(answer)
+
+
 def _views(spark: SparkSession, data_dir: str) -> Views:
     return Views(*read_tables(spark, data_dir, "measurements", "holidays"))

@@ -37,6 +37,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_location(data_dir, name))
 
 
+def current_table(spark: SparkSession, data_dir: str, name: str) -> StoredTable | DataFrame:
+    """A store's table itself, which shows later loads, or else a plain table's rows."""
+    return stored_table(spark, data_dir, name) or read_table(spark, data_dir, name)
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]

@@ -1,26 +1,44 @@
-"""A daily price summary that follows the growing measurement table."""
+"""A daily price summary that follows the growing measurement table and the holiday calendar."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from gridtide.analysis.features import holiday_flags, with_calendar_type
 from gridtide.analysis.patterns import daily_price_summary
 from gridtide.market import DEFAULT_MARKET, HOURLY, PRICE, Market
+from gridtide.operators.changes import compare
+from gridtide.operators.footprint import Weeks
 from gridtide.schemas import TIME
+from gridtide.store.folders import VersionedFolder
+from gridtide.store.tables import StoredTable
 from gridtide.streaming.base import DailyRecompute
 
 
 class DailyPriceSummary(DailyRecompute):
-    """Per region and local day: calendar type, priced and negative hours, lowest and mean price."""
+    """Per region and local day: calendar type, priced and negative hours, lowest and mean price.
+
+    The job remembers which days it took for holidays. Whenever it is started or synced, it corrects
+    the days that have since become holidays or ceased to be. Given a store's table as `holidays`,
+    it also notices holiday loads while it runs.
+    """
 
     source_table = "measurements"
     result_keys = ("local_date", "region")
 
     def __init__(
-        self, spark: SparkSession, folder: str, holidays: DataFrame, market: Market = DEFAULT_MARKET
+        self,
+        spark: SparkSession,
+        folder: str,
+        holidays: DataFrame | StoredTable,
+        market: Market = DEFAULT_MARKET,
     ) -> None:
-        self.holidays = holidays
+        self._stored_holidays = holidays if isinstance(holidays, StoredTable) else None
+        self.holidays = holidays if self._stored_holidays is None else holidays.read()
+        self._applied = VersionedFolder(spark, f"{folder}/holidays")
+        self._applied_version = None
         super().__init__(spark, folder, market)
 
     def select(self, rows: DataFrame) -> DataFrame:
@@ -37,3 +55,39 @@ class DailyPriceSummary(DailyRecompute):
 
     def derive(self, reduced: DataFrame) -> DataFrame:
         return daily_price_summary(reduced, self.holidays, self.market)
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        self._follow_holidays()
+        return super().start(stream, every)
+
+    def process(self, batch: DataFrame) -> None:
+        self._follow_holidays()
+        super().process(batch)
+
+    def sync(self, table: StoredTable) -> None:
+        self._follow_holidays()
+        super().sync(table)
+
+    def _follow_holidays(self) -> None:
+        """Correct the kept rows of the weeks in which a holiday came or went. No price is read."""
+        version = 0 if self._stored_holidays is None else self._stored_holidays.state.version
+        if version == self._applied_version:
+            return
+        if self._stored_holidays is not None:
+            self.holidays = self._stored_holidays.read()
+        nationwide = holiday_flags(self.holidays, self.market).where("is_holiday_de_lu")
+        days = sorted(day for (day,) in nationwide.select(F.unix_date("local_date")).collect())
+        applied = self._applied.manifest() or {"days": [], "unsettled": []}
+        unsettled = sorted({*days} ^ {*applied["days"]} | {*applied["unsettled"]})
+        if unsettled and not self.results.log.is_new():
+            # Noted first, as the holidays could change back while the job is stopped.
+            self._note(days, unsettled)
+            old = self.results.read(Weeks.of_days(unsettled))
+            new = with_calendar_type(old.drop("calendar_type"), self.holidays, self.market)
+            self.results.merge(compare(old, new, self.result_keys))
+        if unsettled:
+            self._note(days, [])
+        self._applied_version = version
+
+    def _note(self, days: list[int], unsettled: list[int]) -> None:
+        self._applied.commit(self._applied.next_version(), {"days": days, "unsettled": unsettled})

@@ -7,7 +7,8 @@ import pytest
 from gridtide import cli
 from gridtide.cli import main
 from gridtide.sources import landing
-from gridtide.sources.remote import RemoteSource, mirror_transport
+from gridtide.sources.remote import RemoteSource
+from gridtide.sources.transports import mirror_transport
 from gridtide.store.market_store import Store
 from tests import rows
 from tests.comparing import records, sorted_records
@@ -81,6 +82,9 @@ def test_a_model_can_be_kept(spark, awkward_dir, tmp_path):
         ("load-requests --data {data} --store {out}", "selected_chunk_count"),
         ("load-feed --data {data} --store {out}", "observation_timestamp"),
         ("retract --data {data} --store {out} --seed {data}", "imports_deleted"),
+        ("reload --data {data} --store {out} --seed {data}", "reloaded"),
+        ("rebuild --store {out} --seed {data} --start 2025-01-01", "pair_count"),
+        ("audit --store {out} --seed {data}", "hour_before"),
         ("backfill --data {data} --store {out} --seed {data}", "missing_after"),
         ("compact --store {out} --seed {data}", "files_after"),
         ("events --store {out} --seed {data}", "added"),

@@ -15,7 +15,13 @@ from tests.comparing import assert_same_rows, records, run_duckdb
 
 PLANS = all_plans()
 # These register views under fixed names, so they cannot run side by side.
-PUBLISHING = ("publish_views", "full_refresh", "bootstrap_store")
+PUBLISHING = (
+    "publish_views",
+    "full_refresh",
+    "bootstrap_store",
+    "event_quality_audit",
+    "refresh_after_holiday_load",
+)
 # Statements for queries whose ids are the store's choice, and the column that they leave out.
 WITHOUT_IDS = {
     "measurements_insert_new": ("unseen_arrivals", "id"),
