@@ -5,9 +5,11 @@ from __future__ import annotations
 import string
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
@@ -151,6 +153,30 @@ def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(bounds_of(lengths), pa.int32()), values)
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All indexes of some ranges, one range after the other."""
+    bounds = bounds_of(lengths)
+    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """The indexes at which runs of equal values begin."""
+    return np.flatnonzero(np.concatenate([[len(values) > 0], values[1:] != values[:-1]]))
+
+
+def binary_array(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Bytes cut at the given offsets, the last of which is the end, without a copy."""
+    buffers = map(pa.py_buffer, (bounds.astype(np.int32), data))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *buffers])
+
+
+def slices_of(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """A batch cut between its rows into slices with about `size` bytes of a column, never null."""
+    starts = bounds_of(pc.binary_length(batch[column]).to_numpy())[:-1]
+    for first, end in pairwise([*run_starts(starts // size), len(batch)]):
+        yield batch[first:end]
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""
     hashes = map(xxhash.xxh3_64_intdigest, strings.to_numpy(zero_copy_only=False))

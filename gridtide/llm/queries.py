@@ -8,19 +8,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.llm import importance, quality_rules
+from gridtide.llm.alignment import COUNTS, PAIRS, align_tokens, pair_counts, with_link_support
 from gridtide.llm.decontamination import flag_contaminated
 from gridtide.llm.jaccard import Similarity, link_documents
+from gridtide.llm.lexical_search import build_index, search
 from gridtide.llm.licenses import scan_licenses
 from gridtide.llm.mixing import mix_sources
-from gridtide.llm.rows import settle
+from gridtide.llm.rows import settle, settle_bulky
+from gridtide.llm.substring_dedup import remove_repeats
 from gridtide.llm.tables import read_table
 from gridtide.llm.token_files import token_checksums, write_token_files
 from gridtide.llm.toxicity import fit_toxicity_model, score_toxicity
+from gridtide.llm.vocabularies import ByteLevelBpe, SentencePieces
 from gridtide.operators.joins import sized
 from gridtide.store.scratch import scratch_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+SENTENCE_PIECE_FILE = "piece_bpe_32k.model"
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +95,41 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return written_tokens(read_table(spark, data_dir, "documents"))
 
 
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per benchmark item, the ten documents that match its terms best."""
+    index = build_index(read_table(spark, data_dir, "documents"))
+    items = read_table(spark, data_dir, "benchmark").withColumnRenamed("item_id", "query_id")
+    return search(index, items).withColumnRenamed("query_id", "item_id")
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it repeats an earlier one, and a digest of what is left."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Per document, how two tokenizers' tokens line up, and how usual those pairings are."""
+    aligned = align_tokens(
+        read_table(spark, data_dir, "documents"),
+        ByteLevelBpe(_tokenizer_file(BYTE_LEVEL_FILE, tokenizer_dir)),
+        SentencePieces(_tokenizer_file(SENTENCE_PIECE_FILE, tokenizer_dir)),
+        outputs=(*COUNTS, "groups", *PAIRS),
+    )
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    described = settle_bulky(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return with_link_support(described, pair_counts(described)).select(
+        "doc_id", *COUNTS, "n_best", "count_sum", "groups_sha256"
+    )
+
+
 def written_tokens(
     docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -98,11 +139,14 @@ def written_tokens(
     """
     spark = docs.sparkSession
     folder = folder or scratch_folder(spark, "tokens")
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    write_token_files(docs, folder, tokenizer_file, END_ID)
+    write_token_files(docs, folder, _tokenizer_file(TOKENIZER_FILE, tokenizer_dir), END_ID)
     return token_checksums(spark, folder)
 
 
+def _tokenizer_file(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def _labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One label per document that has any; where labels disagree, 1 wins."""
     labels = read_table(spark, data_dir, "labels").dropna(subset=["doc_id", name])

@@ -6,18 +6,32 @@ agree in both are interchangeable.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtide.llm.sieve import sift
 from gridtide.operators.joins import fits_broadcast, shuffled
+from gridtide.operators.sieve import sift
 from gridtide.store.scratch import stage
 
 ROW_KEY = ("doc_id", "text_hash")
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BULKY_ROWS = {
+    "compression": "zstd",
+    "parquet.block.size": str(8 * 1024**2),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "100",
+    "parquet.enable.dictionary": "false",
+}
+
+# Per session, how many threads are settling rows, and what the cleanup setting was before.
+_cleanups: dict[SparkSession, tuple[int, str]] = {}
+_cleanup_lock = Lock()
 
 
 def whole_text() -> Column:
@@ -48,20 +62,38 @@ def join_with_nulls(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner or left join on columns of the same name, in which null equals null."""
-    aliases = {key: f"right_{key}" for key in keys}
+    aliases = {key: f"{key}_{uuid.uuid4().hex[:8]}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, **parquet_options: str) -> DataFrame:
     """Stage `rows` and free the shuffle files that made them, which nothing can need again."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
+    with _freeing_shuffles(rows.sparkSession):
+        return stage(rows, **parquet_options)
+
+
+def settle_bulky(rows: DataFrame) -> DataFrame:
+    """As `settle`, for rows of megabytes: well compressed, and only a few to a row group."""
+    return settle(rows, **_BULKY_ROWS)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have a session's cleanup on until the last of the threads that need it is done."""
+    with _cleanup_lock:
+        users, before = _cleanups.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP))
+        _cleanups[spark] = users + 1, before
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return stage(rows)
+        yield
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        with _cleanup_lock:
+            users, before = _cleanups.pop(spark)
+            if users > 1:
+                _cleanups[spark] = users - 1, before
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def _filter_rows(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:

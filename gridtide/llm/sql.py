@@ -67,3 +67,62 @@ SELECT doc_id, len(words) AS n_words, count(place) AS n_base, min(place) AS firs
 FROM texts LEFT JOIN places USING (row_id)
 GROUP BY row_id, doc_id, n_words
 """
+
+BENCHMARK_NEIGHBOURS = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS row_id, doc_id, NULL AS item_id, text FROM documents
+    UNION ALL SELECT NULL, NULL, item_id, text FROM benchmark
+), counted AS (
+    SELECT *, count(*) AS tf
+    FROM (SELECT row_id, doc_id, item_id, unnest(regexp_extract_all(
+                     translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                     '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+          FROM texts)
+    GROUP BY ALL
+), postings AS (
+    SELECT row_id, doc_id, term, tf,
+           count(DISTINCT row_id) OVER () AS documents, sum(tf) OVER () AS all_terms,
+           sum(tf) OVER (PARTITION BY row_id) AS own_terms, count(*) OVER (PARTITION BY term) AS df
+    FROM counted WHERE row_id IS NOT NULL
+), scored AS (
+    SELECT item_id, row_id, doc_id,
+           sum(floor(1000 * ln((2 * documents + 2) / (2 * df + 1)))::BIGINT * (1000000000 * tf
+               // (1000 * tf + 8 * (10 + 90 * own_terms * documents // all_terms))
+           ))::BIGINT AS score
+    FROM postings JOIN (SELECT item_id, term FROM counted WHERE row_id IS NULL) USING (term)
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10
+"""
+
+REPEATED_SUBSTRINGS = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS row_id, doc_id, hex(encode(coalesce(text, ''))) AS digits
+    FROM documents
+), bytes AS (
+    SELECT row_id, coalesce(doc_id, 9223372036854775807) AS age,
+           unnest(range(strlen(digits) // 2)) AS place,
+           unnest(regexp_extract_all(digits, '..')) AS byte
+    FROM texts
+), strings AS (
+    SELECT *, string_agg(byte, '') OVER (PARTITION BY row_id ORDER BY place
+                                         ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS string
+    FROM bytes
+), judged AS (
+    SELECT row_id, place, byte,
+           strlen(string) = 100 AND age > min(age) OVER (PARTITION BY string) AS is_repeat
+    FROM strings
+), covered AS (
+    SELECT *, bool_or(is_repeat) OVER (onward ROWS 49 PRECEDING) AS goes,
+           bool_or(is_repeat) OVER (onward ROWS BETWEEN 50 PRECEDING AND 1 PRECEDING) AS last_went
+    FROM judged WINDOW onward AS (PARTITION BY row_id ORDER BY place)
+)
+SELECT doc_id, count(place) AS n_bytes, count(*) FILTER (goes) AS n_removed,
+       count(*) FILTER (goes AND last_went IS NOT true) AS n_spans,
+       sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT goes), '')))
+           AS kept_sha256
+FROM (SELECT row_id, doc_id FROM texts) LEFT JOIN covered USING (row_id)
+GROUP BY row_id, doc_id
+"""
