@@ -33,7 +33,7 @@ ship_with_tasks(__name__)
 
 # A task counts the anchors of about this much text at a time.
 TEXT_BYTES_PER_BUCKET = 8 * 1024**2
-# An anchor, and how many segments have it.
+# An anchor, and how many strings have it.
 TALLY = np.dtype([("anchor", "<u8"), ("uses", "<u4")])
 
 _STRINGS_PER_STEP = 2**15
@@ -131,8 +131,8 @@ def _reports(page: pa.Scalar, segments: Segments, buckets: int) -> pa.RecordBatc
     anchors, owners = segments.anchors[order], segments.owners[order]
     firsts = run_starts(anchors)
     is_shared = np.minimum.reduceat(owners, firsts) < np.maximum.reduceat(owners, firsts)
-    firsts = np.repeat(firsts, 1 + is_shared)
-    tallies = _tallies(anchors[firsts], np.diff(firsts, append=len(anchors)))
+    firsts, strings_before = np.repeat(firsts, 1 + is_shared), bounds_of(segments.counts[order])
+    tallies = _tallies(anchors[firsts], np.diff(strings_before[firsts], append=strings_before[-1]))
     numbers = ((tallies["anchor"] >> np.uint64(32)).astype(np.int64) * buckets) >> 32
     numbers, packed = _packed_by(numbers, tallies)
     return pa.record_batch(

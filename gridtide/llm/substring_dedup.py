@@ -8,6 +8,8 @@ shuffled, so the corpus is cut into many small ones that lose no match:
 3. Each task joins its segments into shards of bounded size and builds their suffix arrays, bucket
    by bucket (see `suffix_sort`). Of each run of equal strings, those of the least document stay.
 4. The others go back to their pages, which cut them out.
+
+Of a group of identical texts, only the first goes through these steps; the rest add no string.
 """
 
 from __future__ import annotations
@@ -33,16 +35,17 @@ from gridtide.llm.batches import (
     ranges,
     slices_of,
 )
-from gridtide.llm.rows import settle, settle_bulky, whole_text
+from gridtide.llm.rows import ROW_KEY, keyed_texts, rows_except, settle, settle_bulky, whole_text
 from gridtide.llm.suffix_sort import SuffixSorter
+from gridtide.operators.joins import shuffled
 from gridtide.operators.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 MIN_BYTES = 50
 SHARD_BYTES = 1024**2
-# An anchor with more segments is too crowded for one task, and its strings are dealt out singly.
-SEGMENTS_PER_ANCHOR = 8192
+# An anchor with more strings is too crowded for one task, and they are dealt out singly.
+STRINGS_PER_ANCHOR = 2**15
 
 _PAGE_SCHEMA = "doc_ids array<long>, lengths array<long>, data binary"
 _SPAN_SCHEMA = "page long, start int, length int"
@@ -55,7 +58,7 @@ def remove_repeats(
     docs: DataFrame,
     min_bytes: int = MIN_BYTES,
     shard_bytes: int = SHARD_BYTES,
-    segments_per_anchor: int = SEGMENTS_PER_ANCHOR,
+    strings_per_anchor: int = STRINGS_PER_ANCHOR,
 ) -> DataFrame:
     """Cut every string of `min_bytes` bytes that a document with a smaller id has too.
 
@@ -70,14 +73,15 @@ def remove_repeats(
     if min_bytes < 8:
         raise ValueError("Repeats must be at least 8 bytes long")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    pages = map_batches(texts, _as_page, _PAGE_SCHEMA)
+    copies = settle(_later_copies(texts, min_bytes))
+    pages = map_batches(rows_except(texts, copies), _as_page, _PAGE_SCHEMA)
     pages = settle_bulky(pages.withColumn("page", F.monotonically_increasing_id()))
 
     def with_pages(rows: DataFrame, compute: Callable[..., pa.Table], schema: str) -> DataFrame:
         together = pages.groupBy("page").cogroup(rows.groupBy("page"))
         return together.applyInArrow(lambda page, own: compute(page, own), schema)
 
-    cut = partial(_cut_segments, width=min_bytes, crowd=segments_per_anchor)
+    cut = partial(_cut_segments, width=min_bytes, crowd=strings_per_anchor)
     shared = settle(shared_anchors(pages, min_bytes))
     segments = settle_bulky(with_pages(shared, cut, _SEGMENT_SCHEMA))
     routed = (
@@ -89,7 +93,23 @@ def remove_repeats(
     find = partial(_find_repeats, width=min_bytes, shard_bytes=shard_bytes)
     found = settle(map_tasks(routed, find, _SPAN_SCHEMA))
     repeats = found.union(segments.where(F.isnull("route")).select(found.columns))
-    return with_pages(repeats, _cut_out, _RESULT_SCHEMA)
+    all_of_it = F.array(F.struct(F.lit(0).alias("start"), F.col("n_bytes").alias("end")))
+    emptied = copies.select("doc_id", "n_bytes", all_of_it, F.lit(b""))
+    return with_pages(repeats, _cut_out, _RESULT_SCHEMA).union(emptied)
+
+
+def _later_copies(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """The key and `n_bytes` of each row that is long enough and has an earlier document's text."""
+    size, second_hash = F.octet_length("text").cast("long"), F.xxhash64(F.lit(1), "text")
+    content, age = ["text_hash", "second_hash"], F.coalesce("doc_id", F.lit(_LAST_ID))
+    digests = settle(
+        keyed_texts(texts)
+        .select(*ROW_KEY, second_hash.alias("second_hash"), size.alias("n_bytes"))
+        .where(F.col("n_bytes") >= min_bytes)
+    )
+    groups = digests.groupBy(*content).agg(F.min(age).alias("first"), F.max(age).alias("last"))
+    copied = shuffled(groups.where(F.col("first") < F.col("last")))
+    return digests.join(copied, content).where(age > F.col("first")).select(*ROW_KEY, "n_bytes")
 
 
 def _as_page(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -115,7 +135,7 @@ def _cut_segments(page: pa.Table, shared: pa.Table, width: int, crowd: int) -> p
     """
     doc_ids, lengths, data = _open_page(page)
     ids, tallies = doc_ids.fill_null(_LAST_ID).to_numpy(), unpack_tallies(shared["tallies"])
-    segments = Segments.of(data, lengths, width)
+    number, segments = page["page"][0], Segments.of(data, lengths, width)
     places = pc.index_in(segments.anchors, value_set=pa.array(tallies["anchor"]))
     uses = pa.array(tallies["uses"]).take(places).fill_null(0).to_numpy()
 
@@ -123,9 +143,7 @@ def _cut_segments(page: pa.Table, shared: pa.Table, width: int, crowd: int) -> p
         sizes = chosen.counts + width - 1
         return pa.table(
             {
-                "page": pa.repeat(page["page"][0], len(sizes)),
-                "start": chosen.starts.astype(np.int32),
-                "length": sizes.astype(np.int32),
+                **_spans(pa.repeat(number, len(sizes)), chosen.starts, sizes),
                 "route": chosen.anchors.astype(np.int32),
                 "doc_id": ids[chosen.owners],
                 "bytes": _excerpts(data, chosen.starts, sizes),
@@ -138,10 +156,11 @@ def _cut_segments(page: pa.Table, shared: pa.Table, width: int, crowd: int) -> p
     singles = rows_of(crowded.take(~is_copy).singly())
     singles = singles.set_column(3, "route", [hash_strings(singles["bytes"]).astype(np.int32)])
     is_repeat = _has_earlier_copy(singles)
-    decided = [whole.filter(is_copy), singles.filter(is_repeat)]
+    decided = pa.concat_tables([whole.filter(is_copy), singles.filter(is_repeat)])
+    starts, ends, _ = _maximal_spans(decided, bounds_of(lengths))
     undecided = [rows_of(segments.take((uses > 0) & (uses <= crowd))), singles.filter(~is_repeat)]
-    spans = (rows.select(["page", "start", "length"]) for rows in decided)
-    return pa.concat_tables([*undecided, *spans], promote_options="default")
+    spans = _spans(pa.repeat(number, len(starts)), starts, ends - starts)
+    return pa.concat_tables([*undecided, pa.table(spans)], promote_options="default")
 
 
 def _excerpts(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -165,11 +184,12 @@ def _find_repeats(
     Later rows cannot change what was found. A route that goes on in the next shard only has to take
     its distinct segments along, as what came earlier.
     """
-    carried = []
+    carried, random = [], np.random.default_rng(0)
     for batch in batches:
         for arrived in slices_of(batch, "bytes", shard_bytes):
             shard = pa.concat_batches([*carried, arrived])
-            yield _repeated_spans(shard, width)
+            # Equal segments side by side would make the ties between suffixes needlessly long.
+            yield _repeated_spans(shard.take(random.permutation(len(shard))), width)
             last = shard.filter(pc.equal(shard["route"], shard["route"][-1]))
             carried = [last.take(pc.index_in(last["bytes"].unique(), value_set=last["bytes"]))]
 
@@ -188,25 +208,28 @@ def _repeated_spans(shard: pa.RecordBatch, width: int) -> pa.RecordBatch:
     starts, ends = np.flatnonzero(np.diff(is_repeat, prepend=False)).reshape(-1, 2).T
     owners = np.searchsorted(joined.offsets, starts, "right") - 1
     in_page = starts - joined.offsets[owners] + shard["start"].to_numpy()[owners]
-    return pa.record_batch(
-        {
-            "page": shard["page"].take(owners),
-            "start": in_page.astype(np.int32),
-            "length": (ends - starts + width - 1).astype(np.int32),
-        }
-    )
+    return pa.record_batch(_spans(shard["page"].take(owners), in_page, ends - starts + width - 1))
 
 
-def _cut_out(page: pa.Table, repeats: pa.Table) -> pa.Table:
-    doc_ids, lengths, data = _open_page(page)
-    bounds, repeats = bounds_of(lengths), repeats.sort_by("start")
-    starts = repeats["start"].to_numpy().astype(np.int64)
-    reach = np.maximum.accumulate(starts + repeats["length"].to_numpy())
+def _spans(pages: pa.Array, starts: np.ndarray, lengths: np.ndarray) -> dict:
+    return {"page": pages, "start": starts.astype(np.int32), "length": lengths.astype(np.int32)}
+
+
+def _maximal_spans(spans: pa.Table, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Join a page's spans that touch within a text; give their starts, ends and texts."""
+    spans = spans.select(["start", "length"]).sort_by("start")
+    starts = spans["start"].to_numpy().astype(np.int64)
+    reach = np.maximum.accumulate(starts + spans["length"].to_numpy())
     owners = np.searchsorted(bounds, starts, "right") - 1
     is_first = np.ones(len(starts), bool)
     is_first[1:] = (starts[1:] > reach[:-1]) | (owners[1:] != owners[:-1])
-    starts, ends, owners = starts[is_first], reach[np.roll(is_first, -1)], owners[is_first]
+    return starts[is_first], reach[np.roll(is_first, -1)], owners[is_first]
 
+
+def _cut_out(page: pa.Table, repeats: pa.Table) -> pa.Table:
+    doc_ids, lengths, data = _open_page(page)
+    bounds = bounds_of(lengths)
+    starts, ends, owners = _maximal_spans(repeats, bounds)
     gaps = map(slice, [0, *ends.tolist()], [*starts.tolist(), len(data)])
     removed = np.bincount(owners, ends - starts, len(lengths)).astype(np.int64)
     spans = pa.StructArray.from_arrays(

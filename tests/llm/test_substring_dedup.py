@@ -76,11 +76,12 @@ def test_segments_cover_each_string_once_and_equal_strings_share_an_anchor():
 
 @pytest.mark.parametrize(
     ("width", "limits"),
-    [(50, {}), (50, {"shard_bytes": 9000, "segments_per_anchor": 4}), (11, {"shard_bytes": 9000})],
+    [(50, {}), (50, {"shard_bytes": 9000, "strings_per_anchor": 40}), (11, {"shard_bytes": 9000})],
 )
 def test_exactly_the_strings_of_earlier_documents_go(spark, width, limits):
     random, source = Random(width), prose(400, 0)
-    texts = [source, edited(source, 30, 31, 200), None, "", source[:49], source[:25], source[25:60]]
+    texts = [source, source, source[:49], edited(source, 30, 31, 200), None, ""]
+    texts += [source[:49], source[:25], source[25:60]]
     texts += ["0" * 3000, "0" * 50, "é" * 40 + "😀", "é" * 40 + "😁", prose(40, 1) * 3]
     texts += [f"{prose(12_000, 2)} {source[500:700]}", "a" * 50, "b" * 50]
     for seed in range(3, 60):
@@ -101,7 +102,7 @@ def test_no_task_gets_all_of_a_line_that_every_document_has(spark, monkeypatch):
         return map_tasks(segments, *args)
 
     monkeypatch.setattr(substring_dedup, "map_tasks", noting_rows)
-    result = remove_repeats(documents(spark, docs), segments_per_anchor=100)
+    result = remove_repeats(documents(spark, docs), strings_per_anchor=100)
     assert found_by(result) == brute_force([*enumerate(docs)], 50)
     assert max(Counter(routed).values()) <= 100
 
