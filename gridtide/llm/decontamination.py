@@ -2,7 +2,11 @@
 
 Spaced seeds hash a few words at fixed distances and ignore those between, so a seed can step over a
 replaced word. Benchmark and documents are joined on these hashes, and the words around each hit are
-compared on the spot, so texts are read once and never shuffled. Only built-in functions are used.
+compared. Texts are read once and never shuffled. Only built-in functions are used.
+
+No seed is dropped for being frequent. Instead, equal surroundings are compared once, whichever side
+repeats them. Where many items have a seed, as in a shared prompt, a hit is compared once with the
+words that most of them agree on, and with a single item only if it has a word of that item's own.
 """
 
 from __future__ import annotations
@@ -11,12 +15,20 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtide.llm.rows import ROW_KEY, join_with_nulls, keyed_texts, rows_except, settle, whole_text
-from gridtide.llm.seeds import join_on_seed, seed_hashes
-from gridtide.operators.joins import sized
+from gridtide.llm.seeds import having_seed, seed_hashes
+from gridtide.operators.joins import shuffled, sized, spread
+from gridtide.operators.unions import union_all
+
+# The blocks of scripts that put no spaces between words: Thai and Lao, Burmese, Khmer, the Japanese
+# syllabaries, and Chinese characters.
+_UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+)
 
 
 @dataclass(frozen=True)
@@ -25,42 +37,53 @@ class OverlapRule:
 
     Attributes:
         window: Laid side by side, this many consecutive words of a document and an item...
-        substitutions: ...differ in at most this many places. A place beyond either text differs.
-        min_item_words: An item too short for that must occur whole, and is too common a phrase to
-            mean anything if it has fewer words than this.
-        masks: Wherever the substitutions fall in a window, one mask must fit around them, so that
-            no overlap is missed. This is checked.
-        word_pattern: What a word is, in lower-cased text.
+        substitutions: ...differ in at most this many places. A place beyond either text differs. A
+            shorter item is its own window, and may differ in the same share, rounded down.
+        telling_words: An item with fewer words is *short*. It is searched like any other, but may
+            well be an everyday phrase, so its matches are reported apart.
+        mask_sets: From the most to the least selective. An item gets the first set of which a mask
+            fits around the substitutions wherever they fall, so no overlap is missed.
+        word_pattern: What a word is, in lower-cased text. In unspaced scripts, each letter is one.
     """
 
     window: int = 15
     substitutions: int = 3
-    min_item_words: int = 8
-    masks: tuple[str, ...] = ("11101011", "110100111", "1100010111")
-    word_pattern: str = r"[\p{L}\p{M}\p{N}]+"
+    telling_words: int = 5
+    mask_sets: tuple[tuple[str, ...], ...] = (
+        ("11101011", "110100111", "1100010111"),
+        ("11111", "110111", "11001011"),
+        ("1111", "10111", "11011", "11101"),
+        ("111",),
+        ("11",),
+        ("1",),
+    )
+    word_pattern: str = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[\p{{L}}\p{{N}}]\p{{M}}*"
 
     def __post_init__(self) -> None:
-        if any(mask.strip("01") or mask[0] + mask[-1] != "11" for mask in self.masks):
+        masks = [mask for masks in self.mask_sets for mask in masks]
+        if any(mask.strip("01") or mask[0] + mask[-1] != "11" for mask in masks):
             raise ValueError("A mask is made of 0 and 1, and begins and ends with 1")
-        if min(map(len, self.masks)) > self.min_item_words or len(self.surroundings) > 63:
-            raise ValueError("The shortest mask is too long for the items or short for the window")
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(self._fits(mask, replaced) for mask in self.masks):
-                raise ValueError(f"The masks miss a window whose words {replaced} are replaced")
+        if not 0 <= self.substitutions < self.window <= 32:
+            raise ValueError("A window has at most 32 words, and more than its substitutions")
+        for length in range(1, self.window + 1):
+            self.masks_for(length)
 
-    @property
-    def surroundings(self) -> range:
-        """The places, counted from a hit's start, that a window around the hit can reach."""
-        return range(min(map(len, self.masks)) - self.window, self.window)
+    def masks_for(self, length: int) -> tuple[str, ...]:
+        """The masks for a window of so many words."""
+        placements = [*combinations(range(length), length * self.substitutions // self.window)]
+        for masks in self.mask_sets:
+            if all(any(_fits(mask, length, placed) for mask in masks) for placed in placements):
+                return masks
+        raise ValueError(f"All sets of masks can miss a window of {length} words")
 
     def words(self) -> Column:
         """The words of the `text` column."""
         return F.regexp_extract_all(F.lower("text"), F.lit(self.word_pattern), 0)
 
-    def _fits(self, mask: str, replaced: tuple[int, ...]) -> bool:
-        shifts = range(self.window - len(mask) + 1)
-        placed = (("0" * shift + mask).ljust(self.window, "0") for shift in shifts)
-        return any(all(marks[place] == "0" for place in replaced) for marks in placed)
+
+def _fits(mask: str, length: int, replaced: tuple[int, ...]) -> bool:
+    placed = (("0" * shift + mask).ljust(length, "0") for shift in range(length - len(mask) + 1))
+    return any(all(marks[place] == "0" for place in replaced) for marks in placed)
 
 
 DEFAULT_RULE = OverlapRule()
@@ -71,33 +94,22 @@ def find_overlaps(
 ) -> DataFrame:
     """One row per document, benchmark item and alignment at which they overlap.
 
-    `benchmark` has `item_id` and `text`. The result has `doc_id`, `text_hash`, `item_id`, the
-    overlap's first word from 0 in each (`doc_start`, `item_start`), its `n_words`, and the most
-    words that agree in any one of its windows (`best_window`).
+    `benchmark` has `item_id` and `text`. The result has `doc_id`, `text_hash`, `item_id`, whether
+    that `is_short`, the overlap's first word from 0 in each (`doc_start`, `item_start`), its
+    `n_words`, and the most words that agree in any one of its windows (`best_window`).
 
-    Null and empty texts overlap with nothing, and long ones are searched whole. Repeated rows of
-    either table count once, and a null id is an id like any other. An empty table gives no rows.
+    Every item with a word is searched. Null and empty texts overlap with nothing, and long ones are
+    searched whole. Repeated rows of either table count once, a null id is an id like any other, and
+    other columns are ignored. An empty table gives no rows.
     """
-    items = settle(
-        benchmark.select("item_id", whole_text().alias("text"))
-        .distinct()
-        .select("item_id", F.xxhash64("item_id", "text").alias("item"), rule.words().alias("words"))
-        .where(F.size("words") >= rule.min_item_words)
-    )
-    index = seed_hashes(items, F.col("words"), rule.masks, "item")
-    texts = keyed_texts(docs).withColumn("doc_words", rule.words())
-    position = F.col("position")
-    hits = join_on_seed(
-        seed_hashes(texts, F.col("doc_words"), rule.masks, *ROW_KEY, "doc_words"),
-        index.withColumnRenamed("position", "item_position"),
-        doc_words=F.array(*(F.get("doc_words", position + step) for step in rule.surroundings)),
-    )
-    (item_words,) = items.agg(F.zeroifnull(F.sum(F.size("words")))).first()
-    first, last = F.min("first"), F.max("last")
+    hits, verdicts, places = _search(docs, benchmark, rule)
+    item_position = F.col("item_position")
+    first, last = F.min(item_position + F.col("first")), F.max(item_position + F.col("last"))
     return (
-        _verify(hits.join(sized(items, item_words), "item"), rule)
-        .withColumn("diagonal", position - F.col("item_position"))
-        .groupBy(*ROW_KEY, "item_id", "item", "diagonal")
+        spread(hits, *ROW_KEY, "position")
+        .join(sized(settle(verdicts.drop("is_short").join(places, "pattern"))), "context")
+        .withColumn("diagonal", F.col("position") - item_position)
+        .groupBy(*ROW_KEY, "item_id", "item", "is_short", "diagonal")
         .agg(
             (F.col("diagonal") + first).alias("doc_start"),
             first.alias("item_start"),
@@ -111,62 +123,174 @@ def find_overlaps(
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Per row: `doc_id`, `contaminated`, `n_items` met, and the `longest_overlap` in words.
+    """Per row: `doc_id`, and whether it is `contaminated` by an item that isn't short.
 
-    Repeated rows give a row each; other odd input is treated as in `find_overlaps`.
+    `item_id` is the least of the items that agree best, else null, and `longest_overlap` the
+    longest run of words in such overlaps. `has_short_item` reports the others. Repeated rows give a
+    row each; other odd input is treated as in `find_overlaps`, whose pairs are never listed here.
     """
+    hits, verdicts, places = _search(docs, benchmark, rule)
+    least_items = places.groupBy("pattern").agg(F.min("item_id").alias("item_id"))
+    match = F.struct((-F.col("best_window")).alias("lack"), "item_id")
+    contexts = settle(
+        verdicts.join(least_items, "pattern")
+        .groupBy("context", "is_short", "first", "last")
+        .agg(F.min(match).alias("match"))
+    )
+    overlaps = (
+        hits.join(sized(contexts), "context")
+        .withColumns({end: F.col("position") + F.col(end) for end in ("first", "last")})
+        .groupBy(*ROW_KEY, "is_short", "first")
+        .agg(F.max("last").alias("last"), F.min("match").alias("match"))
+    )
+    onward = Window.partitionBy(*ROW_KEY, "is_short").orderBy("first")
+    reached = F.max("last").over(onward.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.coalesce(F.col("first") > reached + 1, F.lit(True)), F.col("first"))
+    is_telling = ~F.col("is_short")
     found = settle(
-        find_overlaps(docs, benchmark, rule)
+        overlaps.withColumn("opening", opening)
+        .withColumn("run", F.col("last") - F.max("opening").over(onward) + 1)
         .groupBy(*ROW_KEY)
         .agg(
-            F.count_distinct(F.struct("item_id")).alias("n_items"),
-            F.max("n_words").cast("long").alias("longest_overlap"),
+            F.bool_or(is_telling).alias("contaminated"),
+            F.min(F.when(is_telling, F.col("match")))["item_id"].alias("item_id"),
+            F.max(F.when(is_telling, F.col("run"))).cast("long").alias("longest_overlap"),
+            F.bool_or("is_short").alias("has_short_item"),
         )
     )
     return (
-        join_with_nulls(keyed_texts(docs), sized(found), ROW_KEY, "left")
-        .withColumn("contaminated", F.isnotnull("n_items"))
-        .select("doc_id", "contaminated", "n_items", "longest_overlap")
-        .fillna(0, ["n_items", "longest_overlap"])
+        join_with_nulls(keyed_texts(docs).drop("text"), sized(found), ROW_KEY, "left")
+        .drop("text_hash")
+        .fillna({"contaminated": False, "longest_overlap": 0, "has_short_item": False})
     )
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE
 ) -> DataFrame:
-    """The rows of `docs`, with all their columns, that `find_overlaps` finds nothing in."""
-    found = settle(find_overlaps(docs, benchmark, rule).select(*ROW_KEY).distinct())
-    return rows_except(docs, found)
+    """The rows that `flag_contaminated` finds clean, with all their columns, of whatever name."""
+    hits, verdicts, _ = _search(docs, benchmark, rule)
+    telling = sized(settle(verdicts.where(~F.col("is_short")).select("context").distinct()))
+    return rows_except(docs, settle(hits.join(telling, "context").select(*ROW_KEY).distinct()))
+
+
+def _search(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> tuple[DataFrame, ...]:
+    """The documents' hits, the verdicts, and the items' places.
+
+    A hit has a `context` and a place has `pattern`s, which are hashes of a seed with the words
+    around it. A verdict says from where to where a context overlaps with a pattern.
+    """
+    items = settle(
+        benchmark.select("item_id", whole_text().alias("text"))
+        .distinct()
+        .select("item_id", F.xxhash64("item_id", "text").alias("item"), rule.words().alias("words"))
+        .withColumn("is_short", F.size("words") < rule.telling_words)
+        .withColumn("window", F.least(F.size("words"), F.lit(rule.window)))
+        .where(F.col("window") > 0)
+    )
+    windows = [row.window for row in items.select("window").distinct().collect()] or [rule.window]
+    mask_sets = {window: rule.masks_for(window) for window in windows}
+    masks = sorted({mask for own in mask_sets.values() for mask in own})
+    around = range(min(map(len, masks)) - rule.window, rule.window)
+    surroundings = F.array(*(F.get("words", F.col("position") + step) for step in around))
 
+    def item_seeds(own: tuple[str, ...]) -> DataFrame:
+        suited = F.col("window").isin([window for window in windows if mask_sets[window] == own])
+        return seed_hashes(items.where(suited), F.col("words"), own, *items.columns)
 
-def _verify(hits: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Keep the hits in a window with enough agreeing words; add the `first` and `last` of these."""
-    place, around = F.col("item_position"), rule.surroundings
+    index = union_all(map(item_seeds, set(mask_sets.values()))).withColumn("words", surroundings)
+    places = settle(_with_patterns(settle(index.withColumnRenamed("position", "item_position"))))
+    texts = keyed_texts(docs).withColumn("words", rule.words())
+    probes = seed_hashes(texts, F.col("words"), masks, *ROW_KEY, "words")
+    hits = settle(
+        having_seed(probes, places.where(F.col("key") == F.col("seed")))
+        .select(*ROW_KEY, "position", "seed", surroundings.alias("doc_words"))
+        .withColumn("context", _hash_of("doc_words", "seed"))
+    )
+    verdicts = settle(_verify(_candidates(hits, places, len(around)), around, rule))
+    listed = places.select("pattern", "item_id", "item", "item_position", "is_short").distinct()
+    return hits.select(*ROW_KEY, "position", "context"), verdicts, listed
+
+
+def _with_patterns(index: DataFrame) -> DataFrame:
+    """Give each place of a seed its `pattern`s of `words`, and each `key` that leads to one.
+
+    The seed itself leads to those of the words that most of its places have. Each other word leads
+    to all of them.
+    """
+    words = index.select("seed", F.posexplode("words").alias("step", "word"))
+    counts = words.groupBy("seed", "step", "word").count()
+    majorities = (
+        counts.groupBy("seed", "step")
+        .agg(F.when(2 * F.max("count") > F.sum("count"), F.max_by("word", "count")).alias("word"))
+        .groupBy("seed")
+        .agg(F.sort_array(F.collect_list(F.struct("step", "word")))["word"].alias("usual"))
+    )
+    whole = F.col("words")
+    shared = F.zip_with(whole, "usual", lambda word, usual: F.when(word == usual, word))
+    own = F.zip_with(whole, "usual", lambda word, usual: F.when(~word.eqNullSafe(usual), word))
+    return (
+        index.join(shuffled(settle(majorities)), "seed")
+        .withColumn("key", F.explode(_keys_of(own)))
+        .withColumn("words", F.when(F.col("key") == F.col("seed"), shared).otherwise(whole))
+        .withColumn("pattern", _hash_of("words", "seed", "window", "is_short"))
+        .drop("usual")
+    )
+
+
+def _candidates(hits: DataFrame, places: DataFrame, width: int) -> DataFrame:
+    """The distinct contexts, each beside the distinct patterns that one of its keys leads to."""
+    patterns = settle(places.select("key", "pattern", "words", "window", "is_short").distinct())
+    return (
+        spread(hits.select("context", "seed", "doc_words").distinct(), "context")
+        .withColumn("key", F.explode(_keys_of(F.col("doc_words"))))
+        .transform(having_seed, patterns, "key")
+        .join(sized(patterns, width * patterns.count()), "key")
+    )
+
+
+def _keys_of(words: Column) -> Column:
+    """The seed, and for each of some words around it a hash of the seed, the word and its step."""
+    keys = F.transform(
+        words, lambda word, step: F.when(word.isNotNull(), F.xxhash64("seed", step, word))
+    )
+    return F.array_append(F.array_compact(keys), F.col("seed"))
+
+
+def _hash_of(words: str, *others: str) -> Column:
+    return F.xxhash64(F.array_join(words, " ", ""), *others)
+
+
+def _verify(pairs: DataFrame, around: range, rule: OverlapRule) -> DataFrame:
+    """Keep the pairs with enough agreeing words in a window; add the `first` and `last` one."""
     agreement = sum(
-        F.when(F.get("doc_words", bit) == F.get("words", place + step), 1 << bit).otherwise(0)
-        for bit, step in enumerate(around)
+        F.when(F.get("doc_words", bit) == F.get("words", bit), 1 << bit).otherwise(0).cast("long")
+        for bit in range(len(around))
     )
     windows = [
         F.col("agreement").bitwiseAND((1 << rule.window) - 1 << shift)
         for shift in range(len(around) - rule.window + 1)
     ]
-    needed = F.least(F.lit(rule.window - rule.substitutions), F.size("words"))
-    passing = (F.when(F.bit_count(bits) >= needed, bits).otherwise(0) for bits in windows)
+    needed = F.col("window") - F.floor(F.col("window") * rule.substitutions / rule.window)
+    passing = (F.when(F.bit_count(bits) >= F.col("needed"), bits).otherwise(0) for bits in windows)
     overlap = F.col("overlap")
 
-    def place_of_highest(bits: Column) -> Column:
-        return place + around.start + F.length(F.bin(bits)) - 1
+    def step_of_highest(bits: Column) -> Column:
+        return around.start + F.length(F.bin(bits)) - 1
 
     return (
+        pairs.withColumn("needed", needed)
         # As a generator, the comparison is made once instead of being inlined into every window.
-        hits.withColumn("agreement", F.explode(F.array(agreement.cast("long"))))
+        .withColumn("agreement", F.explode(F.array(agreement)))
         .withColumn("overlap", reduce(lambda some, more: some.bitwiseOR(more), passing))
         .where(overlap != 0)
-        .withColumns(
-            {
-                "first": place_of_highest(overlap.bitwiseAND(-overlap)),
-                "last": place_of_highest(overlap),
-                "best_window": F.greatest(F.lit(0), *map(F.bit_count, windows)),
-            }
+        .select(
+            "context",
+            "pattern",
+            "is_short",
+            step_of_highest(overlap.bitwiseAND(-overlap)).alias("first"),
+            step_of_highest(overlap).alias("last"),
+            F.greatest(F.lit(0), *map(F.bit_count, windows)).alias("best_window"),
         )
+        .distinct()
     )

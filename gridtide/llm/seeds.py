@@ -23,16 +23,19 @@ def seed_hashes(rows: DataFrame, words: Column, masks: Sequence[str], *keys: str
     return places.select(*keys, "position", seeds).where(F.col("seed").isNotNull())
 
 
-def join_on_seed(probes: DataFrame, index: DataFrame, **cut_down: Column) -> DataFrame:
-    """Join a huge table to a smaller one on `seed`, without shuffling most of what can't match.
+def having_seed(probes: DataFrame, index: DataFrame, column: str = "seed") -> DataFrame:
+    """Without a shuffle: the probes whose hash is in an index and, if that is large, a few more."""
+    hashes = index.select(column)
+    if fits_broadcast(hashes.count()):
+        return probes.join(F.broadcast(hashes), column, "left_semi")
+    return sift(probes, F.col(column), hashes)[0]
 
-    An index of few rows is broadcast; for a larger one, the probes are sifted first. `cut_down`
-    replaces bulky columns of the probes that are left, before any of them is shuffled.
-    """
+
+def join_on_seed(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Join a huge table to a smaller one on `seed`, without shuffling most of what can't match."""
     if fits_broadcast(index.count()):
-        return probes.join(F.broadcast(index), "seed").withColumns(cut_down)
-    likely, _ = sift(probes, F.col("seed"), index.select("seed"))
-    return likely.withColumns(cut_down).join(shuffled(index), "seed")
+        return probes.join(F.broadcast(index), "seed")
+    return having_seed(probes, index).join(shuffled(index), "seed")
 
 
 def _seed(mask: str) -> Column:

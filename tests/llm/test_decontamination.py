@@ -4,8 +4,13 @@ from random import Random
 
 import pytest
 
-from gridtide.llm import queries
-from gridtide.llm.decontamination import OverlapRule, drop_contaminated, find_overlaps
+from gridtide.llm import decontamination, queries
+from gridtide.llm.decontamination import (
+    OverlapRule,
+    drop_contaminated,
+    find_overlaps,
+    flag_contaminated,
+)
 from tests import rows
 from tests.comparing import assert_same_rows, records, sorted_records
 from tests.llm.texts import documents, edited, prose, run_duckdb, with_clashes
@@ -18,8 +23,8 @@ def benchmark(spark, texts):
 
 
 def overlaps_plainly(document, item):
-    needed = min(12, len(item))
-    for shift in range(-len(item), len(document)) if len(item) >= 8 else ():
+    needed = min(12, len(item) - len(item) // 5)
+    for shift in range(-len(item), len(document)):
         beside = range(max(0, -shift), min(len(item), len(document) - shift))
         same = [at for at in beside if item[at] == document[at + shift]]
         windows = [(a, b) for a, b in zip(same, same[needed - 1 :]) if b - a < 15]
@@ -31,7 +36,8 @@ def overlaps_plainly(document, item):
 
 def test_exactly_the_overlaps_of_a_full_comparison_are_found(spark):
     random = Random(0)
-    items = [prose(length, length) for length in (7, 8, 11, 13, 15, 20, 40, 60)] + ["la " * 20]
+    items = [prose(length, length) for length in (1, 2, 3, 4, 5, 7, 8, 11, 13, 15, 20, 60)]
+    items += ["la " * 20, *(f"{prose(10, 99)} {prose(8, 90 + n)}" for n in range(4))]
     texts = ["la " * 40]
     for seed in range(300):
         item = random.choice(items).split()
@@ -45,8 +51,12 @@ def test_exactly_the_overlaps_of_a_full_comparison_are_found(spark):
         for item_id, item in enumerate(items)
         for overlap in overlaps_plainly(text.split(), item.split())
     ]
-    found = find_overlaps(documents(spark, texts), benchmark(spark, items))
-    assert sorted_records(found, *COLUMNS) == sorted(expected)
+    tables = documents(spark, texts), benchmark(spark, items)
+    assert sorted_records(find_overlaps(*tables), *COLUMNS) == sorted(expected)
+    best = {row[0]: row[1] for row in sorted(expected, key=lambda r: (r[5], -r[1])) if row[1] > 3}
+    short = {row[0] for row in expected if row[1] <= 3}
+    flags = sorted_records(flag_contaminated(*tables).drop("longest_overlap"))
+    assert flags == [(n, n in best, best.get(n), n in short) for n in range(len(texts))]
     assert 50 < len({row[0] for row in expected}) < 250
 
 
@@ -60,9 +70,26 @@ def test_case_and_punctuation_hide_nothing_and_clean_rows_stay_as_they_are(spark
     assert_same_rows(kept, documents(spark, clean))
 
 
+def test_repetition_and_shared_prompts_do_not_multiply_the_comparisons(spark, monkeypatch):
+    prompt, compared, verify = prose(11, 0), [], decontamination._verify
+
+    def count_and_verify(pairs, *args):
+        compared.append(pairs.count())
+        return verify(pairs, *args)
+
+    monkeypatch.setattr(decontamination, "_verify", count_and_verify)
+    # A made-up sum in a script without spaces.
+    question = "小明有三个苹果，又买了五个苹果，现在一共有多少个？"
+    items = ["0 " * 100, question, *(f"{prompt} {prose(20, n)}" for n in range(1, 1001))]
+    clean = [(n, f"{prompt} unrelated {n} and so on") for n in range(50)]
+    leaks = [(50, "0 " * 20_000), (51, items[700]), (52, f"请回答{question.replace('三', '七')}谢谢")]
+    kept = drop_contaminated(documents(spark, clean + leaks), benchmark(spark, items))
+    assert sorted_records(kept, "doc_id", "text") == clean and compared[0] < 5000
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss a window"):
-        OverlapRule(masks=("11101011",))
+        OverlapRule(mask_sets=(("11101011",), ("11",)))
 
 
 def test_the_query_flags_the_documents_that_quote_an_item(spark, data_dir):
@@ -75,5 +102,5 @@ def test_the_query_flags_the_documents_that_quote_an_item(spark, data_dir):
 
 def test_the_query_gives_a_row_per_odd_row_and_none_for_none(spark, odd_texts_dir, no_texts_dir):
     flags = records(queries.benchmark_contamination(spark, odd_texts_dir))
-    assert len(flags) == 70 and [row for row in flags if any(row[1:])] == [(3, True, 1, 30)]
+    assert len(flags) == 70 and [row for row in flags if any(row[1:])] == [(3, True, 1, 30, False)]
     assert queries.benchmark_contamination(spark, no_texts_dir).isEmpty()
