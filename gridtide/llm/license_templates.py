@@ -30,6 +30,23 @@ BASE_PHRASES = (
     Template("mit-name", "mit", "MIT License"),
 )
 
+# The restrictions that a Creative Commons license can add to attribution, in their usual spellings.
+_NC = ("NonCommercial", "Non-Commercial")
+_ND = ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works")
+_SA = ("ShareAlike", "Share Alike")
+_CREATIVE_COMMONS_TERMS = {
+    "cc-by-nc": _NC,
+    "cc-by-nd": _ND,
+    "cc-by-sa": _SA,
+    "cc-by-nc-nd": [f"{first} {second}" for first in _NC for second in _ND],
+    "cc-by-nc-sa": [f"{first} {second}" for first in _NC for second in _SA],
+}
+
+# The notice of the three GNU licenses, which differ in one word.
+_GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the
+    terms of the GNU {} General Public License as published by the Free Software Foundation, either
+    version 3 of the License, or (at your option) any later version."""
+
 # Further names, and the wording that each license asks its users to put into their files.
 FURTHER_TEMPLATES = (
     Template("lgpl-name", "lgpl", "GNU Lesser General Public License"),
@@ -37,9 +54,11 @@ FURTHER_TEMPLATES = (
     Template("gfdl-name", "gfdl", "GNU Free Documentation License"),
     Template("mpl-name", "mpl", "Mozilla Public License"),
     Template("cc-by-long-name", "cc-by", "Creative Commons Attribution"),
-    Template("cc-by-nc-name", "cc-by-nc", "CC BY-NC"),
-    Template("cc-by-nd-name", "cc-by-nd", "CC BY-ND"),
-    Template("cc-by-sa-name", "cc-by-sa", "CC BY-SA"),
+    *(
+        Template(f"{label} as {wording}", label, wording)
+        for label, terms in _CREATIVE_COMMONS_TERMS.items()
+        for wording in (label, *(f"Creative Commons Attribution {term}" for term in terms))
+    ),
     Template("reservation", "all-rights-reserved", "All rights reserved"),
     Template(
         "mit-notice",
@@ -59,14 +78,9 @@ FURTHER_TEMPLATES = (
         and limitations under the License.""",
         tolerance=0.2,
     ),
-    Template(
-        "gpl-notice",
-        "gpl",
-        """This program is free software: you can redistribute it and/or modify it under the terms
-        of the GNU General Public License as published by the Free Software Foundation, either
-        version 3 of the License, or (at your option) any later version.""",
-        tolerance=0.2,
-    ),
+    Template("gpl-notice", "gpl", _GNU_NOTICE.format(""), tolerance=0.2),
+    Template("lgpl-notice", "lgpl", _GNU_NOTICE.format("Lesser"), tolerance=0.2),
+    Template("agpl-notice", "agpl", _GNU_NOTICE.format("Affero"), tolerance=0.2),
     Template(
         "bsd-notice",
         "bsd",

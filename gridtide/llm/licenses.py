@@ -3,7 +3,8 @@
 Every run of a few words in a document is hashed and joined to the places where templates have it.
 A hit votes for its *diagonal*, the document position at which the template would start. Words added
 or left out move the rest of a notice to a neighbouring diagonal, so neighbours are merged into a
-band. The span of each band with enough votes is verified by its edit distance in words.
+band. A band with enough votes is verified by the least edit distance in words of any span that
+could start in it, so whatever is within a template's tolerance is found.
 """
 
 from __future__ import annotations
@@ -34,31 +35,40 @@ def license_spans(
 
     Gives `doc_id`, `text_hash`, the template's `name` and `label`, the span's `first_word` from 0
     and `n_words`, and a `score`: 1 less the edits per template word. Only A to Z are lower-cased.
+    Licenses share much of their wording, so a span `is_specific` only if the best span over its
+    middle word, by score and then length, has the same label.
 
     Null and empty texts have no spans, and long ones are searched whole. Repeated rows count once,
-    and a null id is an id like any other. An empty table gives no rows.
+    and a null id is an id like any other. Other columns are ignored. An empty table gives no rows.
     """
     known = _template_table(docs.sparkSession, templates)
     bands = settle(_merge_diagonals(_votes(keyed_texts(docs), known), known))
     suspects = (
         keyed_texts(rows_among(docs, bands)).distinct().select(*ROW_KEY, _words().alias("found"))
     )
-    edits = F.levenshtein(_spelled("found"), _spelled("words"))
-    return (
+    spans = (
         join_with_nulls(bands, suspects, ROW_KEY)
         .withColumn("found", F.slice("found", F.col("start") + 1, F.col("end") - F.col("start")))
         .join(known, "name")
-        .withColumn("edits", edits)
+        .select(*ROW_KEY, "name", "label", "start", "length", "slack", F.inline(_best_alignment()))
         .where(F.col("edits") <= F.col("slack"))
         .select(
             *ROW_KEY,
             "name",
             "label",
-            F.col("start").cast("long").alias("first_word"),
-            F.size("found").cast("long").alias("n_words"),
-            (1 - F.col("edits") / F.size("words")).alias("score"),
+            (F.col("start") + F.col("skipped")).cast("long").alias("first_word"),
+            F.col("n_words").cast("long"),
+            (1 - F.col("edits") / F.col("length")).alias("score"),
         )
     )
+    first, n_words = F.col("first_word"), F.col("n_words")
+    best = F.max(F.struct("score", n_words, "label")).over(Window.partitionBy(*ROW_KEY, "word"))
+    return (
+        spans.withColumn("word", F.explode(F.sequence(first, first + n_words - 1)))
+        .withColumn("is_specific", best["label"] == F.col("label"))
+        .where(F.col("word") == first + F.shiftright(n_words, 1))
+        .drop("word")
+    )
 
 
 def scan_licenses(
@@ -69,9 +79,9 @@ def scan_licenses(
     """Per row, what `license_spans` found in it.
 
     Gives `doc_id` and `n_words`; for the `base` templates the number of places `n_base`, the least
-    and greatest start (`first_word`, `last_word`, else null) and `base_labels`; for all templates
-    the `labels` and the best `score` (else 0). Labels are distinct, sorted and joined by commas.
-    A null text is an empty one, and repeated rows give a row each.
+    and greatest start (`first_word`, `last_word`, else null) and `base_labels`; the `labels` of
+    those and of all specific spans; and the best `score` (else 0). Labels are distinct, sorted and
+    joined by commas. A null text is an empty one, and repeated rows give a row each.
     """
     is_base = F.col("name").isin([template.name for template in base])
     base_start = F.when(is_base, F.col("first_word"))
@@ -83,7 +93,7 @@ def scan_licenses(
             F.min(base_start).alias("first_word"),
             F.max(base_start).alias("last_word"),
             _listed(F.when(is_base, F.col("label"))).alias("base_labels"),
-            _listed(F.col("label")).alias("labels"),
+            _listed(F.when(is_base | F.col("is_specific"), F.col("label"))).alias("labels"),
             F.max("score").alias("score"),
         )
     )
@@ -110,6 +120,9 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
         for template in templates
     ]
     length = F.size("words")
+    slack = F.floor(length * F.col("tolerance")).cast("int")
+    # However the edits fall, they leave a run of this many words untouched.
+    untouched = F.floor(length / (slack + 1))
     return settle(
         spark.range(1, numPartitions=1)
         .select(F.inline(F.array(*entries)))
@@ -119,14 +132,14 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
             "label",
             "words",
             length.alias("length"),
-            F.least(F.greatest(length, F.lit(1)), F.lit(GRAM_WORDS)).alias("width"),
-            F.floor(length * F.col("tolerance")).alias("slack"),
+            F.least(F.greatest(untouched, F.lit(1)), F.lit(GRAM_WORDS)).alias("width"),
+            slack.alias("slack"),
         )
     )
 
 
 def _votes(texts: DataFrame, known: DataFrame) -> DataFrame:
-    """Per document, template and diagonal: the votes, and the first and last template position."""
+    """Per document, template and diagonal, the votes."""
     widths = [row.width for row in known.select("width").distinct().collect()]
     index = union_all(
         seed_hashes(known.where(F.col("width") == width), F.col("words"), ["1" * width], "name")
@@ -137,17 +150,13 @@ def _votes(texts: DataFrame, known: DataFrame) -> DataFrame:
         index.withColumnRenamed("position", "place"),
     )
     diagonal = (F.col("position") - F.col("place")).alias("diagonal")
-    return hits.groupBy(*ROW_KEY, "name", diagonal).agg(
-        F.count("*").alias("votes"), F.min("place").alias("first"), F.max("place").alias("last")
-    )
+    return hits.groupBy(*ROW_KEY, "name", diagonal).agg(F.count("*").alias("votes"))
 
 
 def _merge_diagonals(votes: DataFrame, known: DataFrame) -> DataFrame:
-    """The `start` and `end` in the document of each band that could be within the slack."""
+    """Per band that could be within the slack, the words from `start` to `end` that it reaches."""
     in_order = Window.partitionBy(*ROW_KEY, "name").orderBy("diagonal")
     is_apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("slack")
-    opening = F.min_by("diagonal", F.struct("first", -F.col("votes"), -F.col("diagonal")))
-    closing = F.max_by("diagonal", F.struct("last", "votes", -F.col("diagonal")))
     # An edit spoils at most `width` of a template's grams.
     least_votes = F.col("length") + 1 - F.col("width") * (F.col("slack") + 1)
     return (
@@ -156,8 +165,8 @@ def _merge_diagonals(votes: DataFrame, known: DataFrame) -> DataFrame:
         .withColumn("band", F.count_if("is_apart").over(in_order))
         .groupBy(*ROW_KEY, "name", "band")
         .agg(
-            F.greatest(opening, F.lit(0)).alias("start"),
-            (closing + F.max("length")).alias("end"),
+            F.greatest(F.min(F.col("diagonal") - F.col("slack")), F.lit(0)).alias("start"),
+            F.max(F.col("diagonal") + F.col("length") + F.col("slack")).alias("end"),
             (F.sum("votes") >= F.max(least_votes)).alias("has_quorum"),
         )
         .where(F.col("has_quorum") & (F.col("end") > F.col("start")))
@@ -165,6 +174,36 @@ def _merge_diagonals(votes: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def _best_alignment() -> Column:
+    """As an array of one: the `edits`, words `skipped` and `n_words` of `found`'s best part.
+
+    Among equally close parts, that nearest to the template's length wins, and then the first.
+    """
+    length, slack = F.col("length"), F.col("slack")
+
+    def alignment(edits: Column, skipped: Column, n_words: Column) -> Column:
+        fields = F.struct(edits, F.abs(n_words - length), skipped, n_words)
+        return fields.cast("struct<edits: int, stretch: int, skipped: int, n_words: int>")
+
+    def best(spelled: Column) -> Column:
+        found, wanted = spelled["found"], spelled["words"]
+
+        def best_from(skipped: Column) -> Column:
+            def measure(n_words: Column) -> Column:
+                part = F.substr(found, skipped + 1, n_words)
+                return alignment(F.levenshtein(part, wanted), skipped, F.length(part))
+
+            return F.array_min(F.transform(F.sequence(length - slack, length + slack), measure))
+
+        starts = F.sequence(F.lit(0), F.greatest(F.length(found) - length + slack, F.lit(0)))
+        verbatim = alignment(F.lit(0), F.position(wanted, found) - 1, length)
+        searched = F.array_min(F.transform(starts, best_from))
+        return F.when(F.contains(found, wanted), verbatim).otherwise(searched)
+
+    both = F.struct(*(_spelled(column).alias(column) for column in ("found", "words")))
+    return F.transform(F.array(both), best)
+
+
 def _spelled(column: str) -> Column:
     """Words as a string of one character each, which tells the template's words apart."""
 

@@ -1,6 +1,7 @@
 """License scans: names against SQL, and notices that were altered."""
 
 import re
+from random import Random
 
 import pytest
 
@@ -56,6 +57,52 @@ def test_every_row_gets_its_places_and_labels(spark):
     ]
 
 
+def least_edits(template, text):
+    """The edit distance of a template to the closest part of a text."""
+    column = list(range(len(template) + 1))
+    best = column[-1]
+    for word in text:
+        before, column = column, [0]
+        for place, wanted in enumerate(template):
+            skipping = min(before[place + 1], column[-1]) + 1
+            column.append(min(before[place] + (word != wanted), skipping))
+        best = min(best, column[-1])
+    return best
+
+
+def test_whatever_is_within_the_tolerance_is_found_with_its_least_edits(spark):
+    random, notice, texts = Random(0), words(39, 0), []
+    for seed in range(300):
+        changed = list(notice)
+        for _ in range(random.randint(5, 9)):
+            at = random.randrange(len(changed))
+            removed, added = random.choice([(1, 0), (0, 1), (1, 1)][: 1 + seed % 3])
+            changed[at : at + removed] = ["other"] * added
+        texts.append(words(seed % 2 * 9, -seed) + changed + words(seed % 5, seed + 1))
+    template = Template("made-up", "own", " ".join(notice), tolerance=0.2)
+    spans = license_spans(documents(spark, map(" ".join, texts)), [template])
+    edits = [least_edits(notice, text) for text in texts]
+    expected = [(doc_id, 1 - count / 39) for doc_id, count in enumerate(edits) if count <= 7]
+    assert sorted_records(spans, "doc_id", "score") == expected and 100 < len(expected) < 280
+
+
+def test_of_overlapping_licenses_the_most_specific_gives_the_label(spark):
+    notices = {template.name: template.text for template in FURTHER_TEMPLATES}
+    cases = {
+        "Creative Commons Attribution 4.0": "cc-by",
+        "Creative Commons Attribution-NonCommercial 4.0": "cc-by-nc",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0": "cc-by-nc-nd",
+        "Creative Commons Attribution-NoDerivs, or Mozilla Public License": "cc-by-nd,mpl",
+        "Creative Commons Attribution-Share Alike 3.0": "cc-by-sa",
+        "CC BY-NC-SA": "cc-by,cc-by-nc-sa",
+        notices["gpl-notice"]: "gpl",
+        notices["agpl-notice"]: "agpl",
+        notices["lgpl-notice"].replace("program", "library").replace("3", "2.1"): "lgpl",
+    }
+    scanned = scan_licenses(documents(spark, cases))
+    assert sorted_records(scanned, "doc_id", "labels") == [*enumerate(cases.values())]
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "odd_texts_dir", "no_texts_dir"])
 def test_the_query_matches_its_sql(request, spark, tables):
     folder = request.getfixturevalue(tables)
