@@ -37,7 +37,7 @@ from gridtide.llm.batches import (
 )
 from gridtide.llm.rows import ROW_KEY, keyed_texts, rows_except, settle, settle_bulky, whole_text
 from gridtide.llm.suffix_sort import SuffixSorter
-from gridtide.operators.joins import shuffled
+from gridtide.operators.joins import sized
 from gridtide.operators.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -108,7 +108,7 @@ def _later_copies(texts: DataFrame, min_bytes: int) -> DataFrame:
         .where(F.col("n_bytes") >= min_bytes)
     )
     groups = digests.groupBy(*content).agg(F.min(age).alias("first"), F.max(age).alias("last"))
-    copied = shuffled(groups.where(F.col("first") < F.col("last")))
+    copied = sized(settle(groups.where(F.col("first") < F.col("last"))))
     return digests.join(copied, content).where(age > F.col("first")).select(*ROW_KEY, "n_bytes")
 
 
