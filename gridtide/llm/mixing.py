@@ -4,6 +4,9 @@ A source's weight is its share of the tokens raised to an exponent, normalised.
 corpus as it is, and at 0 all sources weigh the same. The exponent is found by bisection. Each
 source's documents are then hashed into blocks, and blocks are drawn in a new random order for every
 epoch until the source's part of the token budget is spent.
+
+A block's turn in an epoch is a hash, which every row can work out for itself. So one cut-off per
+source decides all its rows, and no text is shuffled as long as the sources can be broadcast.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from gridtide.operators.joins import sized
 HALVINGS_PER_SCAN = 6
 SCANS = 5
 
-_ADDED_COLUMNS = ("n_tokens", "weight", "epoch", "block", "progress")
+_ADDED_COLUMNS = ("n_tokens", "exponent", "weight", "epoch", "block", "progress")
 
 
 @dataclass(frozen=True)
@@ -28,21 +31,26 @@ class MixTarget:
     """What a mix should achieve.
 
     Attributes:
-        budget: The tokens to draw, as a multiple of those in the corpus.
+        budget: The tokens to draw, as a multiple of those in the corpus. None means the fewest with
+            which the weights read every source whole, so that no document is lost.
         entropy: The weights are flattened until their entropy is this share of the greatest
             possible one...
+        evening: ...and has covered this share of the way there from the corpus's own...
         max_epochs: ...but no further than where a source would be read more often than this.
         seed: Decides the blocks and their order.
     """
 
-    budget: float = 1.0
+    budget: float | None = 1.0
     entropy: float = 0.95
+    evening: float = 0.0
     max_epochs: float = 4.0
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not 0 < self.budget <= self.max_epochs < math.inf or not 0 <= self.entropy <= 1:
-            raise ValueError("A mix needs 0 < budget <= max_epochs and an entropy from 0 to 1")
+        if not 0 < (1 if self.budget is None else self.budget) <= self.max_epochs < math.inf:
+            raise ValueError("A mix needs 0 < budget <= max_epochs")
+        if not (0 <= self.entropy <= 1 and 0 <= self.evening <= 1):
+            raise ValueError("A mix's entropy and evening are shares from 0 to 1")
 
 
 DEFAULT_TARGET = MixTarget()
@@ -53,14 +61,15 @@ def mix_sources(
 ) -> DataFrame:
     """The rows of `docs`, each as often as the mix of their `source` column draws it.
 
-    These columns are added, replacing any of the same name: `n_tokens`, the source's `weight`, the
-    `epoch` from 0, the `block`, and `progress`, the share of the source's quota spent before that
-    block. Read in order of progress, the sources keep their weights throughout.
+    These columns are added, replacing any of the same name: `n_tokens`, the `exponent`, the
+    source's `weight`, the `epoch` from 0, the `block`, and `progress`, about the share of the
+    source's quota spent before that block. Read in that order, the sources keep their weights.
 
     `tokens` counts a row's tokens, by default its words. Documents are never cut: one is drawn if
     it starts within the quota. A null source is a source of its own. Null and empty texts cost
     nothing and go with their block, but a source without any tokens is not drawn. Rows with the
-    same id and text are drawn together. An empty table gives no rows.
+    same id and text are drawn together, so they may overshoot a quota by all their tokens, as one
+    very long text may. An empty table gives no rows.
     """
     if tokens is None:
         tokens = F.regexp_count(whole_text(), F.lit(r"\S+"))
@@ -77,16 +86,16 @@ def mix_sources(
         # So neither a source's list of blocks nor a block gets long.
         F.ceil(F.sqrt(F.count("*"))).alias("n_blocks"),
     )
-    quotas = sized(settle(source_quotas(settle(sizes), target)))
-
-    def in_blocks(part: DataFrame) -> DataFrame:
-        block = F.pmod("lot", "n_blocks")
-        return join_with_nulls(part, quotas, ["source"]).withColumn("block", block)
-
-    schedule = sized(settle(_schedule(in_blocks(lots), target.seed)))
+    quotas = settle(source_quotas(settle(sizes), target))
+    plan = sized(settle(_with_cut_offs(quotas, lots, target.seed)))
+    epoch, whole_epochs, cut_off = F.col("epoch"), F.col("whole_epochs"), F.col("cut_off")
+    place = _place(epoch, target.seed)
+    progress = F.try_divide(epoch + place["turn"], whole_epochs + F.zeroifnull(cut_off["turn"]))
     return (
-        join_with_nulls(in_blocks(rows), schedule, ["source", "block"])
-        .where(F.isnull("last_lot") | (F.col("lot") <= F.col("last_lot")))
+        join_with_nulls(rows, plan, ["source"])
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), whole_epochs)))
+        .where((epoch < whole_epochs) | (place <= cut_off))
+        .withColumns({"block": place["block"], "progress": progress})
         .select("row.*", *_ADDED_COLUMNS)
     )
 
@@ -96,11 +105,10 @@ def source_quotas(sizes: DataFrame, target: MixTarget = DEFAULT_TARGET) -> DataF
     size = F.col("source_tokens")
     sizes = sizes.where(size > 0)
     exponent = _bisect_exponent(sizes, target)
-    total, norm = sizes.agg(F.sum(size), F.sum(F.pow(size, exponent))).first()
-    weight = F.round(F.pow(size, exponent) / F.lit(norm), 12)
-    quota = F.least(
-        F.round(weight * target.budget * F.lit(total)), F.floor(size * target.max_epochs)
-    )
+    raw = F.pow(size, exponent)
+    norm, scale = sizes.agg(F.sum(raw), _tokens_per_raw_weight(raw, target)).first()
+    weight = F.round(raw / F.lit(norm), 12)
+    quota = F.least(F.round(raw * F.lit(scale)), F.floor(size * target.max_epochs))
     return sizes.withColumns(
         {"exponent": F.lit(exponent), "weight": weight, "quota": quota.cast("long")}
     )
@@ -125,11 +133,11 @@ def _bisect_exponent(sizes: DataFrame, target: MixTarget) -> float:
 def _too_flat(sizes: DataFrame, exponents: list[float], target: MixTarget) -> set[float]:
     size = F.col("source_tokens")
     raw = F.pow(size, "exponent")
-    entropy = F.log(F.sum(raw)) - F.sum(raw * F.log(raw)) / F.sum(raw)
-    most_epochs = target.budget * F.sum(size) * F.max(raw / size) / F.sum(raw)
-    is_too_flat = (entropy > target.entropy * F.log(F.count("*"))) | (
-        most_epochs > target.max_epochs
-    )
+    greatest = F.log(F.count("*"))
+    evened = target.evening * greatest + (1 - target.evening) * _entropy(size.cast("double"))
+    wanted = F.greatest(target.entropy * greatest, evened)
+    most_epochs = _tokens_per_raw_weight(raw, target) * F.max(raw / size)
+    is_too_flat = (_entropy(raw) > wanted) | (most_epochs > target.max_epochs)
     judged = (
         sizes.withColumn("exponent", F.explode(F.lit(exponents)))
         .groupBy("exponent")
@@ -138,35 +146,45 @@ def _too_flat(sizes: DataFrame, exponents: list[float], target: MixTarget) -> se
     return {row.exponent for row in judged.where("is_too_flat").collect()}
 
 
-def _schedule(lots: DataFrame, seed: int) -> DataFrame:
-    """The blocks drawn in each epoch. The one that ends a quota is drawn up to its `last_lot`."""
+def _entropy(raw: Column) -> Column:
+    """Aggregate: the entropy of weights in proportion to `raw`."""
+    return F.log(F.sum(raw)) - F.sum(raw * F.log(raw)) / F.sum(raw)
+
+
+def _tokens_per_raw_weight(raw: Column, target: MixTarget) -> Column:
+    """Aggregate: the factor that turns the sources' weights, before normalising, into quotas."""
+    size = F.col("source_tokens")
+    if target.budget is None:
+        return F.max(size / raw)
+    return target.budget * F.sum(size) / F.sum(raw)
+
+
+def _place(epoch: Column, seed: int) -> Column:
+    """Where a row comes in an epoch of its source: its block's `turn` from 0 to 1, then its lot."""
+    block = F.pmod("lot", "n_blocks")
+    turn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "source", epoch, block), 11) / 2**53
+    return F.struct(turn.alias("turn"), block.alias("block"), "lot")
+
+
+def _with_cut_offs(quotas: DataFrame, lots: DataFrame, seed: int) -> DataFrame:
+    """Add each source's `whole_epochs`, and the last place drawn in the one after, if any."""
     tokens, quota, size = F.col("n_tokens"), F.col("quota"), F.col("source_tokens")
-    shuffled = Window.partitionBy("source", "epoch").orderBy(
-        F.xxhash64(F.lit(seed), "source", "epoch", "block"), "block"
+    whole_epochs = F.call_function("div", quota, size).cast("int")
+    quotas = quotas.withColumns({"whole_epochs": whole_epochs, "room": quota % size})
+    placed = join_with_nulls(lots, sized(quotas), ["source"]).select(
+        "source", "n_tokens", "room", _place(F.col("whole_epochs"), seed).alias("place")
     )
-    drawn = settle(
-        lots.groupBy("source", "source_tokens", "quota", "block")
-        .agg(F.sum(tokens).alias("n_tokens"))
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.floor(quota / size).cast("int"))))
-        .withColumn("spent", F.col("epoch") * size + F.sum(tokens).over(shuffled) - tokens)
-        .where(_starts_within(F.col("spent")))
-    )
-    ending = drawn.where(F.col("spent") + tokens > quota).drop("source_tokens", "quota", "n_tokens")
-    before = F.sum(tokens).over(Window.partitionBy("source").orderBy("lot")) - tokens
-    cuts = (
-        join_with_nulls(lots, sized(ending), ["source", "block"])
-        .groupBy("source", "block", "epoch", "quota", "spent", "lot")
-        .agg(F.sum(tokens).alias("n_tokens"))
-        .withColumn("fits", F.col("spent") + before < quota)
-        .groupBy("source", "block", "epoch")
-        .agg(F.max(F.when(F.col("fits"), F.col("lot"))).alias("last_lot"))
-    )
-    return join_with_nulls(drawn, cuts, ["source", "block", "epoch"], "left").select(
-        "source", "block", "epoch", "last_lot", F.try_divide("spent", quota).alias("progress")
-    )
-
 
-def _starts_within(spent: Column) -> Column:
-    """Whether a block is drawn. One without tokens at the very end of a whole epoch still is."""
-    is_whole_epoch = (F.col("epoch") + 1) * F.col("source_tokens") <= F.col("quota")
-    return is_whole_epoch | (spent < F.col("quota"))
+    def with_room_left(rows: DataFrame, *order: str) -> DataFrame:
+        """Tokens per value of `order`, for as long as the source's quota has room."""
+        summed = rows.groupBy("source", "room", *order).agg(F.sum(tokens).alias("n_tokens"))
+        spent = F.sum(tokens).over(Window.partitionBy("source").orderBy(*order)) - tokens
+        return summed.withColumn("room", F.col("room") - spent).where(F.col("room") > 0)
+
+    placed = placed.select("*", "place.turn", "place.block")
+    ending = with_room_left(placed, "turn", "block").where(F.col("room") <= tokens)
+    ending = sized(settle(ending.select("source", "block", "room")))
+    last_blocks = join_with_nulls(placed.drop("room"), ending, ["source", "block"])
+    drawn = with_room_left(last_blocks, "place")
+    cut_offs = drawn.groupBy("source").agg(F.max("place").alias("cut_off"))
+    return join_with_nulls(quotas, cut_offs, ["source"], "left")

@@ -1,15 +1,20 @@
 """Temperature mixing: the exponent against its targets, and the draws against the quotas."""
 
-from collections import Counter
+import math
+import re
+import struct
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from gridtide.llm import queries
 from gridtide.llm.mixing import MixTarget, mix_sources, source_quotas
+from gridtide.llm.tables import read_table
+from gridtide.operators import joins
 from tests import rows
-from tests.comparing import assert_same_rows, records, sorted_records
-from tests.llm.texts import prose, with_clashes
+from tests.comparing import assert_same_rows, physical_plan, records, sorted_records
+from tests.llm.texts import prose, spark_hash, with_clashes
 
 SIZES = np.array([1_000, 30_000, 969_000])
 
@@ -57,6 +62,52 @@ def test_a_mix_that_changes_nothing_gives_every_row_once(spark, odd_texts_dir):
     assert Counter(records(mixed, *docs.columns)) == Counter(records(docs))
 
 
+def draw_plainly(docs, exponent):
+    by_source, draws = defaultdict(list), []
+    for doc_id, text, source in docs:
+        unsigned = spark_hash(struct.pack("<q", doc_id), text.encode())
+        lot = unsigned - (unsigned >> 63 << 64)
+        by_source[source].append((lot, doc_id, len(text.encode().split())))
+    sizes = {source: sum(row[2] for row in own) for source, own in by_source.items()}
+    scale = sum(sizes.values()) / sum(size**exponent for size in sizes.values())
+    for source, own in by_source.items():
+        room, blocks = round(sizes[source] ** exponent * scale), math.ceil(math.sqrt(len(own)))
+        for epoch in range(5):
+            prefix = source.encode(), struct.pack("<i", epoch)
+            turns = [spark_hash(*prefix, struct.pack("<q", block)) for block in range(blocks)]
+            for _, doc_id, tokens in sorted(own, key=lambda row: (turns[row[0] % blocks], row)):
+                draws += [(doc_id, epoch)] * (room > 0)
+                room -= tokens
+    return sorted(draws), np.array([*sizes.values()], float)
+
+
+def test_the_query_halves_the_unevenness_and_draws_as_a_plain_loop_does(spark, data_dir):
+    drawn = queries.temperature_mix(spark, data_dir).toArrow()
+    ((exponent,),) = set(records(drawn, "exponent"))
+    docs = records(read_table(spark, data_dir, "documents"), "doc_id", "text", "source")
+    expected, sizes = draw_plainly(docs, exponent)
+    assert sorted_records(drawn, "doc_id", "epoch") == expected
+
+    def unevenness(weights):
+        return np.average(np.log(weights / weights.mean()), weights=weights)
+
+    assert unevenness(sizes**exponent) == pytest.approx(unevenness(sizes) / 2)
+    assert exponent < 0.9 and {epoch for _, epoch in expected} == {0, 1}
+
+
+@pytest.mark.parametrize("sources", [["web"] * 9, ["web"] * 8 + ["books"]])
+def test_without_a_budget_no_row_is_lost_and_no_text_shuffled(spark, monkeypatch, sources):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
+    table = [(n, prose(9, n), source) for n, source in enumerate(sources * 100)]
+    table += table[:1] * 50
+    docs = rows.table(spark, "doc_id long, text string, source string", table)
+    mixed = mix_sources(docs, MixTarget(budget=None, entropy=1, max_epochs=3))
+    times = {"web": 1, "books": 3}
+    expected = sorted(row for row in table for _ in range(times[row[2]]))
+    assert sorted_records(mixed, *docs.columns) == expected
+    assert not re.search(r"\) Exchange", physical_plan(mixed))
+
+
 def test_no_documents_give_no_draws(spark, no_texts_dir):
     assert queries.temperature_mix(spark, no_texts_dir).isEmpty()
 

@@ -31,7 +31,7 @@ def test_every_stage_takes_effect_and_the_token_files_remain(spark, odd_texts_di
     assert by_rules == [None, 1, 1, 2, 3, 8, *fillers]
     assert distinct == [None, 1, 3, 8, *fillers]
     assert clean == [None, 1, 8, *fillers]
-    assert {None, 8} < set(mixed) < set(clean) and len(set(mixed)) == len(mixed)
+    assert set(mixed) == set(clean) and [*map(mixed.count, (None, 8, 1, 100))] == [4, 2, 1, 1]
     assert sorted_records(written, "doc_id") == [(doc_id,) for doc_id in mixed]
     (tokens,) = (path for path in set(scratch.iterdir()) - before if (path / "pages").exists())
     assert len(TokenReader(str(tokens))) == sum(count for (count,) in records(written, "n_tokens"))

@@ -1,10 +1,12 @@
 """Made-up prose and document tables for the tests."""
 
+import struct
 from pathlib import Path
 from random import Random
 
 import duckdb
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +48,14 @@ def documents(spark: SparkSession, texts) -> DataFrame:
     return with_clashes(rows.table(spark, "doc_id long, text string", pairs))
 
 
+def spark_hash(*values: bytes) -> int:
+    """Spark's xxhash64 of a seed of 0 and some values, given as bytes, as an unsigned number."""
+    result = 42
+    for value in (struct.pack("<i", 0), *values):
+        result = xxhash.xxh64_intdigest(value, result)
+    return result
+
+
 def run_duckdb(statement: str, data_dir: str) -> pa.Table:
     """Run a statement over the text tables of a data folder."""
     with duckdb.connect() as connection:
