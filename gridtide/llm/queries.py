@@ -13,13 +13,15 @@ from gridtide.llm.decontamination import flag_contaminated
 from gridtide.llm.jaccard import Similarity, link_documents
 from gridtide.llm.lexical_search import build_index, search
 from gridtide.llm.licenses import scan_licenses
-from gridtide.llm.mixing import mix_sources
+from gridtide.llm.mixing import MixTarget, mix_sources
 from gridtide.llm.rows import settle, settle_bulky
 from gridtide.llm.substring_dedup import remove_repeats
 from gridtide.llm.tables import read_table
 from gridtide.llm.token_files import token_checksums, write_token_files
 from gridtide.llm.toxicity import fit_toxicity_model, score_toxicity
 from gridtide.llm.vocabularies import ByteLevelBpe, SentencePieces
+from gridtide.llm.warc_captures import assemble_captures, with_originals
+from gridtide.llm.warc_files import read_records, write_archives
 from gridtide.operators.joins import sized
 from gridtide.store.scratch import scratch_folder
 
@@ -29,6 +31,45 @@ BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 SENTENCE_PIECE_FILE = "piece_bpe_32k.model"
 
 
+def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, read the archives back, and describe each assembled capture.
+
+    The page id is written only into the metadata record, so it comes back through the assembly.
+    Length and digest are those of the bytes read, for a revisit those of its original.
+    """
+    fetches = read_table(spark, data_dir, "pages").select(
+        F.col("page_id").alias("fetch_id"),
+        "url",
+        F.lit(None).cast("timestamp").alias("fetched_at"),
+        F.lit("text/html; charset=utf-8").alias("content_type"),
+        F.col("html").cast("binary").alias("payload"),
+        F.create_map(F.lit("page-id"), F.col("page_id").cast("string")).alias("metadata"),
+    )
+    folder = scratch_folder(spark, "archives")
+    write_archives(fetches, folder)
+
+    notes = F.when(F.col("record_type") == "metadata", F.col("payload").cast("string"))
+    records = read_records(spark, folder).select(
+        "record_id",
+        "record_type",
+        "concurrent_to",
+        "refers_to",
+        "payload_bytes",
+        "payload_sha1",
+        notes.alias("notes"),
+    )
+    full = F.coalesce("original.response", "response")
+    return with_originals(assemble_captures(records)).select(
+        _page_id("metadata").alias("page_id"),
+        full["payload_bytes"].alias("payload_bytes"),
+        full["payload_sha1"].alias("payload_digest"),
+        F.col("response.record_type").alias("record_type"),
+        _page_id("original.metadata").alias("refers_to"),
+        F.size("requests").alias("n_requests"),
+        F.size("metadata").alias("n_metadata"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether it holds a benchmark passage, even with some words replaced."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -59,9 +100,9 @@ def quality_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per draw of a document, in a mix as large as the corpus with more even sources."""
-    mixed = mix_sources(read_table(spark, data_dir, "documents"))
-    return mixed.select("doc_id", "source", "n_tokens", "weight", "epoch", "block", "progress")
+    """One row per draw of a document, in a mix as large as the corpus and half as uneven."""
+    mixed = mix_sources(read_table(spark, data_dir, "documents"), MixTarget(entropy=0, evening=0.5))
+    return mixed.drop("text", "lang", "n_chars")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,3 +196,7 @@ def _labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def _page_id(metadata: str) -> Column:
+    return F.regexp_extract(F.get(metadata, 0)["notes"], r"page-id: (-?\d+)", 1).try_cast("long")

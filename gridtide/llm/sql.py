@@ -126,3 +126,20 @@ SELECT doc_id, count(place) AS n_bytes, count(*) FILTER (goes) AS n_removed,
 FROM (SELECT row_id, doc_id FROM texts) LEFT JOIN covered USING (row_id)
 GROUP BY row_id, doc_id
 """
+
+PAGE_CAPTURES = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+           sha1(coalesce(html, '')) AS payload_digest
+    FROM pages
+), compared AS (
+    SELECT *, max(page_id) OVER (PARTITION BY payload_digest) AS original,
+           payload_bytes >= 1000 AND page_id IS DISTINCT FROM original AS is_revisit
+    FROM payloads
+)
+SELECT page_id, payload_bytes, payload_digest,
+       CASE WHEN is_revisit THEN 'revisit' ELSE 'response' END AS record_type,
+       CASE WHEN is_revisit THEN original END AS refers_to,
+       1 AS n_requests, 1 AS n_metadata
+FROM compared
+"""

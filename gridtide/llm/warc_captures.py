@@ -10,38 +10,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.llm.rows import settle
+from gridtide.operators.components import connected_components
 from gridtide.operators.joins import shuffled
 
-COMPANIONS_PER_ROW = 1000
-
 _RESPONSE_TYPES = ("response", "revisit", "resource")
 _COMPANION_TYPES = ("request", "metadata")
 
 
-def assemble_captures(
-    records: DataFrame, companions_per_row: int = COMPANIONS_PER_ROW
-) -> DataFrame:
+def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row per response, revisit or resource record: `response`, `requests`, `metadata`.
 
     `records` is what `read_records` gives, or any of its columns with `record_id`, `record_type`
     and `concurrent_to`. Each record becomes a struct of those columns, so drop the payloads that
-    you don't need. A request or metadata record belongs to every response that it is tied to,
-    directly or through one other such record. Records of other types are no part of a capture.
+    you don't need. A request or metadata record belongs to every response that it is tied to. If
+    there is none, it belongs where the records do that a chain of ties of any length leads to.
+    Records of other types are no part of a capture.
 
     Lists are sorted and may be empty. A request or metadata record that belongs to no response, or
     has no id, gets a row of its own with a null response. A repeated response gives a row each
-    time, and other records are listed once per id. A capture with more than `companions_per_row` is
-    dealt over several rows, which `part` numbers from 0. An empty table gives no rows.
+    time, and other records are listed once per id. Further columns, of any name, become fields. A
+    capture is never split, so it must fit into one row. An empty table gives no rows.
     """
     kind = F.col("record_type")
     records = settle(records.where(kind.isin(*_RESPONSE_TYPES, *_COMPANION_TYPES)))
     responses = records.where(kind.isin(*_RESPONSE_TYPES))
     companions = records.where(kind.isin(*_COMPANION_TYPES))
 
-    members = _in_parts(_memberships(records, responses, companions), companions_per_row)
+    members = _memberships(records, responses, companions)
     placed = _once_each(companions).join(shuffled(members), "record_id", "left")
     alone = F.when(F.isnull("capture"), F.xxhash64("record")).alias("alone")
-    lists = placed.groupBy("capture", "part", alone).agg(
+    lists = placed.groupBy("capture", alone).agg(
         F.sort_array(F.collect_set("record")).alias("companions")
     )
     captures = responses.select("record_id", F.struct("*")).toDF("capture", "response")
@@ -57,19 +55,21 @@ def assemble_captures(
             "response",
             of_type("request").alias("requests"),
             of_type("metadata").alias("metadata"),
-            F.coalesce("part", F.lit(0)).alias("part"),
         )
     )
 
 
 def with_originals(captures: DataFrame) -> DataFrame:
-    """Add `original`, the capture that a revisit refers to; null for others or if it is missing."""
+    """Add `original`, the capture that a revisit refers to; null for others or if it is missing.
+
+    Every row stays once, even if it or its original is repeated.
+    """
     captures = settle(captures)
     revisits = captures.where(F.isnotnull("response.refers_to"))
     wanted = revisits.select(F.col("response.refers_to").alias("wanted")).distinct()
     originals = settle(
-        captures.where(F.col("part") == 0)
-        .select(F.col("response.record_id").alias("wanted"), F.struct("*").alias("original"))
+        captures.select("response.record_id", F.struct("*"))
+        .toDF("wanted", "original")
         .join(wanted, "wanted", "left_semi")
         .dropDuplicates(["wanted"])
     )
@@ -92,18 +92,21 @@ def _memberships(records: DataFrame, responses: DataFrame, companions: DataFrame
     own_ids = shuffled(companions.select("record_id"))
     ties = settle(ties.join(own_ids, "record_id", "left_semi").distinct())
     response_ids = responses.select(F.col("record_id").alias("other"))
-    direct = ties.join(shuffled(response_ids), "other", "left_semi").select(
-        "record_id", F.col("other").alias("capture")
-    )
-    indirect = ties.join(shuffled(direct.toDF("other", "capture")), "other")
-    return settle(direct.unionByName(indirect.drop("other")).distinct())
-
-
-def _in_parts(members: DataFrame, companions_per_row: int) -> DataFrame:
-    crowded = settle(
-        members.groupBy("capture")
-        .agg(F.ceil(F.count("*") / companions_per_row).alias("n_parts"))
-        .where(F.col("n_parts") > 1)
-    )
-    part = F.pmod(F.xxhash64("record_id"), F.coalesce("n_parts", F.lit(1)))
-    return members.join(crowded, "capture", "left").withColumn("part", part).drop("n_parts")
+    direct = ties.join(shuffled(response_ids), "other", "left_semi")
+    direct = settle(direct.select("record_id", F.col("other").alias("capture")))
+    loose = settle(ties.join(shuffled(direct), "record_id", "left_anti"))
+    return direct if loose.isEmpty() else direct.unionByName(settle(_by_chains(loose, direct)))
+
+
+def _by_chains(loose: DataFrame, direct: DataFrame) -> DataFrame:
+    """Companions without a response of their own share the captures that their chain reaches."""
+    ids = loose.select("record_id").distinct()
+    nodes = shuffled(settle(ids.withColumn("node", F.monotonically_increasing_id())))
+    ties = loose.join(nodes, "record_id")
+    links = ties.join(nodes.toDF("other", "next"), "other").select("node", "next", F.col("node"))
+    components = connected_components(links.toDF("node", "other", "place"))
+    chain = F.coalesce("component", "node").alias("chain")
+    chained = settle(ties.join(components, "node", "left").select("record_id", "other", chain))
+    reached = chained.join(shuffled(direct.toDF("other", "capture")), "other")
+    members = chained.select("chain", "record_id").distinct()
+    return members.join(reached.select("chain", "capture").distinct(), "chain").drop("chain")

@@ -21,6 +21,7 @@ from gridtide.llm.batches import BATCH_BYTES, map_tasks
 from gridtide.llm.rows import settle
 from gridtide.llm.task_files import new_folder, task_file_name, whole_file
 from gridtide.operators.joins import sized
+from gridtide.operators.ranks import with_row_number
 from gridtide.operators.shipping import ship_with_tasks
 from gridtide.sources.landing import open_location
 
@@ -54,7 +55,8 @@ def write_archives(
 
     A null payload is empty, a null URL `about:blank`, a null time the epoch, and a null id the
     least. White space and control characters in a URL are percent-encoded, and line breaks in other
-    fields become spaces. A repeated row is written again, record ids included.
+    fields become spaces. A repeated row is written again, record ids included. Payloads of any
+    length are written whole, other columns are ignored, and an empty table gives no records.
     """
     root = new_folder(fetches.sparkSession, folder)
     payload = F.coalesce("payload", F.lit(b""))
@@ -103,8 +105,9 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         .options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
         .load(folder)
     )
+    numbered = with_row_number(files.select("path"), ["path"], "number")
     frames = map_tasks(
-        files.select("path").repartition(max(files.count(), 1)),
+        numbered.repartitionById(max(files.count(), 1), F.col("number").cast("int")).select("path"),
         _read_files,
         "file string, number long, head string, http_head string, payload binary",
     )

@@ -7,11 +7,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException
 
+from gridtide.llm import queries, sql
 from gridtide.llm.warc_captures import assemble_captures, with_originals
 from gridtide.llm.warc_files import read_records, write_archives
 from tests import rows
-from tests.comparing import sorted_records
-from tests.llm.texts import with_clashes
+from tests.comparing import assert_same_rows, sorted_records
+from tests.llm.texts import run_duckdb, with_clashes
 
 FETCHES = (
     "fetch_id long, url string, fetched_at timestamp, content_type string, payload binary, "
@@ -118,11 +119,23 @@ def test_ties_are_followed_both_ways_and_nothing_is_lost(spark):
     ]
 
 
-def test_a_crowded_capture_is_dealt_over_several_rows(spark):
-    notes = [(f"note{n}", "metadata", ["a"]) for n in range(200)]
-    table = rows.table(spark, RECORDS, [("a", "response", []), *notes])
-    parts = [listed for *_, listed in ids_of(assemble_captures(table, companions_per_row=20))]
-    assert sorted(sum(parts, [])) == sorted(note[0] for note in notes) and max(map(len, parts)) < 40
+def test_a_capture_is_one_whole_row_however_crowded_or_long_its_chain(spark):
+    notes = [(f"note{n:04d}", "metadata", ["a"], None) for n in range(1500)]
+    chain = [(f"step{n:03d}", "request", [f"step{n + 1:03d}"], None) for n in range(300)]
+    chain.append(("step300", "request", ["a"], None))
+    ring = [("x", "request", ["y"], None), ("y", "request", ["x"], None)]
+    records = [("a", "response", [], None), ("b", "revisit", [], "a"), *notes, *chain, *ring]
+    table = rows.table(spark, f"{RECORDS}, refers_to string", records)
+    captures = with_originals(assemble_captures(table))
+    whole = ("a", [row[0] for row in chain], [row[0] for row in notes])
+    assert ids_of(captures) == [(None, ["x"], []), (None, ["y"], []), whole, ("b", [], [])]
+    assert ids_of(captures.where("original IS NOT NULL").select("original.*")) == [whole]
+
+
+@pytest.mark.parametrize("tables", ["data_dir", "odd_texts_dir", "no_texts_dir"])
+def test_the_query_matches_its_sql(request, spark, tables):
+    folder = request.getfixturevalue(tables)
+    assert_same_rows(queries.page_captures(spark, folder), run_duckdb(sql.PAGE_CAPTURES, folder))
 
 
 def test_no_fetches_give_no_captures(spark, tmp_path):
