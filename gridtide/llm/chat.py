@@ -90,7 +90,8 @@ def expand_replies(
 
     A null role or text is empty. Turns are ordered by `turn`, nulls last, then by role and text,
     and repeated rows stay repeated. Rows with a null `conv_id` form one conversation. Texts are
-    never cut, so a conversation must fit into one value. An empty table gives no rows.
+    never cut, so a conversation must fit into one value. Other columns are ignored, whatever their
+    names. An empty table gives no rows.
     """
     return union_all(expand_in_parts(conversations, template, trained_role, keep_unanswered))
 

@@ -33,7 +33,8 @@ _WORDS_AND_PUNCTUATION = byte_kinds(string.whitespace, apart=string.punctuation)
 def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     """Per bucket, the log of its probability in the target texts over that in the raw texts.
 
-    Both models count every feature of every text. Without target text all ratios are 1.
+    Both models count every feature of every row's `text`, so a repeated row counts each time and a
+    null or empty one not at all. Other columns are ignored. Without target text all ratios are 1.
     """
     target_counts, raw_counts = _count_features(target, buckets), _count_features(raw, buckets)
     prior = SMOOTHING * buckets
@@ -46,9 +47,10 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, k: int, seed: int = 0) ->
     """Per row: `doc_id`, `n_features`, `log_weight`, its `rank` in the draw, and `selected`.
 
     Ranks run from 1, and exactly the first `k` are selected, or all rows if there are fewer. The
-    noise comes from the seed, id and text, so a rerun draws the same. A null or empty text has no
-    features and a log weight of 0; a long one is weighed whole. Repeated rows get consecutive
-    ranks. An empty table gives no rows.
+    noise comes from the seed, id and text, so a rerun draws the same. A text without features, such
+    as a null or empty one, has a log weight of 0 but ranks after all others; a long one is weighed
+    whole. Repeated rows get consecutive ranks, other columns are ignored, and an empty table gives
+    no rows.
     """
     weighed = settle(
         map_batches(
@@ -58,8 +60,9 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, k: int, seed: int = 0) ->
         )
     )
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *ROW_KEY), 12) + 0.5) / 2**52
-    drawn = weighed.withColumn("order", F.log(-F.log(uniform)) - F.col("log_weight"))
-    return with_position(drawn, (), ["order", *ROW_KEY]).select(
+    order = F.log(-F.log(uniform)) - F.col("log_weight")
+    drawn = weighed.withColumns({"is_blank": F.col("n_features") == 0, "order": order})
+    return with_position(drawn, (), ["is_blank", "order", *ROW_KEY]).select(
         "doc_id",
         "n_features",
         "log_weight",

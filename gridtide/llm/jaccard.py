@@ -75,7 +75,8 @@ def link_documents(
     with A to Z lower-cased; a text with fewer words than a shingle is one shingle. Null and empty
     texts link with nothing, and long ones are compared whole. Repeated rows link with each other
     and give a row each. Rows are linked by their texts alone, even if they share an id, and a null
-    id never names a component that has another. An empty table gives no rows.
+    id never names a component that has another. Other columns are ignored, whatever their names. An
+    empty table gives no rows.
     """
     return _linked_rows(docs, similarity, block_sets).select(
         "doc_id",

@@ -191,6 +191,7 @@ def judge_documents(
     Measures are taken of every document, however early it is rejected. A null text is an empty one,
     with all counts 0, and too short to keep. Texts of any length are read whole. Every row is
     judged alone, so repeated rows and null ids give a row each, and an empty table gives none.
+    Other columns are ignored, whatever their names.
     """
     judged = docs.select("doc_id", _verdict(docs, rules, measures or {}).alias("verdict"))
     return judged.select("doc_id", "verdict.*").withColumn("kept", F.isnull("rejected_by"))

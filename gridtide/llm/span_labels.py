@@ -21,8 +21,6 @@ from gridtide.operators.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_CUES = 50_000
-
 _MIN_DOCUMENTS = 2
 _MIN_PRECISION = 0.5
 # By chance, about one cue in 100,000 is this much likelier under its own share than the usual one.
@@ -45,9 +43,12 @@ class _Lexicon:
         return ranks.min(axis=1)[texts.word_ids]
 
 
-def infer_spans(examples: DataFrame, max_cues: int = MAX_CUES) -> DataFrame:
-    """Add `spans` to rows of a `text` and a boolean `toxic`, neither null. Clean rows get none."""
-    candidates = _candidates(examples, max_cues)
+def infer_spans(examples: DataFrame) -> DataFrame:
+    """Add `spans` to rows of a `text` and a boolean `toxic`, neither null. Clean rows get none.
+
+    All candidate cues are collected, so give it a training sample of bounded size.
+    """
+    candidates = _candidates(examples)
     votes = map_batches(
         examples.where("toxic"), lambda batch: _votes(batch, candidates), "rank long"
     )
@@ -60,7 +61,7 @@ def infer_spans(examples: DataFrame, max_cues: int = MAX_CUES) -> DataFrame:
     )
 
 
-def _candidates(examples: DataFrame, max_cues: int) -> _Lexicon:
+def _candidates(examples: DataFrame) -> _Lexicon:
     counts = map_batches(
         examples, _count_cues, "cue long, toxic boolean, uses long, documents long"
     )
@@ -80,9 +81,8 @@ def _candidates(examples: DataFrame, max_cues: int) -> _Lexicon:
         .where((F.col("precision") >= _MIN_PRECISION) & (F.col("documents") >= _MIN_DOCUMENTS))
         .where(F.col("evidence") >= _MIN_LOG_LIKELIHOOD_RATIO)
         .orderBy(F.desc("precision"), "cue")
-        .take(max_cues)
     )
-    return _Lexicon(np.array([row.cue for row in strongest], np.int64))
+    return _Lexicon(strongest.select("cue").toArrow()["cue"].to_numpy())
 
 
 def _flagged_share(examples: DataFrame) -> float:

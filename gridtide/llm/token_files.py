@@ -43,7 +43,8 @@ def write_token_files(
 
     A page is closed once a batch of documents brings it to `page_tokens`. A null or empty text is
     just the end id, and a long one is never cut. Repeated rows are written again. Null ids come
-    last, and rows with the same id in an order that their texts fix. An empty table gives no pages.
+    last, and rows with the same id in an order that their texts fix. Other columns are ignored, and
+    an empty table gives no pages.
     """
     spark = docs.sparkSession
     root = new_folder(spark, folder)
@@ -153,7 +154,7 @@ def _with_starts(pages: DataFrame) -> DataFrame:
     """Add the tokens before each page. Only one total per file meets in one task."""
     count = F.col("n_tokens")
     files = pages.groupBy("file").agg(F.sum(count).alias("n_tokens"))
-    before_file = F.sum(count).over(Window.orderBy("file")) - count
+    before_file = F.sum(count).over(Window.orderBy(F.length("file"), "file")) - count
     within_file = F.sum(count).over(Window.partitionBy("file").orderBy("offset")) - count
     return pages.join(files.select("file", before_file.alias("start")), "file").withColumn(
         "start", F.col("start") + within_file

@@ -72,6 +72,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     code points from 0 and its greatest `probability`. Only the text enters a score. A null text is
     an empty one, which has no spans and a low score; a long one is tagged whole. Every row is
     scored alone, so repeated rows and null ids give a row each, and an empty table gives none.
+    Other columns are ignored, whatever their names.
     """
     texts = docs.select(F.col("doc_id").cast("long"), _valid_text())
     logit = sum(weight * column for weight, column in zip(model.curve, _evidence()))

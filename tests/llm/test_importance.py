@@ -2,17 +2,19 @@
 
 import math
 import re
+import struct
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from gridtide.llm import importance, queries
 from gridtide.llm.importance import fit_log_ratios, resample
 from gridtide.llm.tables import read_table
 from tests.comparing import assert_same_rows, records, sorted_records
-from tests.llm.texts import documents
+from tests.llm.texts import documents, spark_hash
 
 
 def features(text):
@@ -54,6 +56,23 @@ def test_good_documents_that_were_not_in_the_target_are_preferred(spark, data_di
     assert shares[1] > 0.9 and shares[0] < 0.3
 
 
+def test_the_query_ranks_by_log_weight_plus_gumbel_noise(spark, data_dir):
+    texts = dict(records(read_table(spark, data_dir, "documents"), "doc_id", "text"))
+    drawn = queries.importance_resampling(spark, data_dir).where("n_features > 0").orderBy("rank")
+    keys = []
+    for doc_id, log_weight in records(drawn, "doc_id", "log_weight"):
+        text_hash = xxhash.xxh64_intdigest(texts[doc_id].encode(), 42)
+        lot = spark_hash(struct.pack("<q", doc_id), struct.pack("<Q", text_hash))
+        keys.append(log_weight - math.log(-math.log(((lot >> 12) + 0.5) / 2**52)))
+    assert keys == sorted(keys, reverse=True) and len(keys) > 900
+
+
+def test_blank_texts_rank_last_and_repeated_rows_side_by_side(spark):
+    docs = [(1, ""), (2, None), (3, " \n"), (4, "bad " * 99), (5, "fair"), (4, "bad " * 99)]
+    drawn = resample(documents(spark, docs), np.full(8, -1.0), 3).orderBy("rank")
+    assert records(drawn.where("selected"), "doc_id") == [(5,), (4,), (4,)]
+
+
 def test_the_query_ranks_every_odd_row_and_none_of_none(spark, odd_texts_dir, no_texts_dir):
     drawn = sorted_records(queries.importance_resampling(spark, odd_texts_dir), "rank", "selected")
     assert drawn == [(rank, rank <= round(70 * 2 / 3)) for rank in range(1, 71)]
