@@ -1,7 +1,10 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and tokenize.
 
 Each stage takes `(spark, docs, sf_dir)`, where `docs` is all that the stage before it kept and
-`sf_dir` the data folder, and all but the last return rows of `documents`. To run them all:
+`sf_dir` the data folder, and all but the last return rows of `documents`.
+
+Every stage reads texts of any length whole, and passes an empty table on as empty. Columns beyond
+those of `documents` are dropped, whatever their names. To run all stages:
 
     spark-submit corpus_pipeline.py DATA_DIR NEW_TOKEN_FOLDER
 """
@@ -24,8 +27,8 @@ from gridtide.store.scratch import scratch_folder, short_lived_scratch
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 OUTPUT_SETTING = "gridtide.corpus.output"
 
-# As even a mix as four fifths of the tokens allow, without bringing back any repetition.
-MIX = MixTarget(budget=0.8, entropy=1.0, max_epochs=1.0)
+# Halfway to even sources by reading the small ones up to four times. No document is lost.
+MIX = MixTarget(budget=None, entropy=0.0, evening=0.5, max_epochs=4.0)
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +47,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large sources, of which a null source is one, as `MIX` asks."""
+    """Repeat rows of the small sources as `MIX` asks. Null is a source; a lone one just stays."""
     return mix_sources(docs.select(*DOCUMENT_COLUMNS), MIX).select(*DOCUMENT_COLUMNS)
 
 
