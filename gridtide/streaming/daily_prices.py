@@ -57,7 +57,8 @@ class DailyPriceSummary(DailyRecompute):
         return daily_price_summary(reduced, self.holidays, self.market)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        self._follow_holidays()
+        if not self.results.log.is_new():
+            self._follow_holidays()
         return super().start(stream, every)
 
     def process(self, batch: DataFrame) -> None:
