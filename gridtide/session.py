@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Time series compress thirtyfold, so even a file of a few megabytes is work for several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     # Loads and micro-batches run the same few dozen plans over and over.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression doubles the calls into the JVM.
