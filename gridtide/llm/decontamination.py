@@ -29,6 +29,8 @@ _UNSPACED = (
     r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
     r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
 )
+# Naming a to z first spares most characters the other tests.
+_WORD = r"[a-z[\p{L}\p{M}\p{N}&&[^" + _UNSPACED + r"]]]+|[\p{L}\p{N}]\p{M}*"
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,7 @@ class OverlapRule:
         ("11",),
         ("1",),
     )
-    word_pattern: str = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[\p{{L}}\p{{N}}]\p{{M}}*"
+    word_pattern: str = _WORD
 
     def __post_init__(self) -> None:
         masks = [mask for masks in self.mask_sets for mask in masks]
