@@ -8,7 +8,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtide.operators.joins import spread
@@ -112,54 +112,65 @@ def expand_in_parts(
         F.isnull("turn").alias("is_unplaced"), "turn", role.alias("role"), text.alias("text")
     )
 
-    def render(row: Column) -> Column:
-        body = template.escaped(row["text"])
+    def render(row: Column, index: Column) -> Column:
+        body, is_reply = template.escaped(row["text"]), row["role"] == trained_role
+        is_tail = F.lit(keep_unanswered) & (index == F.col("n_rows") - 1)
         return F.struct(
+            (index + 1).alias("number"),
+            (is_reply | is_tail).alias("ends_example"),
             template.turn(template.escaped(row["role"]), body).alias("text"),
-            F.when(row["role"] == trained_role, F.length(body)).alias("trained_chars"),
+            F.when(is_reply, F.length(body)).alias("trained_chars"),
         )
 
-    def example_end(row: Column, index: Column) -> Column:
-        is_tail = F.lit(keep_unanswered) & (index == F.col("n_rows") - 1)
-        return F.when((row["role"] == trained_role) | is_tail, index + 1)
-
+    has_tail = F.lit(keep_unanswered) & (F.element_at("turns", -1)["role"] != trained_role)
     whole = (
         conversations.groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.count("*").alias("n_rows"))
+        .agg(
+            F.sort_array(F.collect_list(turn)).alias("turns"),
+            F.count("*").alias("n_rows"),
+            F.count_if(role == trained_role).cast("int").alias("n_replies"),
+        )
         .select(
             "conv_id",
+            (F.col("n_replies") + has_tail.cast("int")).alias("n_examples"),
             F.transform("turns", render).alias("turns"),
-            F.array_compact(F.transform("turns", example_end)).alias("ends"),
         )
     )
-    is_long = F.size("ends") > EXAMPLES_PER_SLICE
+    is_long = F.col("n_examples") > EXAMPLES_PER_SLICE
     short = whole.where(~is_long).withColumn("skipped", F.lit(0))
     return _examples(short, template), _examples(_in_slices(whole.where(is_long)), template)
 
 
 def _in_slices(whole: DataFrame) -> DataFrame:
-    """Give each slice of a conversation's examples the turns it needs, and deal the slices out.
+    """One row per slice of a conversation's examples, with the turns that it needs.
 
-    A conversation's output grows with the square of its turns, so one task must not write it all.
+    These grow with the square of a conversation's turns, so the turns are dealt out first, and
+    only then is each copied to the slices from its own onwards.
     """
-    skipped = F.sequence(F.lit(0), F.size("ends") - 1, F.lit(EXAMPLES_PER_SLICE))
+    before = Window.partitionBy("conv_id").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.count_if("turn.ends_example").over(before.orderBy("turn.number"))
+    own_slice = F.col("earlier") - F.col("earlier") % EXAMPLES_PER_SLICE
+    slices = F.sequence(own_slice, F.col("n_examples") - 1, F.lit(EXAMPLES_PER_SLICE))
     return (
-        whole.withColumn("skipped", F.explode(skipped))
-        .withColumn("turns", F.slice("turns", 1, F.array_max(_ends_in_slice())))
+        whole.select("conv_id", "n_examples", F.explode_outer("turns").alias("turn"))
+        .withColumn("earlier", earlier.cast("int"))
+        .where(F.col("earlier") < F.col("n_examples"))
+        .transform(spread, "conv_id", "turn.number")
+        .withColumn("skipped", F.explode(slices))
         .transform(spread, "conv_id", "skipped")
+        .groupBy("conv_id", "skipped", "n_examples")
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     )
 
 
-def _ends_in_slice() -> Column:
-    return F.slice("ends", F.col("skipped") + 1, EXAMPLES_PER_SLICE)
-
-
 def _examples(slices: DataFrame, template: ChatTemplate) -> DataFrame:
     number = F.col("skipped") + F.col("index")
+    ends = F.filter("turns", lambda turn: turn["ends_example"])["number"]
+    own_ends = F.slice(ends, F.col("skipped") + 1, EXAMPLES_PER_SLICE)
     trained_chars = F.coalesce(F.element_at("turns", F.col("n_turns"))["trained_chars"], F.lit(0))
     loss_end = F.length("text") - len(template.closing)
     return (
-        slices.select("*", F.posexplode(_ends_in_slice()).alias("index", "n_turns"))
+        slices.select("*", F.posexplode(own_ends).alias("index", "n_turns"))
         .withColumn("text", F.array_join(F.slice("turns.text", 1, F.col("n_turns")), ""))
         .select(
             "conv_id",
@@ -168,7 +179,7 @@ def _examples(slices: DataFrame, template: ChatTemplate) -> DataFrame:
             "text",
             (loss_end - trained_chars).alias("loss_start"),
             loss_end.alias("loss_end"),
-            (number == F.size("ends") - 1).alias("is_last"),
+            (number == F.col("n_examples") - 1).alias("is_last"),
         )
     )
 

@@ -7,6 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from gridtide.llm import chat
 from gridtide.llm.chat import (
     DEFAULT_TEMPLATE,
     ChatTemplate,
@@ -72,6 +73,19 @@ def test_a_long_conversation_is_expanded_by_several_tasks(spark):
     assert sum(count for (count,) in tasks) == 400 and max(tasks) < (200,)
 
 
+def test_no_task_copies_all_turns_of_a_long_conversation_to_their_slices(spark, monkeypatch):
+    sent, spread = [], chat.spread
+
+    def count_and_spread(turns, *keys):
+        sent.append([n for (n,) in records(turns.groupBy(F.spark_partition_id()).count(), "count")])
+        return spread(turns, *keys)
+
+    monkeypatch.setattr(chat, "spread", count_and_spread)
+    expand_replies(conversations(spark, [(1, n, "assistant", "a") for n in range(2000)]))
+    turns, copies = sent
+    assert sum(turns) == 2000 and max(copies) < sum(copies) / 5
+
+
 def test_short_conversations_are_shuffled_once_and_no_part_splits_a_conversation(spark):
     lengths = (1, 32, 33, 64, 65)
     turns = [(length, n, "assistant", "a") for length in lengths for n in range(length)]

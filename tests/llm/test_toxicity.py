@@ -67,6 +67,7 @@ def test_spans_are_learnt_from_marked_words_or_from_document_labels(spark, insul
     docs = documents(spark, texts)
     scored = records(score_toxicity(docs, model).orderBy("doc_id"), "score", "spans")
     assert [score >= 0.5 for score, _ in scored[:5]] == [True, True, False, False, False]
+    assert scored[5][0] > score_toxicity(documents(spark, [long]), model).first().score
     found = [[(span["start"], span["end"]) for span in spans] for _, spans in scored]
     own = [(span["start"], span["end"])]
     assert found == [own, own, [], [], [], [(len(long) + 1, len(texts[-1]))]]
