@@ -88,7 +88,7 @@ def _is_own(name: str) -> bool:
 
 
 def _is_exchanging(spark: SparkSession, folder: str) -> bool:
-    return any(exists(spark, f"{folder}/{name}") for name in (_NEXT, _ARRIVING))
+    return any(name in (_NEXT, _ARRIVING) for name in names_in(spark, folder))
 
 
 def _hidden(spark: SparkSession, folder: str) -> str:

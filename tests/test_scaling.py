@@ -6,11 +6,13 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
+from gridtide.operators import joins
 from gridtide.operators.dedupe import without_copies
 from gridtide.plans import all_plans
+from gridtide.plans.sql import expected_sql
 from gridtide.store.market_store import Store
 from gridtide.store.scratch import stage
-from tests.comparing import physical_plan, records
+from tests.comparing import assert_same_rows, physical_plan, records, run_duckdb
 
 WINDOWED = [
     "negative_price_events",
@@ -108,3 +110,10 @@ def test_extraction_has_one_typed_parse_and_shuffles_only_repeated_fetches(spark
     once = without_copies(stage(fetches.coalesce(1)), "id")
     tasks = once.groupBy(F.spark_partition_id()).count()
     assert sorted(records(tasks, "count")) == [(3,), (997,)]
+
+
+@pytest.mark.parametrize("name", ["ingest_series_batch", "reload_retracted_chunks"])
+def test_loads_too_large_to_broadcast_give_the_same_rows(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    expected = run_duckdb(expected_sql(name), awkward_dir)
+    assert_same_rows(all_plans()[name](spark, awkward_dir), expected)
