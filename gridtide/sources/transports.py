@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import Future
-from http.client import IncompleteRead
+from http.client import HTTPConnection, HTTPResponse, IncompleteRead
+from io import BufferedReader, RawIOBase
 from threading import Thread
 from time import monotonic
+from typing import Any
 from urllib.error import HTTPError
-from urllib.request import urlopen
+from urllib.request import HTTPHandler, HTTPSHandler, Request, build_opener
 
 from gridtide.operators.shipping import ship_with_tasks
 from gridtide.sources.documents import HTTP_OK
@@ -24,10 +26,14 @@ Transport = Callable[[str, float], tuple[int, bytes]]
 
 
 def http_transport(url: str, timeout: float) -> tuple[int, bytes]:
-    """One GET request, without retry. It hangs up on a body that outlasts the time allowed."""
+    """One GET request, without retry.
+
+    It hangs up when headers, redirects and body together outlast the time allowed, so a source that
+    never finishes holds no thread or connection.
+    """
     deadline = monotonic() + timeout
     try:
-        response = urlopen(url, timeout=timeout)
+        response = build_opener(_TimedHandler(deadline)).open(url, timeout=timeout)
     except HTTPError as error:
         response = error
     with response:
@@ -66,6 +72,46 @@ def fetch_within(transport: Transport, url: str, timeout: float) -> tuple[int, b
     return answer.result(timeout)
 
 
+class _TimedStream(RawIOBase):
+    """What arrives on a connection until a deadline."""
+
+    def __init__(self, wire: RawIOBase, deadline: float) -> None:
+        self._wire, self._deadline = wire, deadline
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int | None:
+        if monotonic() >= self._deadline:
+            raise TimeoutError("The answer was still arriving when the time was up")
+        return self._wire.readinto(buffer)
+
+    def close(self) -> None:
+        self._wire.close()
+        super().close()
+
+
+class _TimedHandler(HTTPHandler, HTTPSHandler):
+    """Opens a request's connections, redirected ones too, and reads them under one deadline."""
+
+    def __init__(self, deadline: float) -> None:
+        super().__init__()
+        self._deadline = deadline
+
+    def do_open(self, http_class: type, request: Request, **options: Any) -> HTTPResponse:
+        def connect(host: str, **settings: Any) -> HTTPConnection:
+            connection = http_class(host, **settings)
+            connection.response_class = self._timed_response
+            return connection
+
+        return super().do_open(connect, request, **options)
+
+    def _timed_response(self, *args: Any, **options: Any) -> HTTPResponse:
+        response = HTTPResponse(*args, **options)
+        response.fp = BufferedReader(_TimedStream(response.fp.detach(), self._deadline))
+        return response
+
+
 def _read_until(read_piece: Callable[[int], bytes], deadline: float) -> bytes:
     pieces = []
     while monotonic() < deadline:

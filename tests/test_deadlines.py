@@ -2,11 +2,14 @@
 
 import io
 import socket
+import subprocess
+import sys
 import time
 from http.client import IncompleteRead
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 
 from gridtide.schemas import CHUNK_MS
 from gridtide.sources.remote import RemoteSource
@@ -38,13 +41,16 @@ class Wire(io.RawIOBase):
 
 @pytest.fixture
 def answer_with(monkeypatch):
+    """Queues the packets that the next connection will receive."""
+    connections = []
+
     def answer_with(*packets):
         wire = Wire(packets)
         ignored = dict.fromkeys(["setsockopt", "sendall", "close"], lambda *args: None)
-        connection = SimpleNamespace(makefile=lambda mode: io.BufferedReader(wire), **ignored)
-        monkeypatch.setattr(socket, "create_connection", lambda *args: connection)
+        connections.append(SimpleNamespace(makefile=lambda _: io.BufferedReader(wire), **ignored))
         return wire
 
+    monkeypatch.setattr(socket, "create_connection", lambda *args: connections.pop(0))
     return answer_with
 
 
@@ -69,6 +75,26 @@ def test_a_trickling_body_is_hung_up_on(answer_with, head, packet):
     assert time.monotonic() - started < 2 and wire.closed
 
 
+@pytest.mark.parametrize("head", [b"HTTP/1.1 200 ", b"HTTP/1.1 200 OK\r\nPadding: ", BUSY + b"1;"])
+def test_an_endless_line_before_the_body_is_hung_up_on(answer_with, head):
+    wire, started = answer_with(head, *[b"a"] * 200), time.monotonic()
+    with pytest.raises(TimeoutError):
+        http_transport(URL, 0.3)
+    assert time.monotonic() - started < 2 and wire.closed
+
+
+def test_redirects_are_followed_under_one_deadline(answer_with):
+    moved = [b"HTTP/1.1 302 Found\r\n", *[b"Padding: a\r\n"] * 4, b"Location: /new\r\n\r\n"]
+    answer_with(*moved)
+    answer_with(HEAD, b"a" * 200)
+    assert http_transport(URL, 20) == (200, b"a" * 200)
+
+    *_, last = (answer_with(*moved) for _ in range(3))
+    with pytest.raises(TimeoutError):
+        http_transport(URL, 0.45)
+    assert list(last.packets) == moved
+
+
 def test_trickling_headers_are_not_waited_for(answer_with):
     answer_with(b"HTTP/1.1 200 OK\r\n", *[b"Padding: a\r\n"] * 90)
     started = time.monotonic()
@@ -77,6 +103,13 @@ def test_trickling_headers_are_not_waited_for(answer_with):
     assert time.monotonic() - started < 2
 
 
+def test_the_http_transport_runs_where_this_package_is_not_installed():
+    task = "import pickle, sys; print(pickle.load(sys.stdin.buffer)('data:,hello', 5)[1].decode())"
+    shipped = cloudpickle.dumps(http_transport)
+    printed = subprocess.check_output([sys.executable, "-I", "-c", task], input=shipped, timeout=60)
+    assert printed.strip() == b"hello"
+
+
 def test_a_transport_that_ignores_its_timeout_fails_on_time_and_delays_no_other(spark):
     stalling, body = str(rows.ms(0)), rows.payload().encode()
 

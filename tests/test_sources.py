@@ -206,10 +206,10 @@ def test_an_index_that_came_with_an_error_status_is_not_used(spark):
 
 
 def test_the_http_transport_reports_an_error_status_instead_of_raising(monkeypatch):
-    def refuse(url, timeout):
+    def refuse(opener, url, timeout):
         raise HTTPError(url, 503, "busy", None, io.BytesIO(b"later"))
 
-    monkeypatch.setattr(transports, "urlopen", refuse)
+    monkeypatch.setattr("urllib.request.OpenerDirector.open", refuse)
     assert transports.http_transport("https://feeds.example/x", 20) == (503, b"later")
 
 
