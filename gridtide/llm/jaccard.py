@@ -11,6 +11,8 @@
 5. Groups are packed into *blocks* of bounded size, and blocks that share a prefix shingle form a
    *tile*, unless they are of one clique. A task filters a tile's group pairs, expands them to
    members and verifies those.
+6. Counting links takes every tile. Finding components doesn't: there the tiles are verified in
+   rounds, a few per block at first, and sets that a round has joined don't meet again.
 
 A tile returns a row per set rather than per pair, so a large family of near copies is spread over
 many tasks and never listed pair by pair. Shingles are compared by 64-bit hashes.
@@ -19,6 +21,7 @@ many tasks and never listed pair by pair. Shingles are compared by 64-bit hashes
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -31,6 +34,7 @@ from gridtide.llm.batches import map_batches
 from gridtide.llm.cliques import find_cliques
 from gridtide.llm.rows import ROW_KEY, join_with_nulls, keyed_texts, rows_among, rows_except, settle
 from gridtide.llm.shingles import as_lists, set_digests, shingle_sets, verify_tile
+from gridtide.llm.tiles import NO_CLIQUE, all_tiles, some_tiles
 from gridtide.operators.components import connected_components, least_connected
 from gridtide.operators.joins import shuffled, sized
 from gridtide.operators.shipping import ship_with_tasks
@@ -43,7 +47,10 @@ BLOCK_SETS = 128
 
 # The share of a set by which the extended prefix is longer than the plain one.
 _EXTENSION = Fraction(1, 10)
-_NO_CLIQUE = -1
+
+# How many tiles a block may choose in the first round, and by what factor more in each later one.
+_FIRST_REACH = 4
+_REACH_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -65,6 +72,22 @@ class Similarity:
 
 DEFAULT_SIMILARITY = Similarity()
 
+_LinkSearch = Callable[[DataFrame, DataFrame, DataFrame, Similarity], tuple[DataFrame, DataFrame]]
+
+
+def group_documents(
+    docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY, block_sets: int = BLOCK_SETS
+) -> DataFrame:
+    """Per row: `doc_id`, `n_shingles`, `component_id` and `component_size`, its number of rows.
+
+    The components, and the results for odd rows and tables, are exactly those of `link_documents`.
+    Links within a component aren't counted, so the work on a well-connected family of near copies
+    grows with its size rather than with its pairs.
+    """
+    return _linked_rows(docs, similarity, block_sets, _spanning_links).select(
+        *_placement(), F.coalesce("component_size", F.lit(1)).alias("component_size")
+    )
+
 
 def link_documents(
     docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY, block_sets: int = BLOCK_SETS
@@ -78,20 +101,17 @@ def link_documents(
     id never names a component that has another. Other columns are ignored, whatever their names. An
     empty table gives no rows.
     """
-    return _linked_rows(docs, similarity, block_sets).select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.coalesce("leader.doc_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    return _linked_rows(docs, similarity, block_sets, _all_links).select(
+        *_placement(), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
-    """Of each component of `link_documents`, one whole row: that of the least id."""
+    """Of each component of `group_documents`, one whole row: that of the least id."""
     is_leader = F.struct(*ROW_KEY) == F.col("leader").dropFields("lacks_id")
     surplus = settle(
-        _linked_rows(docs, similarity, BLOCK_SETS)
-        .where(F.col("n_links") > 0)
+        _linked_rows(docs, similarity, BLOCK_SETS, _spanning_links)
+        .where(F.col("component_size") > 1)
         .groupBy(*ROW_KEY, is_leader.alias("is_leader"))
         .count()
         .where(~F.col("is_leader") | (F.col("count") > 1))
@@ -102,8 +122,18 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
     return kept.union(rows_among(docs, repeated_leaders).dropDuplicates(["doc_id", "text"]))
 
 
-def _linked_rows(docs: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
-    """Per row: its key and `size`, and unless that is 0, `n_links` and its component's `leader`."""
+def _placement() -> list[Column]:
+    component_id = F.coalesce("leader.doc_id", "doc_id").alias("component_id")
+    return [F.col("doc_id"), F.col("size").alias("n_shingles"), component_id]
+
+
+def _linked_rows(
+    docs: DataFrame, similarity: Similarity, block_sets: int, find_links: _LinkSearch
+) -> DataFrame:
+    """Per row: its key and `size`, and unless that is 0, its component and the `n_links` found.
+
+    A component is given by its `leader` and its `component_size`.
+    """
     rows = settle(_fingerprints(docs, similarity))
     first_row = F.min(F.struct(F.isnull("doc_id").alias("lacks_id"), *ROW_KEY))
     sets = settle(
@@ -115,27 +145,81 @@ def _linked_rows(docs: DataFrame, similarity: Similarity, block_sets: int) -> Da
     candidates = _with_shingles(docs, settle(_screened(rows, sets, similarity)), similarity)
     grouped = _in_groups(_prefixes(candidates, similarity), block_sets)
     cliques = find_cliques(_large_families(grouped, candidates), similarity.ratio)
-    verified = _verified(_in_blocks(grouped, cliques), candidates, similarity)
-    found = settle(verified.unionByName(cliques.withColumnRenamed("clique", "root")))
+    found, components = find_links(grouped, cliques, candidates, similarity)
 
-    links = found.where(F.col("set_id") != F.col("root")).select(
-        F.col("set_id").alias("node"), F.col("root").alias("other"), F.col("anchor").alias("place")
-    )
-    components = connected_components(links).withColumnRenamed("node", "set_id")
     partners = found.groupBy("set_id").agg(F.sum("partners").alias("partners"))
     placed = settle(
         sets.join(partners.join(components, "set_id"), "set_id", "left").select(
             "digest",
+            "copies",
             "first_row",
             F.coalesce("component", "set_id").alias("component"),
             (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"),
         )
     )
-    leaders = settle(placed.groupBy("component").agg(F.min("first_row").alias("leader")))
-    outcome = settle(placed.join(sized(leaders), "component").select("digest", "leader", "n_links"))
+    leaders = settle(
+        placed.groupBy("component").agg(
+            F.min("first_row").alias("leader"), F.sum("copies").alias("component_size")
+        )
+    )
+    outcome = placed.join(sized(leaders), "component")
+    outcome = settle(outcome.select("digest", "leader", "component_size", "n_links"))
     return rows.drop("screen").join(sized(outcome), "digest", "left")
 
 
+def _all_links(
+    grouped: DataFrame, cliques: DataFrame, sets: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """Every link once, summed up as by `_verified`, and the `component` of each linked set."""
+    members = _in_blocks(grouped, cliques)
+    tiles = settle(all_tiles(_postings(members, similarity)))
+    verified = _verified(members, tiles, sets, similarity)
+    found = settle(verified.unionByName(cliques.withColumnRenamed("clique", "root")))
+    return found, _components(found)
+
+
+def _spanning_links(
+    grouped: DataFrame, cliques: DataFrame, sets: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """As `_all_links`, but only enough links to give the same components.
+
+    A set goes on to the next round if its block has tiles left. The large components found so far
+    then stand in for the cliques. The reach grows until a round leaves no tile out.
+    """
+    found, components = cliques.withColumnRenamed("clique", "root"), None
+    reach = _FIRST_REACH
+    while True:
+        members = _in_blocks(grouped, cliques)
+        tiles, waiting = some_tiles(_postings(members, similarity), reach)
+        if components is None or not tiles.isEmpty():
+            found = found.unionByName(settle(_verified(members, tiles, sets, similarity)))
+            components = _components(found)
+        waiting = settle(waiting)
+        if not (n_waiting := waiting.count()):
+            return found, components
+        grouped = members.join(sized(waiting, n_waiting), "block").select(grouped.columns)
+        cliques = _large_components(grouped, components)
+        reach *= _REACH_GROWTH
+
+
+def _components(found: DataFrame) -> DataFrame:
+    links = found.where(F.col("set_id") != F.col("root")).select(
+        F.col("set_id").alias("node"), F.col("root").alias("other"), F.col("anchor").alias("place")
+    )
+    return connected_components(links).withColumnRenamed("node", "set_id")
+
+
+def _large_components(grouped: DataFrame, components: DataFrame) -> DataFrame:
+    """`set_id` and, as its `clique`, its component, where that fills half a block or more.
+
+    Smaller components go on sharing blocks, since blocks of their own would make more tiles.
+    """
+    joined = settle(grouped.select("set_id", "weight").join(shuffled(components), "set_id"))
+    loads = joined.groupBy("component").agg(F.sum("weight").alias("n_blocks"))
+    large = settle(loads.where(F.col("n_blocks") >= 0.5))
+    return joined.join(sized(large), "component").withColumnRenamed("component", "clique")
+
+
 def _fingerprints(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per row: its key, and its set's `size`, `digest` and extended prefix (`screen`)."""
     width, spare = similarity.width, 1 - similarity.ratio
@@ -269,21 +353,17 @@ def _in_blocks(grouped: DataFrame, cliques: DataFrame) -> DataFrame:
     kind = ["anchor", "clique", "has_leads"]
     members = (
         grouped.join(sized(cliques.select("set_id", "clique")), "set_id", "left")
-        .fillna({"clique": _NO_CLIQUE})
+        .fillna({"clique": NO_CLIQUE})
         .withColumn("has_leads", F.col("n_leads") > 0)
     )
     loads = settle(members.groupBy(kind).agg(F.ceil(F.sum("weight")).alias("n_blocks")))
     block = F.xxhash64(*kind, F.pmod(F.xxhash64("group", "piece"), "n_blocks")).alias("block")
-    return settle(
-        members.join(sized(loads), kind).select(
-            "set_id", "size", "prefix", "n_leads", "group", "anchor", "clique", block
-        )
-    )
+    return settle(members.join(sized(loads), kind).select(*grouped.columns, "clique", block))
 
 
-def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each `block`, every `partner` block, or itself, that may hold a link not yet known."""
-    postings = settle(
+def _postings(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per prefix shingle and block, what decides which other blocks it has to meet."""
+    return settle(
         members.select("*", F.posexplode("prefix").alias("place", "shingle"))
         .groupBy("shingle", "clique", "block")
         .agg(
@@ -292,25 +372,11 @@ def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
             F.bool_or(F.col("place") < F.col("n_leads")).alias("is_lead"),
         )
     )
-    partners = postings.drop("is_lead").toDF(
-        "shingle", "partner_clique", "partner", "partner_needs", "partner_has"
-    )
-    # Meeting the cliques first keeps the block pairs within one from ever being listed.
-    cliques = partners.select("shingle", "partner_clique").distinct()
-    ends = F.array("block", "partner")
-    return (
-        postings.where("is_lead")
-        .join(shuffled(cliques), "shingle")
-        .where((F.col("clique") != F.col("partner_clique")) | (F.col("clique") == _NO_CLIQUE))
-        .join(shuffled(partners), ["shingle", "partner_clique"])
-        .where((F.col("needs") <= F.col("partner_has")) & (F.col("partner_needs") <= F.col("has")))
-        .select(F.explode(F.array(ends, F.reverse(ends))).alias("ends"))
-        .select(F.get("ends", 0).alias("block"), F.get("ends", 1).alias("partner"))
-        .distinct()
-    )
 
 
-def _verified(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _verified(
+    members: DataFrame, tiles: DataFrame, sets: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Per tile and linked set: the rows it links with there, and the least set it is joined to."""
     threshold = similarity.ratio
 
@@ -328,9 +394,12 @@ def _verified(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
         columns = {"set_id": ids, "anchor": tile["anchor"], "root": roots, "partners": partners}
         return pa.table(columns).filter(partners > 0)
 
+    in_tiles = members.join(shuffled(tiles.select("block").distinct()), "block").select("set_id")
+    needed = sets.join(sized(settle(in_tiles)), "set_id", "left_semi")
     return (
-        members.join(shuffled(sets.drop("size")), "set_id")
-        .join(sized(settle(_tiles(members, similarity))), "block")
+        members.select("set_id", "size", "prefix", "group", "anchor", "block")
+        .join(shuffled(needed.drop("size")), "set_id")
+        .join(sized(tiles), "block")
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .groupBy("low", "high")
         .applyInArrow(summarise, "set_id long, anchor long, root long, partners long")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridtide.llm import importance, quality_rules
 from gridtide.llm.alignment import COUNTS, PAIRS, align_tokens, pair_counts, with_link_support
 from gridtide.llm.decontamination import flag_contaminated
-from gridtide.llm.jaccard import Similarity, link_documents
+from gridtide.llm.jaccard import Similarity, group_documents
 from gridtide.llm.lexical_search import build_index, search
 from gridtide.llm.licenses import scan_licenses
 from gridtide.llm.mixing import MixTarget, mix_sources
@@ -111,9 +111,9 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its component and links at 85 percent similarity of four-word shingles."""
+    """Per document, its component at 85 percent similarity of four-word shingles."""
     docs = read_table(spark, data_dir, "documents")
-    return link_documents(docs, Similarity(width=4, threshold=0.85))
+    return group_documents(docs, Similarity(width=4, threshold=0.85))
 
 
 def toxic_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from gridtide.llm import jaccard, queries
+from gridtide.llm import jaccard, queries, tiles
 from gridtide.llm.cliques import find_cliques
-from gridtide.llm.jaccard import Similarity, drop_near_duplicates, link_documents
+from gridtide.llm.jaccard import Similarity, drop_near_duplicates, group_documents, link_documents
 from tests import rows
 from tests.comparing import assert_same_rows, records, sorted_records
 from tests.llm.texts import documents, edited, prose, words
@@ -19,7 +19,9 @@ from tests.llm.texts import documents, edited, prose, words
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
-def link_plainly(docs, width, threshold):
+def link_plainly(docs, width, threshold, counting_links=True):
+    """Per row: its id, shingles and component, then its links or else its component's size."""
+
     def shingles(text):
         found = re.findall(r"[^ \t-\r]+", (text or "").translate(LOWER))
         starts = range(max(len(found) - width + 1, 1)) if found else ()
@@ -34,7 +36,8 @@ def link_plainly(docs, width, threshold):
             for member in (merged := components[a] | components[b]):
                 components[member] = merged
     least = [min({docs[at][0] for at in members} - {None}, default=None) for members in components]
-    linked = zip((doc_id for doc_id, _ in docs), map(len, sets), least, links)
+    counts = links if counting_links else map(len, components)
+    linked = zip((doc_id for doc_id, _ in docs), map(len, sets), least, counts)
     return sorted(linked, key=lambda row: [(value is not None, value) for value in row])
 
 
@@ -62,22 +65,91 @@ def test_links_and_components_equal_those_of_all_pairs(spark, width, threshold,
 
 @pytest.mark.usefixtures("with_and_without_broadcasts")
 def test_large_families_are_not_compared_block_by_block(spark, monkeypatch):
-    base, letter, tiles = prose(300, 0), prose(100, 1), []
+    base, letter, ends = prose(300, 0), prose(100, 1), []
     near_copies = [edited(base, at) for at in range(160)]
     form_letters = [f"{letter} {prose(12, 10 + n)}" for n in range(160)]
     outlier = edited(base, 0, 50, 100, 150, 200, 250)
     docs = list(enumerate([*near_copies, *near_copies[:9], *form_letters, outlier]))
-    list_tiles = jaccard._tiles
 
-    def watched_tiles(members, similarity):
-        tiles.extend(records(listed := list_tiles(members, similarity)))
+    def watched_tiles(postings):
+        ends.extend(records(listed := tiles.all_tiles(postings)))
         return listed
 
-    monkeypatch.setattr(jaccard, "_tiles", watched_tiles)
+    monkeypatch.setattr(jaccard, "all_tiles", watched_tiles)
     linked = link_documents(documents(spark, docs), Similarity(4, 0.85), block_sets=4)
     assert sorted_records(linked) == link_plainly(docs, 4, "0.85")
     # Each family fills 40 blocks, of which only the outlier's meets any.
-    assert 0 < len(set(map(frozenset, tiles))) <= 41
+    assert 0 < len(set(map(frozenset, ends))) <= 41
+
+
+@pytest.fixture
+def rows_sent(monkeypatch):
+    """Fills with the number of sets that each round sends to its tiles."""
+    counts, verify = [], jaccard._verified
+
+    def watched_verify(members, chosen, *others):
+        counts.append(members.join(chosen, "block").count())
+        return verify(members, chosen, *others)
+
+    monkeypatch.setattr(jaccard, "_verified", watched_verify)
+    return counts
+
+
+def loose_family(size):
+    """Copies that each lack three words: too unlike for a clique, and only some pairs link."""
+    random, base = Random(size), words(200, 0)
+    gaps = [set(random.sample(range(200), 3)) for _ in range(size)]
+    return [" ".join(word for at, word in enumerate(base) if at not in gap) for gap in gaps]
+
+
+def test_rounds_give_the_components_of_all_pairs(spark, monkeypatch, rows_sent):
+    monkeypatch.setattr(tiles, "SLICE_BLOCKS", 2)
+    monkeypatch.setattr(jaccard, "_FIRST_REACH", 1)
+    docs = [*awkward_corpus(), *enumerate(loose_family(100), 2000)]
+    grouped = group_documents(documents(spark, docs), Similarity(4, 0.85), block_sets=4)
+    assert sorted_records(grouped) == link_plainly(docs, 4, "0.85", counting_links=False)
+    assert len(rows_sent) > 2
+
+
+def test_the_work_on_a_loose_family_grows_with_its_size(spark, rows_sent):
+    totals = []
+    for size in (2000, 8000):
+        grouped = group_documents(documents(spark, loose_family(size)), Similarity(4, 0.85))
+        assert set(records(grouped, "component_size")) == {(size,)}
+        totals.append(sum(rows_sent))
+        rows_sent.clear()
+    assert totals[1] <= 5 * totals[0] and totals[1] <= 10 * 8000
+
+
+@pytest.mark.usefixtures("with_and_without_broadcasts")
+@pytest.mark.parametrize("reach", [1, 3, 100])
+def test_a_tile_is_chosen_or_both_its_blocks_wait(spark, monkeypatch, reach):
+    monkeypatch.setattr(tiles, "SLICE_BLOCKS", 3)
+    random = Random(0)
+    cliques = {block: random.choice([tiles.NO_CLIQUE, 1, 2]) for block in range(-40, 40)}
+    postings = [
+        (shingle, cliques[block], block, size - 2, size, random.random() < 0.5)
+        for shingle, n_holders in enumerate([30, 9, *[2] * 40, *[1] * 10])
+        for block in random.sample(sorted(cliques), n_holders)
+        for size in [random.randint(10, 14)]
+    ]
+    expected = {
+        ends
+        for shingle, clique, block, needs, has, is_lead in postings
+        for their_shingle, their_clique, partner, they_need, they_have, _ in postings
+        if is_lead and shingle == their_shingle and needs <= they_have and they_need <= has
+        if clique != their_clique or clique == tiles.NO_CLIQUE
+        for ends in [(block, partner), (partner, block)]
+    }
+    schema = "shingle long, clique long, block long, needs long, has long, is_lead boolean"
+    table = rows.table(spark, schema, postings)
+    assert sorted_records(tiles.all_tiles(table)) == sorted(expected)
+
+    chosen, waiting = map(records, tiles.some_tiles(table, reach))
+    assert len(chosen) == len(set(chosen)) and set(chosen) <= expected
+    assert len(set(map(frozenset, chosen))) <= reach * len(cliques)
+    assert {(block,) for block, _ in expected - set(chosen)} <= set(waiting)
+    assert bool(waiting) == (reach < 100)
 
 
 def test_a_clique_ends_at_half_the_allowed_distance(spark):
@@ -101,6 +173,8 @@ def test_one_whole_row_of_each_component_stays(spark):
 
 def test_the_query_equals_all_pairs(spark, data_root, no_texts_dir):
     docs = records(pq.read_table(data_root / "sf0.001/documents.parquet"), "doc_id", "text")
-    linked = queries.jaccard_join(spark, str(data_root / "sf0.001"))
+    grouped = queries.jaccard_join(spark, str(data_root / "sf0.001"))
+    assert sorted_records(grouped) == link_plainly(docs, 4, "0.85", counting_links=False)
+    linked = link_documents(documents(spark, docs), Similarity(4, 0.85))
     assert sorted_records(linked) == link_plainly(docs, 4, "0.85")
     assert queries.jaccard_join(spark, no_texts_dir).isEmpty()
