@@ -28,6 +28,7 @@ ship_with_tasks(__name__)
 Measure = Callable[[Texts], np.ndarray]
 
 SAMPLE_DOCUMENTS = 2_000
+_TRIAL_DOCUMENTS = 250
 SYMBOLS = b"#*$%&|<>"
 
 _WINDOW_WORDS = 3
@@ -161,8 +162,9 @@ def plan_cascade(
     """
     share = min(1.0, sample_documents / max(docs.count(), 1))
     sample = docs.select(whole_text().alias("text")).sample(fraction=share, seed=0)
+    # Left in its files, the sample is a text or two per task, and the timing mere call overhead.
     trials = map_batches(
-        sample,
+        sample.repartition(max(sample_documents // _TRIAL_DOCUMENTS, 1)),
         lambda batch: _try_rules(batch["text"], rules),
         "seconds array<double>, rejects array<boolean>",
     ).collect()
