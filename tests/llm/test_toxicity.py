@@ -1,19 +1,26 @@
 """The random field against enumeration, and the tagger on held-out texts. Insults are made up."""
 
-from itertools import product
+import math
+import re
+import string
+from functools import cache
+from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from gridtide.llm import queries
-from gridtide.llm.crf import COUPLING, WEIGHTS, Chains, Sentences, forward_backward
+from gridtide.llm.crf import BIAS, COUPLING, WEIGHTS, Chains, Sentences, forward_backward
 from gridtide.llm.tables import read_table
 from gridtide.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests import rows
 from tests.comparing import records
 from tests.llm.texts import documents, prose, with_clashes
 
+WORD = re.compile(f"[^{re.escape(string.whitespace + string.punctuation)}]+")
+
 
 def taggings(scores, coupling, follows):
     """Every tagging, its neighbouring pairs inside, and its score."""
@@ -80,6 +87,56 @@ def test_training_does_not_depend_on_the_partitioning(spark, data_dir):
     assert (one.weights == other.weights).all() and one.curve == pytest.approx(other.curve)
 
 
+@cache
+def slots_of(word):
+    return Chains.of(Sentences(pa.array([word]))).slots[0]
+
+
+def marginals_plainly(found, weights):
+    """The textbook recursion over one text, a word at a time, in logarithms."""
+    brought = np.array([weights[slots_of(word)] for word in found], float)
+    scores = weights[BIAS] + brought[:, :-2].sum(axis=1)
+    scores[1:] += brought[:-1, -2]
+    scores[:-1] += brought[1:, -1]
+    steps = [np.array([[0, score], [0, score + weights[COUPLING]]]) for score in scores[1:]]
+    forward, backward = [np.array([0, scores[0]])], [np.zeros(2)]
+    for onward, back in zip(steps, reversed(steps)):
+        forward.append(np.logaddexp(*(onward + forward[-1][:, None])))
+        backward.append(np.logaddexp(*(back + backward[-1]).T))
+    return np.exp(np.add(forward, backward[::-1])[:, 1] - np.logaddexp(*forward[-1]))
+
+
+def score_plainly(text, model):
+    """A text's score, and the start and end of each run of likely words."""
+    found = list(WORD.finditer(text or ""))
+    if not found:
+        return 0.0, []
+    chances = marginals_plainly([match[0] for match in found], model.weights)
+    evidence = [1, math.log1p(chances.sum()), chances.max(), math.log1p(len(found))]
+    runs = groupby(range(len(found)), lambda at: chances[at] >= 0.5)
+    likely = [list(run) for is_likely, run in runs if is_likely]
+    spans = [(found[run[0]].start(), found[run[-1]].end()) for run in likely]
+    return 1 / (1 + math.exp(-np.dot(model.curve, evidence))), spans
+
+
+def test_the_query_equals_tagging_word_by_word(spark, data_dir, monkeypatch):
+    models = []
+
+    def watched_fit(examples):
+        models.append(fit_toxicity_model(examples))
+        return models[-1]
+
+    monkeypatch.setattr(queries, "fit_toxicity_model", watched_fit)
+    scored = records(queries.toxic_spans(spark, data_dir), "doc_id", "score", "predicted", "spans")
+    texts = dict(records(pq.read_table(f"{data_dir}/documents.parquet"), "doc_id", "text"))
+    assert sorted(doc_id for doc_id, *_ in scored) == sorted(texts)
+    assert any(spans for *_, spans in scored)
+    for doc_id, score, predicted, spans in scored:
+        plain_score, plain_spans = score_plainly(texts[doc_id], *models)
+        assert score == pytest.approx(plain_score, abs=1e-6) and predicted == (plain_score >= 0.5)
+        assert [(span["start"], span["end"]) for span in spans] == plain_spans
+
+
 def test_held_out_documents_are_told_apart(spark, data_root):
     folder = str(data_root / "sf0.1")
     scored = queries.toxic_spans(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
