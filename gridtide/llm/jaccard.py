@@ -190,11 +190,10 @@ def _spanning_links(
     reach = _FIRST_REACH
     while True:
         members = _in_blocks(grouped, cliques)
-        tiles, waiting = some_tiles(_postings(members, similarity), reach)
+        tiles, waiting = _next_round(members, similarity, reach)
         if components is None or not tiles.isEmpty():
             found = found.unionByName(settle(_verified(members, tiles, sets, similarity)))
             components = _components(found)
-        waiting = settle(waiting)
         if not (n_waiting := waiting.count()):
             return found, components
         grouped = members.join(sized(waiting, n_waiting), "block").select(grouped.columns)
@@ -202,6 +201,21 @@ def _spanning_links(
         reach *= _REACH_GROWTH
 
 
+def _next_round(
+    members: DataFrame, similarity: Similarity, reach: int
+) -> tuple[DataFrame, DataFrame]:
+    """The tiles to verify now, and each `block` that has to wait for others.
+
+    All listed tiles are taken if that sends a set to no more than twice `reach` of them on average,
+    which is cheaper than another round.
+    """
+    tiles, waiting = some_tiles(_postings(members, similarity), reach)
+    if members.join(sized(tiles), "block").count() > 2 * reach * members.count():
+        waiting = waiting.union(tiles.where(~F.col("is_chosen")).select("block")).distinct()
+        tiles = tiles.where("is_chosen")
+    return tiles.drop("is_chosen"), settle(waiting)
+
+
 def _components(found: DataFrame) -> DataFrame:
     links = found.where(F.col("set_id") != F.col("root")).select(
         F.col("set_id").alias("node"), F.col("root").alias("other"), F.col("anchor").alias("place")
@@ -394,7 +408,7 @@ def _verified(
         columns = {"set_id": ids, "anchor": tile["anchor"], "root": roots, "partners": partners}
         return pa.table(columns).filter(partners > 0)
 
-    in_tiles = members.join(shuffled(tiles.select("block").distinct()), "block").select("set_id")
+    in_tiles = members.join(sized(tiles), "block", "left_semi").select("set_id")
     needed = sets.join(sized(settle(in_tiles)), "set_id", "left_semi")
     return (
         members.select("set_id", "size", "prefix", "group", "anchor", "block")

@@ -31,10 +31,11 @@ def all_tiles(postings: DataFrame) -> DataFrame:
 
 
 def some_tiles(postings: DataFrame, reach: int) -> tuple[DataFrame, DataFrame]:
-    """At most `reach` times as many tiles as blocks, and each `block` that may have others.
+    """The tiles within `reach` slices of each lead, and a row per `block` that may have others.
 
-    Every block chooses up to `reach` tiles, its own first. Both ends of any tile that was left out
-    are among the blocks returned, so a caller that goes on with just those loses no link.
+    Every block chooses up to `reach` of its tiles, its own first, which `is_chosen` marks. Both
+    ends of any tile that isn't listed are among the blocks returned, so a caller that goes on with
+    those loses no link.
     """
     leads, partners = _sides(postings)
     lot = F.xxhash64(F.least("block", "partner"), F.greatest("block", "partner"), F.lit(reach))
@@ -47,12 +48,11 @@ def some_tiles(postings: DataFrame, reach: int) -> tuple[DataFrame, DataFrame]:
         .select("*", F.explode("ends").alias("block"))
     )
     other_end = F.coalesce(F.get(F.array_remove("ends", F.col("block")), 0), "block")
-    chosen = listed.where("is_chosen").select("block", other_end.alias("partner"))
+    tiles = listed.select("block", other_end.alias("partner"), "is_chosen")
 
     cut_leads, cut_partners = (side.where(F.col("n_slices") > reach) for side in (leads, partners))
     unmet = cut_partners.join(shuffled(cut_leads.select(_HOLDERS).distinct()), _HOLDERS)
-    waiting = listed.where(~F.col("is_chosen")).select("block").union(cut_leads.select("block"))
-    return chosen, waiting.union(unmet.select("partner")).distinct()
+    return tiles, cut_leads.select("block").union(unmet.select("partner")).distinct()
 
 
 def _sides(postings: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -123,7 +123,7 @@ def test_the_work_on_a_loose_family_grows_with_its_size(spark, rows_sent):
 
 @pytest.mark.usefixtures("with_and_without_broadcasts")
 @pytest.mark.parametrize("reach", [1, 3, 100])
-def test_a_tile_is_chosen_or_both_its_blocks_wait(spark, monkeypatch, reach):
+def test_a_tile_is_listed_or_both_its_blocks_wait(spark, monkeypatch, reach):
     monkeypatch.setattr(tiles, "SLICE_BLOCKS", 3)
     random = Random(0)
     cliques = {block: random.choice([tiles.NO_CLIQUE, 1, 2]) for block in range(-40, 40)}
@@ -145,10 +145,12 @@ def test_a_tile_is_chosen_or_both_its_blocks_wait(spark, monkeypatch, reach):
     table = rows.table(spark, schema, postings)
     assert sorted_records(tiles.all_tiles(table)) == sorted(expected)
 
-    chosen, waiting = map(records, tiles.some_tiles(table, reach))
-    assert len(chosen) == len(set(chosen)) and set(chosen) <= expected
-    assert len(set(map(frozenset, chosen))) <= reach * len(cliques)
-    assert {(block,) for block, _ in expected - set(chosen)} <= set(waiting)
+    marked, waiting = map(records, tiles.some_tiles(table, reach))
+    listed = {(block, partner) for block, partner, _ in marked}
+    chosen = {frozenset(ends) for *ends, is_chosen in marked if is_chosen}
+    assert len(listed) == len(marked) and listed <= expected
+    assert 0 < len(chosen) <= reach * len(cliques)
+    assert {(block,) for block, _ in expected - listed} <= set(waiting)
     assert bool(waiting) == (reach < 100)
 
 
