@@ -29,8 +29,9 @@ _UNSPACED = (
     r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
     r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
 )
-# Naming a to z first spares most characters the other tests.
-_WORD = r"[a-z[\p{L}\p{M}\p{N}&&[^" + _UNSPACED + r"]]]+|[\p{L}\p{N}]\p{M}*"
+_ANY_WORD = r"[a-z[\p{L}\p{M}\p{N}&&[^" + _UNSPACED + r"]]]+|[\p{L}\p{N}]\p{M}*"
+# The same words, but ASCII words and separators are spared the slow tests of Unicode classes.
+_WORD = r"[a-z0-9]++(?!\P{ASCII})|(?![\s\p{Punct}])(?:" + _ANY_WORD + ")"
 
 
 @dataclass(frozen=True)
@@ -194,7 +195,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> tuple[D
     mask_sets = {window: rule.masks_for(window) for window in windows}
     masks = sorted({mask for own in mask_sets.values() for mask in own})
     around = range(min(map(len, masks)) - rule.window, rule.window)
-    surroundings = F.array(*(F.get("words", F.col("position") + step) for step in around))
+    surroundings = _surroundings(around)
 
     def item_seeds(own: tuple[str, ...]) -> DataFrame:
         suited = F.col("window").isin([window for window in windows if mask_sets[window] == own])
@@ -214,6 +215,21 @@ def _search(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> tuple[D
     return hits.select(*ROW_KEY, "position", "context"), verdicts, listed
 
 
+def _surroundings(around: range) -> Column:
+    """The `words` at these steps from `position`, null beyond either end of the text.
+
+    This is compiled into the loop over every word of the corpus. A lookup per step would slow that
+    loop down even where nothing hits, so the words are sliced out at once.
+    """
+    start, no_word = F.col("position") + around.start, F.lit(None).cast("string")
+    padded = F.concat(
+        F.array_repeat(no_word, F.greatest(-start, F.lit(0))),
+        F.slice("words", F.greatest(start, F.lit(0)) + 1, len(around)),
+        F.array_repeat(no_word, len(around)),
+    )
+    return F.slice(padded, 1, len(around))
+
+
 def _with_patterns(index: DataFrame) -> DataFrame:
     """Give each place of a seed its `pattern`s of `words`, and each `key` that leads to one.
 

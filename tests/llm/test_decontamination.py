@@ -87,6 +87,18 @@ def test_repetition_and_shared_prompts_do_not_multiply_the_comparisons(spark, mo
     assert sorted_records(kept, "doc_id", "text") == clean and compared[0] < 5000
 
 
+def test_the_shortcut_for_ascii_changes_no_word(spark):
+    random = Random(0)
+    # Made-up mixtures of scripts, combining marks, digits and separators.
+    alphabet = "abZ09 \n_-'\0\x7féßİж٣\u0301\u00a0—，三のก😀"
+    texts = ["".join(random.choices(alphabet, k=random.randrange(30))) for _ in range(2000)]
+    rules = OverlapRule(), OverlapRule(word_pattern=decontamination._ANY_WORD)
+    docs = documents(spark, ["Café au-lait, 3个naïve", *texts]).orderBy("doc_id")
+    split = docs.select(*(rule.words() for rule in rules)).collect()
+    assert split[0][0] == ["café", "au", "lait", "3", "个", "naïve"]
+    assert all(quick == plain for quick, plain in split)
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss a window"):
         OverlapRule(mask_sets=(("11101011",), ("11",)))
