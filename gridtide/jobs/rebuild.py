@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.functions.json_bodies import is_epoch_ms
 from gridtide.market import STANDARD_PERIOD, Period
 from gridtide.operators.joins import shuffled
-from gridtide.schemas import CHUNK_MS, SERIES_LABELS, SUM_TYPE, TIME_MS
-from gridtide.sources.documents import HTTP_OK, explode_pairs, is_valid, parsed_documents
+from gridtide.schemas import CHUNK_MS, SERIES_LABELS, SUM_TYPE
+from gridtide.sources.documents import HTTP_OK, is_valid, pack_pairs, pairs_within, parsed_documents
 from gridtide.store.market_store import Store
 from gridtide.store.scratch import short_lived_scratch, stage
 
@@ -35,19 +34,18 @@ def rebuild_measurements(store: Store, period: Period = STANDARD_PERIOD) -> Data
         F.lit(HTTP_OK).alias("http_status"),
         F.col("raw_payload").alias("body"),
     )
-    timed_pairs = F.array_size(F.filter("entries", lambda pair: is_epoch_ms(F.get(pair, 0))))
     parsed = stage(
-        parsed_documents(payloads).select(
+        pack_pairs(parsed_documents(payloads)).select(
             "raw_import_id",
             *SERIES_LABELS,
             CHUNK_MS,
-            "entries",
+            "pairs",
             is_valid().alias("is_valid"),
-            F.zeroifnull(timed_pairs).cast("long").alias("pair_count"),
+            F.zeroifnull(F.array_size("pairs")).cast("long").alias("pair_count"),
         )
     )
-    pairs = explode_pairs(parsed.drop("is_valid", "pair_count"))
-    store.insert_measurements(pairs.where(period.contains(TIME_MS)), REPLAY_ORDER)
+    replayed = pairs_within(parsed.drop("is_valid", "pair_count"), period)
+    store.insert_measurements(replayed, REPLAY_ORDER)
 
     rebuilt = store.measurements.read().groupBy("raw_import_id").agg(
         F.count("*").alias("row_count"),
