@@ -12,7 +12,7 @@ from gridtide.operators.joins import sized
 from gridtide.operators.unions import union_all
 from gridtide.schemas import CHUNK_KEY, ENDPOINT, SUM_TYPE, TIME
 from gridtide.sources.catalog import label_series
-from gridtide.sources.documents import explode_pairs
+from gridtide.sources.documents import unpack_pairs
 from gridtide.store.market_store import Store
 from gridtide.store.scratch import stage
 
@@ -29,7 +29,7 @@ def backfill(store: Store, fetched: Fetched, market: Market = DEFAULT_MARKET) ->
     needed = gaps.chunks_to_refetch(presence, fetched.indexes, store.raw_imports.read(), market)
     needed = stage(needed.select(*CHUNK_KEY))
     _, loadable = archive_selected(store, label_series(needed, fetched.catalog), fetched)
-    filling = explode_pairs(loadable).join(sized(holes), [TIME, *ENDPOINT], "left_semi")
+    filling = unpack_pairs(loadable).join(sized(holes), [TIME, *ENDPOINT], "left_semi")
     counted = {
         "missing_before": holes,
         "needed_chunks": needed,

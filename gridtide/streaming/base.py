@@ -151,7 +151,9 @@ class DailyRecompute(StreamJob):
         self._recompute(None if is_first else Footprint.of(days, ["region"], "day_ms"), bookmark)
 
     def _recompute(self, touched: Footprint | None, bookmark: int | None) -> None:
-        new = self._with_day(self.derive(self.reduce(self.inputs.read(touched))))
+        """Derive the `touched` days anew, or all if the kept input is one write, so reduced."""
+        inputs = self.inputs.read(touched).drop("day_ms")
+        new = self._with_day(self.derive(inputs if touched is None else self.reduce(inputs)))
         self.results.merge(compare(self.results.read(touched), new, self.result_keys), bookmark)
 
     def _with_day(self, rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from gridtide.operators.footprint import Weeks, week_of
 from gridtide.operators.joins import shuffled
 from gridtide.schemas import SERIES_LABELS, STREAMED_FETCH, TIME_MS
 from gridtide.sources.catalog import label_series, select_series
-from gridtide.sources.documents import archive_records, explode_pairs
+from gridtide.sources.documents import archive_records, unpack_pairs
 from gridtide.store.folders import VersionedFolder
 from gridtide.store.market_store import Store
 from gridtide.store.scratch import stage_observed
@@ -43,11 +43,11 @@ class ChunkIngest(StreamJob):
         parsed = parse_for_loading(self.store, label_series(batch, self.series))
         records = _marked(archive_records(parsed, self.base_url))
         is_in_order = self._note_progress(parsed)
-        pairs = _marked(explode_pairs(archive_for_loading(self.store, parsed, records)))
+        loadable = _marked(archive_for_loading(self.store, parsed, records))
         if not is_in_order:
             _take_over(self.store.raw_imports, records, ["fetch_id"])
-            _take_over(self.store.measurements, pairs, PAIR_ORDER)
-        self.store.insert_measurements(pairs, PAIR_ORDER)
+            _take_over(self.store.measurements, unpack_pairs(loadable), PAIR_ORDER)
+        self.store.insert_measurements(loadable, PAIR_ORDER)
 
     def result(self) -> DataFrame:
         return self.store.measurements.read().select(*SERIES_LABELS, TIME_MS, "value", "fetch_id")
