@@ -16,7 +16,7 @@ from gridtide.functions import clock
 from gridtide.functions.clock import HOUR
 from gridtide.functions.numbers import each_of
 from gridtide.market import DEFAULT_MARKET, MINIMUM_RUNTIMES, PRICE, Market
-from gridtide.operators.dedupe import first_per_key
+from gridtide.operators.joins import spread
 from gridtide.operators.runs import consecutive_pairs, overlapping_slabs
 from gridtide.operators.shipping import ship_with_tasks
 from gridtide.schemas import SUM_TYPE, TIME
@@ -34,16 +34,19 @@ def cheapest_windows(
     # Times off the hourly grid form windows only with times that are off by as much.
     phase = F.pmod(F.unix_micros(TIME), F.lit(clock.micros(HOUR)))
     ahead = Window.partitionBy("slab", "region", "phase").orderBy(TIME)
-    windows = (
-        overlapping_slabs(prices.withColumn("phase", phase), F.col(TIME), max(runtimes) * HOUR)
-        .withColumn("windows", F.array(*(_window(ahead, hours, market) for hours in runtimes)))
+    slabs = overlapping_slabs(prices.withColumn("phase", phase), F.col(TIME), max(runtimes) * HOUR)
+    runtimes = sorted(set(runtimes))
+    measures = (column for hours in runtimes for column in _window(ahead, hours, market))
+    # An hour stays one row for all runtimes; only a day's winners get a row each.
+    return (
+        spread(slabs, "slab", "region", "phase")
+        .select("region", market.date(), TIME, "is_own", *measures)
         .where("is_own")
-        .select("region", market.date(), "windows")
+        .groupBy("local_date", "region")
+        .agg(F.array(*map(_cheapest, runtimes)).alias("windows"))
         .select("region", "local_date", F.inline("windows"))
         .where(F.col("runtime_hours").isNotNull())
     )
-    day = ["local_date", "region", "runtime_hours"]
-    return first_per_key(windows, day, ["price_sum", "window_start_utc"])
 
 
 def waiting_times(
@@ -98,19 +101,26 @@ def best_schedules(
     )
 
 
-def _window(ahead: WindowSpec, hours: int, market: Market) -> Column:
-    """The window of `hours` that starts at a row, null if one of its hours has no price."""
+def _window(ahead: WindowSpec, hours: int, market: Market) -> tuple[Column, Column]:
+    """The price sum and negative hours of `hours` from a row on; no sum if one has no price."""
     frame = ahead.rowsBetween(Window.currentRow, hours - 1)
     is_unbroken = F.lead(TIME, hours - 1).over(ahead) == clock.shifted(TIME, HOUR, hours - 1)
-    return F.when(
-        is_unbroken,
-        F.struct(
-            F.lit(hours).alias("runtime_hours"),
-            F.col(TIME).alias("window_start_utc"),
-            F.sum(PRICE).over(frame).alias("price_sum"),
-            F.count_if(market.is_negative()).over(frame).alias("negative_hours"),
-        ),
+    return (
+        F.when(is_unbroken, F.sum(PRICE).over(frame)).alias(f"price_sum_{hours}"),
+        F.count_if(market.is_negative()).over(frame).alias(f"negative_hours_{hours}"),
+    )
+
+
+def _cheapest(hours: int) -> Column:
+    """Aggregate: the cheapest, then earliest, unbroken `_window` of `hours`; null without one."""
+    price_sum = F.col(f"price_sum_{hours}")
+    window = F.struct(
+        F.lit(hours).alias("runtime_hours"),
+        F.col(TIME).alias("window_start_utc"),
+        price_sum.alias("price_sum"),
+        F.col(f"negative_hours_{hours}").alias("negative_hours"),
     )
+    return F.min_by(window, F.when(price_sum.isNotNull(), F.struct(price_sum, TIME)))
 
 
 def _best_schedule(hour: np.ndarray, price: np.ndarray, runtime: int) -> tuple[Decimal, int]:

@@ -77,6 +77,13 @@ def test_the_hourly_grid_is_made_by_tasks_of_similar_size(spark, data_dir):
     assert len(sizes) == 8 and max(sizes) < 1.5 * min(sizes)
 
 
+def test_cheapest_windows_sort_one_row_per_hour_in_all_partitions(plan_of):
+    plan = plan_of("cheapest_runtime_windows")
+    sorted_columns = re.findall(r"^\(\d+\) Sort\n(Input.*)", plan, re.MULTILINE)
+    assert sorted_columns and not any("runtime_hours" in columns for columns in sorted_columns)
+    assert re.search(r"hashpartitioning\(slab.*, 8\), REPARTITION_BY_NUM", plan)
+
+
 def test_requests_meet_stored_weeks_only_by_week(plan_of):
     join_keys = re.findall(r"Left keys.*", plan_of("requested_period_totals"))
     assert join_keys and all("week" in keys or "request_id" in keys for keys in join_keys)
